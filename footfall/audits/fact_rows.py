@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import place_key, row_key
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_large, join_lookup
 from footfall.plans.dimension import listings_per_place, spots_with_district
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts, visits_per_place_day
 from footfall.sources.inputs import Inputs
@@ -21,9 +21,9 @@ def forecast_matches(inputs: Inputs) -> DataFrame:
         .groupBy("spot_name", place_key().alias("place_key"))
         .agg(F.count("*").alias("listings"))
     )
+    placed = join_lookup(forecasts, listings, "spot_name", "left")
     traced = (
-        join_lookup(forecasts, listings, "spot_name", "left")
-        .join(visits_per_place_day(inputs.visits, inputs.districts).hint("rebalance"), PLACE_DAY, "left")
+        join_large(placed, visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY, "left")
         .groupBy(*alike, "forecast_rows")
         .agg(F.count("listings").alias("listed"), F.count("place_key").alias("located"), F.expr(_FACT_ROWS))
     )
@@ -53,9 +53,9 @@ def row_key_collisions(inputs: Inputs) -> DataFrame:
 
     key = ["visit_date", "forecast_hour", "spot_name"]
     forecasts = _count_forecasts(join_lookup(timed_forecasts(inputs.weather), suspects, "spot_name", "left_semi"), key)
+    placed = join_lookup(forecasts, listings, "spot_name")
     in_fact = (
-        join_lookup(forecasts, listings, "spot_name")
-        .join(visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY)
+        join_large(placed, visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY)
         .groupBy(*key, row_key().alias("row_key"))
         .agg(F.expr(_FACT_ROWS))
     )
@@ -71,9 +71,9 @@ def late_fact_rows(inputs: Inputs) -> DataFrame:
     forecasts = timed_forecasts(inputs.weather, "loaded_at").withColumnRenamed("loaded_at", "forecast_at")
     forecasts = _count_forecasts(forecasts, ["spot_name", "visit_date", "forecast_at"])
     visits = located_visits(inputs.visits, inputs.districts, "loaded_at").groupBy(*PLACE_DAY, "loaded_at")
+    placed = join_lookup(forecasts, listings_per_place(inputs.spots, inputs.districts), "spot_name")
     ready = (
-        join_lookup(forecasts, listings_per_place(inputs.spots, inputs.districts), "spot_name")
-        .join(visits.agg(F.count("*").alias("visit_rows")), PLACE_DAY)
+        join_large(placed, visits.agg(F.count("*").alias("visit_rows")), PLACE_DAY)
         .groupBy("visit_date", "spot_name", F.greatest("forecast_at", "loaded_at").alias("ready_at"))
         .agg(F.expr(_FACT_ROWS))
     )

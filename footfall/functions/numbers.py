@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from footfall.functions import ColumnOrName, column
 
 
-def round_whole(value: ColumnOrName) -> Column:
-    """A double rounded to a whole number, halves away from zero.
+def round_whole(name: str) -> Column:
+    """The named double column rounded to a whole number, halves away from zero.
 
-    It equals ``round(value, 0)``, which builds a decimal from the text of each value and would dominate
-    the cost of the marts. Adding 0.0 turns -0.0 into 0.0.
+    It equals ``round(value, 0)``, but without building a decimal from the text of each value. Adding zero
+    turns -0.0 into 0.0.
     """
-    value = column(value)
-    nearest = F.rint(value)
-    return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) * 0.5).otherwise(nearest + 0.0)
+    return F.expr(f"IF(abs({name} - rint({name})) = 0.5D, {name} + sign({name}) * 0.5D, rint({name}) + 0D)")
 
 
 def band_start(value: ColumnOrName, width: int) -> Column:

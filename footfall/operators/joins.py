@@ -1,10 +1,12 @@
-"""Joins with lookups that grow with the data, on keys of which one may hold a large share of the rows."""
+"""Joins for tables that all grow with the data, on keys of which one may hold a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "salt"
 
+_KEY_HASH = "key_hash"
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that a frame reads. A source of unknown size counts as enormous."""
@@ -31,6 +33,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance"), on, how)
 
 
+def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join two large frames on keys that mostly start alike, such as names led by their province.
+
+    A sort-merge join is fast only while the first eight bytes of the key tell rows apart, so a hash of the
+    keys is put in front of them. The keys themselves still decide what matches.
+    """
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*on)) for side in (left, right))
+    return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
+
+
 def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
     """The values that each hold at least ``share`` of the rows. There are at most ``1 / share`` of them."""
     counts = rows.groupBy(key).count()

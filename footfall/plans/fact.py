@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_large, join_lookup
 from footfall.plans.dimension import district_places, spot_places
 from footfall.plans.staging import stage_visits, stage_weather
 from footfall.sources.inputs import Inputs
@@ -43,7 +43,7 @@ def paired_feeds(inputs: Inputs) -> DataFrame:
     Both sides reach this join straight from a shuffle, so adaptive execution splits a hub's days.
     """
     forecasts = located_forecasts(inputs.weather, inputs.spots, inputs.districts)
-    return forecasts.join(located_visits(inputs.visits, inputs.districts), PLACE_DAY)
+    return join_large(forecasts, located_visits(inputs.visits, inputs.districts), PLACE_DAY)
 
 
 def build_fact(inputs: Inputs) -> DataFrame:

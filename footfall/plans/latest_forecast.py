@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.calendar import carry_forward
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_large, join_lookup
 from footfall.plans.current_visits import daily_totals, model_current_visits
 from footfall.plans.dimension import district_places, listings_per_place
 from footfall.plans.fact import PLACE_DAY, timed_forecasts
@@ -26,7 +26,8 @@ def with_latest_forecast(
     )
     valid = carry_forward(forecasts, ["place_key"], "forecast_date", "visit_date", max_age_days)
     totals = daily_totals(current)
-    matched = join_lookup(totals, district_places(districts), "district_code", "left").join(valid, PLACE_DAY, "left")
+    placed = join_lookup(totals, district_places(districts), "district_code", "left")
+    matched = join_large(placed, valid, PLACE_DAY, "left")
     return matched.select(*totals.columns, *forecasts.drop("place_key").columns).fillna({"forecast_rows": 0})
 
 

@@ -15,7 +15,7 @@ from footfall import schemas
 from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_large, join_lookup
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
@@ -182,7 +182,7 @@ def _weighted(tallies: DataFrame, weight: str) -> DataFrame:
 
 def _pair(forecasts: DataFrame, visits: DataFrame, owner: str) -> DataFrame:
     """The tallies that pairing every forecast with every visitor row of its place and day would give."""
-    paired = forecasts.join(visits.withColumnRenamed("row_count", "visit_rows"), PLACE_DAY)
+    paired = join_large(forecasts, visits.withColumnRenamed("row_count", "visit_rows"), PLACE_DAY)
     partners = {"visitors": "row_count", **dict.fromkeys(MEASURES, "visit_rows")}
     products = [
         f"{value}_{part} * {rows} AS {value}_{part}" for value, rows in partners.items() for part in ("sum", "count")

@@ -35,13 +35,18 @@ def stage_weather(weather: DataFrame, *carried: str) -> DataFrame:
     return weather.select("spot_name", "forecast_ts", "course_area_id", "spot_area_name", *MEASURES, *carried)
 
 
-def publish_views(inputs: Inputs) -> None:
-    """Offer the staged tables to SQL as the temporary views ``staged_<name>``, which store no data."""
-    stage_provinces(inputs.provinces).createOrReplaceTempView("staged_provinces")
-    stage_districts(inputs.districts).createOrReplaceTempView("staged_districts")
-    stage_spots(inputs.spots).createOrReplaceTempView("staged_spots")
-    stage_visits(inputs.visits).createOrReplaceTempView("staged_visits")
-    stage_weather(inputs.weather).createOrReplaceTempView("staged_weather")
+def publish_views(inputs: Inputs) -> list[str]:
+    """Offer the staged tables to SQL as temporary views, which store no data, and return their names."""
+    views = {
+        "staged_provinces": stage_provinces(inputs.provinces),
+        "staged_districts": stage_districts(inputs.districts),
+        "staged_spots": stage_spots(inputs.spots),
+        "staged_visits": stage_visits(inputs.visits),
+        "staged_weather": stage_weather(inputs.weather),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
 
 
 def lookup_entries(inputs: Inputs) -> DataFrame:

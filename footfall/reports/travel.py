@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_start
 from footfall.functions.weather import is_plausible, is_wet
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_large, join_lookup
 from footfall.operators.rows import top_per_group
 from footfall.plans.dimension import listings_per_place
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
@@ -45,10 +45,10 @@ def spot_visitors(inputs: Inputs) -> DataFrame:
         .groupBy(*PLACE_DAY, "visitor_type")
         .agg(F.sum(F.col("visitors").cast("double")).alias("visitor_sum"), F.count("*").alias("visit_rows"))
     )
+    placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
     wet, visitors = F.col("wet"), F.col("visitors")
     return (
-        join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
-        .join(counts, PLACE_DAY)
+        join_large(placed, counts, PLACE_DAY)
         .groupBy("spot_name", "visit_date", "wet", "visitor_type")
         .agg(F.expr("sum(listings * visitor_sum) / sum(listings * visit_rows) AS visitors"))
         .groupBy("spot_name", "visit_date", "wet")

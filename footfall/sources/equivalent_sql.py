@@ -37,7 +37,7 @@ FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.respon
 
 # The forecast feed
 
-FORECAST_COLUMNS = rf"""
+_FORECAST_COLUMNS = rf"""
     CASE WHEN length({_field("tm")}) = 16 THEN try_strptime({_field("tm")}, '%Y-%m-%d %H:%M') END AS forecast_ts,
     {_field("thema")} AS theme, {_field("courseAreaId")} AS course_area_id, {_field("spotName")} AS spot_name,
     {_field("spotAreaName")} AS spot_area_name, {_number("th3")} AS temperature, {_number("ws")} AS wind_speed,
@@ -52,7 +52,7 @@ FROM ({_unwrapped("forecast_responses")})
 """
 
 FORECAST_ITEMS = f"""
-SELECT response_id, item_no::INT AS item_no, run_date, course_id, {FORECAST_COLUMNS}
+SELECT response_id, item_no::INT AS item_no, run_date, course_id, {_FORECAST_COLUMNS}
 FROM (
     SELECT response_id, run_date, course_id, unnest(records) AS item, generate_subscripts(records, 1) AS item_no
     FROM ({JUDGED_ANSWERS}) WHERE outcome = 'usable'
@@ -60,7 +60,7 @@ FROM (
 """
 
 LAST_ITEMS = f"""
-SELECT run_date, course_id, response_id, fetched_at, {FORECAST_COLUMNS}
+SELECT run_date, course_id, response_id, fetched_at, {_FORECAST_COLUMNS}
 FROM (SELECT *, records[-1] AS item FROM ({JUDGED_ANSWERS}) WHERE outcome = 'usable')
 """
 
@@ -146,7 +146,7 @@ RETRY_REQUESTS = _requests(
 
 # The history
 
-SPLIT_LINES = """
+_SPLIT_LINES = """
 SELECT *, [
     nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
     FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
@@ -154,22 +154,25 @@ SELECT *, [
 FROM history_lines WHERE line_no <> 1 AND line_text <> ''
 """
 
-_CHECKED_LINES = f"""
+CHECKED_LINES = f"""
 SELECT *, len(fields)::INT AS field_count, CASE WHEN len(fields) > 6 THEN 'too_many_fields'
     WHEN fields[5] IS NOT NULL AND visitors IS NULL THEN 'bad_count'
     WHEN fields[6] IS NOT NULL AND visit_date IS NULL THEN 'bad_date'
     WHEN len(fields) < 6 THEN 'padded' END AS problem
-FROM (SELECT *, {_whole("fields[5]")} AS visitors, {_day("fields[6]")} AS visit_date FROM ({SPLIT_LINES}))
+FROM (
+    SELECT *, fields[1] AS district_code10, fields[2] AS district_name, fields[3] AS weekday_name,
+        fields[4] AS visitor_type, {_whole("fields[5]")} AS visitors, {_day("fields[6]")} AS visit_date
+    FROM ({_SPLIT_LINES})
+)
 """
 
 PROBLEM_LINES = f"""
-SELECT file_id, line_no, line_text, field_count, problem FROM ({_CHECKED_LINES}) WHERE problem IS NOT NULL
+SELECT file_id, line_no, line_text, field_count, problem FROM ({CHECKED_LINES}) WHERE problem IS NOT NULL
 """
 
 TYPED_HISTORY = f"""
-SELECT fields[1] AS district_code10, fields[2] AS district_name, fields[3] AS weekday_name,
-    fields[4] AS visitor_type, visitors, visit_date
-FROM ({_CHECKED_LINES}) WHERE coalesce(problem, 'padded') = 'padded'
+SELECT district_code10, district_name, weekday_name, visitor_type, visitors, visit_date
+FROM ({CHECKED_LINES}) WHERE coalesce(problem, 'padded') = 'padded'
 """
 
 EXPORTED_LINES = f"""

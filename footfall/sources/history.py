@@ -142,14 +142,15 @@ def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed(records: DataFrame, open_quote: Column) -> DataFrame:
     text = {name: empty_as_null(f"fields.{field}") for name, field in zip(schemas.RAW_VISITS.names, HEADER)}
     values = {**text, "visitors": parse_count(text["visitors"]), "visit_date": parse_day(text["visit_date"])}
+    signs = {"open": open_quote, "has_count": text["visitors"].isNotNull(), "has_date": text["visit_date"].isNotNull()}
     problem = (
-        F.when(open_quote, "open_quote")
+        F.when(F.col("open"), "open_quote")
         .when(F.col("field_count") > len(HEADER), "too_many_fields")
-        .when(text["visitors"].isNotNull() & F.col("visitors").isNull(), "bad_count")
-        .when(text["visit_date"].isNotNull() & F.col("visit_date").isNull(), "bad_date")
+        .when(F.col("has_count") & F.col("visitors").isNull(), "bad_count")
+        .when(F.col("has_date") & F.col("visit_date").isNull(), "bad_date")
         .when(F.col("field_count") < len(HEADER), PADDED)
     )
-    return with_computed_once(records.withColumns(values), "problem", problem).drop("fields")
+    return with_computed_once(records.withColumns(values | signs), "problem", problem).drop("fields", *signs)
 
 
 def _without_sound_text(checked: DataFrame) -> DataFrame:

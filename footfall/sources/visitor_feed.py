@@ -3,7 +3,7 @@
 A fetch counts whole or not at all, since half a day would pass for a quiet one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import widen_code
@@ -80,20 +80,21 @@ def accepted_pages(walk: DataFrame) -> DataFrame:
     return walk.where(F.col("walked") & (F.col("outcome") == COMPLETE))
 
 
-def page_visits(parsed: DataFrame, *carried: str) -> DataFrame:
-    """The records of data pages as raw visitor rows, after the ``carried`` columns of their page."""
+def page_records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The records of data pages as the feed spells them, after the ``carried`` columns of their page."""
+    return parsed.select(*carried, F.inline("records"))
 
-    def field(name: str) -> Column:
-        return empty_as_null(F.col("record")[name])
 
-    return parsed.select(*carried, F.explode("records").alias("record")).select(
+def page_visits(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The records of data pages as raw visitor rows, after the ``carried`` columns of their page."""
+    return page_records(parsed, *carried).select(
         *carried,
-        widen_code(field("signguCode")).alias("district_code10"),
-        field("signguNm").alias("district_name"),
-        field("daywkDivNm").alias("weekday_name"),
-        field("touDivNm").alias("visitor_type"),
-        parse_count("record.touNum").alias("visitors"),
-        parse_day("record.baseYmd").alias("visit_date"),
+        widen_code(empty_as_null("signguCode")).alias("district_code10"),
+        empty_as_null("signguNm").alias("district_name"),
+        empty_as_null("daywkDivNm").alias("weekday_name"),
+        empty_as_null("touDivNm").alias("visitor_type"),
+        parse_count("touNum").alias("visitors"),
+        parse_day("baseYmd").alias("visit_date"),
     )
 
 

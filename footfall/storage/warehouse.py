@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.operators.joins import source_bytes
+from footfall.session import side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage.scratch import scratch_folder
 from footfall.storage.tables import DailyTable, Grain, LoadTable
@@ -75,6 +76,24 @@ class Warehouse:
         """A table under the root that is written in whole loads."""
         return LoadTable(self.spark, f"{self.root}/{name}", schema)
 
+    def import_lookups(self, inputs: Inputs) -> None:
+        """Replace the three lookups by existing tables."""
+        side_by_side(
+            self.spark,
+            lambda: self.provinces.overwrite(inputs.provinces),
+            lambda: self.districts.overwrite(inputs.districts),
+            lambda: self.spots.overwrite(inputs.spots),
+        )
+
+    def import_inputs(self, inputs: Inputs) -> None:
+        """Replace the lookups and both raw tables by existing tables, as when moving in from another system."""
+        side_by_side(
+            self.spark,
+            lambda: self.import_lookups(inputs),
+            lambda: self.weather.overwrite(as_stored_weather(inputs.weather)),
+            lambda: self.visits.overwrite(as_stored_visits(inputs.visits)),
+        )
+
     def feed_days(self) -> set[date]:
         """The days for which both raw tables have rows."""
         return (self.visits.days() & self.weather.days()) - {None}
