@@ -55,8 +55,8 @@ def forecast_base(run_date: ColumnOrName) -> Column:
 
 def as_instant(local_time: ColumnOrName) -> Column:
     """A zoneless timestamp read as UTC, for watermarks, which accept only instants."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column(local_time)))
+    since_epoch = column(local_time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
 def day_array(days: Iterable[date]) -> Column:

@@ -36,14 +36,24 @@ def read_seed(spark: SparkSession, folder: str, lookup: str) -> DataFrame:
     column or an unreadable number is an error.
     """
     path = f"{folder}/{lookup}.csv"
-    text = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', encoding="UTF-8")
-    text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in text.columns))
+    text = _read_text_columns(spark, path)
     headers = HEADERS[lookup]
     if missing := [header for header in headers.values() if header not in text.columns]:
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
     return text.select(*(_typed(empty_as_null(f"`{headers[field.name]}`"), field) for field in TABLES[lookup]))
 
 
+def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    # Left to detect CRLF line ends itself, the reader would also rewrite those inside quoted fields.
+    text = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n")
+    text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK).strip('"\r') for name in text.columns))
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        last = text.columns[-1]
+        return text.withColumn(last, F.regexp_replace(f"`{last}`", r"\r\z", ""))
+    return text
+
+
 def _typed(text: Column, field: StructField) -> Column:
     complaint = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
     return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), complaint)).alias(field.name)

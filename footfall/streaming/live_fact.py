@@ -1,6 +1,6 @@
 """Pairing forecasts and visitor counts as soon as both have arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,14 +47,20 @@ def start_live_fact(
     counts = located_visits(visits.stream(spark, schemas.ARRIVED_VISITS), districts, "loaded_at")
     counts = _watermarked(with_every_salt(counts, is_hub, salting["salts"]), "count", disorder)
 
-    wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
-    in_time = F.col("count_instant").between(F.col("forecast_instant") - wait, F.col("forecast_instant") + wait)
+    # Adding to an instant follows the session's daylight saving time. The instants therefore only bound
+    # the state, with room to spare, and the local times decide what pairs.
+    in_time = _within("loaded_at", wait_hours) & _within("instant", wait_hours + 2)
     pairs = forecasts.join(counts, [*PLACE_DAY, SALT]).where(in_time)
     rows = pairs.select(*schemas.FACT.names, F.greatest("forecast_loaded_at", "count_loaded_at").alias("matched_at"))
     writer = rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{_NAME}")
     return start(writer, warehouse, _NAME, interval)
 
 
+def _within(time: str, hours: int) -> Column:
+    forecast, wait = F.col(f"forecast_{time}"), F.expr(f"INTERVAL {hours:d} HOURS")
+    return (F.col(f"count_{time}") >= forecast - wait) & (F.col(f"count_{time}") <= forecast + wait)
+
+
 def _watermarked(rows: DataFrame, side: str, disorder: str) -> DataFrame:
     timed = rows.withColumn(f"{side}_instant", as_instant("loaded_at"))
     return timed.withColumnRenamed("loaded_at", f"{side}_loaded_at").withWatermark(f"{side}_instant", disorder)

@@ -4,6 +4,7 @@ import pytest
 
 from footfall.session import build_session
 from footfall.storage.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,8 @@ def medium_data() -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
