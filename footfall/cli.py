@@ -84,7 +84,7 @@ def _import_tables(warehouse: Warehouse, options: Options) -> None:
 
 def _load_seeds(warehouse: Warehouse, options: Options) -> None:
     """Load provinces.csv, districts.csv and spots.csv from a folder, then transform."""
-    seeds.reseed_and_transform(warehouse, options.folder)
+    seeds.reseed_and_transform(warehouse, **seeds.read_seeds(warehouse.spark, options.folder))
 
 
 def _fetch(warehouse: Warehouse, options: Options) -> None:

@@ -2,26 +2,25 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
 from footfall.jobs.transform import transform
 from footfall.session import side_by_side
-from footfall.sources.seeds import read_seed
+from footfall.sources.seeds import HEADERS, read_seed
 from footfall.storage.warehouse import Warehouse
 
-LOOKUPS = ("provinces", "districts", "spots")
 
+def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three lookups in a folder, by name. All their headers are checked before anything is loaded."""
+    return dict(zip(HEADERS, side_by_side(spark, *(partial(read_seed, spark, folder, lookup) for lookup in HEADERS))))
 
-def load_seeds(warehouse: Warehouse, folder: str, lookups: tuple[str, ...] = LOOKUPS) -> None:
-    """Create or replace the lookup tables from ``<folder>/<lookup>.csv``.
 
-    All headers are checked before any table is written.
-    """
-    spark = warehouse.spark
-    seeds = side_by_side(spark, *(partial(read_seed, spark, folder, lookup) for lookup in lookups))
-    tables = (getattr(warehouse, lookup) for lookup in lookups)
-    side_by_side(spark, *(partial(table.overwrite, seed) for table, seed in zip(tables, seeds)))
+def load_seeds(warehouse: Warehouse, folder: str) -> None:
+    """Create or replace the lookup tables from ``provinces.csv``, ``districts.csv`` and ``spots.csv``."""
+    warehouse.replace_lookups(**read_seeds(warehouse.spark, folder))
 
 
-def reseed_and_transform(warehouse: Warehouse, folder: str, lookups: tuple[str, ...] = LOOKUPS) -> None:
-    """Load corrected lookups and transform: the dimension and marts follow them, loaded fact days stay."""
-    load_seeds(warehouse, folder, lookups)
+def reseed_and_transform(warehouse: Warehouse, **lookups: DataFrame) -> None:
+    """Store corrected lookups and transform: the dimension and marts follow them, loaded fact days stay."""
+    warehouse.replace_lookups(**lookups)
     transform(warehouse)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,14 @@ class Warehouse:
         """A table under the root that is written in whole loads."""
         return LoadTable(self.spark, f"{self.root}/{name}", schema)
 
+    def replace_lookups(self, **lookups: DataFrame) -> None:
+        """Replace those of ``provinces``, ``districts`` and ``spots`` that are given."""
+        tables = {"provinces": self.provinces, "districts": self.districts, "spots": self.spots}
+        side_by_side(self.spark, *(partial(tables[name].overwrite, rows) for name, rows in lookups.items()))
+
     def import_lookups(self, inputs: Inputs) -> None:
         """Replace the three lookups by existing tables."""
-        side_by_side(
-            self.spark,
-            lambda: self.provinces.overwrite(inputs.provinces),
-            lambda: self.districts.overwrite(inputs.districts),
-            lambda: self.spots.overwrite(inputs.spots),
-        )
+        self.replace_lookups(provinces=inputs.provinces, districts=inputs.districts, spots=inputs.spots)
 
     def import_inputs(self, inputs: Inputs) -> None:
         """Replace the lookups and both raw tables by existing tables, as when moving in from another system."""
