@@ -1,9 +1,9 @@
 """The audits stated in plain SQL, over the fact's actual rows. The tests run it on DuckDB."""
 
 from footfall.functions.dates import WEEKDAY_NAMES
-from footfall.plans.equivalent_sql import CURRENT_VISITS, FACT, ROW_KEY, SPOT_DIM, pairs
+from footfall.plans.equivalent_sql import CURRENT_VISITS, DISTRICT_DAILY, FACT, ROW_KEY, SPOT_DIM, pairs
 from footfall.schemas import RAW_VISITS, RAW_WEATHER
-from footfall.sources.equivalent_sql import TYPED_HISTORY
+from footfall.sources.equivalent_sql import JUDGED_ANSWERS, JUDGED_PAGES, TYPED_HISTORY
 
 
 def _violations(table: str, columns: list[str], **rules: str) -> str:
@@ -20,7 +20,8 @@ _VISIT_VIOLATIONS = _violations(
     "visits",
     RAW_VISITS.names,
     bad_code="district_code10 NOT LIKE '_____00000'",
-    unknown_code="district_code10 IS NOT NULL AND left(district_code10, 5) NOT IN (SELECT district_code FROM districts)",
+    unknown_code="""district_code10 IS NOT NULL
+        AND left(district_code10, 5) NOT IN (SELECT district_code FROM districts)""",
     negative_count="visitors < 0",
     wrong_weekday=f"weekday_name <> {list(WEEKDAY_NAMES)}[isodow(visit_date)]",
 )
@@ -40,7 +41,8 @@ WITH counts AS ({CURRENT_VISITS}), gaps AS (
     FROM counts
 )
 SELECT *, (gap_end - gap_start + 1)::INT AS missing_days,
-    NOT EXISTS (FROM (SELECT DISTINCT visit_date FROM counts) WHERE visit_date BETWEEN gap_start AND gap_end) AS feed_wide
+    NOT EXISTS (FROM (SELECT DISTINCT visit_date FROM counts) WHERE visit_date BETWEEN gap_start AND gap_end)
+        AS feed_wide
 FROM gaps WHERE gap_start <= gap_end
 """
 
@@ -110,7 +112,9 @@ SELECT run_date, outcome, count(*) AS forecast_rows, coalesce(sum(n), 0)::BIGINT
 """
 
 ROW_KEY_COLLISIONS = f"""
-FROM (SELECT visit_date, forecast_hour, spot_name, {ROW_KEY} AS row_key, count(*) AS fact_rows FROM ({FACT}) GROUP BY ALL)
+SELECT visit_date, forecast_hour, spot_name, row_key, fact_rows
+FROM (SELECT visit_date, forecast_hour, spot_name, {ROW_KEY} AS row_key, count(*) AS fact_rows
+    FROM ({FACT}) GROUP BY ALL)
 QUALIFY count(*) OVER (PARTITION BY row_key) > 1
 """
 
@@ -122,3 +126,49 @@ SELECT visit_date, closed_at, max(ready_at) AS complete_at,
 FROM (SELECT *, min(ready_at) OVER (PARTITION BY visit_date) AS closed_at FROM timed)
 GROUP BY ALL
 """
+
+MART_DISTORTION = f"""
+SELECT district_code, count(*) AS day_count,
+    count(*) FILTER (abs(visitors - reported) > 0.01::DOUBLE * abs(reported)) AS distorted_days,
+    avg(visitors) AS mart_visitors, avg(reported) AS reported_visitors,
+    avg(visitors) / nullif(avg(reported), 0) AS visitor_ratio
+FROM ({DISTRICT_DAILY})
+JOIN (SELECT district_code, visit_date, sum(visitors) AS reported FROM ({CURRENT_VISITS}) GROUP BY ALL)
+    USING (district_code, visit_date)
+WHERE visitors IS NOT NULL GROUP BY ALL
+"""
+
+FEED_HEALTH = f"""
+WITH answers AS (
+    SELECT 'visitors' AS feed, request_date, [fetch_id, page_no] AS request, fetched_at,
+        verdict IN ('data', 'complete', 'empty_day') AS good
+    FROM ({JUDGED_PAGES})
+    UNION ALL SELECT 'forecasts', run_date, [course_id], fetched_at, outcome = 'usable' FROM ({JUDGED_ANSWERS})
+), requests AS (
+    SELECT feed, request_date, request, count(*) AS attempts, bool_or(good) AS ever_good,
+        first(good ORDER BY fetched_at, good) AS first_good, min(fetched_at::DATE) FILTER (good) AS good_on
+    FROM answers GROUP BY ALL
+)
+SELECT feed, request_date, count(*) AS requests, sum(attempts)::BIGINT AS attempts,
+    count(*) FILTER (NOT ever_good) AS failed_requests,
+    count(*) FILTER (ever_good AND NOT first_good) AS recovered_requests,
+    max(good_on - request_date)::INT AS max_delay_days
+FROM requests GROUP BY ALL
+"""
+
+_MARKERS = {
+    "temperature": "abs(temperature) > 50",
+    "wind_speed": "wind_speed < 0",
+    "sky_code": "sky_code NOT BETWEEN 1 AND 4",
+    "humidity": "humidity NOT BETWEEN 0 AND 100",
+    "precip_prob": "precip_prob NOT BETWEEN 0 AND 100",
+}
+
+REPAIRED_WEATHER = f"""
+SELECT w.* REPLACE (
+        coalesce(suggested_name, w.spot_name) AS spot_name,
+        {", ".join(f"if({marker}, NULL, {measure}) AS {measure}" for measure, marker in _MARKERS.items())}
+    ),
+    fixes.spot_name AS misspelt_as, {" + ".join(f"if({marker}, 1, 0)" for marker in _MARKERS.values())} AS marker_count
+FROM weather w LEFT JOIN ({UNMATCHED_SPOT_NAMES}) fixes ON fixes.spot_name = w.spot_name AND candidate_count = 1
+"""

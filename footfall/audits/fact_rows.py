@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.keys import place_key, row_key
 from footfall.operators.joins import join_large, join_lookup
+from footfall.operators.rows import stack
 from footfall.plans.dimension import listings_per_place, spots_with_district
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts, visits_per_place_day
 from footfall.sources.inputs import Inputs
 
+BEHIND = "behind"
+
 _FACT_ROWS = "sum(forecast_rows * listings * visit_rows) AS fact_rows"
 
 
@@ -99,6 +102,27 @@ def late_fact_rows(inputs: Inputs) -> DataFrame:
     )
 
 
+def fact_drift(stored_fact: DataFrame, inputs: Inputs) -> DataFrame:
+    """Per day, the rows that a stored fact holds against those that the raw tables would give now.
+
+    A day's ``status`` is 'current' if they agree and 'absent' if the next transform will load it. It is
+    'behind' if late rows wait for a backfill, and 'ahead' if the raw tables or lookups have lost rows since.
+    """
+    placed = join_lookup(
+        timed_forecasts(inputs.weather), listings_per_place(inputs.spots, inputs.districts), "spot_name"
+    )
+    forecasts = placed.groupBy(*PLACE_DAY).agg(F.sum("listings").alias("listed_forecasts"))
+    pairs = join_large(forecasts, visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY)
+    sides = stack(
+        stored_fact.selectExpr("visit_date", "1L AS stored_rows", "0L AS due_rows"),
+        pairs.selectExpr("visit_date", "0L AS stored_rows", "listed_forecasts * visit_rows AS due_rows"),
+    )
+    stored, due = F.col("stored_rows"), F.col("due_rows")
+    status = F.when(stored == due, "current").when(stored == 0, "absent").when(stored < due, BEHIND).otherwise("ahead")
+    days = sides.groupBy("visit_date").agg(F.sum(stored).alias("stored_rows"), F.sum(due).alias("due_rows"))
+    return days.withColumn("status", status)
+
+
 def audit_forecast_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forecasts of a data folder reach the fact."""
     return forecast_matches(Inputs.read(spark, data_dir))

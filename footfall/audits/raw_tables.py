@@ -37,18 +37,21 @@ def visit_violations(visits: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def weather_violations(weather: DataFrame) -> DataFrame:
-    """How many raw weather rows break each rule. A null breaks only the rule against nulls."""
+    """How many raw weather rows break each rule. A null breaks only the rule against nulls.
+
+    Lateness is checked where the rows carry their arrival time.
+    """
     columns = schemas.RAW_WEATHER.names
-    rows = weather.groupBy(*columns).agg(
-        F.count("*").alias("copies"), F.count_if(F.to_date("loaded_at") > F.col("run_date")).alias("late_copies")
-    )
+    counts = [F.count("*").alias("copies")]
     rules = {
         "null_value": _copies_if(_any_null(columns)),
         "repeated": F.col("copies") - 1,
         "out_of_range": _copies_if(reduce(or_, (~is_plausible(measure) for measure in schemas.MEASURES))),
-        "late": F.col("late_copies"),
     }
-    return _violations("weather", rows, rules)
+    if "loaded_at" in weather.columns:
+        counts.append(F.count_if(F.to_date("loaded_at") > F.col("run_date")).alias("late_copies"))
+        rules["late"] = F.col("late_copies")
+    return _violations("weather", weather.groupBy(*columns).agg(*counts), rules)
 
 
 def visit_gaps(current: DataFrame) -> DataFrame:

@@ -4,38 +4,28 @@ The exit status is 1 if a feed failed for a whole day, so that a scheduler can r
 """
 
 import argparse
+import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from footfall import catalog
 from footfall.functions.dates import days_between
 from footfall.jobs import daily, fetch, seeds, transform, visits, weather
-from footfall.plans.marts import district_daily
-from footfall.reports import dashboards, travel, weather_effects
 from footfall.session import build_session
 from footfall.sources.feed_client import FeedService
 from footfall.sources.history import export_history
 from footfall.sources.inputs import Inputs
+from footfall.storage.tables import DailyTable
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming import ingest, live_fact, refresh, summaries
 from footfall.streaming.landing import Landing
 
 log = logging.getLogger(__name__)
 
-# Reports over the district days.
-REPORTS = {
-    "period": dashboards.by_period,
-    "season": dashboards.by_season,
-    "sky": dashboards.by_sky,
-    "temperature-rain": dashboards.temperature_rain_grid,
-    "totals": dashboards.dashboard_totals,
-    "best-days": travel.best_days,
-    "correlation": weather_effects.district_correlations,
-    "rank-correlation": weather_effects.seasonal_rank_correlations,
-    "rain-effect": weather_effects.net_rain_effect,
-}
-
 # Each stream with what must land in its folders, in order.
 STREAMS = {
     "refresh": (refresh.start_refresh, ("weather", "visits")),
@@ -50,6 +40,7 @@ STREAMS = {
 
 _OPTIONS = {
     "folder": {},
+    "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM district_total'"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day, as 2024-06-01"},
     "--end": {"type": date.fromisoformat, "help": "last day; by default the first"},
     "--history": {"required": True, "help": "folder of the visitor history CSV files"},
@@ -58,17 +49,25 @@ _OPTIONS = {
     "--forecast-url": {"required": True, "help": "its key is read from FOOTFALL_FORECAST_KEY"},
     "--output": {"help": "new Parquet folder for the result; by default its first rows are printed"},
     "--interval": {"help": "keep running with this trigger, as '5 minutes'; by default stop when caught up"},
+    "--files-per-batch": {"type": int, "help": "read at most this many files of each folder at a time"},
 }
+_PERIOD = ("--start", "--end")
+_PARAMETER_TYPES = {int: int, float: float, date: date.fromisoformat}
+_PRINTED_ROWS = 100
 
 Options = argparse.Namespace
 FailedDays = list[date] | None
+Command = Callable[[Warehouse, Options], FailedDays]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if "start" in options:
         options.end = options.end or options.start
+        if options.end < options.start:
+            parser.error("--end lies before --start")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     failed_days = options.run(Warehouse(build_session(), options.warehouse, options.grain), options)
@@ -77,43 +76,57 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if failed_days else 0
 
 
+# Loading
+
+
 def _import_tables(warehouse: Warehouse, options: Options) -> None:
-    """Replace the raw tables and lookups by the Parquet tables of a data folder."""
-    warehouse.import_inputs(Inputs.read(warehouse.spark, options.folder))
+    """Replace the raw tables, current counts and lookups by the Parquet tables of a data folder."""
+    inputs = Inputs.read(warehouse.spark, options.folder)
+    warehouse.import_inputs(inputs)
+    visits.store_current_counts(warehouse, inputs.visits)
 
 
 def _load_seeds(warehouse: Warehouse, options: Options) -> None:
     """Load provinces.csv, districts.csv and spots.csv from a folder, then transform."""
-    seeds.reseed_and_transform(warehouse, **seeds.read_seeds(warehouse.spark, options.folder))
+    seeds.reseed_and_transform(warehouse, seeds.read_seeds(warehouse.spark, options.folder))
 
 
 def _fetch(warehouse: Warehouse, options: Options) -> None:
     """Fetch what the answer logs lack for the period from both services."""
-    visitors = FeedService(options.visitor_url, os.environ["FOOTFALL_VISITOR_KEY"])
-    forecasts = FeedService(options.forecast_url, os.environ["FOOTFALL_FORECAST_KEY"])
+    visitors = FeedService(options.visitor_url, _access_key("FOOTFALL_VISITOR_KEY"))
+    forecasts = FeedService(options.forecast_url, _access_key("FOOTFALL_FORECAST_KEY"))
     fetch.fetch_feeds(warehouse, visitors, forecasts, options.start, options.end)
 
 
 def _ingest_visits(warehouse: Warehouse, options: Options) -> FailedDays:
     """Add the period's logged visitor fetches to the history and reload the raw visitor table."""
-    pages = warehouse.visitor_pages.read(days_between(options.start, options.end))
+    pages = _logged(warehouse.visitor_pages, options)
     return visits.ingest_visits(warehouse, pages, options.history, options.start, options.end)
 
 
 def _ingest_weather(warehouse: Warehouse, options: Options) -> FailedDays:
     """Append the period's logged forecast runs to the raw weather table."""
-    responses = warehouse.forecast_responses.read(days_between(options.start, options.end))
-    return weather.ingest_weather(warehouse, responses, options.start, options.end)
+    return weather.ingest_weather(warehouse, _logged(warehouse.forecast_responses, options), options.start, options.end)
 
 
 def _daily(warehouse: Warehouse, options: Options) -> FailedDays:
     """Run both ingests for the period, then transform."""
-    days = days_between(options.start, options.end)
-    pages, responses = warehouse.visitor_pages.read(days), warehouse.forecast_responses.read(days)
+    pages, responses = _logged(warehouse.visitor_pages, options), _logged(warehouse.forecast_responses, options)
     outcome = daily.daily_refresh(warehouse, pages, responses, options.history, options.start, options.end)
     return sorted({*outcome.days_without_visits, *outcome.failed_forecast_runs})
 
 
+def _merge_counts(warehouse: Warehouse, options: Options) -> None:
+    """Merge the period's logged visitor fetches into the current counts."""
+    visits.merge_refetched(warehouse, _logged(warehouse.visitor_pages, options))
+
+
+def _replace_days(warehouse: Warehouse, options: Options) -> None:
+    """Replace whole days of the raw visitor table by the period's logged fetches."""
+    load = f"rerun-{options.start}-{options.end}"
+    visits.replace_visit_days(warehouse, _logged(warehouse.visitor_pages, options), load)
+
+
 def _reload_visits(warehouse: Warehouse, options: Options) -> None:
     """Rebuild the raw visitor table from the history."""
     visits.reload_visits(warehouse, options.history, options.strict)
@@ -124,6 +137,9 @@ def _recover(warehouse: Warehouse, options: Options) -> None:
     daily.recover_failed_load(warehouse, options.history, options.strict)
 
 
+# Transforming
+
+
 def _transform(warehouse: Warehouse, options: Options) -> None:
     """Add unseen days to the fact and bring the dimension and marts up to date."""
     transform.transform(warehouse)
@@ -134,29 +150,65 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
     transform.backfill(warehouse, options.start, options.end)
 
 
+def _catch_up(warehouse: Warehouse, options: Options) -> None:
+    """Recompute only those loaded days of the period for which late rows have arrived."""
+    transform.catch_up(warehouse, days_between(options.start, options.end))
+
+
 def _rebuild(warehouse: Warehouse, options: Options) -> None:
     """Build the dimension, fact and marts anew."""
     transform.rebuild(warehouse)
 
 
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge the small files that appends have left in the period's days."""
+    warehouse.compact(days_between(options.start, options.end))
+
+
+def _stream(warehouse: Warehouse, options: Options) -> None:
+    """Run a stream over its landing folders."""
+    start, folders = STREAMS[options.name]
+    landings = [Landing(getattr(options, folder), options.files_per_batch) for folder in folders]
+    start(warehouse, *landings, options.interval).awaitTermination()
+
+
+# Reading
+
+
 def _export_history(warehouse: Warehouse, options: Options) -> None:
     """Write the raw visitor table into a folder as history CSV files."""
     export_history(warehouse.visits.read(), options.folder)
 
 
-def _report(warehouse: Warehouse, options: Options) -> None:
-    """Compute a report from the stored total mart."""
-    result = REPORTS[options.name](district_daily(warehouse.district_total.read()))
+def _sql(warehouse: Warehouse, options: Options) -> None:
+    """Run a query over the stored tables, which go by their own names."""
+    warehouse.publish_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _analyse(warehouse: Warehouse, options: Options) -> None:
+    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.analysis)}
+    _deliver(options.analysis.run(warehouse, **parameters), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(100, truncate=False)
+        result.show(_PRINTED_ROWS, truncate=False)
 
 
-def _stream(warehouse: Warehouse, options: Options) -> None:
-    """Run a stream over its landing folders."""
-    start, folders = STREAMS[options.name]
-    start(warehouse, *(Landing(getattr(options, folder)) for folder in folders), options.interval).awaitTermination()
+def _logged(answers: DailyTable, options: Options) -> DataFrame:
+    return answers.read(days_between(options.start, options.end))
+
+
+def _access_key(variable: str) -> str:
+    if variable not in os.environ:
+        raise SystemExit(f"set {variable} to the service's access key")
+    return os.environ[variable]
+
+
+# The parser
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,31 +217,61 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--grain", choices=("day", "month"), default="day", help="partition size of new tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[Warehouse, Options], FailedDays], *flags: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Command, *flags: str, about: str | None = None) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=about or run.__doc__, description=about or run.__doc__)
         subparser.set_defaults(run=run)
-        for flag in flags:
-            subparser.add_argument(flag, **_OPTIONS[flag])
-        return subparser
+        return _with_options(subparser, *flags)
 
-    period = ("--start", "--end")
     command("import-tables", _import_tables, "folder")
     command("load-seeds", _load_seeds, "folder")
-    command("fetch", _fetch, *period, "--visitor-url", "--forecast-url")
-    command("ingest-visits", _ingest_visits, *period, "--history")
-    command("ingest-weather", _ingest_weather, *period)
-    command("daily", _daily, *period, "--history")
+    command("fetch", _fetch, *_PERIOD, "--visitor-url", "--forecast-url")
+    command("ingest-visits", _ingest_visits, *_PERIOD, "--history")
+    command("ingest-weather", _ingest_weather, *_PERIOD)
+    command("daily", _daily, *_PERIOD, "--history")
+    command("merge-counts", _merge_counts, *_PERIOD)
+    command("replace-days", _replace_days, *_PERIOD)
     command("reload-visits", _reload_visits, "--history", "--strict")
     command("recover", _recover, "--history", "--strict")
     command("transform", _transform)
-    command("backfill", _backfill, *period)
+    command("backfill", _backfill, *_PERIOD)
+    command("catch-up", _catch_up, *_PERIOD)
     command("rebuild", _rebuild)
+    command("compact", _compact, *_PERIOD)
+    _add_streams(command("stream", _stream))
     command("export-history", _export_history, "folder")
-    command("report", _report, "--output").add_argument("name", choices=REPORTS)
-    streams = command("stream", _stream).add_subparsers(dest="name", required=True)
-    for name, (_, folders) in STREAMS.items():
-        stream = streams.add_parser(name)
-        stream.add_argument("--interval", **_OPTIONS["--interval"])
+    command("sql", _sql, "statement", "--output")
+    _add_analyses(command("report", _analyse, about="Compute a report from the stored tables."), catalog.REPORTS)
+    _add_analyses(command("audit", _analyse, about="Look for faults in the stored tables."), catalog.AUDITS)
+    _add_analyses(command("learn", _analyse, about="Fit a model to the stored tables and apply it."), catalog.MODELS)
+    return parser
+
+
+def _add_streams(command: argparse.ArgumentParser) -> None:
+    choices = command.add_subparsers(dest="name", required=True, metavar="name")
+    for name, (start, folders) in STREAMS.items():
+        choice = choices.add_parser(name, help=start.__doc__.splitlines()[0])
+        _with_options(choice, "--interval", "--files-per-batch")
         for folder in folders:
-            stream.add_argument(folder, help=f"folder in which {folder} files land")
+            choice.add_argument(folder, help=f"folder in which {folder} files land")
+
+
+def _add_analyses(command: argparse.ArgumentParser, analyses: Mapping[str, catalog.Analysis]) -> None:
+    choices = command.add_subparsers(required=True, metavar="name")
+    for name, analysis in analyses.items():
+        choice = choices.add_parser(name, help=analysis.summary, description=analysis.function.__doc__)
+        _with_options(choice, "--output").set_defaults(analysis=analysis)
+        for parameter in _parameters(analysis):
+            flag, parse = f"--{parameter.name.replace('_', '-')}", _PARAMETER_TYPES[parameter.annotation]
+            choice.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+
+
+def _parameters(analysis: catalog.Analysis) -> list[inspect.Parameter]:
+    """The numbers and dates that an analysis takes. Each becomes an option."""
+    parameters = inspect.signature(analysis.function).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in _PARAMETER_TYPES]
+
+
+def _with_options(parser: argparse.ArgumentParser, *flags: str) -> argparse.ArgumentParser:
+    for flag in flags:
+        parser.add_argument(flag, **_OPTIONS[flag])
     return parser

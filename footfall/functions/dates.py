@@ -67,11 +67,17 @@ def day_array(days: Iterable[date]) -> Column:
 def on_days(day: str, days: Iterable[date | None]) -> Column:
     """Whether the SQL expression ``day`` is one of ``days``; ``None`` stands for a missing date.
 
-    The result is never null, so it can be negated. As a plain IN list it reaches the file scan.
+    The result is never null, so it can be negated. It includes the first and last day as bounds, which
+    reach the file scan even where ``day`` is the date of a timestamp column.
     """
     days = set(days)
-    dated = f"{day} IN ({_date_literals(days - {None})})" if days - {None} else "false"
-    return F.expr(f"{day} IS NULL OR {dated}" if None in days else f"{day} IS NOT NULL AND {dated}")
+    dated, listed = days - {None}, "false"
+    if dated:
+        first, last = min(dated), max(dated)
+        listed = f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'"
+        if len(dated) <= (last - first).days:
+            listed += f" AND {day} IN ({_date_literals(dated)})"
+    return F.expr(f"{day} IS NULL OR {listed}" if None in days else f"{day} IS NOT NULL AND {listed}")
 
 
 def in_period(day: ColumnOrName, start: date | None, end: date | None) -> Column:

@@ -1,11 +1,13 @@
 """Loading the province, district and spot lookups."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.transform import transform
 from footfall.session import side_by_side
+from footfall.sources.inputs import Inputs
 from footfall.sources.seeds import HEADERS, read_seed
 from footfall.storage.warehouse import Warehouse
 
@@ -20,7 +22,10 @@ def load_seeds(warehouse: Warehouse, folder: str) -> None:
     warehouse.replace_lookups(**read_seeds(warehouse.spark, folder))
 
 
-def reseed_and_transform(warehouse: Warehouse, **lookups: DataFrame) -> None:
-    """Store corrected lookups and transform: the dimension and marts follow them, loaded fact days stay."""
+def reseed_and_transform(warehouse: Warehouse, lookups: Mapping[str, DataFrame], raw: Inputs | None = None) -> None:
+    """Store corrected lookups and transform: the dimension and marts follow them, loaded fact days stay.
+
+    ``raw`` supplies the two raw tables where they are kept outside the warehouse.
+    """
     warehouse.replace_lookups(**lookups)
-    transform(warehouse)
+    transform(warehouse, warehouse.with_lookups(raw.weather, raw.visits) if raw else None)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.audits.fact_rows import BEHIND, fact_drift
 from footfall.functions.dates import days_between
 from footfall.functions.keys import row_key
 from footfall.operators.calendar import distinct_days
@@ -23,6 +24,8 @@ from footfall.plans.marts import by_visitor_type, district_total
 from footfall.session import side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage import files
+from footfall.storage.scratch import materialize
+from footfall.storage.tables import SchemaChanged
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +37,9 @@ def transform(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]:
     This serves the first run and all later ones. Like the other jobs here, it reads the warehouse's own
     raw tables and lookups unless it is given ``inputs``.
     """
-    days = unseen_days(warehouse, inputs)
-    recompute_days(warehouse, days, inputs)
+    days = extend_fact(warehouse, inputs)
+    store_dimension(warehouse, inputs)
+    refresh_marts(warehouse)
     return days
 
 
@@ -44,20 +48,29 @@ def backfill(warehouse: Warehouse, start: date, end: date, inputs: Inputs | None
     recompute_days(warehouse, days_between(start, end), inputs)
 
 
-def rebuild(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
-    """Build all four tables anew, as after a change of their columns."""
-    inputs = inputs or warehouse.on_days()
-    _write_progress(warehouse, dimension=None, stale_days=set())
-    warehouse.visit_weather.overwrite(build_fact(inputs))
-    store_dimension(warehouse, inputs)
-    refresh_marts(warehouse)
+def catch_up(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None = None) -> set[date]:
+    """Recompute those loaded ones of ``days`` for which late rows have arrived, and return them.
+
+    Finding them takes only counts. A day whose raw rows have since been lost is left as it is.
+    """
+    days = set(days)
+    drift = fact_drift(warehouse.visit_weather.read(days), (inputs or warehouse).on_days(days))
+    behind = distinct_days(drift.where(F.col("status") == BEHIND), "visit_date")
+    recompute_days(warehouse, behind, inputs)
+    return behind
 
 
 def recompute_days(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None = None) -> None:
     """Make ``days`` equal a full build in the fact and both marts. Other fact days stay as they are."""
-    days = set(days)
-    inputs = (inputs or warehouse).on_days(days)
-    load_fact_days(warehouse, days, inputs)
+    replace_fact_days(warehouse, days, inputs)
+    store_dimension(warehouse, inputs)
+    refresh_marts(warehouse)
+
+
+def rebuild(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
+    """Build all four tables anew, as after a change of their columns."""
+    _write_progress(warehouse, dimension=None, stale_days=set())
+    warehouse.visit_weather.overwrite(build_fact(inputs or warehouse.on_days()))
     store_dimension(warehouse, inputs)
     refresh_marts(warehouse)
 
@@ -68,15 +81,19 @@ def unseen_days(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]
     return covered - loaded
 
 
-def extend_fact(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
-    """The transform's first step alone: add the unseen days to the fact, each whole or not at all."""
+def extend_fact(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]:
+    """Add the unseen days to the fact, all of them or none, and return them. No stored row is touched."""
     days = unseen_days(warehouse, inputs)
-    load_fact_days(warehouse, days, (inputs or warehouse).on_days(days))
+    batch = build_fact((inputs or warehouse).on_days(days))
+    with _changing_fact(warehouse, batch, days):
+        warehouse.visit_weather.append(batch, days=days)
+    return days
 
 
-def load_fact_days(warehouse: Warehouse, days: set[date], inputs: Inputs) -> None:
-    """Replace ``days`` in the fact by what the inputs give for them."""
-    batch = build_fact(inputs)
+def replace_fact_days(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None = None) -> None:
+    """Replace ``days`` in the fact by what the raw tables now give for them."""
+    days = set(days)
+    batch = build_fact((inputs or warehouse).on_days(days))
     with _changing_fact(warehouse, batch, days):
         warehouse.visit_weather.replace_days(batch, days)
 
@@ -92,9 +109,34 @@ def upsert_fact(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.visit_weather.rewrite_days(days, lambda stored: delete_insert(stored, batch, row_key()))
 
 
-def store_dimension(warehouse: Warehouse, inputs: Inputs) -> None:
+def offer_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Append fact rows that were built elsewhere if they have the stored columns, and return a receipt.
+
+    Its one row tells whether the batch was ``accepted``, which columns differ, and what the fact holds now.
+    """
+    fact, differing = warehouse.visit_weather, []
+    try:
+        fact.check_schema(batch)
+    except SchemaChanged as refusal:
+        log.warning("refused a batch: %s", refusal)
+        differing = refusal.columns
+    else:
+        days = distinct_days(batch, "visit_date")
+        with _changing_fact(warehouse, batch, days):
+            fact.append(batch, days=days)
+    receipt = fact.read().agg(
+        F.lit(not differing).alias("accepted"),
+        F.lit(",".join(differing)).alias("differing_columns"),
+        F.count("*").alias("rows_after"),
+        F.zeroifnull(F.sum("visitors")).alias("visitor_sum_after"),
+    )
+    return materialize(receipt, "receipt")
+
+
+def store_dimension(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
     """Replace the stored spot dimension."""
-    warehouse.spot_dim.overwrite(spot_dimension(inputs.spots, inputs.districts, inputs.provinces))
+    lookups = inputs or warehouse.on_days([])
+    warehouse.spot_dim.overwrite(spot_dimension(lookups.spots, lookups.districts, lookups.provinces))
 
 
 def refresh_marts(warehouse: Warehouse) -> None:

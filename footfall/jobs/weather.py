@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.dates import days_between, in_period, on_days
+from footfall.functions.dates import days_between, in_period
+from footfall.operators.calendar import distinct_days
 from footfall.session import side_by_side
 from footfall.sources.forecast_feed import (
     COURSE_RUN,
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 def ingest_weather(
     warehouse: Warehouse, responses: DataFrame, start: date | None = None, end: date | None = None
 ) -> list[date]:
-    """Append the runs from ``start`` to ``end``, one forecast per course, and return the runs that failed.
+    """Append the logged runs from ``start`` to ``end``, one forecast per course, and return those that failed.
 
     A failed course is quarantined and skipped; a run fails if all its courses did. Stored rows never
     change. A rerun adds only courses that the run didn't have yet, such as those retried since.
@@ -38,12 +39,10 @@ def ingest_weather(
     for run_date, usable, answers in runs:
         log.log(logging.INFO if usable else logging.ERROR, "run %s: %d of %d answers usable", run_date, usable, answers)
 
-    loaded = warehouse.weather.read().where(on_days("run_date", (run.run_date for run in runs)))
-    fresh = latest_answers(last_items(checked)).join(loaded, COURSE_RUN, "left_anti")
     side_by_side(
         warehouse.spark,
         lambda: quarantine_answers(warehouse, checked),
-        lambda: warehouse.weather.append(materialize(as_stored_weather(fresh), "forecasts")),
+        lambda: _append_new_courses(warehouse, last_items(checked)),
     )
     requested = days_between(start, end) if start and end else [run.run_date for run in runs]
     return sorted(set(requested) - {run_date for run_date, usable, _ in runs if usable})
@@ -69,3 +68,10 @@ def job_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.weather.overwrite(as_stored_weather(weather))
     ingest_weather(warehouse, responses)
     return warehouse.weather.read().select(*schemas.RAW_WEATHER.names)
+
+
+def _append_new_courses(warehouse: Warehouse, items: DataFrame) -> None:
+    # A course that was loaded before came from one of the logged answers, so only their days can hold it.
+    days = distinct_days(items, F.to_date("forecast_ts"))
+    forecasts = as_stored_weather(latest_answers(items))
+    warehouse.weather.extend_days(days, lambda stored: forecasts.join(stored, COURSE_RUN, "left_anti"))

@@ -91,7 +91,7 @@ def _with_expectation(daily: DataFrame, held_out_from: date) -> DataFrame:
         "training",
         learned(F.col("visitors")).alias("baseline_visitors"),
         learned(actual_log).alias("expected_log"),
-        *(F.coalesce(plausible(measure), learned(plausible(measure)), F.lit(0.0)).alias(measure) for measure in MEASURES),
+        *(F.coalesce(plausible(name), learned(plausible(name)), F.lit(0.0)).alias(name) for name in MEASURES),
     )
     days = materialize(days.where(F.col("baseline_visitors").isNotNull()), "days")
 

@@ -27,8 +27,9 @@ def _fitted(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     features = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     if examples.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(examples)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -31,7 +31,10 @@ def regions(spots: DataFrame, districts: DataFrame) -> DataFrame:
     sizes = (
         join_lookup(stack(codes, located.select("district_code", "spot_name")), assigned, "district_code")
         .groupBy("region_code")
-        .agg(F.count_distinct("district_code").alias("district_count"), F.count_distinct("spot_name").alias("spot_count"))
+        .agg(
+            F.count_distinct("district_code").alias("district_count"),
+            F.count_distinct("spot_name").alias("spot_count"),
+        )
     )
     sized = join_lookup(assigned, sizes, "region_code")
     return sized.select("district_code", "region_code", "district_count", "spot_count")

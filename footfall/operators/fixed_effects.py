@@ -26,9 +26,8 @@ def two_way_slope(rows: DataFrame, group: str, unit: str, day: str, x: str, y: s
     It comes with ``row_count``, ``unit_count`` and ``day_count``, and is null if the effects alone explain
     ``x``. A unit may lack any days but have none twice, and no value may be null.
     """
-    series = rows.groupBy(F.col(group).alias("label"), unit).agg(
-        F.collect_list(F.struct(F.unix_date(day).alias("day"), F.col(x).alias("x"), F.col(y).alias("y"))).alias("points")
-    )
+    point = F.struct(F.unix_date(day).alias("day"), F.col(x).alias("x"), F.col(y).alias("y"))
+    series = rows.groupBy(F.col(group).alias("label"), unit).agg(F.collect_list(point).alias("points"))
     shares = series.select("label", "points.day", "points.x", "points.y").mapInPandas(
         _equation_shares, "label string, term string, day int, other_day int, amount double"
     )
@@ -63,7 +62,8 @@ def _terms(units: pd.DataFrame) -> Iterator[pd.DataFrame]:
     yield term("day_day", between_days[first, second], days[first], days[second])
     yield term("day_x", np.bincount(day_of, x), days)
     yield term("day_y", np.bincount(day_of, y), days)
-    for name, amount in {"x_x": x @ x, "x_y": x @ y, "scale": raw_x @ raw_x, "rows": len(x), "units": len(units)}.items():
+    totals = {"x_x": x @ x, "x_y": x @ y, "scale": raw_x @ raw_x, "rows": len(x), "units": len(units)}
+    for name, amount in totals.items():
         yield term(name, float(amount))
 
 

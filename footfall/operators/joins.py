@@ -50,12 +50,18 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
     return sorted(value for value, _ in hot.collect())
 
 
-def with_salt(rows: DataFrame, is_hot: Column, row_id: Column, salts: int) -> DataFrame:
+def with_salt(
+    rows: DataFrame, is_hot: Column, row_id: Column, salts: int, is_hot_opposite: Column | None = None
+) -> DataFrame:
     """Spread the hot rows over ``salts`` values of a salt column; the others get 0.
 
-    ``row_id`` must be the same when a task is retried, and should differ between copies of a row.
+    ``row_id`` must be the same when a task is retried, and should differ between copies of a row. Where the
+    other side spreads some keys too, ``is_hot_opposite`` names them, and their rows get every salt.
     """
-    return rows.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
+    salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
+    if is_hot_opposite is not None:
+        salt = F.explode(F.when(is_hot_opposite, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(salt)))
+    return rows.withColumn(SALT, salt)
 
 
 def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:

@@ -1,9 +1,12 @@
 """Finding named points within a radius, anywhere on the globe."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
+from footfall.operators.rows import with_computed_once
 from footfall.storage.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -33,17 +36,21 @@ def nearest_other(origins: DataFrame, targets: DataFrame, radius_km: float, bloc
         reaching = reaching.withColumn(cell, F.explode(cells))
     blocks = materialize(_blocks(reaching, block_size), "blocks")
 
-    def measured(target: Column) -> Column:
-        distance = _distance_km(target)
-        return F.struct(F.round(distance, _TIE_DECIMALS), target["name"].alias("name"), distance.alias("km"))
-
+    # Straight lines through the globe order targets as great circles do, and are far cheaper to compare.
+    max_chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    near = F.filter("targets", lambda target: (_chord_km(target) <= max_chord) & (target["name"] != F.col("name")))
+    contenders = F.filter("near", lambda _, at: F.get("chords", at) <= F.col("shortest") + 2 * 10**-_TIE_DECIMALS)
     met = join_lookup(origins, blocks.select(*_BLOCK), _CELL, "left").join(blocks, _BLOCK, "left")
-    near = F.filter("targets", lambda target: (_distance_km(target) <= radius_km) & (target["name"] != F.col("name")))
-    per_block = met.withColumn("near", near).select(
-        *POINT,
-        "family",
-        F.array_size(F.array_distinct("near.name")).alias("names"),
-        F.array_min(F.transform("near", measured)).alias("best"),
+    per_block = (
+        met.withColumn("near", near)
+        .withColumn("chords", F.transform("near", _chord_km))
+        .transform(with_computed_once, "shortest", F.array_min("chords"))
+        .select(
+            *POINT,
+            "family",
+            F.array_size(F.array_distinct("near.name")).alias("names"),
+            F.array_min(F.transform(contenders, _ranked)).alias("best"),
+        )
     )
     per_family = per_block.groupBy(*POINT, "family").agg(F.max("names").alias("names"), F.min("best").alias("best"))
     found = per_family.groupBy(*POINT).agg(F.sum("names").alias("names"), F.min("best").alias("best"))
@@ -56,9 +63,15 @@ def _in_space(points: DataFrame) -> DataFrame:
     return points.select(*POINT).distinct().withColumns({a: u * EARTH_RADIUS_KM for a, u in zip(_AXES, unit)})
 
 
-def _distance_km(target: Column) -> Column:
-    chord = F.sqrt(sum(F.pow(target[axis] - F.col(axis), 2) for axis in _AXES))
-    return 2 * EARTH_RADIUS_KM * F.asin(chord / (2 * EARTH_RADIUS_KM))
+def _chord_km(target: Column) -> Column:
+    x, y, z = (target[axis] - F.col(axis) for axis in _AXES)
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def _ranked(target: Column) -> Column:
+    """A target's distance and name, as a struct that sorts the nearest first."""
+    km = 2 * EARTH_RADIUS_KM * F.asin(_chord_km(target) / (2 * EARTH_RADIUS_KM))
+    return F.struct(F.round(km, _TIE_DECIMALS), target["name"].alias("name"), km.alias("km"))
 
 
 def _blocks(targets: DataFrame, size: int) -> DataFrame:

@@ -21,6 +21,11 @@ def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column."""
+    return rows.withColumn(times, F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))).drop(times)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in ``order``, null being lowest.
 
@@ -40,6 +45,15 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``seen`` lacks, nulls being equal.
+
+    This is ``subtract`` as one aggregate, so that copies are reduced before the shuffle and nothing is sorted.
+    """
+    both = stack(rows.withColumn("seen", F.lit(False)), seen.withColumn("seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("seen").alias("seen")).where(~F.col("seen")).drop("seen")
+
+
 def replaced_rows(target: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
     """The rows of ``target`` whose key occurs in ``batch``."""
     return _by_key(target, batch, key, "left_semi")

@@ -107,7 +107,8 @@ WITH totals AS (
     SELECT place, forecast_ts::DATE AS forecast_date, count(*) AS n,
         avg(temperature) AS temperature, avg(precip_prob) AS precip_prob
     FROM weather JOIN (
-        SELECT DISTINCT spot_name, province_name || district_name AS place FROM spots JOIN districts USING (district_code)
+        SELECT DISTINCT spot_name, province_name || district_name AS place
+        FROM spots JOIN districts USING (district_code)
     ) USING (spot_name)
     GROUP BY ALL
 )

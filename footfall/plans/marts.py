@@ -5,8 +5,6 @@ k times therefore weighs k squared, and a name found in two districts mixes thei
 never produced: rows are reduced to tallies, a sum and a count per value, and listings become weights.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +13,9 @@ from footfall import schemas
 from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
-from footfall.operators.joins import join_large, join_lookup
+from footfall.operators.joins import join_lookup
+from footfall.operators.rows import top_per_group
+from footfall.operators.tallies import add_up, means, paired, tally, weighted
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
@@ -39,10 +39,10 @@ def by_visitor_type(fact: DataFrame, spot_dim: DataFrame, integer_means: bool =
     overcount. ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do.
     """
     listings = spot_dim.groupBy("spot_name", "district_code").agg(F.count("*").alias("listings"))
-    weighted = join_lookup(fact, listings, "spot_name", "left")
-    tallies = _tally(weighted, ["district_code", *_CELL], _VALUES, "coalesce(listings, 1)")
+    listed = join_lookup(fact, listings, "spot_name", "left")
+    tallies = tally(listed, ["district_code", *_CELL], _VALUES, "coalesce(listings, 1)")
     names = spot_dim.select(*schemas.DISTRICTS.names, "province_code").distinct()
-    return _named(_means(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
+    return _named(_mart_values(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
 
 
 def district_total(by_type: DataFrame) -> DataFrame:
@@ -115,36 +115,50 @@ def _type_means(inputs: Inputs) -> DataFrame:
     """
     listings = (
         spots_with_district(inputs.spots, inputs.districts)
+        .where(F.col("spot_name").isNotNull())
         .groupBy("spot_name", "district_code", place_key().alias("place_key"))
         .agg(F.count("*").alias("listings"))
     )
-    widespread = listings.groupBy("spot_name").count().where(F.col("count") > FEW_DISTRICTS).select("spot_name")
+    # One district beyond the few tells that a name is widespread. Such a name then goes back to all its listings.
+    first_few = top_per_group(listings, ["spot_name"], [F.col("district_code")], FEW_DISTRICTS + 1)
+    names = first_few.groupBy("spot_name").agg(
+        F.collect_list(F.struct("district_code", "place_key", "listings")).alias("districts")
+    )
+    is_local = F.size("districts") <= FEW_DISTRICTS
+
     forecasts = timed_forecasts(inputs.weather)
     visits = located_visits(inputs.visits, inputs.districts)
-    visits = _tally(visits, [*PLACE_DAY, "visitor_type", "weekday_name"], ["visitors"])
-
-    local = _local_tallies(forecasts, visits, join_lookup(listings, widespread, "spot_name", "left_anti"))
-    shared = _widespread_tallies(forecasts, visits, join_lookup(listings, widespread, "spot_name", "left_semi"))
+    visits = tally(visits, [*PLACE_DAY, "visitor_type", "weekday_name"], ["visitors"])
+    local = _local_tallies(forecasts, visits, names.where(is_local))
+    widespread = _widespread_tallies(forecasts, visits, names.where(~is_local).select("spot_name"), listings)
     # One partitioning serves this aggregate and those of the total mart and the district days.
-    tallies = local.unionByName(shared).repartition("district_code", "visit_date")
-    return _means(_add_up(tallies, ["district_code", *_CELL]))
+    tallies = local.unionByName(widespread).repartition("district_code", "visit_date")
+    return _mart_values(add_up(tallies, ["district_code", *_CELL]))
 
 
-def _local_tallies(forecasts: DataFrame, visits: DataFrame, listings: DataFrame) -> DataFrame:
-    places = listings.selectExpr("spot_name", "place_key", "listings AS place_listings")
-    routes = join_lookup(places, listings.drop("place_key"), "spot_name")
+def _local_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame) -> DataFrame:
+    sources = names.selectExpr("*", "explode(districts) AS source")
+    routes = sources.selectExpr("spot_name", "source", "explode(districts) AS target").selectExpr(
+        "spot_name", "source.place_key", "target.district_code", "double(source.listings) * target.listings AS weight"
+    )
     routed = join_lookup(forecasts, routes, "spot_name")
-    hours = _tally(routed, ["district_code", *PLACE_DAY, "forecast_hour"], MEASURES, "place_listings * listings")
-    return _pair(hours, visits, "district_code")
+    hours = tally(routed, ["district_code", *PLACE_DAY, "forecast_hour"], MEASURES, "weight")
+    return paired(hours, visits, PLACE_DAY, ["district_code", *_CELL])
+
 
+def _widespread_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame, listings: DataFrame) -> DataFrame:
+    forecasts, listings = (join_lookup(rows, names, "spot_name") for rows in (forecasts, listings))
+    hours = tally(forecasts, ["spot_name", "visit_date", "forecast_hour"], MEASURES)
+    placed = weighted(join_lookup(hours, listings, "spot_name"), "listings")
+    gathered = add_up(paired(placed, visits, PLACE_DAY, ["spot_name", *_CELL]), ["spot_name", *_CELL])
+    return weighted(join_lookup(gathered, listings, "spot_name"), "listings").drop("spot_name", "place_key")
 
-def _widespread_tallies(forecasts: DataFrame, visits: DataFrame, listings: DataFrame) -> DataFrame:
-    own = join_lookup(forecasts, listings.select("spot_name").distinct(), "spot_name", "left_semi")
-    hours = _tally(own, ["spot_name", "visit_date", "forecast_hour"], MEASURES)
-    placed = _weighted(join_lookup(hours, listings.drop("district_code"), "spot_name"), "listings")
-    gathered = _add_up(_pair(placed, visits, "spot_name"), ["spot_name", *_CELL])
-    handed_out = _weighted(join_lookup(gathered, listings.drop("place_key"), "spot_name"), "listings")
-    return handed_out.drop("spot_name")
+
+def _mart_values(tallies: DataFrame, integer_means: bool = False) -> DataFrame:
+    values = means(tallies, ["district_code", *_CELL], _VALUES)
+    if integer_means:
+        values = values.withColumns({value: F.col(value).cast("bigint").cast("double") for value in _WHOLE_VALUES})
+    return values.withColumns({measure: round_whole(measure) for measure in MEASURES})
 
 
 def _district_names(inputs: Inputs) -> DataFrame:
@@ -155,44 +169,3 @@ def _named(rows: DataFrame, names: DataFrame, schema: StructType) -> DataFrame:
     """Add what follows from the code and the date. Doing so last keeps the names out of the shuffles."""
     named = join_lookup(rows, names, "district_code", "left")
     return named.withColumn("season", season("visit_date")).select(*schema.names)
-
-
-# Tallies: ``row_count``, and ``<value>_sum`` and ``<value>_count`` of each value. They are doubles, so no
-# product of weights can overflow.
-
-
-def _tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str = "1") -> DataFrame:
-    weight = f"double({weight})"
-    sums = [f"sum({value} * {weight}) AS {value}_sum" for value in values]
-    counts = [f"sum(IF({value} IS NULL, 0, {weight})) AS {value}_count" for value in values]
-    return rows.groupBy(*keys).agg(*map(F.expr, [f"sum({weight}) AS row_count", *sums, *counts]))
-
-
-def _tally_columns(tallies: DataFrame) -> list[str]:
-    return [name for name in tallies.columns if name.endswith(("_sum", "_count"))]
-
-
-def _add_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _tally_columns(tallies)))
-
-
-def _weighted(tallies: DataFrame, weight: str) -> DataFrame:
-    return tallies.withColumns({name: F.expr(f"{name} * {weight}") for name in _tally_columns(tallies)}).drop(weight)
-
-
-def _pair(forecasts: DataFrame, visits: DataFrame, owner: str) -> DataFrame:
-    """The tallies that pairing every forecast with every visitor row of its place and day would give."""
-    paired = join_large(forecasts, visits.withColumnRenamed("row_count", "visit_rows"), PLACE_DAY)
-    partners = {"visitors": "row_count", **dict.fromkeys(MEASURES, "visit_rows")}
-    products = [
-        f"{value}_{part} * {rows} AS {value}_{part}" for value, rows in partners.items() for part in ("sum", "count")
-    ]
-    return paired.selectExpr(owner, *_CELL, *products)
-
-
-def _means(tallies: DataFrame, integer_means: bool = False) -> DataFrame:
-    means = {value: f"try_divide({value}_sum, {value}_count)" for value in _VALUES}
-    if integer_means:
-        means |= {value: f"double(bigint({means[value]}))" for value in _WHOLE_VALUES}
-    exact = tallies.selectExpr("district_code", *_CELL, *(f"{mean} AS {value}" for value, mean in means.items()))
-    return exact.withColumns({measure: round_whole(measure) for measure in MEASURES})

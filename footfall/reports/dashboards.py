@@ -35,7 +35,9 @@ def by_period(daily: DataFrame, periods: Mapping[str, tuple[date, date]] = PERIO
 def by_season(daily: DataFrame) -> DataFrame:
     """Mean daily visitors per district, and the typical weather, in each season."""
     return daily.groupBy("season").agg(
-        *_days_and_mean(), F.avg("temperature").alias("mean_temperature"), F.avg("precip_prob").alias("mean_precip_prob")
+        *_days_and_mean(),
+        F.avg("temperature").alias("mean_temperature"),
+        F.avg("precip_prob").alias("mean_precip_prob"),
     )
 
 

@@ -71,7 +71,9 @@ QUALIFY rank_no <= 10
 """
 
 MOVING_AVERAGES = f"""
-WITH totals AS (SELECT district_code, visit_date, sum(visitors)::BIGINT AS visitors FROM ({CURRENT_VISITS}) GROUP BY ALL)
+WITH totals AS (
+    SELECT district_code, visit_date, sum(visitors)::BIGINT AS visitors FROM ({CURRENT_VISITS}) GROUP BY ALL
+)
 SELECT t.district_code, t.visit_date, t.visitors,
     avg(e.visitors) FILTER (t.visit_date - e.visit_date < 7) AS mean_7d,
     (count(*) FILTER (t.visit_date - e.visit_date < 7))::INT AS days_7d,
@@ -83,7 +85,8 @@ GROUP BY ALL
 
 YEAR_OVER_YEAR = f"""
 WITH by_type AS (
-    SELECT province_name, district_name, visit_date, visitor_type, avg(visitors) AS visitors {_KNOWN_COUNTS} GROUP BY ALL
+    SELECT province_name, district_name, visit_date, visitor_type, avg(visitors) AS visitors
+    {_KNOWN_COUNTS} GROUP BY ALL
 ), months AS (
     SELECT province_name, district_name, date_trunc('month', visit_date)::DATE AS month_start,
         count(DISTINCT visit_date) AS day_count, sum(visitors) / count(DISTINCT visit_date) AS mean_visitors

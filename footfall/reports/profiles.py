@@ -39,7 +39,8 @@ def visitor_quantiles(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated median and peak counts over the fact rows of each visitor type and sky code."""
     estimates = F.percentile_approx("visitors", list(QUANTILES.values()), round(1 / rank_error))
     groups = fact.dropna(subset="visitors").groupBy("visitor_type", "sky_code")
-    return groups.agg(F.count("*").alias("fact_rows"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
+    quantiles = [estimates[at].alias(name) for at, name in enumerate(QUANTILES)]
+    return groups.agg(F.count("*").alias("fact_rows"), *quantiles)
 
 
 def frequent_spots(weather: DataFrame, percent: float = 1) -> DataFrame:

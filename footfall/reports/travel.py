@@ -39,20 +39,9 @@ def spot_visitors(inputs: Inputs) -> DataFrame:
         .groupBy("spot_name", "visit_date")
         .agg(is_wet(F.max("precip_prob")).alias("wet"))
     )
-    counts = (
-        located_visits(inputs.visits, inputs.districts)
-        .dropna(subset=["visitor_type", "visitors"])
-        .groupBy(*PLACE_DAY, "visitor_type")
-        .agg(F.sum(F.col("visitors").cast("double")).alias("visitor_sum"), F.count("*").alias("visit_rows"))
-    )
-    placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
     wet, visitors = F.col("wet"), F.col("visitors")
     return (
-        join_large(placed, counts, PLACE_DAY)
-        .groupBy("spot_name", "visit_date", "wet", "visitor_type")
-        .agg(F.expr("sum(listings * visitor_sum) / sum(listings * visit_rows) AS visitors"))
-        .groupBy("spot_name", "visit_date", "wet")
-        .agg(F.sum(visitors).alias("visitors"))
+        _with_visitors(spot_days, inputs)
         .groupBy("spot_name")
         .agg(
             F.count_if(~wet).alias("dry_days"),
@@ -104,3 +93,31 @@ def report_spot_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_weather_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlook of each course and run in a data folder's response log."""
     return course_outlook(read_table(spark, data_dir, "forecast_responses"))
+
+
+def _with_visitors(spot_days: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add each spot-day's ``visitors``: the mean count of each visitor type, added over the types.
+
+    Nearly every name lies in one place and just takes that place's total. Only the others mix counts by type.
+    """
+    counts = (
+        located_visits(inputs.visits, inputs.districts)
+        .dropna(subset=["visitor_type", "visitors"])
+        .groupBy(*PLACE_DAY, "visitor_type")
+        .agg(F.sum(F.col("visitors").cast("double")).alias("visitor_sum"), F.count("*").alias("visit_rows"))
+    )
+    totals = counts.groupBy(*PLACE_DAY).agg(F.expr("sum(visitor_sum / visit_rows) AS visitors"))
+    listings = listings_per_place(inputs.spots, inputs.districts)
+    shared_names = listings.groupBy("spot_name").count().where(F.col("count") > 1)
+    in_one_place, in_several = (
+        join_lookup(spot_days, join_lookup(listings, shared_names, "spot_name", how), "spot_name")
+        for how in ("left_anti", "left_semi")
+    )
+    mixed = (
+        join_large(in_several, counts, PLACE_DAY)
+        .groupBy(*spot_days.columns, "visitor_type")
+        .agg(F.expr("sum(listings * visitor_sum) / sum(listings * visit_rows) AS visitors"))
+        .groupBy(*spot_days.columns)
+        .agg(F.sum("visitors").alias("visitors"))
+    )
+    return join_large(in_one_place, totals, PLACE_DAY).select(*mixed.columns).union(mixed)

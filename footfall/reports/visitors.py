@@ -17,13 +17,14 @@ def visitor_mix(current: DataFrame, districts: DataFrame) -> DataFrame:
     """Local, non-local, foreign and other visitors side by side, for each province and month."""
     marked = [F.when(F.col("visitor_type").endswith(suffix), kind) for kind, suffix in TYPE_SUFFIXES.items()]
     kind = F.col("kind")
+    from_outside = sum_where(kind.isin("nonlocal", "foreign"), "visitors")
     return (
         known_counts(current, districts)
         .withColumn("kind", F.coalesce(*marked, F.lit("other")))
         .groupBy("province_name", month_start("visit_date").alias("month_start"))
         .agg(
             *(sum_where(kind == name, "visitors").alias(f"{name}_visitors") for name in (*TYPE_SUFFIXES, "other")),
-            F.try_divide(sum_where(kind.isin("nonlocal", "foreign"), "visitors"), F.sum("visitors")).alias("outside_share"),
+            F.try_divide(from_outside, F.sum("visitors")).alias("outside_share"),
         )
     )
 

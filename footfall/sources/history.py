@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.functions.dates import day_key
 from footfall.functions.parsing import empty_as_null, parse_count, parse_day
+from footfall.operators.joins import join_lookup
 from footfall.operators.rows import stack, with_computed_once
 from footfall.sources.inputs import read_table
 from footfall.storage import files
@@ -40,10 +41,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     A short line is padded with nulls and loads. Any other problem rejects the line.
     """
-    outside_quotes = F.regexp_replace("line_text", '"[^"]*"', "")
-    split = with_computed_once(lines, "fields", F.from_csv("line_text", _FIELDS.simpleString(), _DIALECT))
-    counted = split.withColumn("field_count", F.size(F.split(outside_quotes, ",")))
-    return _typed(counted, open_quote=outside_quotes.rlike('(?:^|,)"'))
+    line = F.col("line_text")
+    has_quotes = line.contains('"')
+    outside_quotes = F.when(has_quotes, F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
+    # Only the rare line with quotes needs the CSV parser, which is several times slower than a split.
+    plain = F.struct(*(F.get("parts", at).alias(name) for at, name in enumerate(HEADER)))
+    fields = F.when(has_quotes, F.from_csv(line, _FIELDS.simpleString(), _DIALECT)).otherwise(plain)
+    split = lines.withColumn("parts", F.split(outside_quotes, ","))
+    counted = split.withColumns({"fields": fields, "field_count": F.size("parts")}).drop("parts")
+    return _typed(counted, open_quote=has_quotes & outside_quotes.rlike('(?:^|,)"'))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ class History:
         self._added.add(text.select(*fields).toDF(*HEADER), load)
 
     def read(self) -> DataFrame:
-        """Every record of every file, checked as by ``check_lines``. Only problems keep their ``line_text``."""
+        """Every record of every file, checked as by ``check_lines``. Only problems keep their text and number."""
         added = self._added.read().select(F.input_file_name().alias("file"), F.struct(*HEADER).alias("fields"))
         described = added.withColumns({"line_text": F.to_csv("fields", _DIALECT), "field_count": F.lit(len(HEADER))})
         return stack(self._delivered(), _without_sound_text(_typed(described, open_quote=F.lit(False))))
@@ -106,14 +112,7 @@ class History:
         )
         # Positions run on within a split. They are written down before they are turned into line numbers,
         # as a second scan might cut the files differently.
-        checked = materialize(_without_sound_text(check_lines(lines)), "history")
-        splits = checked.groupBy("file", "split").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
-        last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-        offsets = splits.select("file", "split", (last_line_no - F.col("last")).alias("offset"))
-        numbered = checked.join(materialize(offsets, "splits"), ["file", "split"])
-        numbered = numbered.withColumn("line_no", F.col("position") + F.col("offset"))
-        is_record = (F.col("line_no") != 1) & ~F.col("line_text").eqNullSafe("")
-        return numbered.where(is_record).drop("split", "position", "offset")
+        return _records_of_files(materialize(_without_sound_text(check_lines(lines)), "history"))
 
 
 def export_history(visits: DataFrame, folder: str) -> DataFrame:
@@ -139,6 +138,25 @@ def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(check_lines(record_lines(read_table(spark, data_dir, "history_lines"))))
 
 
+def _records_of_files(checked: DataFrame) -> DataFrame:
+    """Drop empty lines and each file's first, and number the problems. The sound lines need no shuffle."""
+    is_sound = F.col("problem").isNull()
+    splits = checked.groupBy("file", "split").agg(
+        F.min("position").alias("first"), F.min_by(is_sound, "position").alias("starts_sound"), F.count("*").alias("n")
+    )
+    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
+    splits = materialize(splits.withColumn("lines_before", lines_before), "splits")
+
+    problems = join_lookup(checked.where(~is_sound & (F.col("line_text") != "")), splits, ["file", "split"])
+    numbered = problems.selectExpr(*checked.columns, "lines_before + position - first + 1 AS line_no")
+    sound = checked.where(is_sound)
+    # A header counts as a problem. A file that starts with a record instead still loses its first line.
+    headless = splits.where("split = 0 AND starts_sound").select(F.col("first").alias("position"))
+    if not headless.isEmpty():
+        sound = join_lookup(sound, headless, "position", "left_anti")
+    return stack(sound, numbered.where(F.col("line_no") != 1)).drop("split", "position")
+
+
 def _typed(records: DataFrame, open_quote: Column) -> DataFrame:
     text = {name: empty_as_null(f"fields.{field}") for name, field in zip(schemas.RAW_VISITS.names, HEADER)}
     values = {**text, "visitors": parse_count(text["visitors"]), "visit_date": parse_day(text["visit_date"])}

@@ -50,8 +50,10 @@ class Inputs:
 
     def feed_days(self) -> set[date]:
         """The days for which both raw tables have rows."""
-        forecast_days = self.weather.select(F.to_date("forecast_ts")).distinct()
-        return distinct_days(self.visits.select("visit_date").distinct().intersect(forecast_days), "visit_date") - {None}
+        forecasts = self.weather.selectExpr("to_date(forecast_ts) AS day", "true AS is_forecast")
+        feeds = forecasts.union(self.visits.selectExpr("visit_date", "false")).dropna()
+        days = feeds.groupBy("day").agg((F.max("is_forecast") & ~F.min("is_forecast")).alias("has_both"))
+        return distinct_days(days.where("has_both"), "day")
 
     def on_days(self, days: Iterable[date]) -> "Inputs":
         """The same inputs with both raw tables cut down to some days, ahead of any join."""

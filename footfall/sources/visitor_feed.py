@@ -3,12 +3,13 @@
 A fetch counts whole or not at all, since half a day would pass for a quiet one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import widen_code
 from footfall.functions.numbers import sum_where
 from footfall.functions.parsing import empty_as_null, parse_count, parse_day
+from footfall.operators.joins import join_lookup
 from footfall.schemas import VISITOR_RECORD
 from footfall.sources.envelope import has_empty_items, with_records
 from footfall.sources.inputs import read_table
@@ -38,41 +39,45 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def is_sound_page() -> Column:
+    """Whether a parsed page holds readable records or closes its fetch."""
+    return F.col("verdict").isin(_DATA, _CLOSING)
+
+
 def walk_pages(parsed: DataFrame) -> DataFrame:
-    """The latest version of each page, with its fetch's ``stop_page`` and ``outcome``.
+    """The latest version of each page, with its fetch's earliest ``request_date``, ``stop_page`` and ``outcome``.
 
     ``walked`` tells whether the page lies before the stop, which is the first page from 1 on that is not a
     data page. Only page 1 and the successors of logged pages can be that, so it is found by aggregating,
     and no task needs to see all pages of a fetch.
     """
-    latest = F.max(F.struct("fetched_at", "response_id", "verdict", "record_count"))
-    counted = (
-        parsed.groupBy("fetch_id", "page_no")
-        .agg(latest.alias("latest"), F.min("request_date").alias("request_date"))
-        .select("fetch_id", "page_no", "request_date", "latest.*")
-    )
+    earliest_date = F.min("request_date").alias("request_date")
+    latest = F.max(F.struct("fetched_at", "response_id", "verdict", "record_count")).alias("latest")
+    versions = parsed.groupBy("fetch_id", "page_no").agg(latest, earliest_date)
+    counted = versions.select("fetch_id", "page_no", "request_date", "latest.*")
     candidates = counted.selectExpr(
-        "fetch_id", "stack(3, page_no, verdict, try_add(page_no, 1), NULL, 1, NULL) AS (stop_page, verdict)"
+        "fetch_id",
+        "request_date",
+        "stack(3, page_no, verdict, try_add(page_no, 1), NULL, 1, NULL) AS (stop_page, verdict)",
     )
+    can_stop = (F.col("stop_page") >= 1) & (F.col("verdict") != _DATA)
     verdict = F.col("stop.verdict")
     outcome = F.when(verdict == _CLOSING, F.when(F.col("stop.stop_page") == 1, "empty_day").otherwise(COMPLETE))
     stops = (
         candidates.groupBy("fetch_id", "stop_page")
-        .agg(F.coalesce(F.max("verdict"), F.lit("missing_page")).alias("verdict"))
-        .where((F.col("stop_page") >= 1) & (F.col("verdict") != _DATA))
+        .agg(F.coalesce(F.max("verdict"), F.lit("missing_page")).alias("verdict"), earliest_date)
         .groupBy("fetch_id")
-        .agg(F.min(F.struct("stop_page", "verdict")).alias("stop"))
-        .select("fetch_id", "stop.stop_page", outcome.otherwise(verdict).alias("outcome"))
+        .agg(F.min(F.when(can_stop, F.struct("stop_page", "verdict"))).alias("stop"), earliest_date)
+        .select("fetch_id", "request_date", "stop.stop_page", outcome.otherwise(verdict).alias("outcome"))
     )
-    return counted.join(stops, "fetch_id").withColumn("walked", F.col("page_no").between(1, F.col("stop_page") - 1))
+    pages = join_lookup(counted.drop("request_date"), stops, "fetch_id")
+    return pages.withColumn("walked", F.col("page_no").between(1, F.col("stop_page") - 1))
 
 
 def fetch_outcomes(walk: DataFrame) -> DataFrame:
     """One row per fetch: how and where its walk ended, and how many records came before that."""
-    fetches = walk.groupBy("fetch_id", "outcome", "stop_page").agg(
-        F.min("request_date").alias("request_date"), sum_where(F.col("walked"), "record_count").alias("record_count")
-    )
-    return fetches.select("fetch_id", "request_date", "outcome", "stop_page", "record_count")
+    fetches = walk.groupBy("fetch_id", "request_date", "outcome", "stop_page")
+    return fetches.agg(sum_where(F.col("walked"), "record_count").alias("record_count"))
 
 
 def accepted_pages(walk: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def fetched_visits(pages: DataFrame) -> DataFrame:
     The bodies are parsed once. The walk then reads only the verdicts.
     """
     parsed = materialize(parse_pages(pages), "pages")
-    return page_visits(parsed.join(accepted_pages(walk_pages(parsed)), "response_id", "left_semi"), "fetch_id")
+    return page_visits(join_lookup(parsed, accepted_pages(walk_pages(parsed)), "response_id", "left_semi"), "fetch_id")
 
 
 def check_fetches(pages: DataFrame) -> DataFrame:

@@ -3,21 +3,16 @@
 import json
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = resolve(spark, path)
-    return file_system.exists(location)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. Only a missing folder counts as empty."""
     file_system, location = resolve(spark, folder)
@@ -29,6 +24,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """The names of those folders in a folder that hold a file of this name."""
+    file_system, pattern = resolve(spark, f"{folder}/*/{file_name}")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Add one folder's files to another by renaming them, all in one step if ``target`` doesn't exist yet."""
+    file_system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
+    endings = [f"/{name}" for name in child_names(spark, source)] if file_system.exists(destination) else [""]
+    for ending in endings:
+        if not file_system.rename(origin.suffix(ending), destination.suffix(ending)):
+            raise OSError(f"could not move {source}{ending} to {target}{ending}")
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file, or an empty dict if there is none."""
     file_system, location = resolve(spark, path)
@@ -50,7 +61,12 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+    rename_option = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, options)
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -6,15 +6,19 @@ so a failed job leaves the old rows in place and no partition is ever seen half
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.session import side_by_side
 from footfall.storage import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_MARKER = "_EMPTY"
+
+# Marks a partition that was emptied at some time. Only these need listing to tell whether they hold rows.
+_EMPTIED_MARKER = "_EMPTIED"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,13 +39,11 @@ class PartitionedFolder:
     def partitions(self) -> set[str]:
         """The partitions that hold rows, found without opening a data file."""
         prefix = f"{self.column}="
-        names = files.child_names(self.spark, self.path)
-        found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        if not found:
-            return found
-        file_system, markers = files.resolve(self.spark, f"{self.location('*')}/{_EMPTY_MARKER}")
-        emptied = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers))
-        return found - {name.removeprefix(prefix) for name in emptied}
+        names = {name for name in files.child_names(self.spark, self.path) if name.startswith(prefix)}
+        if names:
+            emptied = files.children_holding(self.spark, self.path, _EMPTIED_MARKER)
+            names -= {name for name in emptied if not files.child_names(self.spark, f"{self.path}/{name}")}
+        return {name.removeprefix(prefix) for name in names}
 
     def location(self, partition: str) -> str:
         """The folder of one partition."""
@@ -57,19 +59,26 @@ class PartitionedFolder:
 
     def write(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the rest of ``replacing``."""
-        outdated = set(replacing)
-        if outdated:
+        if outdated := set(replacing):
             outdated &= self.partitions()
+        if not outdated:
+            self._save(rows, self.path, "dynamic")
+            return
         written = Observation()
-        if outdated:
-            rows = rows.observe(written, F.collect_set(F.struct(self.column)).alias("partitions"))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.column).save(self.path)
-        if outdated:
-            outdated -= {NULL_PARTITION if value is None else str(value) for (value,) in written.get["partitions"]}
-        for partition in sorted(outdated):
-            self._writer(empty_frame(self.spark, rows.drop(self.column).schema)).save(self.location(partition))
-            files.write_note(self.spark, f"{self.location(partition)}/{_EMPTY_MARKER}", {})
-
-    def _writer(self, rows: DataFrame):
-        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+        observed = rows.observe(written, F.collect_set(F.struct(self.column)).alias("partitions"))
+        self._save(observed, self.path, "dynamic")
+        outdated -= {NULL_PARTITION if value is None else str(value) for (value,) in written.get["partitions"]}
+        side_by_side(self.spark, *(partial(self._empty, partition, rows.schema) for partition in outdated))
+
+    def take_files(self, staged: "PartitionedFolder", partitions: Iterable[str]) -> None:
+        """Add the files of some partitions of ``staged`` to the same partitions here, without copying a row."""
+        for partition in sorted(partitions):
+            files.move_files(self.spark, staged.location(partition), self.location(partition))
+
+    def _empty(self, partition: str, schema: StructType) -> None:
+        self._save(empty_frame(self.spark, schema), self.location(partition), "static")
+        files.write_note(self.spark, f"{self.location(partition)}/{_EMPTIED_MARKER}", {})
+
+    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
+        writer.save(path, self.file_format, "overwrite", partitionBy=self.column)

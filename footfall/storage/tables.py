@@ -5,6 +5,7 @@ A table has one writer at a time. Every write can be repeated after a stop.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 from typing import Literal, NamedTuple
@@ -26,6 +27,9 @@ Days = Iterable[date | None]
 _MONTH = "month"
 _LOAD = "load"
 
+# Up to this many partitions are written straight from the tasks that computed their rows.
+_FEW_PARTITIONS = 2
+
 
 class SchemaChanged(ValueError):
     """A batch's columns differ from those of the table it was meant for."""
@@ -84,9 +88,9 @@ class DailyTable:
     There is one partition per day, or per month where days would make tiny files. ``grain`` applies to
     a new table; an existing one keeps its own.
 
-    A change that builds on stored rows can't simply be run again if it stops between two partitions. Its
-    result is therefore staged and noted in the table's journal first. From then on readers see the whole
-    change, and if the writer stops, the next write completes it.
+    An append, or a change that builds on stored rows, can't simply be run again if it stops between two
+    partitions. Its files are therefore staged and noted in the table's journal first. From then on readers
+    see the whole change, and if the writer stops, the next write completes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str, grain: Grain = "day"):
@@ -106,7 +110,7 @@ class DailyTable:
 
     def days(self) -> set[date | None]:
         """The days that have rows."""
-        if self._by_month or files.read_note(self.spark, self._journal).get("pending"):
+        if self._by_month or self._pending():
             return distinct_days(self.read(), self.date_column)
         return {None if name == NULL_PARTITION else date.fromisoformat(name) for name in self._folder.partitions()}
 
@@ -123,7 +127,7 @@ class DailyTable:
         """Make ``rows`` the table's only content."""
         self._require_columns(rows, self.schema)
         self._complete_pending()
-        self._publish(rows, self._folder.partitions())
+        self._folder.write(self._arranged(rows), self._folder.partitions())
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make the rows of ``days`` those that ``rows`` has for them, if any. Other days stay as they are."""
@@ -134,12 +138,23 @@ class DailyTable:
         if self._by_month and partitions & self._folder.partitions():
             self.rewrite_days(days, lambda stored: rows)
         elif days:
-            self._publish(rows, partitions)
+            self._folder.write(self._arranged(rows, partitions), partitions)
+
+    def append(self, rows: DataFrame, batch_id: BatchId | None = None, days: Days | None = None) -> None:
+        """Add ``rows`` by column name, all of them or none, without reading or rewriting a stored row.
 
-    def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> None:
-        """Add ``rows`` by column name, all of them or none. Other columns than the stored ones are refused."""
+        Other columns than the stored ones are refused, and a ``batch_id`` that was applied before is
+        skipped. Naming the rows' ``days`` saves a shuffle when they are few.
+        """
         self.check_schema(rows)
-        self.rewrite_days(distinct_days(rows, self.date_column), lambda stored: stored.unionByName(rows), batch_id)
+        if self._is_new(batch_id):
+            self._commit(self._arranged(rows, None if days is None else self._partitions_of(days)), set(), batch_id)
+
+    def extend_days(self, days: Days, additions: Callable[[DataFrame], DataFrame]) -> None:
+        """Append ``additions(stored rows of these days)``, such as those of some new rows that they lack."""
+        self._complete_pending()
+        if days := set(days):
+            self.append(additions(self.read(days)), days=days)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows that have the same date and ``keys``."""
@@ -154,9 +169,8 @@ class DailyTable:
         ``change`` must return rows of these days only. A ``batch_id`` that was applied before is skipped,
         which makes a change that adds or counts rows safe to replay.
         """
-        applied = self._complete_pending()
         days = set(days)
-        if not days or (batch_id and applied.get(batch_id.writer, -1) >= batch_id.number):
+        if not self._is_new(batch_id) or not days:
             return
         partitions = self._partitions_of(days)
         stored = self._read_partitions(partitions)
@@ -164,42 +178,66 @@ class DailyTable:
         self._require_columns(changed, self.schema)
         if self._by_month:
             changed = changed.unionByName(stored.where(~self._on(days)))
-
-        pending = {"folder": f"_staged/{uuid.uuid4().hex}", "partitions": sorted(partitions)}
-        staged = f"{self.path}/{pending['folder']}"
-        changed.write.parquet(staged)
+        self._commit(self._arranged(changed), partitions & self._folder.partitions(), batch_id)
+
+    def compact(self, days: Days) -> None:
+        """Merge the small files that many appends to these days have left. No row changes."""
+        self.rewrite_days(days, lambda stored: stored)
+
+    def _is_new(self, batch_id: BatchId | None) -> bool:
+        last_batches = self._complete_pending()
+        return batch_id is None or batch_id.number > last_batches.get(batch_id.writer, -1)
+
+    def _commit(self, arranged: DataFrame, replaced: set[str], batch_id: BatchId | None) -> None:
+        """Stage rows that replace some partitions and add to the others, and publish them."""
+        pending = {"folder": f"_staged/{uuid.uuid4().hex}", "replaced": sorted(replaced)}
+        staged = self._staged(pending)
+        staged.write(arranged)
+        applied = files.read_note(self.spark, self._journal).get("applied", {})
         if batch_id:
             applied[batch_id.writer] = batch_id.number
         files.write_note(self.spark, self._journal, {"applied": applied, "pending": pending})
         self._complete_pending()
-        file_system, own_folder = files.resolve(self.spark, staged)
+        file_system, own_folder = files.resolve(self.spark, staged.path)
         file_system.delete(own_folder, True)
 
     def _complete_pending(self) -> dict[str, int]:
         """Publish the staged change, if there is one, and return the last batch of each writer."""
         journal = files.read_note(self.spark, self._journal)
         if pending := journal.pop("pending", None):
-            self._publish(self._staged(pending), pending["partitions"])
+            staged, replaced = self._staged(pending), set(pending["replaced"])
+            partitions = staged.partitions()
+            if replaced:
+                self._folder.write(self._partitioned(staged.read(self.schema, partitions & replaced)), replaced)
+            self._folder.take_files(staged, partitions - replaced)
             files.write_note(self.spark, self._journal, journal)
         return journal.get("applied", {})
 
-    def _publish(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        rows = rows.select(*self.schema.names)
-        if self._by_month:
-            rows = rows.withColumn(_MONTH, month_start(self.date_column))
-        # Rebalancing gives a quiet day one file and spreads a very busy one over many tasks.
-        self._folder.write(rows.hint("rebalance", self._folder.column), partitions)
-
     def _read_partitions(self, wanted: set[str] | None) -> DataFrame:
-        present = self._folder.partitions() if wanted is None else self._folder.partitions() & wanted
-        pending = files.read_note(self.spark, self._journal).get("pending")
-        if not pending:
-            return self._folder.read(self.schema, present)
-        settled = self._folder.read(self.schema, present - set(pending["partitions"]))
-        return settled.unionByName(self._staged(pending))
+        def held_by(folder: PartitionedFolder) -> set[str]:
+            return folder.partitions() if wanted is None else folder.partitions() & wanted
+
+        if not (pending := self._pending()):
+            return self._folder.read(self.schema, held_by(self._folder))
+        staged = self._staged(pending)
+        settled = self._folder.read(self.schema, held_by(self._folder) - set(pending["replaced"]))
+        return settled.unionByName(staged.read(self.schema, held_by(staged)))
+
+    def _pending(self) -> dict | None:
+        return files.read_note(self.spark, self._journal).get("pending")
 
-    def _staged(self, pending: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending['folder']}")
+    def _staged(self, pending: dict) -> PartitionedFolder:
+        return replace(self._folder, path=f"{self.path}/{pending['folder']}")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        month = [month_start(self.date_column).alias(_MONTH)] if self._by_month else []
+        return rows.select(*self.schema.names, *month)
+
+    def _arranged(self, rows: DataFrame, partitions: set[str] | None = None) -> DataFrame:
+        if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
+            return self._partitioned(rows)
+        # Rebalancing gives a quiet day one file and spreads a very busy one over many tasks.
+        return self._partitioned(rows).hint("rebalance", self._folder.column)
 
     def _require_columns(self, rows: DataFrame, expected: StructType) -> None:
         if columns := differing_columns(rows.schema, expected):
@@ -208,7 +246,7 @@ class DailyTable:
     def _on(self, days: Days) -> Column:
         return on_days(self.date_column, days)
 
-    def _partitions_of(self, days: set[date | None]) -> set[str]:
+    def _partitions_of(self, days: Days) -> set[str]:
         by_month = self._by_month
         starts = {day.replace(day=1) if day and by_month else day for day in days}
         return {day.isoformat() if day else NULL_PARTITION for day in starts}

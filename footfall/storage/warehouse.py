@@ -102,5 +102,23 @@ class Warehouse:
     def on_days(self, days: Iterable[date] | None = None) -> Inputs:
         """The lookups, and the raw rows of some days or of all."""
         days = None if days is None else set(days)
-        lookups = (self.spots.read(), self.districts.read(), self.provinces.read())
-        return Inputs(self.weather.read(days), self.visits.read(days), *lookups)
+        return self.with_lookups(self.weather.read(days), self.visits.read(days))
+
+    def with_lookups(self, weather: DataFrame, visits: DataFrame) -> Inputs:
+        """The stored lookups together with these raw rows."""
+        return Inputs(weather, visits, self.spots.read(), self.districts.read(), self.provinces.read())
+
+    def tables(self) -> dict[str, DailyTable | LoadTable]:
+        """The tables that the batch jobs maintain, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, DailyTable | LoadTable)}
+
+    def publish_views(self) -> None:
+        """Offer each table to SQL under its name, as a temporary view of what it holds now."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def compact(self, days: Iterable[date]) -> None:
+        """Merge the files of some days in the tables that grow by appends."""
+        days = set(days)
+        appended = (self.visitor_pages, self.forecast_responses, self.visits, self.weather, self.visit_weather)
+        side_by_side(self.spark, *(partial(table.compact, days) for table in appended))

@@ -25,7 +25,8 @@ WHERE forecast_ts IS NOT NULL GROUP BY ALL
 
 RAIN_SPELLS = """
 WITH rainy AS (
-    SELECT *, forecast_ts > lag(forecast_ts) OVER (PARTITION BY spot_name ORDER BY forecast_ts) + INTERVAL 36 HOUR AS opens
+    SELECT *,
+        forecast_ts > lag(forecast_ts) OVER (PARTITION BY spot_name ORDER BY forecast_ts) + INTERVAL 36 HOUR AS opens
     FROM weather WHERE spot_name IS NOT NULL AND forecast_ts IS NOT NULL AND precip_prob BETWEEN 60 AND 100
 )
 SELECT spot_name, min(forecast_ts) AS spell_start, max(forecast_ts) AS spell_end,

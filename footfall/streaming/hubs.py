@@ -1,31 +1,30 @@
-"""Salting for hub spots. Stateful streams run without adaptive execution, which splits them elsewhere."""
+"""Salting for hub spots and districts. Stateful streams run without the adaptive execution that splits them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall import schemas
 from footfall.operators.joins import SALT, fits_broadcast, hot_keys, with_every_salt, with_salt
-from footfall.storage.warehouse import Warehouse
-from footfall.streaming.landing import Landing, landed_row_id
 
 ROW_ID = "row_id"
 
 
-def salt_count(warehouse: Warehouse) -> int:
+def with_row_id(landed: DataFrame) -> DataFrame:
+    """Add a number that tells landed rows apart, copies too, and is the same when a batch is replayed."""
+    return landed.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
+def salt_count(spark: SparkSession) -> int:
     """Enough salts to spread one key over all shuffle partitions."""
-    return int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def forecasts_with(warehouse: Warehouse, weather: Landing, by_spot: DataFrame) -> DataFrame:
-    """The forecast stream, with a ``row_id``, joined to a static lookup on ``spot_name``.
+def join_static(stream: DataFrame, lookup: DataFrame, key: str, landed: DataFrame) -> DataFrame:
+    """Join a stream that has row ids to a static lookup.
 
-    A lookup too large to broadcast is shuffled, with the hubs among the rows landed so far salted.
+    A lookup too large to broadcast is shuffled, with the hot keys among the rows ``landed`` so far salted.
     """
-    spark = warehouse.spark
-    forecasts = weather.stream(spark, schemas.ARRIVED_WEATHER).withColumn(ROW_ID, landed_row_id())
-    if fits_broadcast(by_spot):
-        return forecasts.join(F.broadcast(by_spot), "spot_name")
-    is_hub = F.col("spot_name").isin(hot_keys(weather.so_far(spark, schemas.ARRIVED_WEATHER), "spot_name"))
-    salts = salt_count(warehouse)
-    salted = with_salt(forecasts, is_hub, F.col(ROW_ID), salts)
-    return salted.join(with_every_salt(by_spot, is_hub, salts), ["spot_name", SALT]).drop(SALT)
+    if fits_broadcast(lookup):
+        return stream.join(F.broadcast(lookup), key)
+    is_hub, salts = F.col(key).isin(hot_keys(landed, key)), salt_count(stream.sparkSession)
+    salted = with_salt(stream, is_hub, F.col(ROW_ID), salts)
+    return salted.join(with_every_salt(lookup, is_hub, salts), [key, SALT]).drop(SALT)

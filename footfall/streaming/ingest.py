@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall import schemas
 from footfall.operators.calendar import distinct_days
 from footfall.operators.joins import join_lookup
+from footfall.operators.rows import unseen_rows
 from footfall.session import side_by_side
 from footfall.sources.forecast_feed import check_answers, last_items, latest_answers, rejected_answers
 from footfall.sources.visitor_feed import accepted_pages, page_visits, parse_pages, walk_pages
@@ -71,9 +72,8 @@ def start_visitor_ingest(warehouse: Warehouse, pages: Landing, interval: str | N
         nearby = held.read().where(F.col("fetch_id").between(lowest, highest))
         fetches = arrived.select("fetch_id").distinct()
         touched = join_lookup(nearby, fetches, "fetch_id", "left_semi")
-        first_days = touched.groupBy("fetch_id").agg(F.min("request_date").alias("request_date"))
-        accepted = accepted_pages(walk_pages(touched)).select("fetch_id", "response_id").join(first_days, "fetch_id")
-        complete = nearby.select("response_id", "records").join(accepted, "response_id")
+        walk = walk_pages(touched)
+        complete = join_lookup(nearby.select("response_id", "records"), accepted_pages(walk), "response_id")
         records = page_visits(complete, "request_date", "fetch_id")
         table.rewrite_days(
             distinct_days(touched, "request_date"),
@@ -89,8 +89,7 @@ def start_visit_dedup(warehouse: Warehouse, visits: Landing, interval: str | Non
     table = distinct_visits(warehouse)
 
     def apply(arrived: DataFrame, batch_id: BatchId) -> None:
-        days = distinct_days(arrived, "visit_date")
-        table.rewrite_days(days, lambda stored: stored.unionByName(arrived).distinct(), batch_id)
+        table.extend_days(distinct_days(arrived, "visit_date"), lambda stored: unseen_rows(arrived, stored))
 
     rows = as_stored_visits(visits.stream(warehouse.spark, schemas.ARRIVED_VISITS))
     return start_batches(rows, apply, warehouse, "visit_dedup", interval)

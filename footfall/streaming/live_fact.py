@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
 from footfall.functions.dates import as_instant
-from footfall.operators.joins import SALT, hot_keys, with_every_salt, with_salt
-from footfall.plans.dimension import spot_places
-from footfall.plans.fact import PLACE_DAY, located_forecasts, located_visits, timed_forecasts
+from footfall.operators.joins import SALT, hot_keys, join_lookup, with_salt
+from footfall.operators.rows import repeated
+from footfall.plans.dimension import district_places, listings_per_place
+from footfall.plans.fact import PLACE_DAY, dated_visits, timed_forecasts
+from footfall.session import side_by_side
 from footfall.storage import files
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.hubs import ROW_ID, forecasts_with, salt_count
+from footfall.streaming.hubs import ROW_ID, join_static, salt_count, with_row_id
 from footfall.streaming.landing import Landing, checkpoint_folder, start
 
 LIVE_FACT = schemas.schema(schemas.FACT, matched_at=schemas.TIMESTAMP)
@@ -37,25 +39,53 @@ def start_live_fact(
     Each feed must land in ``loaded_at`` order, give or take ``disorder``. The watermarks then let the join
     forget rows that have waited in vain. The lookups must be loaded.
     """
-    spark, spots, districts = warehouse.spark, warehouse.spots.read(), warehouse.districts.read()
-    salting = _salting(warehouse, weather)
-    is_hub = F.col("place_key").isin(salting["places"])
-
-    placed = forecasts_with(warehouse, weather, spot_places(spots, districts))
-    forecasts = timed_forecasts(placed, "place_key", "loaded_at", ROW_ID)
-    forecasts = _watermarked(with_salt(forecasts, is_hub, F.col(ROW_ID), salting["salts"]), "forecast", disorder)
-    counts = located_visits(visits.stream(spark, schemas.ARRIVED_VISITS), districts, "loaded_at")
-    counts = _watermarked(with_every_salt(counts, is_hub, salting["salts"]), "count", disorder)
-
+    forecasts, counts = _located_and_salted(warehouse, weather, visits)
+    forecasts, counts = _watermarked(forecasts, "forecast", disorder), _watermarked(counts, "count", disorder)
     # Adding to an instant follows the session's daylight saving time. The instants therefore only bound
     # the state, with room to spare, and the local times decide what pairs.
     in_time = _within("loaded_at", wait_hours) & _within("instant", wait_hours + 2)
-    pairs = forecasts.join(counts, [*PLACE_DAY, SALT]).where(in_time)
+    # A forecast waits once per place, and is repeated for its spot's listings only when it has a partner.
+    pairs = repeated(forecasts.join(counts, [*PLACE_DAY, SALT]).where(in_time), "listings")
     rows = pairs.select(*schemas.FACT.names, F.greatest("forecast_loaded_at", "count_loaded_at").alias("matched_at"))
     writer = rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{_NAME}")
     return start(writer, warehouse, _NAME, interval)
 
 
+def _located_and_salted(warehouse: Warehouse, weather: Landing, visits: Landing) -> tuple[DataFrame, DataFrame]:
+    """Both streams with their ``place_key``, and a salt that spreads a place which is hot in either."""
+    spark, districts = warehouse.spark, warehouse.districts.read()
+    by_name, by_code = listings_per_place(warehouse.spots.read(), districts), district_places(districts)
+    forecasts = timed_forecasts(with_row_id(weather.stream(spark, schemas.ARRIVED_WEATHER)), "loaded_at", ROW_ID)
+    counts = dated_visits(with_row_id(visits.stream(spark, schemas.ARRIVED_VISITS)), "loaded_at", ROW_ID)
+    landed_forecasts = weather.so_far(spark, schemas.ARRIVED_WEATHER)
+    landed_counts = dated_visits(visits.so_far(spark, schemas.ARRIVED_VISITS))
+
+    salting = _salting(
+        warehouse,
+        join_lookup(landed_forecasts, by_name, "spot_name"),
+        join_lookup(landed_counts, by_code, "district_code"),
+    )
+    many_forecasts = F.col("place_key").isin(salting["forecast_hubs"])
+    many_counts = F.col("place_key").isin(salting["count_hubs"]) & ~many_forecasts
+    forecasts = join_static(forecasts, by_name, "spot_name", landed_forecasts)
+    counts = join_static(counts, by_code, "district_code", landed_counts)
+    return (
+        with_salt(forecasts, many_forecasts, F.col(ROW_ID), salting["salts"], is_hot_opposite=many_counts),
+        with_salt(counts, many_counts, F.col(ROW_ID), salting["salts"], is_hot_opposite=many_forecasts),
+    )
+
+
+def _salting(warehouse: Warehouse, forecasts: DataFrame, counts: DataFrame) -> dict:
+    """The hub places and the number of salts. The join's state is keyed by them, so the first start fixes them."""
+    spark, path = warehouse.spark, f"{checkpoint_folder(warehouse, _NAME)}/salting.json"
+    salting = files.read_note(spark, path)
+    if not salting:
+        hubs = side_by_side(spark, lambda: hot_keys(forecasts, "place_key"), lambda: hot_keys(counts, "place_key"))
+        salting = {"forecast_hubs": hubs[0], "count_hubs": hubs[1], "salts": salt_count(spark)}
+        files.write_note(spark, path, salting)
+    return salting
+
+
 def _within(time: str, hours: int) -> Column:
     forecast, wait = F.col(f"forecast_{time}"), F.expr(f"INTERVAL {hours:d} HOURS")
     return (F.col(f"count_{time}") >= forecast - wait) & (F.col(f"count_{time}") <= forecast + wait)
@@ -64,15 +94,3 @@ def _within(time: str, hours: int) -> Column:
 def _watermarked(rows: DataFrame, side: str, disorder: str) -> DataFrame:
     timed = rows.withColumn(f"{side}_instant", as_instant("loaded_at"))
     return timed.withColumnRenamed("loaded_at", f"{side}_loaded_at").withWatermark(f"{side}_instant", disorder)
-
-
-def _salting(warehouse: Warehouse, weather: Landing) -> dict:
-    """The hub places and the number of salts. The join's state is keyed by them, so the first start fixes them."""
-    spark, path = warehouse.spark, f"{checkpoint_folder(warehouse, _NAME)}/salting.json"
-    salting = files.read_note(spark, path)
-    if not salting:
-        landed = weather.so_far(spark, schemas.ARRIVED_WEATHER)
-        located = located_forecasts(landed, warehouse.spots.read(), warehouse.districts.read())
-        salting = {"places": hot_keys(located, "place_key"), "salts": salt_count(warehouse)}
-        files.write_note(spark, path, salting)
-    return salting

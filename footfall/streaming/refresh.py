@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
-from footfall.jobs.transform import recompute_days
+from footfall.jobs.transform import refresh_marts, replace_fact_days, store_dimension
 from footfall.operators.calendar import distinct_days
 from footfall.operators.rows import stack
 from footfall.session import side_by_side
@@ -32,8 +32,10 @@ def start_refresh(
             lambda: warehouse.weather.append(as_stored_weather(arrived.where(is_forecast)), batch_id),
             lambda: warehouse.visits.append(as_stored_visits(arrived.where(~is_forecast)), batch_id),
         )
-        recompute_days(warehouse, days - {None})
+        replace_fact_days(warehouse, days - {None})
+        refresh_marts(warehouse)
 
+    store_dimension(warehouse)
     rows = stack(
         as_stored_weather(weather.stream(spark, schemas.ARRIVED_WEATHER)).withColumn("is_forecast", F.lit(True)),
         as_stored_visits(visits.stream(spark, schemas.ARRIVED_VISITS)).withColumn("is_forecast", F.lit(False)),

@@ -14,7 +14,7 @@ from footfall.plans.dimension import spot_places
 from footfall.schemas import DATE, DOUBLE, INT, LONG, MEASURES, TEXT, TIMESTAMP
 from footfall.storage.tables import BatchId, DailyTable, LoadTable
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.hubs import forecasts_with
+from footfall.streaming.hubs import join_static, with_row_id
 from footfall.streaming.landing import Landing, start, start_batches
 
 # Rainy forecasts at most this far apart belong to one spell.
@@ -61,7 +61,10 @@ def start_forecast_board(warehouse: Warehouse, weather: Landing, interval: str |
         weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER)
         .dropna(subset=["spot_name", "forecast_ts"])
         .groupBy("spot_name")
-        .agg(F.max(F.struct("forecast_ts", "loaded_at", *MEASURES)).alias("newest"), F.count("*").alias("forecast_rows"))
+        .agg(
+            F.max(F.struct("forecast_ts", "loaded_at", *MEASURES)).alias("newest"),
+            F.count("*").alias("forecast_rows"),
+        )
         .select("spot_name", "newest.*", "forecast_rows")
     )
     table = forecast_board(warehouse)
@@ -76,9 +79,10 @@ def start_weekly_weather(warehouse: Warehouse, weather: Landing, interval: str |
     lookups must be loaded.
     """
     listed = spot_places(warehouse.spots.read(), warehouse.districts.read()).select("spot_name", "district_code")
+    forecasts = with_row_id(weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER))
     temperature = plausible("temperature")
     weeks = (
-        forecasts_with(warehouse, weather, listed.distinct())
+        join_static(forecasts, listed.distinct(), "spot_name", weather.so_far(warehouse.spark, schemas.ARRIVED_WEATHER))
         .where(F.col("forecast_ts").isNotNull())
         .groupBy("district_code", week_start(F.to_date("forecast_ts")).alias("week_start"))
         .agg(

@@ -1,6 +1,15 @@
 """The single steps stated in plain SQL. The tests run it on DuckDB."""
 
-from footfall.plans.equivalent_sql import BY_VISITOR_TYPE, DISTRICT_TOTAL, FACT, READINGS, ROW_KEY, SEASON, SPOT_DIM, pairs
+from footfall.plans.equivalent_sql import (
+    BY_VISITOR_TYPE,
+    DISTRICT_TOTAL,
+    FACT,
+    READINGS,
+    ROW_KEY,
+    SEASON,
+    SPOT_DIM,
+    pairs,
+)
 from footfall.schemas import VISITOR_RECORD
 from footfall.sources.equivalent_sql import (
     COURSE_FORECASTS,
@@ -13,7 +22,9 @@ from footfall.sources.equivalent_sql import (
 
 # Feeds
 
-_RECORDS = f"SELECT fetch_id, page_no, response_id, unnest(records) AS item FROM ({JUDGED_PAGES}) WHERE verdict = 'data'"
+_RECORDS = f"""
+SELECT fetch_id, page_no, response_id, unnest(records) AS item FROM ({JUDGED_PAGES}) WHERE verdict = 'data'
+"""
 _RECORD_FIELDS = ", ".join(f"json_extract_string(item, '$.{name}') AS {name}" for name in VISITOR_RECORD.names)
 _BOTH_FORMS = f"SELECT response_id, {_RECORD_FIELDS}, {VISIT_COLUMNS} FROM ({_RECORDS})"
 

@@ -1,7 +1,6 @@
 """The steps from logged answers and history lines to raw rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.dates import forecast_base

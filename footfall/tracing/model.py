@@ -49,7 +49,8 @@ def staged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged views and count, through SQL, the rows that each shows."""
     views = staging.publish_views(Inputs.read(spark, data_dir))
-    return spark.sql(" UNION ALL ".join(f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views))
+    counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views]
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def shortened_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def visit_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed forecast's time beside the hour under which the marts file it."""
-    return fact.timed_forecasts(read_table(spark, data_dir, "weather")).select("spot_name", "forecast_ts", "forecast_hour")
+    timed = fact.timed_forecasts(read_table(spark, data_dir, "weather"))
+    return timed.select("spot_name", "forecast_ts", "forecast_hour")
 
 
 def forecast_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def forecast_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounded_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast's temperature beside what the marts would show for it alone."""
-    return staged_weather(spark, data_dir).select("spot_name", "temperature", round_whole("temperature").alias("rounded"))
+    rounded = round_whole("temperature").alias("rounded")
+    return staged_weather(spark, data_dir).select("spot_name", "temperature", rounded)
 
 
 # Joins
@@ -124,7 +127,8 @@ def matched_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row's replacement key beside its parts."""
-    return fact.model_fact(spark, data_dir).select("visit_date", "forecast_hour", "spot_name", row_key().alias("row_key"))
+    parts = fact.model_fact(spark, data_dir).select("visit_date", "forecast_hour", "spot_name")
+    return parts.withColumn("row_key", row_key())
 
 
 def fact_days(spark: SparkSession, data_dir: str) -> DataFrame:

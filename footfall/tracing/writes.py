@@ -8,7 +8,7 @@ from footfall.jobs.visits import ingest_visits
 from footfall.sources.forecast_feed import src_weather_api
 from footfall.sources.history import History, accepted_rows, export_history, typed_history
 from footfall.sources.inputs import Inputs, read_table
-from footfall.storage.scratch import materialize, scratch_folder
+from footfall.storage.scratch import scratch_folder
 from footfall.storage.warehouse import Warehouse, as_stored_visits, as_stored_weather
 
 
@@ -21,7 +21,7 @@ def stored_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appended_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw weather table after the logged runs were appended in one go."""
-    batch = materialize(as_stored_weather(src_weather_api(spark, data_dir)), "forecasts")
+    batch = as_stored_weather(src_weather_api(spark, data_dir))
     warehouse = Warehouse.in_scratch(spark, batch)
     warehouse.weather.append(batch)
     return warehouse.weather.read().select("run_date", "course_id", *schemas.FORECAST.names)

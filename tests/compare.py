@@ -19,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows; doubles may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

@@ -11,14 +11,17 @@ from footfall.storage.partitions import PartitionedFolder
 @contextmanager
 def stopped_at(table_folder: str, written: bool = False) -> Iterator[None]:
     """Expect the block to fail just before it publishes to a table, or with ``written`` just after."""
-    write = PartitionedFolder.write
 
-    def failing_write(folder, *arguments):
-        if written or not folder.path.endswith(table_folder):
-            write(folder, *arguments)
-        if folder.path.endswith(table_folder):
-            raise RuntimeError("stopped on purpose")
+    def failing(publish):
+        def publish_or_stop(folder, *arguments):
+            if written or not folder.path.endswith(table_folder):
+                publish(folder, *arguments)
+            if folder.path.endswith(table_folder):
+                raise RuntimeError("stopped on purpose")
+
+        return publish_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(PartitionedFolder, "write", failing_write)
+        for method in ("write", "take_files"):
+            patch.setattr(PartitionedFolder, method, failing(getattr(PartitionedFolder, method)))
         yield

@@ -32,7 +32,10 @@ def write_odd_tables(folder: Path) -> str:
 
     return data_folder(
         folder,
-        provinces=[{"province_code": "P-1", "province_name": "Coast"}, {"province_code": "P-2", "province_name": "Highland"}],
+        provinces=[
+            {"province_code": "P-1", "province_name": "Coast"},
+            {"province_code": "P-2", "province_name": "Highland"},
+        ],
         districts=DISTRICTS,
         spots=spoiled(_spots(chance), "spot_id", "course_id"),
         weather=spoiled([_forecast(chance) for _ in range(1500)], "run_date", "loaded_at"),
@@ -98,7 +101,8 @@ def _visit(chance: random.Random) -> dict:
 
 def _history(chance: random.Random) -> list[dict]:
     def line() -> str:
-        name, count = chance.choice([" x ", '"a, ""b"""', '""']), chance.choice(["12.5", "-0.9", "1000", "", "1e3", '"7"'])
+        name = chance.choice([" x ", '"a, ""b"""', '""'])
+        count = chance.choice(["12.5", "-0.9", "1000", "", "1e3", '"7"'])
         day = chance.choice([f"{chance.choice(DAYS):%Y%m%d}"] * 5 + ["20240230", ""])
         fields = [f"{chance.choice(CODES)}00000", name, "day", chance.choice(TYPES), count, day, ""]
         return ",".join(fields[: chance.choice([6] * 9 + [0, 3, 5, 7])])
@@ -111,8 +115,11 @@ def _fetch(chance: random.Random, fetch_id: int) -> list[dict]:
     day, length = chance.randint(1, 12), chance.randint(0, 3)
 
     def version(page_no: int) -> dict:
-        fields = [{"signguCode": chance.choice([*CODES, ""]), "touDivNm": chance.choice([*TYPES, None])} for _ in range(6)]
-        records = (record(chance.choice(["1000", "7.9", 12.5]), chance.choice([day] * 9 + [31]), **some) for some in fields)
+        fields = [
+            {"signguCode": chance.choice([*CODES, ""]), "touDivNm": chance.choice([*TYPES, None])} for _ in range(6)
+        ]
+        counts = ["1000", "7.9", 12.5]
+        records = (record(chance.choice(counts), chance.choice([day] * 9 + [31]), **some) for some in fields)
         body = envelope(*records) if page_no <= length else CLOSING
         damaged = chance.choice([body] * 12 + [None, body[:-5], envelope(record("many"))])
         return page(fetch_id, page_no, damaged, day + (chance.random() < 0.1), fetched_at=_arrival(chance, DAYS[-1]))
@@ -127,4 +134,5 @@ def _answer(chance: random.Random) -> dict:
     ]
     body = chance.choice([envelope(*items)] * 6 + [None, "<fault/>", CLOSING])
     status = chance.choice([200] * 6 + [None, 500])
-    return answer(chance.randrange(15), body, chance.randint(1, 3), http_status=status, fetched_at=_arrival(chance, DAYS[-1]))
+    course_id, day = chance.randrange(15), chance.randint(1, 3)
+    return answer(course_id, body, day, http_status=status, fetched_at=_arrival(chance, DAYS[-1]))

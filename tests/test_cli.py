@@ -1,13 +1,86 @@
+from collections import Counter
+
+import pytest
+
+from footfall.catalog import AUDITS, MODELS, REPORTS
 from footfall.cli import main
-from tests.builders import answer, bag, data_folder, district, envelope, forecast, item, spot, table, visit
+from footfall.storage.warehouse import Warehouse, as_stored_visits
+from tests.builders import (
+    answer,
+    bag,
+    data_folder,
+    district,
+    envelope,
+    forecast,
+    item,
+    june,
+    record,
+    spot,
+    table,
+    visit,
+    whole_fetch,
+)
+
+ANALYSES = {"report": REPORTS, "audit": AUDITS, "learn": MODELS}
+
+
+def run(warehouse: Warehouse, *command: str) -> None:
+    assert main(["--warehouse", warehouse.root, "--grain", warehouse.grain, *command]) == 0
 
 
-def test_from_existing_tables_to_a_report(spark, warehouse, tmp_path):
+@pytest.fixture
+def one_day(warehouse, tmp_path) -> Warehouse:
     data = data_folder(tmp_path, weather=[forecast()], visits=[visit()], spots=[spot()], districts=[district()])
-    report = str(tmp_path / "report")
-    for command in (["import-tables", data], ["transform"], ["report", "season", "--output", report]):
-        assert main(["--warehouse", warehouse.root, *command]) == 0
-    assert bag(spark.read.parquet(report), "season", "mean_visitors") == {("SUMMER", 100.0): 1}
+    run(warehouse, "import-tables", data)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def odd_warehouse(spark, odd_data, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), "month")
+    run(warehouse, "import-tables", odd_data)
+    run(warehouse, "transform")
+    return warehouse
+
+
+def test_from_existing_tables_to_a_report(spark, one_day, tmp_path):
+    run(one_day, "transform")
+    run(one_day, "report", "season", "--output", str(tmp_path / "report"))
+    assert bag(spark.read.parquet(str(tmp_path / "report")), "season", "mean_visitors") == {("SUMMER", 100.0): 1}
+
+
+def test_late_rows_are_caught_up_and_seen_by_sql(one_day, capsys):
+    run(one_day, "transform")
+    one_day.visits.append(as_stored_visits(table(one_day.spark, "visits", [visit(visitors=23, visitor_type="late")])))
+    run(one_day, "compact", "--start", "2024-06-01")
+    run(one_day, "catch-up", "--start", "2024-05-30", "--end", "2024-06-02")
+    run(one_day, "sql", "SELECT district_name, total_visitors FROM district_total")
+    assert "|Harbour      |123.0" in capsys.readouterr().out
+
+
+def test_a_refetched_day_updates_the_current_counts_and_replaces_the_raw_day(spark, one_day):
+    one_day.visitor_pages.overwrite(table(spark, "visitor_pages", whole_fetch(1, record("7"))))
+    run(one_day, "merge-counts", "--start", "2024-06-01")
+    run(one_day, "replace-days", "--start", "2024-06-01")
+    assert bag(one_day.current_counts.read(), "visitors") == bag(one_day.visits.read(), "visitors") == {7: 1}
+
+
+@pytest.mark.parametrize(("command", "name"), [(command, name) for command in ANALYSES for name in ANALYSES[command]])
+def test_every_analysis_runs_on_the_stored_tables(odd_warehouse, capsys, command, name):
+    run(odd_warehouse, command, name)
+    assert capsys.readouterr().out.startswith("+-")
+
+
+def test_the_numbers_and_dates_of_an_analysis_are_options(spark, one_day, tmp_path):
+    output = str(tmp_path / "forecast")
+    run(one_day, "learn", "forecast", "--first-day", "2024-06-05", "--days", "2", "--output", output)
+    assert bag(spark.read.parquet(output), "visit_date") == Counter([june(5), june(6)])
+
+
+def test_a_period_that_ends_before_it_starts_is_refused(warehouse, capsys):
+    with pytest.raises(SystemExit):
+        run(warehouse, "backfill", "--start", "2024-06-02", "--end", "2024-06-01")
+    assert "--end lies before --start" in capsys.readouterr().err
 
 
 def test_seeds_can_be_loaded_into_an_empty_warehouse(warehouse, tmp_path):

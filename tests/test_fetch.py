@@ -27,7 +27,8 @@ def scripted(script: dict[tuple[str, str], list], **options) -> FeedService:
             raise TimeoutError(url)
         return reply
 
-    return FeedService("https://feed.invalid/", KEY, timeout_seconds=5, backoff_seconds=0, transport=transport, **options)
+    options |= {"timeout_seconds": 5, "backoff_seconds": 0, "transport": transport}
+    return FeedService("https://feed.invalid/", KEY, **options)
 
 
 def test_pages_are_followed_and_retried_and_only_failed_days_are_fetched_again(warehouse):
@@ -39,7 +40,8 @@ def test_pages_are_followed_and_retried_and_only_failed_days_are_fetched_again(w
         ("20240602", "1"): [(503, "busy")] * 3,
     }
     fetch_visitor_pages(warehouse, scripted(flaky), june(1), june(2))
-    fetch_visitor_pages(warehouse, scripted({("20240602", "1"): [data], ("20240602", "2"): [closing]}), june(1), june(2))
+    recovered = {("20240602", "1"): [data], ("20240602", "2"): [closing]}
+    fetch_visitor_pages(warehouse, scripted(recovered), june(1), june(2))
 
     log = warehouse.visitor_pages.read()
     assert bag(check_fetches(log), "request_date", "outcome", "record_count") == Counter(

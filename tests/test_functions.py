@@ -31,9 +31,9 @@ def test_instants_ignore_the_session_zone(spark):
     check(spark, lambda name: F.unix_seconds(dates.as_instant(name)), "timestamp_ntz", expected)
 
 
-@pytest.mark.parametrize("days", [set(), {None}, {june(1)}, {june(1), None}])
+@pytest.mark.parametrize("days", [set(), {None}, {june(1)}, {june(1), None}, {june(1), june(2)}, {june(1), june(3)}])
 def test_day_membership_is_never_null(spark, days):
-    expected = {day: day in days for day in (june(1), june(2), None)}
+    expected = {day: day in days for day in (june(1), june(2), june(3), None)}
     check(spark, lambda name: dates.on_days(name, days), "date", expected)
 
 

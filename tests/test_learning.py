@@ -75,7 +75,8 @@ def test_the_forecast_beats_the_last_count_without_seeing_later_counts(spark, me
 
 
 def test_a_series_needs_one_recent_count_to_be_forecast(spark):
-    visits = [visit("stale", 2), visit("minus", 9, -1), visit("zeros", 9, 0), visit("short", 3, 50), visit("short", 17, 9)]
+    visits = [visit("stale", 2), visit("minus", 9, -1), visit("zeros", 9, 0)]
+    visits += [visit("short", 3, 50), visit("short", 17, 9)]
     found = forecast_visitors(current_visits(table(spark, "visits", visits)))
     rounded = found.withColumn("predicted", F.round("predicted_visitors", 6))
     assert bag(rounded, "district_code", "visitors", "last_visitors", "predicted") == {
@@ -105,7 +106,8 @@ def test_temperatures_beat_the_monthly_mean_without_the_spots_own_readings(spark
     estimates = estimate_temperatures(weather, *lookups)
     found = estimates.toPandas()
     known = found.dropna()
-    errors = known[["estimated_temperature", "baseline_temperature"]].sub(known.observed_temperature, axis=0).abs().mean()
+    guesses = known[["estimated_temperature", "baseline_temperature"]]
+    errors = guesses.sub(known.observed_temperature, axis=0).abs().mean()
     assert np.isfinite(found.estimated_temperature).all() and not found.duplicated(["spot_name", "forecast_ts"]).any()
     assert errors.estimated_temperature <= 0.75 * errors.baseline_temperature
 
@@ -116,7 +118,8 @@ def test_temperatures_beat_the_monthly_mean_without_the_spots_own_readings(spark
 
 
 def test_temperatures_are_estimated_without_any_training_rows(spark):
-    weather = [forecast("A", temperature=-99.0), forecast("B", temperature=8.0), forecast("unlisted", 2, temperature=None)]
+    weather = [forecast("A", temperature=-99.0), forecast("B", temperature=8.0)]
+    weather.append(forecast("unlisted", 2, temperature=None))
     given = inputs(spark, weather, [], [spot("A"), spot("B")])
     found = estimate_temperatures(given.weather, given.spots, given.districts).drop("forecast_ts")
     assert set(bag(found)) == {("A", None, None, 8.0), ("B", 8.0, None, 0.0), ("unlisted", None, None, 0.0)}

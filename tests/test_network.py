@@ -33,7 +33,8 @@ def data_dir(request, medium_data, tmp_path_factory) -> str:
     ]
     districts = [district(f"{n:05}", f"district {n % 58}") for n in range(60)]
     weather = [forecast(row["spot_name"]) for row in spots[:30]]
-    return data_folder(tmp_path_factory.mktemp("network"), spots=spots + spots[:9], districts=districts, weather=weather)
+    folder = tmp_path_factory.mktemp("network")
+    return data_folder(folder, spots=spots + spots[:9], districts=districts, weather=weather)
 
 
 def rows_of(data_dir: str, name: str) -> list[dict]:
@@ -67,7 +68,7 @@ def test_regions(spark, data_dir):
         merged = set().union(*(region[code] for code in codes))
         region |= dict.fromkeys(merged, merged)
     expected = [
-        (code, min(codes), len(codes), len({row["spot_name"] for row in spots if row["district_code"] in codes} - {None}))
+        (code, min(codes), len(codes), len({s["spot_name"] for s in spots if s["district_code"] in codes} - {None}))
         for code, codes in region.items()
     ]
     assert bag(touring_regions(spark, data_dir)) == Counter(expected)
@@ -92,7 +93,9 @@ def test_minutes_to_shelter(spark, data_dir):
 
 
 def test_a_route_continues_over_the_ends_of_stretches(spark):
-    stops = [spot(f"s{n}", stop_order=n, travel_minutes=2, indoor_flag=INDOOR if n == 4 else None) for n in range(-5, 15)]
+    stops = [
+        spot(f"s{n}", stop_order=n, travel_minutes=2, indoor_flag=INDOOR if n == 4 else None) for n in range(-5, 15)
+    ]
     found = shelter_times(table(spark, "spots", stops), stretch_gaps=8)
     assert bag(found) == Counter((f"s{n}", 2 * abs(n - 4), "s4") for n in range(-5, 15))
 

@@ -15,14 +15,18 @@ from footfall.operators.fixed_effects import two_way_slope
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import SALT, hot_keys, join_large, with_every_salt, with_salt
 from footfall.operators.proximity import nearest_other
+from footfall.operators.rows import repeated, unseen_rows
 from footfall.operators.statistics import least_squares, pearson, spearman
+from footfall.operators.tallies import add_up, means, paired, tally, weighted
 from tests.builders import bag, june
+from tests.compare import assert_same_rows
 from tests.settings import session_settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_anti"])
 def test_a_leading_hash_changes_no_join_result(spark, how):
-    left = spark.createDataFrame([("a", 1, "x"), ("a", None, "y"), (None, 1, "z"), ("b", 2, "w")], "k string, n int, l string")
+    left_rows = [("a", 1, "x"), ("a", None, "y"), (None, 1, "z"), ("b", 2, "w")]
+    left = spark.createDataFrame(left_rows, "k string, n int, l string")
     right = spark.createDataFrame([("a", 1, "p"), ("a", 1, "q"), ("a", None, "r")], "k string, n int, r string")
     assert bag(join_large(left, right, ["k", "n"], how)) == bag(left.join(right, ["k", "n"], how))
 
@@ -37,6 +41,31 @@ def test_salting_spreads_a_hot_key_and_keeps_every_match(spark):
     assert len(bag(joined.where(is_hot), SALT)) == 4
 
 
+def test_each_side_of_a_salted_join_may_have_its_own_hot_key(spark):
+    left, right = (spark.range(60).selectExpr(f"id AS id{hot}", f"IF(id < 20, {hot}, id % 7) AS key") for hot in (0, 1))
+    key = F.col("key")
+    salted_left = with_salt(left, key == 0, F.col("id0"), 4, is_hot_opposite=key == 1)
+    salted_right = with_salt(right, key == 1, F.col("id1"), 4, is_hot_opposite=key == 0)
+    joined = salted_left.join(salted_right, ["key", SALT])
+    assert bag(joined, "id0", "id1") == bag(left.join(right, "key"), "id0", "id1")
+    assert len(bag(joined.where(key < 2), "key", SALT)) == 8
+
+
+def test_unseen_rows_treat_nulls_as_equal(spark):
+    rows = spark.createDataFrame([("a", None), ("a", 1), ("a", 1), (None, None), (None, 2)], "k string, n int")
+    seen = spark.createDataFrame([("a", None), (None, None), ("b", 1)], "k string, n int")
+    assert bag(unseen_rows(rows, seen)) == Counter([("a", 1), (None, 2)])
+
+
+def test_tallies_give_the_means_over_a_weighted_join(spark):
+    left = spark.range(90).selectExpr("id % 4 AS key", "id % 3 AS weight", "id % 2 AS label", "nullif(id % 11, 5) AS x")
+    right = spark.range(25).selectExpr("nullif(id * id % 7, 4) AS key", "IF(id % 7 IN (1, 6), NULL, id) AS y")
+    expected = repeated(left, "weight").join(right, "key").groupBy("label").agg(F.avg("x"), F.avg("y"))
+    tallies = weighted(tally(left, ["key", "label", "weight"], ["x"]), "weight")
+    pairs = paired(tallies, tally(right, ["key"], ["y"]), ["key"], ["label"])
+    assert_same_rows(means(add_up(pairs, ["label"]), ["label"], ["x", "y"]), expected.toDF("label", "x", "y"))
+
+
 def test_gaps_and_carrying_forward(spark):
     rows = spark.createDataFrame([("a", june(1)), ("a", june(2)), ("a", june(9)), ("b", june(5))], "s string, day date")
     assert bag(series_gaps(rows, ["s"], "day")) == {("a", june(3), june(8)): 1}
@@ -73,7 +102,8 @@ def test_nearest_points_in_a_crowd_at_the_pole_and_across_the_date_line(spark, b
         return [(chance.choice(("chain", f"n{chance.randrange(60)}")), *place) for place in places]
 
     origins, targets = points(), points()
-    frames = (spark.createDataFrame(side * 2, "name string, longitude double, latitude double") for side in (origins, targets))
+    point = "name string, longitude double, latitude double"
+    frames = (spark.createDataFrame(side * 2, point) for side in (origins, targets))
     found = nearest_other(*frames, radius_km=5, block_size=block_size).collect()
     assert sorted(row[:3] for row in found) == sorted(set(origins))
     for row in found:
@@ -86,9 +116,11 @@ def test_nearest_points_in_a_crowd_at_the_pole_and_across_the_date_line(spark, b
 def test_correlations_with_ties_nulls_and_constant_sides(spark):
     chance = np.random.default_rng(3)
     x = np.round(chance.normal(0, 50, 400), 1) * (chance.random(400) > 0.33)
-    mixed = pd.DataFrame({"x": x, "y": np.where(chance.random(400) < 0.1, np.nan, np.round(x / 40 + chance.normal(size=400)))})
+    y = np.where(chance.random(400) < 0.1, np.nan, np.round(x / 40 + chance.normal(size=400)))
+    mixed = pd.DataFrame({"x": x, "y": y})
     rows = [("mixed", x, None if math.isnan(y) else y) for x, y in mixed.to_numpy().tolist()]
-    rows += [("constant", 0.1, float(n)) for n in range(7)] + [("few", 1.0, 1.0), ("few", 2.0, 3.0), ("none", 1.0, None)]
+    rows += [("constant", 0.1, float(n)) for n in range(7)]
+    rows += [("few", 1.0, 1.0), ("few", 2.0, 3.0), ("none", 1.0, None)]
     frame = spark.createDataFrame(rows, "kind string, x double, y double")
     for method, operator in {"pearson": pearson, "spearman": spearman}.items():
         found = {kind: rest for kind, *rest in operator(frame, ["kind"], "x", "y").collect()}

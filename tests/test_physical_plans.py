@@ -44,7 +44,8 @@ def test_lookups_beyond_the_threshold_are_not_broadcast_and_give_the_same_mart(s
 def test_a_lookup_of_unknown_or_large_size_does_not_fit(spark, medium_data):
     assert not fits_broadcast(spark.createDataFrame([(1,)], "key int"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert [fits_broadcast(read_table(spark, medium_data, name)) for name in ("districts", "spots")] == [True, False]
+        assert fits_broadcast(read_table(spark, medium_data, "districts"))
+        assert not fits_broadcast(read_table(spark, medium_data, "spots"))
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_even_against_a_grouped_lookup(spark):
@@ -68,8 +69,10 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
 
 def test_the_days_of_an_incremental_run_reach_the_scan(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(build_fact(Inputs.read(spark, small_data).on_days([june(1), june(2)])))
-    assert "In(visit_date, [2024-06-01,2024-06-02])" in plan
+        plan = plan_of(build_fact(Inputs.read(spark, small_data).on_days([june(1), june(3)])))
+    assert "GreaterThanOrEqual(visit_date,2024-06-01), LessThanOrEqual(visit_date,2024-06-03)" in plan
+    assert "In(visit_date, [2024-06-01,2024-06-03])" in plan
+    assert "GreaterThanOrEqual(forecast_ts,2024-06-01T00:00), LessThan(forecast_ts,2024-06-04T00:00)" in plan
 
 
 def test_a_body_is_parsed_once(spark, small_data):

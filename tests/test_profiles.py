@@ -38,4 +38,5 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, medium_data):
         for name, share in QUANTILES.items():
             below = sum(count < row[name] for count in counts)
             assert row[name] in counts
-            assert below / len(counts) <= share + 0.005 and (below + counts.count(row[name])) / len(counts) >= share - 0.005
+            assert below / len(counts) <= share + 0.005
+            assert (below + counts.count(row[name])) / len(counts) >= share - 0.005

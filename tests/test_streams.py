@@ -17,7 +17,20 @@ from footfall.streaming import ingest, summaries
 from footfall.streaming.landing import Landing
 from footfall.streaming.live_fact import read_live_fact, start_live_fact
 from footfall.streaming.refresh import start_refresh
-from tests.builders import CLOSING, arrow_table, at, bag, envelope, forecast, inputs, page, record, visit
+from tests.builders import (
+    CLOSING,
+    arrow_table,
+    at,
+    bag,
+    district,
+    envelope,
+    forecast,
+    inputs,
+    page,
+    record,
+    spot,
+    visit,
+)
 from tests.compare import assert_matches_sql
 from tests.failures import stopped_at
 from tests.settings import NO_BROADCAST, session_settings
@@ -107,6 +120,16 @@ def test_live_fact_pairs_in_time_and_forgets_the_rest(monthly, land, odd_data):
     assert query.lastProgress.stateOperators[0].numRowsTotal < len(arrivals) / 5
 
 
+def test_live_fact_with_a_hub_on_each_side_and_lookups_too_large_to_broadcast(spark, warehouse, land):
+    districts = [district(), district("22000", "Summit")]
+    warehouse.import_lookups(inputs(spark, [], [], [spot(), spot(), spot("Peak", "22000")], districts))
+    weather = land("weather", [forecast()] * 99 + [forecast("Peak")])
+    visits = land("visits", [visit()] + [visit("22000")] * 99)
+    with session_settings(spark, NO_BROADCAST):
+        start_live_fact(warehouse, weather, visits).awaitTermination()
+    assert bag(read_live_fact(warehouse), "spot_name") == {"Pier": 198, "Peak": 99}
+
+
 def test_a_fetch_is_held_back_then_published_then_withdrawn(warehouse, land):
     steps = [
         (page(1, 2, CLOSING), []),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.storage import files
 from footfall.storage.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from footfall.storage.tables import BatchId, DailyTable, LoadTable, SchemaChanged
 from tests.builders import arrow_table, bag, june
@@ -69,6 +70,42 @@ def test_a_stopped_append_is_seen_whole_and_is_not_applied_twice(daily, rows, wr
     assert labels(daily.spark.read.parquet(daily.path)) == ["a1", "b1", "b7"]
 
 
+@pytest.mark.parametrize("rewriting", [False, True])
+def test_a_stop_between_two_partitions_loses_and_doubles_nothing(daily, rows, monkeypatch, rewriting):
+    daily.overwrite(rows("a1"))
+    batch, move_files = rows("b1", "b7", "b-"), files.move_files
+
+    def add_batch():
+        if rewriting:
+            daily.rewrite_days([june(1), DAYS["7"], None], lambda stored: stored.union(batch), BatchId("stream", 0))
+        else:
+            daily.append(batch, BatchId("stream", 0))
+
+    def move_and_stop(*arguments):
+        move_files(*arguments)
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(files, "move_files", move_and_stop)
+        add_batch()
+    assert labels(daily.read()) == ["a1", "b-", "b1", "b7"]
+    add_batch()
+    assert labels(daily.spark.read.parquet(daily.path)) == ["a1", "b-", "b1", "b7"]
+
+
+def test_appends_leave_stored_files_alone_until_they_are_compacted(daily, rows):
+    def data_files() -> set[Path]:
+        return set(Path(daily.path).rglob("*.parquet"))
+
+    daily.overwrite(rows("a1"))
+    first = data_files()
+    daily.append(rows("b1"))
+    daily.extend_days([june(1)], lambda stored: rows("b1", "c1").subtract(stored))
+    assert first < data_files()
+    daily.compact([june(1), june(2)])
+    assert (len(data_files()), labels(daily.read())) == (1, ["a1", "b1", "c1"])
+
+
 def test_batches_are_counted_per_writer(daily, rows):
     for batch_id in [BatchId("one", 0), BatchId("other", 0), BatchId("one", 0)]:
         daily.append(rows("a1"), batch_id)

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs.transform import backfill, rebuild, refresh_marts, transform, upsert_fact
+from footfall.audits.fact_rows import fact_drift
+from footfall.jobs.transform import backfill, catch_up, offer_batch, rebuild, refresh_marts, transform, upsert_fact
 from footfall.plans.fact import build_fact
 from footfall.storage.tables import SchemaChanged
 from tests.builders import bag, district, forecast, inputs, june, spot, visit
@@ -44,6 +45,32 @@ def test_a_backfill_recomputes_and_clears_only_its_days(spark, warehouse):
     assert warehouse.by_visitor_type.days() == warehouse.visit_weather.days() == {june(1), june(3)}
 
 
+def test_catching_up_recomputes_only_the_days_that_have_late_rows(spark, warehouse):
+    transform(warehouse, inputs(spark, WEATHER, [visit(day=day) for day in (1, 2, 3)]))
+    untouched = data_files(warehouse, "*/visit_date=2024-06-0[13]")
+    late = visit(day=2, visitors=5, visitor_type="late")
+    now = inputs(spark, [*WEATHER, forecast(day=4)], [visit(day=1), visit(day=2), late, visit(day=4)])
+    assert sorted(bag(fact_drift(warehouse.visit_weather.read(), now))) == [
+        (june(1), 1, 1, "current"),
+        (june(2), 1, 2, "behind"),
+        (june(3), 1, 0, "ahead"),
+        (june(4), 0, 1, "absent"),
+    ]
+    assert catch_up(warehouse, map(june, (1, 2, 3, 4)), now) == {june(2)}
+    assert totals(warehouse) == {1: 100, 2: 105, 3: 100}
+    assert len(untouched) == 6 and data_files(warehouse, "*/visit_date=2024-06-0[13]") == untouched
+
+
+def test_an_offered_batch_reaches_the_marts_only_with_the_stored_columns(spark, warehouse):
+    transform(warehouse, inputs(spark, WEATHER, [visit(day=1)]))
+    batch = build_fact(inputs(spark, WEATHER, [visit(day=2, visitors=5)]))
+    refused, accepted = offer_batch(warehouse, batch.drop("visit_date")), offer_batch(warehouse, batch)
+    assert bag(refused) == {(False, "visit_date", 1, 100): 1}
+    assert bag(accepted) == {(True, "", 2, 105): 1}
+    refresh_marts(warehouse)
+    assert totals(warehouse) == {1: 100, 2: 5}
+
+
 @pytest.mark.parametrize("table", ["visit_weather", "by_visitor_type", "district_total"])
 def test_a_restart_finishes_a_stopped_run(spark, warehouse, table):
     transform(warehouse, inputs(spark, WEATHER, [visit(day=1)]))
