@@ -108,10 +108,9 @@ def fact_drift(stored_fact: DataFrame, inputs: Inputs) -> DataFrame:
     A day's ``status`` is 'current' if they agree and 'absent' if the next transform will load it. It is
     'behind' if late rows wait for a backfill, and 'ahead' if the raw tables or lookups have lost rows since.
     """
-    placed = join_lookup(
-        timed_forecasts(inputs.weather), listings_per_place(inputs.spots, inputs.districts), "spot_name"
-    )
-    forecasts = placed.groupBy(*PLACE_DAY).agg(F.sum("listings").alias("listed_forecasts"))
+    spot_days = _count_forecasts(timed_forecasts(inputs.weather), ["spot_name", "visit_date"])
+    placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
+    forecasts = placed.groupBy(*PLACE_DAY).agg(F.expr("sum(forecast_rows * listings) AS listed_forecasts"))
     pairs = join_large(forecasts, visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY)
     sides = stack(
         stored_fact.selectExpr("visit_date", "1L AS stored_rows", "0L AS due_rows"),

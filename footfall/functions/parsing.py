@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import ColumnOrName, column
 
-_COUNT = r"\A(-?\d{1,15})(?:\.\d+)?\z"
+_COUNT = r"\A-?\d{1,15}(?:\.\d+)?\z"
 _INTEGER = r"\A[-+]?\d+\z"
 _DECIMAL = r"\A[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\z"
 _COMPACT_DAY = r"\A(?!0000)\d{8}\z"
@@ -20,9 +20,14 @@ def empty_as_null(text: ColumnOrName) -> Column:
     return F.nullif(column(text), F.lit(""))
 
 
+def is_count(text: ColumnOrName) -> Column:
+    """Whether the text is a plain decimal of up to 15 whole digits. Never null."""
+    return F.coalesce(column(text).rlike(_COUNT), F.lit(False))
+
+
 def parse_count(text: ColumnOrName) -> Column:
-    """A plain decimal of up to 15 whole digits, cut toward zero: '99.9' gives 99."""
-    return empty_as_null(F.regexp_extract(text, _COUNT, 1)).cast("bigint")
+    """Such a decimal cut toward zero: '99.9' gives 99."""
+    return F.when(is_count(text), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_int(text: ColumnOrName) -> Column:

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import page_rank
+from footfall.operators.page_rank import bundle_paths, page_rank
 from footfall.plans.fact import forecasts_per_spot
 from footfall.sources.inputs import read_tables
 
 
-def centrality(spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each spot name's PageRank along the courses' legs, beside the number of forecasts it has."""
-    stops = spots.where(F.col("spot_name").isNotNull()).selectExpr("course_id", "bigint(stop_order)", "spot_name")
-    stops = stops.distinct()
-    here = stops.withColumnRenamed("spot_name", "node")
-    following = stops.selectExpr("course_id", "stop_order - 1 AS stop_order", "spot_name AS successor")
-    legs = here.join(following, ["course_id", "stop_order"]).where(F.col("node") != F.col("successor"))
+def centrality(
+    spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85, wide_from: int = 32
+) -> DataFrame:
+    """Each spot name's PageRank along the courses' legs, beside the number of forecasts it has.
 
-    scores = page_rank(here.select("node").distinct(), legs.select("node", "successor").distinct(), iterations, damping)
+    Where stop orders repeat, a leg leads from each name before it to each name after it. With ``wide_from``
+    names on both sides, these edges are followed without being listed.
+    """
+    stops = spots.where(F.col("spot_name").isNotNull()).withColumnRenamed("spot_name", "node")
+    ends = stops.dropna(subset="stop_order").selectExpr(
+        "node", "course_id", "stack(2, bigint(stop_order), true, stop_order - 1L, false) AS (leg, is_source)"
+    )
+    paths = bundle_paths(ends, ["course_id", "leg"], wide_from)
+    scores = page_rank(stops.select("node").distinct(), paths, iterations, damping)
     ranked = scores.toDF("spot_name", "centrality")
     return ranked.join(forecasts_per_spot(weather), "spot_name", "left").fillna({"forecast_rows": 0})
 

@@ -1,14 +1,11 @@
-"""Graph algorithms as joins. Each step is written to shared scratch, so a lost executor costs one step."""
+"""Connected components as joins. Each step is written to shared scratch, so a lost executor costs one step."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.operators.rows import stack
 from footfall.storage.scratch import materialize
 
-_STEPS_PER_WRITE = 5
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links ``(node, other)``: each ``node`` with ``root``, the smallest of its component.
@@ -22,38 +19,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each ``node`` with its ``score`` after exactly ``iterations`` steps along distinct ``(node, successor)``.
-
-    In every step all nodes get the same top-up: the undamped share plus what nodes without successors
-    hand out. As the step is linear, the score is a sum over walk lengths of what reaches the node when
-    every node starts with 1, each weighted by an earlier top-up. So the walks need no total between
-    steps, and the top-ups follow afterwards from the scores having to add up to 1.
-    """
-    degrees = edges.groupBy("node").count()
-    shares = join_lookup(edges, degrees, "node").select("node", "successor", (damping / F.col("count")).alias("share"))
-    shares = materialize(shares, "shares")
-
-    reached = nodes.select("node", F.lit(1.0).alias("amount"))
-    walks = [reached.withColumn("length", F.lit(0))]
-    for first in range(1, iterations + 1, _STEPS_PER_WRITE):
-        steps = []
-        for length in range(first, min(first + _STEPS_PER_WRITE, iterations + 1)):
-            sent = join_lookup(reached, shares, "node").groupBy(F.col("successor").alias("node"))
-            reached = sent.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-            steps.append(reached.withColumn("length", F.lit(length)))
-        walks.append(materialize(stack(*steps).where(F.col("node").isNotNull()), "walks"))
-        reached = walks[-1].where(F.col("length") == length)
-
-    every_walk = stack(*walks)
-    totals = dict(every_walk.groupBy("length").sum("amount").collect())
-    top_ups = []
-    for _ in range(iterations + 1):
-        carried = sum(top_up * totals.get(age, 0.0) for age, top_up in enumerate(top_ups, start=1))
-        top_ups.insert(0, (1 - carried) / totals.get(0, 1.0))
-    return every_walk.groupBy("node").agg(F.sum(F.col("amount") * F.get(F.lit(top_ups), "length")).alias("score"))
-
-
 def _downhill(links: DataFrame, one: str, other: str) -> DataFrame:
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     return ordered.where(F.col("high") != F.col("low"))

@@ -1,11 +1,17 @@
 """Joins for tables that all grow with the data, on keys of which one may hold a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "salt"
 
 _KEY_HASH = "key_hash"
+_MOST_LOOKUP_COPIES = 256
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle, before adaptive execution merges them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -43,6 +49,20 @@ def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inn
     return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
+def join_fanning_out(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join few, distinct rows with a lookup that has very many rows for their keys.
+
+    Adaptive execution sizes tasks by their input and would leave this to a single one, so the rows are
+    dealt out first.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if fits_broadcast(lookup):
+        return rows.repartition(tasks).join(F.broadcast(lookup), key)
+    salts = min(tasks, _MOST_LOOKUP_COPIES)
+    dealt = with_salt(rows, F.lit(True), F.struct(*rows.columns), salts).repartition(tasks, key, SALT)
+    return dealt.join(with_every_salt(lookup, F.lit(True), salts).hint("merge"), [key, SALT]).drop(SALT)
+
+
 def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
     """The values that each hold at least ``share`` of the rows. There are at most ``1 / share`` of them."""
     counts = rows.groupBy(key).count()

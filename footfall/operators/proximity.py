@@ -1,91 +1,180 @@
-"""Finding named points within a radius, anywhere on the globe."""
+"""Finding named points within a radius, anywhere on the globe.
+
+Spark sorts the points into the tiles of a three-dimensional grid, which has no seam at the poles or the
+date line, and cuts a crowded tile into blocks of bounded size. Within a block, origins that lie close
+together settle most targets at once, so even a dense town isn't compared pair by pair.
+"""
 
 import math
+import sys
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.operators.rows import with_computed_once
+from footfall.operators.rows import stack
 from footfall.storage.scratch import materialize
 
+# The code below travels with its tasks, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_RADIUS_KM = 6371.0
 POINT = ["name", "longitude", "latitude"]
 
-_AXES = ("x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
-_BLOCK = [*_CELL, "family", "part"]
+_AXES = ["x", "y", "z"]
+_TILE = [f"tile_{axis}" for axis in _AXES]
+_TILE_RADII = 16
 _TIE_DECIMALS = 6
+_DIRECT_PAIRS = 50_000
 
 
-def nearest_other(origins: DataFrame, targets: DataFrame, radius_km: float, block_size: int = 1024) -> DataFrame:
+def nearest_other(origins: DataFrame, targets: DataFrame, radius_km: float, block_size: int = 50_000) -> DataFrame:
     """For each distinct origin, the targets of another name within ``radius_km`` along a great circle.
 
-    Both frames hold ``name``, ``longitude`` and ``latitude``. The result adds ``name_count``, and the
-    ``nearest`` name with its ``distance_km``; distances equal to the millimetre go to the first name.
-
-    Points lie in a three-dimensional grid, which has no seam at the poles or the date line. The targets
-    that reach into a cell are packed into blocks, and an origin meets each block of its own cell as one
-    row. A crowded cell is thus spread over many tasks, and no row is made for a pair of points.
+    Both frames hold ``name``, ``longitude`` and ``latitude``. The result adds the ``nearest`` name with its
+    ``distance_km``, and ``name_count``. Distances equal to the millimetre go to the first name.
     """
-    width = 2 * radius_km
-    origins = _in_space(origins).withColumns({cell: F.floor(F.col(axis) / width) for axis, cell in zip(_AXES, _CELL)})
-    reaching = _in_space(targets)
-    for axis, cell in zip(_AXES, _CELL):
-        cells = F.sequence(F.floor((F.col(axis) - radius_km) / width), F.floor((F.col(axis) + radius_km) / width))
-        reaching = reaching.withColumn(cell, F.explode(cells))
-    blocks = materialize(_blocks(reaching, block_size), "blocks")
-
-    # Straight lines through the globe order targets as great circles do, and are far cheaper to compare.
-    max_chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    near = F.filter("targets", lambda target: (_chord_km(target) <= max_chord) & (target["name"] != F.col("name")))
-    contenders = F.filter("near", lambda _, at: F.get("chords", at) <= F.col("shortest") + 2 * 10**-_TIE_DECIMALS)
-    met = join_lookup(origins, blocks.select(*_BLOCK), _CELL, "left").join(blocks, _BLOCK, "left")
-    per_block = (
-        met.withColumn("near", near)
-        .withColumn("chords", F.transform("near", _chord_km))
-        .transform(with_computed_once, "shortest", F.array_min("chords"))
-        .select(
-            *POINT,
-            "family",
-            F.array_size(F.array_distinct("near.name")).alias("names"),
-            F.array_min(F.transform(contenders, _ranked)).alias("best"),
-        )
+    points = materialize(_tiled(origins, targets, radius_km), "points")
+    sizes = points.groupBy(*_TILE).agg(
+        F.ceil(F.count_if("is_origin") / block_size).alias("shares"),
+        F.ceil(F.count_if(~F.col("is_origin")) / block_size).alias("families"),
     )
-    per_family = per_block.groupBy(*POINT, "family").agg(F.max("names").alias("names"), F.min("best").alias("best"))
-    found = per_family.groupBy(*POINT).agg(F.sum("names").alias("names"), F.min("best").alias("best"))
-    return found.selectExpr(*POINT, "best.name AS nearest", "best.km AS distance_km", "ifnull(names, 0) AS name_count")
+    crowded = sizes.where(F.greatest("shares", "families") > 1)
+    if crowded.isEmpty():
+        return _searched(points, _TILE, radius_km)
+    whole_tiles = _searched(join_lookup(points, crowded, _TILE, "left_anti"), _TILE, radius_km)
+    cut_tiles = _searched_in_blocks(join_lookup(points, crowded.where("shares > 0"), _TILE), radius_km, block_size)
+    return whole_tiles.unionByName(cut_tiles)
 
 
-def _in_space(points: DataFrame) -> DataFrame:
+def _tiled(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct origin in its tile, and each distinct target in every tile that it reaches into."""
+    points = origins.selectExpr(*POINT, "true AS is_origin").union(targets.selectExpr(*POINT, "false")).distinct()
     longitude, latitude = F.radians("longitude"), F.radians("latitude")
     unit = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return points.select(*POINT).distinct().withColumns({a: u * EARTH_RADIUS_KM for a, u in zip(_AXES, unit)})
-
-
-def _chord_km(target: Column) -> Column:
-    x, y, z = (target[axis] - F.col(axis) for axis in _AXES)
-    return F.sqrt(x * x + y * y + z * z)
+    points = points.withColumns({axis: length * EARTH_RADIUS_KM for axis, length in zip(_AXES, unit)})
+    width, margin = _TILE_RADII * radius_km, F.when(F.col("is_origin"), 0).otherwise(radius_km)
+    for axis, tile in zip(_AXES, _TILE):
+        reached = F.sequence(F.floor((F.col(axis) - margin) / width), F.floor((F.col(axis) + margin) / width))
+        points = points.withColumn(tile, F.explode(reached))
+    return points
 
 
-def _ranked(target: Column) -> Column:
-    """A target's distance and name, as a struct that sorts the nearest first."""
-    km = 2 * EARTH_RADIUS_KM * F.asin(_chord_km(target) / (2 * EARTH_RADIUS_KM))
-    return F.struct(F.round(km, _TIE_DECIMALS), target["name"].alias("name"), km.alias("km"))
+def _searched_in_blocks(points: DataFrame, radius_km: float, size: int) -> DataFrame:
+    """Search crowded tiles by letting each share of their origins meet each block of their targets.
 
+    A name belongs to one ``family`` per tile, so that counts of names add up over families. Most families
+    are one block of many names; a name with more points than that is a family of its own, in several parts.
+    """
+    origins, targets = points.where("is_origin"), points.where(~F.col("is_origin"))
+    names = targets.groupBy(*_TILE, "name").agg(F.ceil(F.count("*") / size).alias("parts"))
+    shared_family = F.pmod(F.xxhash64("name"), "families").cast("string")
+    targets = join_lookup(targets, names.where("parts > 1"), [*_TILE, "name"], "left").withColumns(
+        {
+            "family": F.when(F.isnull("parts"), shared_family).otherwise(F.concat(F.lit("only "), "name")),
+            "part": F.zeroifnull(F.pmod(F.xxhash64(*_AXES), "parts")),
+        }
+    )
+    block = [*_TILE, "family", "part"]
+    origins = join_lookup(origins, targets.select(*block).distinct(), _TILE, "left")
+    meetings = stack(
+        origins.withColumn("share", F.pmod(F.xxhash64(*POINT), "shares")),
+        targets.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))),
+    )
+    best = F.when(F.isnotnull("nearest"), F.struct(F.round("distance_km", _TIE_DECIMALS), "nearest", "distance_km"))
+    return (
+        _searched(meetings, [*block, "share"], radius_km, "family")
+        .groupBy(*POINT, "family")
+        .agg(F.min(best).alias("best"), F.max("name_count").alias("name_count"))
+        .groupBy(*POINT)
+        .agg(F.min("best").alias("best"), F.sum("name_count").alias("name_count"))
+        .select(*POINT, "best.nearest", "best.distance_km", "name_count")
+    )
 
-def _blocks(targets: DataFrame, size: int) -> DataFrame:
-    """A cell's targets in blocks of about ``size``.
 
-    A name belongs to one family per cell, so that counts of names add up over families. Most families are
-    one block of many names; a name with more points than that is a family of its own, in several parts.
-    """
-    per_name = targets.groupBy(*_CELL, "name").agg(F.count("*").alias("name_points"))
-    per_cell = per_name.groupBy(*_CELL).agg(F.sum("name_points").alias("cell_points"))
-    large = per_name.where(F.col("name_points") > size)
-    sized = targets.join(per_cell.hint("rebalance"), _CELL).join(large.hint("rebalance"), [*_CELL, "name"], "left")
-    shared = F.pmod(F.xxhash64("name"), F.ceil(F.col("cell_points") / size)).cast("string")
-    family = F.when(F.col("name_points").isNull(), shared).otherwise(F.concat(F.lit("only "), "name"))
-    part = F.coalesce(F.pmod(F.xxhash64(*_AXES), F.ceil(F.col("name_points") / size)), F.lit(0))
-    grouped = sized.groupBy(*_CELL, family.alias("family"), part.alias("part"))
-    return grouped.agg(F.collect_list(F.struct("name", *_AXES)).alias("targets"))
+def _searched(points: DataFrame, block: list[str], radius_km: float, *carried: str) -> DataFrame:
+    kept = [*POINT, *carried]
+    found = f"{points.select(*kept).schema.toDDL()}, nearest string, distance_km double, name_count long"
+    return points.groupBy(*block).applyInArrow(lambda rows: _search(rows, radius_km, kept), found)
+
+
+# Within a task. Lengths are chords, straight through the globe, which order points as great circles do.
+# A point is a row of x, y, z and the rank of its name. Targets are kept in the order of their names.
+
+_NAME = 3
+
+
+def _search(block: pa.Table, radius_km: float, kept: list[str]) -> pa.Table:
+    """Halve a block's origins until few targets remain that may or may not count, or may be the nearest."""
+    reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    block = block.sort_by("name")
+    names = pc.unique(block["name"])
+    points = np.column_stack([*(block[axis] for axis in _AXES), pc.index_in(block["name"], names)])
+    is_origin = block["is_origin"].to_numpy()
+    origins, targets = points[is_origin], points[~is_origin]
+
+    counts, nearest, km = np.zeros(len(origins), int), np.zeros(len(origins), int), np.zeros(len(origins))
+    groups = [(np.arange(len(origins)), targets, _first_two_per_position(targets))] if len(origins) else []
+    while groups:
+        members, unsettled, contenders = groups.pop()
+        group = origins[members]
+        reached, unsettled, contenders = _settle(group, unsettled, contenders, reach)
+        counts[members] += len(reached) - np.isin(group[:, _NAME].astype(int), reached)
+        if len(group) > 1 and len(group) * (len(unsettled) + len(contenders)) > _DIRECT_PAIRS:
+            widest_axis = np.ptp(group[:, :_NAME], axis=0).argmax()
+            halves = np.array_split(members[group[:, widest_axis].argsort()], 2)
+            groups += [(half, unsettled, contenders) for half in halves]
+        elif len(contenders):
+            counts[members] += _count_names(group, unsettled, reach)
+            nearest[members], km[members] = _nearest(group, contenders, reach)
+
+    alone = counts == 0
+    found = {"nearest": names.take(pa.array(nearest, mask=alone)), "distance_km": pa.array(km, mask=alone)}
+    return pa.table({name: block[name].filter(is_origin) for name in kept} | found | {"name_count": counts})
+
+
+def _first_two_per_position(targets: np.ndarray) -> np.ndarray:
+    """Of the targets in one position only the first can be the nearest, or the second if the first is one's own."""
+    order = np.lexsort(targets[:, :_NAME].T)
+    is_third = (targets[order[2:], :_NAME] == targets[order[:-2], :_NAME]).all(axis=1)
+    return np.delete(targets, order[2:][is_third], axis=0)
+
+
+def _settle(group: np.ndarray, unsettled: np.ndarray, contenders: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """The names that all of a group reach, the other targets that some may reach, and those that may be nearest."""
+    centre = group.mean(axis=0, keepdims=True)
+    spread = _chords(centre, group).max()
+    chords, names = _chords(centre, unsettled)[0], unsettled[:, _NAME].astype(int)
+    reached = np.unique(names[chords + spread <= reach])
+    unsettled = unsettled[(chords - spread <= reach) & ~np.isin(names, reached)]
+    if len(contenders):
+        # One of the two nearest names differs from an origin's own, so no origin needs to look further.
+        chords, names = _chords(centre, contenders)[0], contenders[:, _NAME]
+        second = chords[names != names[chords.argmin()]].min(initial=np.inf)
+        contenders = contenders[chords - spread <= min(reach, second + spread + 2 * 10**-_TIE_DECIMALS)]
+    return reached, unsettled, contenders
+
+
+def _count_names(group: np.ndarray, targets: np.ndarray, reach: float) -> np.ndarray:
+    # Measured from within the group, a matrix product is precise enough at this range, and much faster.
+    here, there = group[:, :_NAME] - group[0, :_NAME], targets[:, :_NAME] - group[0, :_NAME]
+    near = 2 * here @ there.T - (there**2).sum(axis=1) >= (here**2).sum(axis=1, keepdims=True) - reach**2
+    near &= group[:, [_NAME]] != targets[:, _NAME]
+    name_starts = np.flatnonzero(np.diff(targets[:, _NAME], prepend=-1))
+    return np.logical_or.reduceat(near, name_starts, axis=1).sum(axis=1)
+
+
+def _nearest(group: np.ndarray, targets: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    chords = _chords(group, targets)
+    near = (chords <= reach) & (group[:, [_NAME]] != targets[:, _NAME])
+    km = np.where(near, 2 * EARTH_RADIUS_KM * np.arcsin(chords / (2 * EARTH_RADIUS_KM)), np.inf)
+    first = km.round(_TIE_DECIMALS).argmin(axis=1)
+    return targets[first, _NAME], km[np.arange(len(group)), first]
+
+
+def _chords(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum((points[:, [axis]] - others[:, axis]) ** 2 for axis in range(_NAME)))

@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_large
+from footfall.operators.joins import join_fanning_out, join_large, join_lookup
+from footfall.storage.scratch import materialize
+
+# A row is repeated for up to this many partners. With more, rows are tallied first and handed out afterwards.
+FEW_PARTNERS = 4
 
 
 def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str = "1") -> DataFrame:
@@ -20,6 +24,27 @@ def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: s
     return rows.groupBy(*keys).agg(*map(F.expr, [f"sum({weight}) AS row_count", *sums, *counts]))
 
 
+def tally_joined(
+    rows: DataFrame, lookup: DataFrame, on: str, keys: Sequence[str], values: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The tallies of ``rows`` joined with a lookup, each pair counting as often as the lookup's ``weight`` says.
+
+    ``keys`` may come from both sides. Even a key that is frequent on both costs only the sum of its rows.
+    """
+
+    def through_pairs(some_rows: DataFrame) -> DataFrame:
+        return tally(join_lookup(some_rows, lookup, on, how), keys, values, "coalesce(weight, 1)")
+
+    widespread = lookup.groupBy(on).count().where(F.isnotnull(on) & (F.col("count") > FEW_PARTNERS)).select(on)
+    if widespread.isEmpty():
+        return through_pairs(rows)
+    widespread = materialize(widespread, "keys")
+    gathered = tally(join_lookup(rows, widespread, on), [on, *(key for key in keys if key in rows.columns)], values)
+    handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on), "weight")
+    others = through_pairs(join_lookup(rows, widespread, on, "left_anti"))
+    return add_up(others.union(handed_out.select(*others.columns)), keys)
+
+
 def weighted(tallies: DataFrame, weight: str) -> DataFrame:
     """The tallies as if their rows were repeated as often as the column ``weight`` says, which is dropped."""
     return tallies.withColumns({name: F.expr(f"{name} * {weight}") for name in _amounts(tallies)}).drop(weight)

@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 
 from footfall.operators.calendar import carry_forward
 from footfall.operators.joins import join_large, join_lookup
+from footfall.operators.tallies import means, tally_joined
 from footfall.plans.current_visits import daily_totals, model_current_visits
 from footfall.plans.dimension import district_places, listings_per_place
 from footfall.plans.fact import PLACE_DAY, timed_forecasts
 from footfall.sources.inputs import read_tables
 
+_SHOWN = ("temperature", "precip_prob")
+
 
 def with_latest_forecast(
     current: DataFrame, weather: DataFrame, spots: DataFrame, districts: DataFrame, max_age_days: int = 3
 ) -> DataFrame:
     """Each district's daily total with its place's mean forecast of that day or of the latest shortly before."""
-    forecasts = (
-        join_lookup(timed_forecasts(weather), listings_per_place(spots, districts), "spot_name")
-        .groupBy("place_key", F.col("visit_date").alias("forecast_date"))
-        .agg(
-            F.count("*").alias("forecast_rows"),
-            F.avg("temperature").alias("temperature"),
-            F.avg("precip_prob").alias("precip_prob"),
-        )
-    )
+    places = listings_per_place(spots, districts).withColumn("weight", F.lit(1))
+    tallies = tally_joined(timed_forecasts(weather), places, "spot_name", PLACE_DAY, _SHOWN)
+    forecasts = means(tallies, [*PLACE_DAY, "bigint(row_count) AS forecast_rows"], _SHOWN)
+    forecasts = forecasts.withColumnRenamed("visit_date", "forecast_date")
     valid = carry_forward(forecasts, ["place_key"], "forecast_date", "visit_date", max_age_days)
     totals = daily_totals(current)
     placed = join_lookup(totals, district_places(districts), "district_code", "left")

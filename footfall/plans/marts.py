@@ -13,16 +13,16 @@ from footfall import schemas
 from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_fanning_out, join_lookup
 from footfall.operators.rows import top_per_group
-from footfall.operators.tallies import add_up, means, paired, tally, weighted
+from footfall.operators.tallies import FEW_PARTNERS, add_up, means, paired, tally, tally_joined, weighted
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
 from footfall.sources.inputs import Inputs
 
 # Up to this many districts, a spot name's forecasts are tallied by district before they meet the visits.
-FEW_DISTRICTS = 4
+FEW_DISTRICTS = FEW_PARTNERS
 
 _VALUES = ("visitors", *MEASURES)
 _CELL = ("visit_date", "forecast_hour", "visitor_type", "weekday_name")
@@ -38,9 +38,8 @@ def by_visitor_type(fact: DataFrame, spot_dim: DataFrame, integer_means: bool =
     The fact repeats a district's count for each of its spots, so the mean recovers it where a sum would
     overcount. ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do.
     """
-    listings = spot_dim.groupBy("spot_name", "district_code").agg(F.count("*").alias("listings"))
-    listed = join_lookup(fact, listings, "spot_name", "left")
-    tallies = tally(listed, ["district_code", *_CELL], _VALUES, "coalesce(listings, 1)")
+    listings = spot_dim.groupBy("spot_name", "district_code").agg(F.count("*").alias("weight"))
+    tallies = tally_joined(fact, listings, "spot_name", ["district_code", *_CELL], _VALUES, "left")
     names = spot_dim.select(*schemas.DISTRICTS.names, "province_code").distinct()
     return _named(_mart_values(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
 
@@ -149,9 +148,9 @@ def _local_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame) ->
 def _widespread_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame, listings: DataFrame) -> DataFrame:
     forecasts, listings = (join_lookup(rows, names, "spot_name") for rows in (forecasts, listings))
     hours = tally(forecasts, ["spot_name", "visit_date", "forecast_hour"], MEASURES)
-    placed = weighted(join_lookup(hours, listings, "spot_name"), "listings")
+    placed = weighted(join_fanning_out(hours, listings, "spot_name"), "listings")
     gathered = add_up(paired(placed, visits, PLACE_DAY, ["spot_name", *_CELL]), ["spot_name", *_CELL])
-    return weighted(join_lookup(gathered, listings, "spot_name"), "listings").drop("spot_name", "place_key")
+    return weighted(join_fanning_out(gathered, listings, "spot_name"), "listings").drop("spot_name", "place_key")
 
 
 def _mart_values(tallies: DataFrame, integer_means: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.keys import widen_code
 from footfall.functions.numbers import sum_where
-from footfall.functions.parsing import empty_as_null, parse_count, parse_day
+from footfall.functions.parsing import empty_as_null, is_count, parse_count, parse_day
 from footfall.operators.joins import join_lookup
 from footfall.schemas import VISITOR_RECORD
 from footfall.sources.envelope import has_empty_items, with_records
@@ -19,16 +19,16 @@ COMPLETE = "complete"
 
 _DATA = "data"
 _CLOSING = "closing"
-_BARE_COUNT = r'("touNum"\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)'
+_BARE_COUNT = r'"touNum"\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)'
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each logged page with its ``verdict``; data pages also get ``records`` and ``record_count``."""
     # A count sent as a JSON number would pass through a double and lose its spelling, so it is quoted.
-    body = F.regexp_replace("body", _BARE_COUNT, '$1"$2"')
+    body = F.regexp_replace("body", _BARE_COUNT, '"touNum":"$1"')
     records, is_data = F.col("records"), F.col("verdict") == _DATA
     verdict = (
-        F.when(F.forall(records, lambda record: parse_count(record["touNum"]).isNotNull()), _DATA)
+        F.when(F.forall(records, lambda record: is_count(record["touNum"])), _DATA)
         .when(records.isNotNull(), "bad_count")
         .when(has_empty_items(F.col("body")), _CLOSING)
         .otherwise("bad_body")

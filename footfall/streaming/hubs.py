@@ -1,9 +1,9 @@
 """Salting for hub spots and districts. Stateful streams run without the adaptive execution that splits them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import SALT, fits_broadcast, hot_keys, with_every_salt, with_salt
+from footfall.operators.joins import SALT, fits_broadcast, hot_keys, shuffle_partitions, with_every_salt, with_salt
 
 ROW_ID = "row_id"
 
@@ -13,11 +13,6 @@ def with_row_id(landed: DataFrame) -> DataFrame:
     return landed.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Enough salts to spread one key over all shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_static(stream: DataFrame, lookup: DataFrame, key: str, landed: DataFrame) -> DataFrame:
     """Join a stream that has row ids to a static lookup.
 
@@ -25,6 +20,6 @@ def join_static(stream: DataFrame, lookup: DataFrame, key: str, landed: DataFram
     """
     if fits_broadcast(lookup):
         return stream.join(F.broadcast(lookup), key)
-    is_hub, salts = F.col(key).isin(hot_keys(landed, key)), salt_count(stream.sparkSession)
+    is_hub, salts = F.col(key).isin(hot_keys(landed, key)), shuffle_partitions(stream.sparkSession)
     salted = with_salt(stream, is_hub, F.col(ROW_ID), salts)
     return salted.join(with_every_salt(lookup, is_hub, salts), [key, SALT]).drop(SALT)

@@ -53,19 +53,20 @@ def start_batches(
     warehouse: Warehouse,
     name: str,
     interval: str | None,
-    output_mode: str = "append",
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``apply``, which must cope with its last batch coming again.
 
-    A batch is written down first, so ``apply`` may use it often, and gets it in the warehouse's session,
-    where adaptive execution can split skewed work.
+    A batch, or what ``reduce`` makes of it, is written down first. So ``apply`` may use it often, and gets
+    it in the warehouse's session, where adaptive execution can split skewed work.
     """
     spark = warehouse.spark
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = files.read_note(spark, f"{checkpoint_folder(warehouse, name)}/metadata")["id"]
+        batch = reduce(batch) if reduce else batch
         with scratch_scope(spark, name) as folder:
             batch.write.parquet(folder)
             apply(spark.read.schema(batch.schema).parquet(folder), BatchId(stream_id, number))
 
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), warehouse, name, interval)
+    return start(rows.writeStream.foreachBatch(handle), warehouse, name, interval)

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
 from footfall.functions.dates import as_instant
-from footfall.operators.joins import SALT, hot_keys, join_lookup, with_salt
+from footfall.operators.joins import SALT, hot_keys, join_lookup, shuffle_partitions, with_salt
 from footfall.operators.rows import repeated
 from footfall.plans.dimension import district_places, listings_per_place
 from footfall.plans.fact import PLACE_DAY, dated_visits, timed_forecasts
 from footfall.session import side_by_side
 from footfall.storage import files
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.hubs import ROW_ID, join_static, salt_count, with_row_id
+from footfall.streaming.hubs import ROW_ID, join_static, with_row_id
 from footfall.streaming.landing import Landing, checkpoint_folder, start
 
 LIVE_FACT = schemas.schema(schemas.FACT, matched_at=schemas.TIMESTAMP)
@@ -81,7 +81,7 @@ def _salting(warehouse: Warehouse, forecasts: DataFrame, counts: DataFrame) -> d
     salting = files.read_note(spark, path)
     if not salting:
         hubs = side_by_side(spark, lambda: hot_keys(forecasts, "place_key"), lambda: hot_keys(counts, "place_key"))
-        salting = {"forecast_hubs": hubs[0], "count_hubs": hubs[1], "salts": salt_count(spark)}
+        salting = {"forecast_hubs": hubs[0], "count_hubs": hubs[1], "salts": shuffle_partitions(spark)}
         files.write_note(spark, path, salting)
     return salting
 

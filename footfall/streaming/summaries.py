@@ -10,11 +10,11 @@ from footfall import schemas
 from footfall.functions.dates import week_start
 from footfall.functions.weather import is_plausible, is_wet, plausible
 from footfall.operators.calendar import distinct_days
+from footfall.operators.joins import join_lookup
 from footfall.plans.dimension import spot_places
 from footfall.schemas import DATE, DOUBLE, INT, LONG, MEASURES, TEXT, TIMESTAMP
 from footfall.storage.tables import BatchId, DailyTable, LoadTable
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.hubs import join_static, with_row_id
 from footfall.streaming.landing import Landing, start, start_batches
 
 # Rainy forecasts at most this far apart belong to one spell.
@@ -31,6 +31,7 @@ WEEKS = schemas.schema(
     min_temperature=DOUBLE,
     max_temperature=DOUBLE,
     mean_temperature=DOUBLE,
+    temperature_rows=LONG,
 )
 SPELLS = schemas.schema(
     spot_name=TEXT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, forecast_rows=LONG, max_precip_prob=INT, end_date=DATE
@@ -75,30 +76,20 @@ def start_forecast_board(warehouse: Warehouse, weather: Landing, interval: str |
 def start_weekly_weather(warehouse: Warehouse, weather: Landing, interval: str | None = None) -> StreamingQuery:
     """Maintain ``weekly_weather``; a forecast counts once for each district that lists its spot.
 
-    The state is one row per district and week, and a batch rewrites only the weeks that it changed. The
-    lookups must be loaded.
+    A batch is reduced to one row per spot and week before it meets the lookups, which must be loaded. It is
+    then added to the stored weeks that it touches, so no week has to stay in a state store for late rows.
     """
-    listed = spot_places(warehouse.spots.read(), warehouse.districts.read()).select("spot_name", "district_code")
-    forecasts = with_row_id(weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER))
-    temperature = plausible("temperature")
-    weeks = (
-        join_static(forecasts, listed.distinct(), "spot_name", weather.so_far(warehouse.spark, schemas.ARRIVED_WEATHER))
-        .where(F.col("forecast_ts").isNotNull())
-        .groupBy("district_code", week_start(F.to_date("forecast_ts")).alias("week_start"))
-        .agg(
-            F.count("*").alias("forecast_rows"),
-            F.count_if(is_wet()).alias("wet_rows"),
-            F.min(temperature).alias("min_temperature"),
-            F.max(temperature).alias("max_temperature"),
-            F.avg(temperature).alias("mean_temperature"),
-        )
-    )
     table = weekly_weather(warehouse)
+    listed = spot_places(warehouse.spots.read(), warehouse.districts.read()).select("spot_name", "district_code")
 
-    def apply(changed: DataFrame, batch_id: BatchId) -> None:
-        table.upsert(changed, ["district_code"])
+    def apply(arrived: DataFrame, batch_id: BatchId) -> None:
+        located = join_lookup(arrived, listed.distinct(), "spot_name").drop("spot_name")
+        weeks = distinct_days(arrived, "week_start")
+        table.rewrite_days(weeks, lambda stored: merge_weeks(stored.unionByName(located), "district_code"), batch_id)
 
-    return start_batches(weeks, apply, warehouse, "weekly_weather", interval, output_mode="update")
+    forecasts = weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER).dropna(subset=["spot_name", "forecast_ts"])
+    used = forecasts.select("spot_name", "forecast_ts", "temperature", "precip_prob")
+    return start_batches(used, apply, warehouse, "weekly_weather", interval, reduce=spot_weeks)
 
 
 def start_rain_spells(warehouse: Warehouse, weather: Landing, interval: str | None = None) -> StreamingQuery:
@@ -109,13 +100,13 @@ def start_rain_spells(warehouse: Warehouse, weather: Landing, interval: str | No
     """
     table = rain_spells(warehouse)
 
-    def apply(rainy: DataFrame, batch_id: BatchId) -> None:
-        days = distinct_days(rainy, F.to_date("forecast_ts"))
+    def apply(arrived: DataFrame, batch_id: BatchId) -> None:
+        days = distinct_days(arrived, "end_date")
         if not days:
             return
         earliest = min(days)
         days |= {day for day in table.days() if (earliest - day).days <= SPELL_GAP.days + 1}
-        table.rewrite_days(days, lambda stored: merge_spells(stored.unionByName(day_spells(rainy))), batch_id)
+        table.rewrite_days(days, lambda stored: merge_spells(stored.unionByName(arrived)), batch_id)
 
     rainy = (
         weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER)
@@ -123,7 +114,33 @@ def start_rain_spells(warehouse: Warehouse, weather: Landing, interval: str | No
         .dropna()
         .where(is_wet() & is_plausible("precip_prob"))
     )
-    return start_batches(rainy, apply, warehouse, "rain_spells", interval)
+    return start_batches(rainy, apply, warehouse, "rain_spells", interval, reduce=day_spells)
+
+
+def spot_weeks(forecasts: DataFrame) -> DataFrame:
+    """Forecasts reduced to one summary per spot and week."""
+    temperature = plausible("temperature")
+    alone = forecasts.select(
+        "spot_name",
+        week_start(F.to_date("forecast_ts")).alias("week_start"),
+        F.lit(1).alias("forecast_rows"),
+        F.when(is_wet(), 1).otherwise(0).alias("wet_rows"),
+        *(temperature.alias(f"{statistic}_temperature") for statistic in ("min", "max", "mean")),
+        temperature.isNotNull().cast("int").alias("temperature_rows"),
+    )
+    return merge_weeks(alone, "spot_name")
+
+
+def merge_weeks(summaries: DataFrame, owner: str) -> DataFrame:
+    """Weekly summaries combined into one for each value of the column ``owner`` and week."""
+    return summaries.groupBy(owner, "week_start").agg(
+        F.sum("forecast_rows").alias("forecast_rows"),
+        F.sum("wet_rows").alias("wet_rows"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.expr("try_divide(sum(mean_temperature * temperature_rows), sum(temperature_rows)) AS mean_temperature"),
+        F.sum("temperature_rows").alias("temperature_rows"),
+    )
 
 
 def day_spells(rainy: DataFrame) -> DataFrame:

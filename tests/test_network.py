@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.network import INDOOR, OUTDOOR
-from footfall.network.centrality import spot_centrality
+from footfall.network.centrality import centrality, spot_centrality
 from footfall.network.regions import touring_regions
 from footfall.network.shelter import minutes_to_shelter, shelter_times
 from tests.builders import bag, data_folder, district, forecast, spot, table
+from tests.settings import NO_BROADCAST, session_settings
 
 
 @pytest.fixture(scope="module", params=["sample", "random"])
@@ -100,23 +101,37 @@ def test_a_route_continues_over_the_ends_of_stretches(spark):
     assert bag(found) == Counter((f"s{n}", 2 * abs(n - 4), "s4") for n in range(-5, 15))
 
 
-def test_centrality(spark, data_dir):
-    stops, successors = named_stops(data_dir), defaultdict(set)
+def page_ranks(stops: list[dict], iterations: int) -> dict[str, float]:
+    successors = defaultdict(set)
     for one, other in legs(stops):
         if one["spot_name"] != other["spot_name"]:
             successors[one["spot_name"]].add(other["spot_name"])
     names = {row["spot_name"] for row in stops}
     scores = dict.fromkeys(names, 1 / len(names))
-    for _ in range(20):
+    for _ in range(iterations):
         received = Counter()
         for name, score in scores.items():
             receivers = successors[name] or names
             for receiver in receivers:
                 received[receiver] += score / len(receivers)
         scores = {name: 0.15 / len(names) + 0.85 * received[name] for name in names}
+    return scores
+
 
-    found = spot_centrality(spark, data_dir).collect()
+def test_centrality(spark, data_dir):
+    found, scores = spot_centrality(spark, data_dir).collect(), page_ranks(named_stops(data_dir), 20)
     forecasts = Counter(pq.read_table(f"{data_dir}/weather.parquet")["spot_name"].to_pylist())
-    assert len(found) == len(names)
+    assert len(found) == len(scores)
     assert {row.spot_name: row.centrality for row in found} == pytest.approx(scores, rel=1e-10)
     assert all(row.forecast_rows == forecasts[row.spot_name] for row in found)
+
+
+@pytest.mark.parametrize(("wide_from", "settings"), [(1, {}), (5, NO_BROADCAST)])
+def test_centrality_is_the_same_when_wide_legs_are_not_listed(spark, wide_from, settings):
+    chance = random.Random(10)
+    places = [(0, chance.randrange(4)) for _ in range(60)] + list(product(range(1, 30), range(4)))
+    stops = [spot(f"spot {chance.randrange(45)}", course_id=course, stop_order=order) for course, order in places]
+    with session_settings(spark, settings):
+        ranked = centrality(table(spark, "spots", stops), table(spark, "weather", []), 3, wide_from=wide_from)
+        found = dict(ranked.drop("forecast_rows").collect())
+    assert found == pytest.approx(page_ranks(stops, 3), rel=1e-10)

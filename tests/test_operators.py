@@ -14,13 +14,13 @@ from footfall.operators.calendar import carry_forward, series_gaps, shared_gaps
 from footfall.operators.fixed_effects import two_way_slope
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import SALT, hot_keys, join_large, with_every_salt, with_salt
-from footfall.operators.proximity import nearest_other
+from footfall.operators.proximity import POINT, nearest_other
 from footfall.operators.rows import repeated, unseen_rows
 from footfall.operators.statistics import least_squares, pearson, spearman
-from footfall.operators.tallies import add_up, means, paired, tally, weighted
+from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted
 from tests.builders import bag, june
 from tests.compare import assert_same_rows
-from tests.settings import session_settings
+from tests.settings import NO_BROADCAST, session_settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_anti"])
@@ -66,6 +66,16 @@ def test_tallies_give_the_means_over_a_weighted_join(spark):
     assert_same_rows(means(add_up(pairs, ["label"]), ["label"], ["x", "y"]), expected.toDF("label", "x", "y"))
 
 
+@pytest.mark.parametrize(("how", "settings"), [("left", {}), ("inner", NO_BROADCAST)])
+def test_a_key_that_is_frequent_on_both_sides_tallies_like_any_other(spark, how, settings):
+    rows = spark.range(90).selectExpr("nullif(IF(id < 30, 0, id % 9), 8) AS key", "id % 2 AS label", "id AS x")
+    lookup = spark.range(15).selectExpr("greatest(id - 9, 0) AS key", "id % 4 AS owner", "id % 3 + 1 AS weight")
+    pairs = rows.join(repeated(lookup, "weight"), "key", how)
+    with session_settings(spark, settings):
+        found = tally_joined(rows, lookup, "key", ["owner", "label"], ["x"], how)
+        assert bag(found) == bag(tally(pairs, ["owner", "label"], ["x"]))
+
+
 def test_gaps_and_carrying_forward(spark):
     rows = spark.createDataFrame([("a", june(1)), ("a", june(2)), ("a", june(9)), ("b", june(5))], "s string, day date")
     assert bag(series_gaps(rows, ["s"], "day")) == {("a", june(3), june(8)): 1}
@@ -90,6 +100,15 @@ def haversine_km(one: tuple, other: tuple) -> float:
     return 2 * 6371 * math.asin(math.sqrt(half))
 
 
+def assert_nearest(found: list, origins: list[tuple], targets: list[tuple]) -> None:
+    assert sorted(row[:3] for row in found) == sorted(set(origins))
+    for row in found:
+        distances = [(haversine_km(row[:3], target), target[0]) for target in targets if target[0] != row.name]
+        near = sorted((round(km, 6), name, km) for km, name in distances if km <= 5)
+        assert row.name_count == len({name for _, name, _ in near})
+        assert (row.nearest, row.distance_km) == ((near[0][1], pytest.approx(near[0][2])) if near else (None, None))
+
+
 @pytest.mark.parametrize("block_size", [1024, 3])
 def test_nearest_points_in_a_crowd_at_the_pole_and_across_the_date_line(spark, block_size):
     chance = random.Random(2)
@@ -102,15 +121,20 @@ def test_nearest_points_in_a_crowd_at_the_pole_and_across_the_date_line(spark, b
         return [(chance.choice(("chain", f"n{chance.randrange(60)}")), *place) for place in places]
 
     origins, targets = points(), points()
-    point = "name string, longitude double, latitude double"
-    frames = (spark.createDataFrame(side * 2, point) for side in (origins, targets))
-    found = nearest_other(*frames, radius_km=5, block_size=block_size).collect()
-    assert sorted(row[:3] for row in found) == sorted(set(origins))
-    for row in found:
-        distances = [(haversine_km(row[:3], target), target[0]) for target in targets if target[0] != row.name]
-        near = sorted((round(km, 6), name, km) for km, name in distances if km <= 5)
-        assert row.name_count == len({name for _, name, _ in near})
-        assert (row.nearest, row.distance_km) == ((near[0][1], pytest.approx(near[0][2])) if near else (None, None))
+    frames = (spark.createDataFrame(side * 2, POINT) for side in (origins, targets))
+    assert_nearest(nearest_other(*frames, radius_km=5, block_size=block_size).collect(), origins, targets)
+
+
+def test_nearest_points_in_a_dense_town_with_a_pile_in_one_position(spark):
+    chance = random.Random(9)
+
+    def points(count: int) -> list[tuple]:
+        town = [(127 + chance.gauss(0, 0.04), 37 + chance.gauss(0, 0.04)) for _ in range(count)]
+        return [(f"n{chance.randrange(600)}", *place) for place in town + [(127.01, 37.01)] * (count // 2)]
+
+    origins, targets = points(900), points(700)
+    frames = (spark.createDataFrame(side, POINT) for side in (origins, targets))
+    assert_nearest(nearest_other(*frames, radius_km=5).collect(), origins, targets)
 
 
 def test_correlations_with_ties_nulls_and_constant_sides(spark):

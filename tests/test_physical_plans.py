@@ -39,6 +39,8 @@ def test_lookups_beyond_the_threshold_are_not_broadcast_and_give_the_same_mart(s
         mart = model_district_total(spark, odd_data)
         assert_same_table(mart.toArrow(), expected)
         assert "Broadcast" not in plan_of(mart)
+        executed = plan_of(mart).partition("== Initial Plan ==")[0]
+        assert len(re.findall(r"FileScan parquet \[forecast_ts", executed)) == 1
 
 
 def test_a_lookup_of_unknown_or_large_size_does_not_fit(spark, medium_data):

@@ -96,11 +96,11 @@ def test_forecast_board(monthly, feed, odd_data):
     assert_matches_sql(summaries.forecast_board(monthly).read(), sql.FORECAST_BOARD, odd_data)
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
 def test_weekly_weather(spark, monthly, feed, odd_data, settings):
     with session_settings(spark, settings):
         feed(summaries.start_weekly_weather, "weather", stop_after="weekly_weather")
-    assert_matches_sql(summaries.weekly_weather(monthly).read(), sql.WEEKLY_WEATHER, odd_data)
+    assert_matches_sql(summaries.weekly_weather(monthly).read().drop("temperature_rows"), sql.WEEKLY_WEATHER, odd_data)
 
 
 def test_rain_spells(monthly, feed, odd_data):
