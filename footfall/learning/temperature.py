@@ -32,10 +32,10 @@ def estimate_temperatures(
     training = F.col("day") < held_out_from
     months = readings.where(training).groupBy("month").agg(F.avg("observed_temperature").alias("baseline_temperature"))
 
+    with_own = readings.join(_totals(readings, "spot"), _SCOPES["spot"], "left")
     # The calendar bounds both broadcasts, which have one row per month and per day.
     rows = (
-        readings.join(_totals(readings, "spot"), _SCOPES["spot"], "left")
-        .join(_totals(readings, "district").hint("rebalance"), _SCOPES["district"], "left")
+        join_lookup(with_own, _totals(readings, "district"), _SCOPES["district"], "left")
         .join(F.broadcast(_totals(readings, "nation")), _SCOPES["nation"], "left")
         .join(F.broadcast(months), "month", "left")
     )

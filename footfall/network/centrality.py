@@ -9,7 +9,7 @@ from footfall.sources.inputs import read_tables
 
 
 def centrality(
-    spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85, wide_from: int = 32
+    spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85, wide_from: int = 512
 ) -> DataFrame:
     """Each spot name's PageRank along the courses' legs, beside the number of forecasts it has.
 

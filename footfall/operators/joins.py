@@ -1,5 +1,7 @@
 """Joins for tables that all grow with the data, on keys of which one may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join a large frame with a lookup: by broadcast if its checked size allows, else by a skew-split shuffle.
 
-    Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle.
-    Rebalancing ensures that for a lookup which was just grouped or joined by the same key.
+    Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle and
+    no later step relies on that partitioning. So the join shares its partitioning with no other step.
     """
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance"), on, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    if isinstance(on, Column):
+        return rows.join(_unpartitioned(lookup, lookup.columns), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return _unpartitioned(_unpartitioned(rows, keys).join(_unpartitioned(lookup, keys), keys, how), keys)
 
 
 def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -49,18 +56,21 @@ def join_large(left: DataFrame, right: DataFrame, on: list[str], how: str = "inn
     return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
-def join_fanning_out(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Join few, distinct rows with a lookup that has very many rows for their keys.
+def join_fanning_out(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join few rows with a lookup that has very many rows for their keys.
 
     Adaptive execution sizes tasks by their input and would leave this to a single one, so the rows are
-    dealt out first.
+    first dealt out by the columns that tell them apart.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     if fits_broadcast(lookup):
-        return rows.repartition(tasks).join(F.broadcast(lookup), key)
+        return rows.repartition(tasks, key, *spread_by).join(F.broadcast(lookup), key)
     salts = min(tasks, _MOST_LOOKUP_COPIES)
-    dealt = with_salt(rows, F.lit(True), F.struct(*rows.columns), salts).repartition(tasks, key, SALT)
-    return dealt.join(with_every_salt(lookup, F.lit(True), salts).hint("merge"), [key, SALT]).drop(SALT)
+    # A struct is never null, so the join pushes no filter into ``rows`` that would keep it from sharing a scan.
+    salted_key = F.struct(key, SALT)
+    dealt = with_salt(rows, F.lit(True), F.struct(*spread_by), salts).withColumn(SALT, salted_key)
+    copies = with_every_salt(lookup.dropna(subset=key), F.lit(True), salts).withColumn(SALT, salted_key).drop(key)
+    return dealt.repartition(tasks, SALT).join(copies.hint("merge"), SALT).drop(SALT)
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
@@ -87,3 +97,8 @@ def with_salt(
 def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     """The other side of a salted join: each hot row once for every salt, the others once with 0."""
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+
+
+def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with each key behind an expression so that Spark forgets any partitioning by it."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})

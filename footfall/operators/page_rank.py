@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import fits_broadcast, join_lookup
+from footfall.operators.joins import join_lookup
 from footfall.operators.rows import stack
 from footfall.storage.scratch import materialize
 
@@ -119,9 +119,7 @@ def _as_shares(paths: Sequence[Path], damping: float) -> list[Path]:
 
 def _follow(amounts: DataFrame, path: Path) -> DataFrame:
     for hop in path:
-        held = amounts.selectExpr("node AS start", "amount")
-        # A small hop is broadcast once for all steps. A large one is the side whose hubs must be split.
-        sent = join_lookup(held, hop, "start") if fits_broadcast(hop) else join_lookup(hop, held, "start")
+        sent = join_lookup(amounts.selectExpr("node AS start", "amount"), hop, "start")
         amounts = sent.groupBy(F.col("end").alias("node")).agg(F.expr("sum(amount * weight) AS amount"))
     return amounts
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null there."""
@@ -65,5 +67,5 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: Column) -> DataFrame
 
 
 def _by_key(target: DataFrame, batch: DataFrame, key: Column, how: str) -> DataFrame:
-    batch_keys = batch.select(key.alias("batch_key")).distinct().hint("rebalance")
-    return target.join(batch_keys, key == F.col("batch_key"), how)
+    batch_keys = batch.select(key.alias("batch_key")).distinct()
+    return join_lookup(target, batch_keys, key == F.col("batch_key"), how)

@@ -39,8 +39,9 @@ def tally_joined(
     if widespread.isEmpty():
         return through_pairs(rows)
     widespread = materialize(widespread, "keys")
-    gathered = tally(join_lookup(rows, widespread, on), [on, *(key for key in keys if key in rows.columns)], values)
-    handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on), "weight")
+    row_keys = [key for key in keys if key not in lookup.columns]
+    gathered = tally(join_lookup(rows, widespread, on), [on, *row_keys], values)
+    handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on, row_keys), "weight")
     others = through_pairs(join_lookup(rows, widespread, on, "left_anti"))
     return add_up(others.union(handed_out.select(*others.columns)), keys)
 

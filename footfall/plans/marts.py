@@ -25,7 +25,8 @@ from footfall.sources.inputs import Inputs
 FEW_DISTRICTS = FEW_PARTNERS
 
 _VALUES = ("visitors", *MEASURES)
-_CELL = ("visit_date", "forecast_hour", "visitor_type", "weekday_name")
+_HOUR = ("visit_date", "forecast_hour")
+_CELL = (*_HOUR, "visitor_type", "weekday_name")
 _WHOLE_VALUES = ("visitors", "sky_code", "humidity", "precip_prob")
 
 
@@ -147,10 +148,10 @@ def _local_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame) ->
 
 def _widespread_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame, listings: DataFrame) -> DataFrame:
     forecasts, listings = (join_lookup(rows, names, "spot_name") for rows in (forecasts, listings))
-    hours = tally(forecasts, ["spot_name", "visit_date", "forecast_hour"], MEASURES)
-    placed = weighted(join_fanning_out(hours, listings, "spot_name"), "listings")
+    hours = tally(forecasts, ["spot_name", *_HOUR], MEASURES)
+    placed = weighted(join_fanning_out(hours, listings, "spot_name", _HOUR), "listings")
     gathered = add_up(paired(placed, visits, PLACE_DAY, ["spot_name", *_CELL]), ["spot_name", *_CELL])
-    return weighted(join_fanning_out(gathered, listings, "spot_name"), "listings").drop("spot_name", "place_key")
+    return weighted(join_fanning_out(gathered, listings, "spot_name", _CELL), "listings").drop("spot_name", "place_key")
 
 
 def _mart_values(tallies: DataFrame, integer_means: bool = False) -> DataFrame:

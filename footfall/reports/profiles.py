@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
 from footfall.plans.fact import model_fact
 from footfall.sources.inputs import read_table
 
@@ -51,7 +52,7 @@ def frequent_spots(weather: DataFrame, percent: float = 1) -> DataFrame:
     named = weather.where(F.isnotnull("theme") & F.isnotnull("spot_name"))
     counts = named.groupBy("theme", "spot_name").agg(F.count("*").alias("forecast_rows"))
     totals = counts.groupBy("theme").agg(F.sum("forecast_rows").alias("theme_rows"))
-    sized = counts.join(totals.hint("rebalance"), "theme")
+    sized = join_lookup(counts, totals, "theme")
     return sized.where(F.col("forecast_rows") * 100 >= F.col("theme_rows") * percent)
 
 

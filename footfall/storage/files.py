@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -24,10 +25,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The names of those folders in a folder that hold a file of this name."""
-    file_system, pattern = resolve(spark, f"{folder}/*/{file_name}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The files and folders that a glob pattern matches."""
+    file_system, location = resolve(spark, pattern)
+    return [PurePosixPath(status.getPath().toString()) for status in file_system.globStatus(location) or []]
 
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:

@@ -23,7 +23,7 @@ _EMPTIED_MARKER = "_EMPTIED"
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -36,14 +36,15 @@ class PartitionedFolder:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows, found without opening a data file."""
-        prefix = f"{self.column}="
-        names = {name for name in files.child_names(self.spark, self.path) if name.startswith(prefix)}
+    def partitions(self, among: Iterable[str] | None = None) -> set[str]:
+        """The partitions that hold rows, of all or ``among`` some. No data file is opened."""
+        choices = "*" if among is None else ",".join(among)
+        pattern = self.location(f"{{{choices}}}")
+        names = {path.name for path in files.matching_paths(self.spark, pattern)} if choices else set()
         if names:
-            emptied = files.children_holding(self.spark, self.path, _EMPTIED_MARKER)
+            emptied = (path.parent.name for path in files.matching_paths(self.spark, f"{pattern}/{_EMPTIED_MARKER}"))
             names -= {name for name in emptied if not files.child_names(self.spark, f"{self.path}/{name}")}
-        return {name.removeprefix(prefix) for name in names}
+        return {name.removeprefix(f"{self.column}=") for name in names}
 
     def location(self, partition: str) -> str:
         """The folder of one partition."""
@@ -55,12 +56,11 @@ class PartitionedFolder:
         if not locations:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(locations, self.file_format).select(*schema.names)
+        return reader.load(locations, self.file_format).selectExpr(*schema.names)
 
     def write(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the rest of ``replacing``."""
-        if outdated := set(replacing):
-            outdated &= self.partitions()
+        outdated = self.partitions(among=replacing)
         if not outdated:
             self._save(rows, self.path, "dynamic")
             return

@@ -68,7 +68,7 @@ class LoadTable:
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some loads."""
-        return self._folder.read(self.schema, self.loads() if loads is None else self.loads() & set(loads))
+        return self._folder.read(self.schema, self._folder.partitions(among=loads))
 
     def add(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as one load, whole or not at all."""
@@ -135,7 +135,7 @@ class DailyTable:
         self._complete_pending()
         days = set(days)
         rows, partitions = rows.where(self._on(days)), self._partitions_of(days)
-        if self._by_month and partitions & self._folder.partitions():
+        if self._by_month and self._folder.partitions(among=partitions):
             self.rewrite_days(days, lambda stored: rows)
         elif days:
             self._folder.write(self._arranged(rows, partitions), partitions)
@@ -178,7 +178,7 @@ class DailyTable:
         self._require_columns(changed, self.schema)
         if self._by_month:
             changed = changed.unionByName(stored.where(~self._on(days)))
-        self._commit(self._arranged(changed), partitions & self._folder.partitions(), batch_id)
+        self._commit(self._arranged(changed), self._folder.partitions(among=partitions), batch_id)
 
     def compact(self, days: Days) -> None:
         """Merge the small files that many appends to these days have left. No row changes."""
@@ -214,14 +214,12 @@ class DailyTable:
         return journal.get("applied", {})
 
     def _read_partitions(self, wanted: set[str] | None) -> DataFrame:
-        def held_by(folder: PartitionedFolder) -> set[str]:
-            return folder.partitions() if wanted is None else folder.partitions() & wanted
-
-        if not (pending := self._pending()):
-            return self._folder.read(self.schema, held_by(self._folder))
+        present, pending = self._folder.partitions(among=wanted), self._pending()
+        if not pending:
+            return self._folder.read(self.schema, present)
         staged = self._staged(pending)
-        settled = self._folder.read(self.schema, held_by(self._folder) - set(pending["replaced"]))
-        return settled.unionByName(staged.read(self.schema, held_by(staged)))
+        settled = self._folder.read(self.schema, present - set(pending["replaced"]))
+        return settled.unionByName(staged.read(self.schema, staged.partitions(among=wanted)))
 
     def _pending(self) -> dict | None:
         return files.read_note(self.spark, self._journal).get("pending")
@@ -230,8 +228,8 @@ class DailyTable:
         return replace(self._folder, path=f"{self.path}/{pending['folder']}")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        month = [month_start(self.date_column).alias(_MONTH)] if self._by_month else []
-        return rows.select(*self.schema.names, *month)
+        rows = rows.selectExpr(*self.schema.names)
+        return rows.withColumn(_MONTH, month_start(self.date_column)) if self._by_month else rows
 
     def _arranged(self, rows: DataFrame, partitions: set[str] | None = None) -> DataFrame:
         if partitions is not None and len(partitions) <= _FEW_PARTITIONS:

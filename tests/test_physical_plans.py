@@ -60,6 +60,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_against_a_grouped_lookup(s
             assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_is_split_in_any_session_even_if_it_is_grouped_by_next(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    unforced = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with session_settings(spark, NO_BROADCAST | TINY_PARTITIONS | unforced):
+        grouped = join_lookup(rows, spark.range(500).toDF("key"), "key").groupBy("key").agg(F.max("payload"))
+        assert len(grouped.collect()) == 334
+        assert "skew=true" in plan_of(grouped)
+
+
 def test_one_shuffle_serves_both_marts_and_the_district_days(spark, small_data):
     above_the_tallies = plan_of(model_district_daily(spark, small_data)).partition("Union")[0]
     assert len(re.findall(r"\bExchange ", above_the_tallies)) == 1
