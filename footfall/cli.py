@@ -44,6 +44,7 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day, as 2024-06-01"},
     "--end": {"type": date.fromisoformat, "help": "last day; by default the first"},
     "--history": {"required": True, "help": "folder of the visitor history CSV files"},
+    "--incremental": {"action": "store_true", "help": "load only what is new in the history, not all of it"},
     "--strict": {"action": "store_true", "help": "fail on a history line that can't be loaded"},
     "--visitor-url": {"required": True, "help": "its key is read from FOOTFALL_VISITOR_KEY"},
     "--forecast-url": {"required": True, "help": "its key is read from FOOTFALL_FORECAST_KEY"},
@@ -101,7 +102,7 @@ def _fetch(warehouse: Warehouse, options: Options) -> None:
 def _ingest_visits(warehouse: Warehouse, options: Options) -> FailedDays:
     """Add the period's logged visitor fetches to the history and reload the raw visitor table."""
     pages = _logged(warehouse.visitor_pages, options)
-    return visits.ingest_visits(warehouse, pages, options.history, options.start, options.end)
+    return visits.ingest_visits(warehouse, pages, options.history, options.start, options.end, options.incremental)
 
 
 def _ingest_weather(warehouse: Warehouse, options: Options) -> FailedDays:
@@ -112,7 +113,9 @@ def _ingest_weather(warehouse: Warehouse, options: Options) -> FailedDays:
 def _daily(warehouse: Warehouse, options: Options) -> FailedDays:
     """Run both ingests for the period, then transform."""
     pages, responses = _logged(warehouse.visitor_pages, options), _logged(warehouse.forecast_responses, options)
-    outcome = daily.daily_refresh(warehouse, pages, responses, options.history, options.start, options.end)
+    outcome = daily.daily_refresh(
+        warehouse, pages, responses, options.history, options.start, options.end, options.incremental
+    )
     return sorted({*outcome.days_without_visits, *outcome.failed_forecast_runs})
 
 
@@ -225,9 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     command("import-tables", _import_tables, "folder")
     command("load-seeds", _load_seeds, "folder")
     command("fetch", _fetch, *_PERIOD, "--visitor-url", "--forecast-url")
-    command("ingest-visits", _ingest_visits, *_PERIOD, "--history")
+    command("ingest-visits", _ingest_visits, *_PERIOD, "--history", "--incremental")
     command("ingest-weather", _ingest_weather, *_PERIOD)
-    command("daily", _daily, *_PERIOD, "--history")
+    command("daily", _daily, *_PERIOD, "--history", "--incremental")
     command("merge-counts", _merge_counts, *_PERIOD)
     command("replace-days", _replace_days, *_PERIOD)
     command("reload-visits", _reload_visits, "--history", "--strict")

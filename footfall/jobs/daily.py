@@ -28,14 +28,16 @@ def daily_refresh(
     history_dir: str,
     start: date | None = None,
     end: date | None = None,
+    incremental: bool = False,
 ) -> Refresh:
     """Ingest both feeds from ``start`` to ``end``, and transform once both loads are complete.
 
-    Transforming earlier could close a day on part of its rows. The lookups must have been loaded.
+    Transforming earlier could close a day on part of its rows. The lookups must have been loaded. With
+    ``incremental``, the raw visitor table is extended instead of being rebuilt from the whole history.
     """
     days_without_visits, failed_runs = side_by_side(
         warehouse.spark,
-        lambda: ingest_visits(warehouse, pages, history_dir, start, end),
+        lambda: ingest_visits(warehouse, pages, history_dir, start, end, incremental),
         lambda: ingest_weather(warehouse, responses, start, end),
     )
     return Refresh(sorted(transform(warehouse)), days_without_visits, failed_runs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import days_between, in_period
 from footfall.operators.calendar import distinct_days
+from footfall.operators.joins import join_lookup
 from footfall.plans.current_visits import COUNT_KEY, current_visits, merge_counts, refetched_counts
 from footfall.session import side_by_side
 from footfall.sources.history import History, accepted_rows, rejected_lines
@@ -22,7 +23,9 @@ from footfall.sources.visitor_feed import (
     parse_pages,
     walk_pages,
 )
+from footfall.storage import files
 from footfall.storage.scratch import materialize
+from footfall.storage.tables import BatchId
 from footfall.storage.warehouse import Warehouse, as_stored_visits
 
 log = logging.getLogger(__name__)
@@ -33,14 +36,21 @@ class RejectedHistory(ValueError):
 
 
 def ingest_visits(
-    warehouse: Warehouse, pages: DataFrame, history_dir: str, start: date | None = None, end: date | None = None
+    warehouse: Warehouse,
+    pages: DataFrame,
+    history_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    incremental: bool = False,
 ) -> list[date]:
-    """The daily visitor load: add the fetches from ``start`` to ``end`` to the history, then reload from it.
+    """The daily visitor load: add the fetches from ``start`` to ``end`` to the history, then load from it.
 
+    The raw table is replaced by the whole history, or with ``incremental`` extended by what is new in it.
     Returns the days for which the feed delivered nothing.
     """
     failed_days = save_fetches(warehouse, pages, history_dir, start, end)
-    reload_visits(warehouse, history_dir)
+    load = extend_visits if incremental else reload_visits
+    load(warehouse, history_dir)
     return failed_days
 
 
@@ -57,11 +67,12 @@ def save_fetches(
     walk = materialize(walk_pages(parsed), "walk")
 
     def save() -> None:
-        unsaved = accepted_pages(walk).join(warehouse.saved_fetches.read(history.loads()), "fetch_id", "left_anti")
+        saved = warehouse.saved_fetches.read(history.loads())
+        unsaved = join_lookup(accepted_pages(walk), saved, "fetch_id", "left_anti")
         if not unsaved.isEmpty():
             load = f"feed-{uuid.uuid4().hex}"
             warehouse.saved_fetches.add(unsaved.where(F.col("page_no") == 1), load)
-            history.add(page_visits(parsed.join(unsaved, "response_id", "left_semi")), load)
+            history.add(page_visits(join_lookup(parsed, unsaved, "response_id", "left_semi")), load)
 
     requested = days_between(start, end) if start and end else []
     _, failed_days = side_by_side(warehouse.spark, save, lambda: _report_fetches(warehouse, walk, requested))
@@ -73,13 +84,32 @@ def reload_visits(warehouse: Warehouse, history_dir: str, strict: bool = False)
 
     With ``strict``, one such line fails the load and the table stays as it was.
     """
-    checked = History(warehouse.spark, history_dir).read()
+    history = History(warehouse.spark, history_dir)
+    contents, checked = _contents(history), history.read()
     warehouse.rejected_lines.overwrite(rejected_lines(checked))
     if rejected := warehouse.rejected_lines.read().count():
         if strict:
             raise RejectedHistory(f"{rejected} lines of {history_dir} can't be loaded; they are in the quarantine")
         log.warning("quarantined %d lines of %s", rejected, history_dir)
+    files.write_note(warehouse.spark, _loaded_note(warehouse), {})
     warehouse.visits.overwrite(accepted_rows(checked))
+    files.write_note(warehouse.spark, _loaded_note(warehouse), contents)
+
+
+def extend_visits(warehouse: Warehouse, history_dir: str) -> None:
+    """Append the history's new loads to the raw visitor table, at a cost that follows them alone.
+
+    This equals a reload as long as no file was edited and nothing else wrote to the table. It does reload
+    if the last reload didn't finish, read another folder, or saw other files from outside.
+    """
+    history = History(warehouse.spark, history_dir)
+    loaded, contents = files.read_note(warehouse.spark, _loaded_note(warehouse)), _contents(history)
+    if loaded.get("source") != contents["source"] or not set(loaded["loads"]) <= set(contents["loads"]):
+        reload_visits(warehouse, history_dir)
+        return
+    for load in sorted(set(contents["loads"]) - set(loaded["loads"])):
+        warehouse.visits.append(accepted_rows(history.read_loads([load])), BatchId(load, 0))
+    files.write_note(warehouse.spark, _loaded_note(warehouse), contents)
 
 
 def replace_visit_days(warehouse: Warehouse, pages: DataFrame, load: str) -> None:
@@ -128,6 +158,15 @@ def merge_refetched_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.current_counts.read()
 
 
+def _contents(history: History) -> dict[str, list[str]]:
+    return {"source": [history.folder, *history.deliveries()], "loads": sorted(history.loads())}
+
+
+def _loaded_note(warehouse: Warehouse) -> str:
+    """Where it is noted which contents of a history the raw visitor table holds."""
+    return f"{warehouse.root}/_history.json"
+
+
 def _report_fetches(warehouse: Warehouse, walk: DataFrame, requested: list[date]) -> list[date]:
     outcomes = fetch_outcomes(walk)
     is_complete = F.col("outcome") == COMPLETE

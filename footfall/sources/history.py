@@ -10,6 +10,8 @@ A history folder holds two kinds of file, all UTF-8 with a header:
 Adding to the history never touches a file that is already there.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ PADDED = "padded"
 RECORDS_PER_FILE = 2_000_000
 
 _FIELDS = schemas.schema(**dict.fromkeys(HEADER, schemas.TEXT))
+_WANTED_FIELDS = f'^(?:(?:"[^"]*"|[^",])*+,){{{len(HEADER)}}}'
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Without another comment character, the writer would quote a first field that starts with '#'.
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n", "comment": "\0"}
@@ -44,9 +47,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     has_quotes = line.contains('"')
     outside_quotes = F.when(has_quotes, F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    # Only the rare line with quotes needs the CSV parser, which is several times slower than a split.
+    # Only the rare line with quotes needs the slower CSV parser. Thousands of surplus fields would crash it.
+    no_surplus = F.when(F.size("parts") > len(HEADER), F.regexp_extract(line, _WANTED_FIELDS, 0)).otherwise(line)
     plain = F.struct(*(F.get("parts", at).alias(name) for at, name in enumerate(HEADER)))
-    fields = F.when(has_quotes, F.from_csv(line, _FIELDS.simpleString(), _DIALECT)).otherwise(plain)
+    fields = F.when(has_quotes, F.from_csv(no_surplus, _FIELDS.simpleString(), _DIALECT)).otherwise(plain)
     split = lines.withColumn("parts", F.split(outside_quotes, ","))
     counted = split.withColumns({"fields": fields, "field_count": F.size("parts")}).drop("parts")
     return _typed(counted, open_quote=has_quotes & outside_quotes.rlike('(?:^|,)"'))
@@ -75,6 +79,10 @@ class History:
         self.folder = folder
         self._added = LoadTable(spark, folder, _FIELDS, "csv", maxRecordsPerFile=RECORDS_PER_FILE, **_FILE_OPTIONS)
 
+    def deliveries(self) -> list[str]:
+        """The paths of the files, or folders of files, that came from outside."""
+        return [f"{self.folder}/{name}" for name in files.child_names(self.spark, self.folder) if "=" not in name]
+
     def loads(self) -> set[str]:
         """The names of the loads added so far."""
         return self._added.loads()
@@ -87,9 +95,13 @@ class History:
 
     def read(self) -> DataFrame:
         """Every record of every file, checked as by ``check_lines``. Only problems keep their text and number."""
-        added = self._added.read().select(F.input_file_name().alias("file"), F.struct(*HEADER).alias("fields"))
+        return stack(self._delivered(), self.read_loads())
+
+    def read_loads(self, loads: Iterable[str] | None = None) -> DataFrame:
+        """As ``read``, but only the added loads, all or some."""
+        added = self._added.read(loads).select(F.input_file_name().alias("file"), F.struct(*HEADER).alias("fields"))
         described = added.withColumns({"line_text": F.to_csv("fields", _DIALECT), "field_count": F.lit(len(HEADER))})
-        return stack(self._delivered(), _without_sound_text(_typed(described, open_quote=F.lit(False))))
+        return _without_sound_text(_typed(described, open_quote=F.lit(False)))
 
     def written_records(self, load: str) -> DataFrame:
         """The ``line_text`` of one load's records, exactly as they stand in its files."""
@@ -101,7 +113,7 @@ class History:
         return table.read([load]).select(F.coalesce("line_text", "only_field").alias("line_text"))
 
     def _delivered(self) -> DataFrame:
-        paths = [f"{self.folder}/{name}" for name in files.child_names(self.spark, self.folder) if "=" not in name]
+        paths = self.deliveries()
         if not paths:
             return empty_frame(self.spark, schemas.REJECTED_LINES)
         lines = self.spark.read.text(paths, recursiveFileLookup=True).select(

@@ -93,12 +93,15 @@ class DailyTable:
     see the whole change, and if the writer stops, the next write completes it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str, grain: Grain = "day"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, date_column: str, grain: Grain = "day", **options
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.date_column = date_column
         self._grain = grain
+        self._options = options
         self._journal = f"{path}/_journal.json"
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -257,4 +260,4 @@ class DailyTable:
     def _folder(self) -> PartitionedFolder:
         found = {name.partition("=")[0] for name in files.child_names(self.spark, self.path)}
         by_month = _MONTH in found if found else self._grain == "month"
-        return PartitionedFolder(self.spark, self.path, _MONTH if by_month else self.date_column)
+        return PartitionedFolder(self.spark, self.path, _MONTH if by_month else self.date_column, options=self._options)

@@ -18,6 +18,9 @@ from footfall.storage.tables import DailyTable, Grain, LoadTable
 # Below this much input, a day's file would be smaller than is worth opening.
 DAILY_GRAIN_FROM_BYTES = 2 * 1024**3
 
+# Bodies are large and compress tenfold. Small row groups keep a scan from holding gigabytes of them at once.
+_ANSWER_LOG_OPTIONS = {"parquet.block.size": str(16 * 1024**2)}
+
 # ``course_id`` is known for rows that came through the feed. ``forecast_date`` partitions the table.
 STORED_WEATHER = schemas.schema(schemas.RAW_WEATHER, course_id=schemas.LONG, forecast_date=schemas.DATE)
 
@@ -46,8 +49,8 @@ class Warehouse:
         self.districts = self.load_table("districts", schemas.DISTRICTS)
         self.spots = self.load_table("spots", schemas.SPOTS)
 
-        self.visitor_pages = self.daily_table("visitor_pages", schemas.VISITOR_PAGES, "request_date")
-        self.forecast_responses = self.daily_table("forecast_responses", schemas.FORECAST_RESPONSES, "run_date")
+        self.visitor_pages = self._answer_log("visitor_pages", schemas.VISITOR_PAGES, "request_date")
+        self.forecast_responses = self._answer_log("forecast_responses", schemas.FORECAST_RESPONSES, "run_date")
         self.visits = self.daily_table("visits", schemas.RAW_VISITS)
         self.weather = self.daily_table("weather", STORED_WEATHER, "forecast_date")
         self.saved_fetches = self.load_table("saved_fetches", schemas.schema(fetch_id=schemas.LONG))
@@ -122,3 +125,6 @@ class Warehouse:
         days = set(days)
         appended = (self.visitor_pages, self.forecast_responses, self.visits, self.weather, self.visit_weather)
         side_by_side(self.spark, *(partial(table.compact, days) for table in appended))
+
+    def _answer_log(self, name: str, schema: StructType, date_column: str) -> DailyTable:
+        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column, self.grain, **_ANSWER_LOG_OPTIONS)

@@ -37,6 +37,12 @@ def test_short_lines_are_padded_and_bad_ones_rejected_with_their_place(spark, tm
     )
 
 
+def test_an_endless_line_is_rejected_and_fails_nothing(spark, tmp_path):
+    (tmp_path / "history.csv").write_text("\n".join([HISTORY_HEADER, ",".join(['"a"'] * 30_000), "1,x,y,z,5,20240601"]))
+    checked = History(spark, str(tmp_path)).read()
+    assert bag(checked, "field_count", "problem") == Counter([(30_000, "too_many_fields"), (6, None)])
+
+
 def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = [f"{n},x,y,z,{'bad' if n % 100 == 0 else n},20240601" for n in range(1, 1001)]
     for name in ("one.csv", "other.csv"):

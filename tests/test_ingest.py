@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +71,22 @@ def test_a_restarted_visitor_ingest_adds_each_fetch_once(spark, warehouse, tmp_p
     assert bag(warehouse.visits.read(), "visitors") == {1: 2, 2: 1}
 
 
+def test_an_incremental_visitor_ingest_appends_once_and_reloads_after_a_delivery(spark, warehouse, history):
+    def ingest(fetches: int) -> Counter:
+        log = [row for fetch_id in range(1, fetches + 1) for row in whole_fetch(fetch_id, record(fetch_id))]
+        ingest_visits(warehouse, table(spark, "visitor_pages", log), str(history), incremental=True)
+        return bag(warehouse.visits.read(), "visitors")
+
+    assert ingest(1) == Counter([26, 1])
+    first_files = set(Path(warehouse.visits.path).glob("*/*.parquet"))
+    with stopped_at("visits", written=True):
+        ingest(2)
+    assert ingest(2) == Counter([26, 1, 2])
+    assert first_files < set(Path(warehouse.visits.path).glob("*/*.parquet"))
+    (history / "more.csv").write_text(OLD_HISTORY)
+    assert ingest(2) == Counter([26, 26, 1, 2])
+
+
 def test_a_strict_reload_leaves_the_table_as_it_was(spark, warehouse, history):
     warehouse.visits.overwrite(as_stored_visits(table(spark, "visits", [visit(day=9)])))
     with pytest.raises(RejectedHistory):
