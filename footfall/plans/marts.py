@@ -2,7 +2,7 @@
 
 A mart value is a mean over pairs of a fact row and a dimension row of the same spot name. A spot listed
 k times therefore weighs k squared, and a name found in two districts mixes their counts. These pairs are
-never produced: rows are reduced to tallies, a sum and a count per value, and listings become weights.
+never shuffled: rows are reduced to tallies, a sum and a count per value, and listings become weights.
 """
 
 from pyspark.sql import DataFrame, SparkSession

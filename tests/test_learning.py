@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from footfall.learning.segments import INDEXES, learn_district_segments, segment
 from footfall.learning.temperature import estimate_temperatures
 from footfall.plans.current_visits import current_visits, model_current_visits
 from footfall.plans.marts import model_district_daily
+from footfall.reports.weather_effects import net_rain_effect
 from footfall.sources.inputs import read_tables
 from footfall.storage.scratch import materialize
 from tests.builders import bag, forecast, inputs, spot, table, visit
@@ -39,6 +41,17 @@ def test_sensitivities_are_ordinary_least_squares(daily):
     assert {code: rest for code, *rest in crowds.weather_sensitivity(daily).collect()} == expected
 
 
+def test_the_net_rain_effect_is_a_regression_on_district_and_date_dummies(spark, odd_data):
+    odd_days = materialize(model_district_daily(spark, odd_data))
+    expected = {}
+    for season, rows in odd_days.toPandas().query("visitors > 0 and 0 <= precip_prob <= 100").groupby("season"):
+        districts, dates = pd.get_dummies(rows.district_code), pd.get_dummies(rows.visit_date)
+        design = np.column_stack([rows.precip_prob / 100, districts, dates])
+        slope = np.linalg.lstsq(design, np.log(rows.visitors))[0][0]
+        expected[season] = pytest.approx([len(rows), districts.shape[1], dates.shape[1], slope], rel=1e-8)
+    assert {season: rest for season, *rest in net_rain_effect(odd_days).collect()} == expected
+
+
 def test_predicted_visitors_beat_the_district_mean_without_seeing_later_counts(daily):
     predictions = crowds.predict_visitors(daily)
     found = predictions.toPandas()
