@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import connected_components
+from footfall.operators.components import connected_components
 from footfall.operators.joins import join_lookup
 from footfall.operators.rows import stack
 from footfall.plans.dimension import district_places

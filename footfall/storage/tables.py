@@ -258,6 +258,8 @@ class DailyTable:
 
     @cached_property
     def _folder(self) -> PartitionedFolder:
-        found = {name.partition("=")[0] for name in files.child_names(self.spark, self.path)}
-        by_month = _MONTH in found if found else self._grain == "month"
+        names = files.child_names(self.spark, self.path)
+        if not names and (pending := self._pending()):
+            names = files.child_names(self.spark, f"{self.path}/{pending['folder']}")
+        by_month = any(name.startswith(f"{_MONTH}=") for name in names) if names else self._grain == "month"
         return PartitionedFolder(self.spark, self.path, _MONTH if by_month else self.date_column, options=self._options)

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.calendar import carry_forward, series_gaps, shared_gaps
+from footfall.operators.components import connected_components
 from footfall.operators.fixed_effects import two_way_slope
-from footfall.operators.graphs import connected_components
 from footfall.operators.joins import SALT, hot_keys, join_large, with_every_salt, with_salt
 from footfall.operators.proximity import POINT, nearest_other
 from footfall.operators.rows import repeated, unseen_rows

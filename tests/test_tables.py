@@ -136,6 +136,15 @@ def test_a_table_keeps_the_grain_it_was_created_with(spark, tmp_path, rows):
     assert [folder.name for folder in tmp_path.glob("*=*")] == ["month=2024-06-01"]
 
 
+def test_a_stopped_first_append_keeps_its_grain(spark, tmp_path, rows):
+    path = str(tmp_path / "table")
+    with stopped_at("table"):
+        DailyTable(spark, path, SCHEMA, "day", "month").append(rows("a1"))
+    reopened = DailyTable(spark, path, SCHEMA, "day", "day")
+    reopened.append(rows("b2"))
+    assert labels(reopened.read()) == ["a1", "b2"]
+
+
 def test_reading_some_days_opens_only_their_files(spark, tmp_path, rows):
     daily = DailyTable(spark, str(tmp_path), SCHEMA, "day")
     daily.overwrite(rows("a1", "a2", "a3"))
