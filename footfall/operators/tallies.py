@@ -24,6 +24,15 @@ def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: s
     return rows.groupBy(*keys).agg(*map(F.expr, [f"sum({weight}) AS row_count", *sums, *counts]))
 
 
+def widespread_keys(lookup: DataFrame, key: str) -> DataFrame | None:
+    """The values of ``key`` that have more than a few rows, or ``None`` in the usual case that none has.
+
+    This reads the lookup at once, so that the usual plan needs no second pass over the large side.
+    """
+    found = lookup.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > FEW_PARTNERS)).select(key)
+    return None if found.isEmpty() else materialize(found, "keys")
+
+
 def tally_joined(
     rows: DataFrame, lookup: DataFrame, on: str, keys: Sequence[str], values: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -35,10 +44,9 @@ def tally_joined(
     def through_pairs(some_rows: DataFrame) -> DataFrame:
         return tally(join_lookup(some_rows, lookup, on, how), keys, values, "coalesce(weight, 1)")
 
-    widespread = lookup.groupBy(on).count().where(F.isnotnull(on) & (F.col("count") > FEW_PARTNERS)).select(on)
-    if widespread.isEmpty():
+    widespread = widespread_keys(lookup, on)
+    if widespread is None:
         return through_pairs(rows)
-    widespread = materialize(widespread, "keys")
     row_keys = [key for key in keys if key not in lookup.columns]
     gathered = tally(join_lookup(rows, widespread, on), [on, *row_keys], values)
     handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on, row_keys), "weight")

@@ -1 +1 @@
-"""The data model as lazy DataFrame plans: staging, the spot dimension, the fact and the marts."""
+"""The data model as DataFrame plans: staging, the spot dimension, the fact and the marts."""

@@ -14,16 +14,12 @@ from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
 from footfall.operators.joins import join_fanning_out, join_lookup
-from footfall.operators.rows import top_per_group
-from footfall.operators.tallies import FEW_PARTNERS, add_up, means, paired, tally, tally_joined, weighted
+from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted, widespread_keys
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
 from footfall.sources.inputs import Inputs
 
-# Up to this many districts, a spot name's forecasts are tallied by district before they meet the visits.
-FEW_DISTRICTS = FEW_PARTNERS
-
 _VALUES = ("visitors", *MEASURES)
 _HOUR = ("visit_date", "forecast_hour")
 _CELL = (*_HOUR, "visitor_type", "weekday_name")
@@ -119,24 +115,25 @@ def _type_means(inputs: Inputs) -> DataFrame:
         .groupBy("spot_name", "district_code", place_key().alias("place_key"))
         .agg(F.count("*").alias("listings"))
     )
-    # One district beyond the few tells that a name is widespread. Such a name then goes back to all its listings.
-    first_few = top_per_group(listings, ["spot_name"], [F.col("district_code")], FEW_DISTRICTS + 1)
-    names = first_few.groupBy("spot_name").agg(
-        F.collect_list(F.struct("district_code", "place_key", "listings")).alias("districts")
-    )
-    is_local = F.size("districts") <= FEW_DISTRICTS
-
     forecasts = timed_forecasts(inputs.weather)
     visits = located_visits(inputs.visits, inputs.districts)
     visits = tally(visits, [*PLACE_DAY, "visitor_type", "weekday_name"], ["visitors"])
-    local = _local_tallies(forecasts, visits, names.where(is_local))
-    widespread = _widespread_tallies(forecasts, visits, names.where(~is_local).select("spot_name"), listings)
+
+    widespread = widespread_keys(inputs.spots.select("spot_name", "district_code").distinct(), "spot_name")
+    if widespread is None:
+        tallies = _local_tallies(forecasts, visits, listings)
+    else:
+        local = _local_tallies(forecasts, visits, join_lookup(listings, widespread, "spot_name", "left_anti"))
+        tallies = local.unionByName(_widespread_tallies(forecasts, visits, widespread, listings))
     # One partitioning serves this aggregate and those of the total mart and the district days.
-    tallies = local.unionByName(widespread).repartition("district_code", "visit_date")
-    return _mart_values(add_up(tallies, ["district_code", *_CELL]))
+    return _mart_values(add_up(tallies.repartition("district_code", "visit_date"), ["district_code", *_CELL]))
 
 
-def _local_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFrame) -> DataFrame:
+def _local_tallies(forecasts: DataFrame, visits: DataFrame, listings: DataFrame) -> DataFrame:
+    """The tallies of names that lie in only a few districts each."""
+    names = listings.groupBy("spot_name").agg(
+        F.collect_list(F.struct("district_code", "place_key", "listings")).alias("districts")
+    )
     sources = names.selectExpr("*", "explode(districts) AS source")
     routes = sources.selectExpr("spot_name", "source", "explode(districts) AS target").selectExpr(
         "spot_name", "source.place_key", "target.district_code", "double(source.listings) * target.listings AS weight"

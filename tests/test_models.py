@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from footfall.operators.tallies import FEW_PARTNERS
 from footfall.plans import marts
 from footfall.plans.current_visits import current_visits
 from footfall.plans.dimension import spot_dimension
@@ -49,7 +50,7 @@ def test_a_spot_listed_twice_weighs_four_times(spark, by_type):
     assert bag(mart, "visitors", "temperature") == {(100.0, 12.0): 1}
 
 
-@pytest.mark.parametrize("spread", [2, marts.FEW_DISTRICTS + 1])
+@pytest.mark.parametrize("spread", [2, FEW_PARTNERS + 1])
 def test_a_name_in_several_districts_mixes_their_counts(spark, by_type, spread):
     codes = [f"1{n}000" for n in range(spread)]
     visits = [visit(code, visitors=100 + 200 * n) for n, code in enumerate(codes)]

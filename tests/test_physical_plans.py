@@ -69,9 +69,10 @@ def test_a_hot_key_is_split_in_any_session_even_if_it_is_grouped_by_next(spark):
         assert "skew=true" in plan_of(grouped)
 
 
-def test_one_shuffle_serves_both_marts_and_the_district_days(spark, small_data):
-    above_the_tallies = plan_of(model_district_daily(spark, small_data)).partition("Union")[0]
-    assert len(re.findall(r"\bExchange ", above_the_tallies)) == 1
+def test_one_shuffle_serves_both_marts_and_the_district_days(spark, small_data, odd_data):
+    for data_dir in (small_data, odd_data):
+        above_the_tallies = re.split(r"Union|Join \[key_hash", plan_of(model_district_daily(spark, data_dir)))[0]
+        assert len(re.findall(r"\bExchange ", above_the_tallies)) == 1
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
