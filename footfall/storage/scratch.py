@@ -6,17 +6,24 @@ has a new random name, and only these folders are ever removed.
 
 import atexit
 import contextlib
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import session_settings
 from footfall.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffles behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that doesn't exist yet and lasts until this program ends."""
@@ -40,10 +47,20 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     This cuts the lineage, and unlike a cache it gives later steps exact sizes and column pruning.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Like ``materialize``, for the steps on the way to a result: their tables go with the ``with`` block."""
+    numbers = itertools.count()
+    with scratch_scope(spark, label) as folder, session_settings(spark, _FREE_SHUFFLES):
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _new_path(spark: SparkSession, label: str) -> str:

@@ -1,20 +1,3 @@
-"""Changing session settings for the length of a block."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
+"""Session settings that tests switch on for a block."""
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -5,11 +5,11 @@ from datetime import datetime
 
 import pytest
 
+from footfall.session import session_settings
 from footfall.sources.history import History, accepted_rows, export_history, rejected_lines
 from footfall.sources.json_lines import read_json_lines, write_json_lines
 from footfall.sources.seeds import HEADERS, read_seed
 from tests.builders import HISTORY_HEADER, bag, forecast, june, table, visit
-from tests.settings import session_settings
 
 AWKWARD_TEXTS = ["#1", " padded ", 'a "b", c', "line\nbreak", "carriage\r\nreturn", "back\\slash", "한글 😀"]
 

@@ -12,8 +12,9 @@ from footfall.network import INDOOR, OUTDOOR
 from footfall.network.centrality import centrality, spot_centrality
 from footfall.network.regions import touring_regions
 from footfall.network.shelter import minutes_to_shelter, shelter_times
+from footfall.session import session_settings
 from tests.builders import bag, data_folder, district, forecast, spot, table
-from tests.settings import NO_BROADCAST, session_settings
+from tests.settings import NO_BROADCAST
 
 
 @pytest.fixture(scope="module", params=["sample", "random"])

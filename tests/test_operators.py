@@ -18,9 +18,10 @@ from footfall.operators.proximity import POINT, nearest_other
 from footfall.operators.rows import repeated, unseen_rows
 from footfall.operators.statistics import least_squares, pearson, spearman
 from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted
+from footfall.session import session_settings
 from tests.builders import bag, june
 from tests.compare import assert_same_rows
-from tests.settings import NO_BROADCAST, session_settings
+from tests.settings import NO_BROADCAST
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_anti"])

@@ -10,11 +10,12 @@ from footfall.plans.fact import build_fact
 from footfall.plans.marts import model_district_daily, model_district_total
 from footfall.reports.dashboards import report_by_period
 from footfall.reports.visitors import report_top_districts
+from footfall.session import session_settings
 from footfall.sources.forecast_feed import json_forecast_items, src_weather_api
 from footfall.sources.inputs import Inputs, read_table
 from tests.builders import june
 from tests.compare import assert_same_table
-from tests.settings import NO_BROADCAST, session_settings
+from tests.settings import NO_BROADCAST
 
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.plans.equivalent_sql import DISTRICT_TOTAL
+from footfall.session import session_settings
 from footfall.sources.equivalent_sql import FETCHED_VISITS, JUDGED_ANSWERS, LATEST_ANSWERS
 from footfall.sources.inputs import TABLES, Inputs
 from footfall.storage.warehouse import Warehouse
@@ -33,7 +34,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql
 from tests.failures import stopped_at
-from tests.settings import NO_BROADCAST, session_settings
+from tests.settings import NO_BROADCAST
 
 
 @pytest.fixture
