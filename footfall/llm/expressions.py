@@ -18,3 +18,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def concat_bytes(parts: Column) -> Column:
     """An array of binaries as one binary, in linear time. Casts to and from strings keep any bytes."""
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
+def sorted_distinct(values: Column) -> Column:
+    """The distinct values of an array in order. For structs, ``array_distinct`` would take quadratic time."""
+    return bind(
+        F.sort_array(values), lambda ordered: F.filter(ordered, lambda value, i: ~value.eqNullSafe(F.get(ordered, i - 1)))
+    )

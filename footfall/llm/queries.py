@@ -1,10 +1,21 @@
 """Each operator with its production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import text_of
+from footfall.llm.credentials import SHAPE_KINDS
+from footfall.llm.decontamination import benchmark_matches
+from footfall.llm.documents import KEY, text_of
+from footfall.llm.html_text import extract_text
+from footfall.llm.licenses import scan_licenses
+from footfall.llm.near_duplicates import near_duplicate_classes
 from footfall.llm.packing import pack_documents
+from footfall.llm.quality import BASE_RULES, judge_quality
+from footfall.llm.repeats import bytes_outside, repeated_spans
+from footfall.llm.secret_scan import find_secrets
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokenizer import tokenizer_file
@@ -22,6 +33,67 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, as it is or with other numbers, names and units, with that item."""
+    return benchmark_matches(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark")).drop(*KEY)
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without its repeated passages, and how much would go if first copies stayed."""
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+    return repeated_spans(corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("bigint").alias("n_bytes"),
+        covered("repeated_spans").alias("n_removed"),
+        F.size("repeated_spans").cast("bigint").alias("n_spans"),
+        F.sha2(bytes_outside(F.col("repeated_spans")), 256).alias("kept_sha256"),
+        covered("later_spans").alias("n_removed_keeping_first"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each web page."""
+    return extract_text(corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main measures of each document, whether it fails a base rule, and whether it passes all rules."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = reduce(or_, (rule(F.col) for rule in BASE_RULES.values())).alias("base_failed")
+    return judge_quality(corpus_table(spark, data_dir), report=measures).select("doc_id", *measures, base_failed, "kept")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names."""
+    scanned = scan_licenses(corpus_table(spark, data_dir)).drop("matches")
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those that their shape gives away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return find_secrets(corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SHAPE_KINDS),
+        F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near copies."""
+    return near_duplicate_classes(corpus_table(spark, data_dir)).drop(*KEY)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and in tokens, and whether it is over the limit."""
     return count_tokens(corpus_table(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER)).select(
