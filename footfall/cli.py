@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error("--end lies before --start")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    failed_days = options.run(Warehouse(build_session(), options.warehouse, options.grain), options)
+    failed_days = options.run(Warehouse(build_session(), options.warehouse), options)
     if failed_days:
         log.error("a feed delivered nothing for %s", ", ".join(map(str, failed_days)))
     return 1 if failed_days else 0
@@ -217,7 +217,6 @@ def _access_key(variable: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Maintain a warehouse of visitor counts and weather.")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    parser.add_argument("--grain", choices=("day", "month"), default="day", help="partition size of new tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *flags: str, about: str | None = None) -> argparse.ArgumentParser:

@@ -57,14 +57,14 @@ def check_forecast_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each answer in a data folder's log whether it is usable, and quarantine it in scratch if not."""
     responses = read_table(spark, data_dir, "forecast_responses")
     checked = materialize(check_answers(responses).drop(*schemas.FORECAST.names), "answers")
-    quarantine_answers(Warehouse.in_scratch(spark, responses), checked)
+    quarantine_answers(Warehouse.in_scratch(spark), checked)
     return checked.select("response_id", *COURSE_RUN, "outcome", "item_count")
 
 
 def job_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a data folder's raw weather table to scratch, ingest all logged runs, and return the table."""
     weather, responses = read_tables(spark, data_dir, "weather", "forecast_responses")
-    warehouse = Warehouse.in_scratch(spark, weather)
+    warehouse = Warehouse.in_scratch(spark)
     warehouse.weather.overwrite(as_stored_weather(weather))
     ingest_weather(warehouse, responses)
     return warehouse.weather.read().select(*schemas.RAW_WEATHER.names)

@@ -3,6 +3,7 @@
 Nothing in the library needs them for right results: every function also works in a session of your own.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +34,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each changed setting of a session: its value before, and then that of each open block.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_CHANGING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
@@ -42,15 +47,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Change some settings for the length of a ``with`` block. Blocks in several threads may end in any order."""
+    block = object()
+    with _CHANGING:
         for name, value in settings.items():
+            _OVERRIDES.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _CHANGING:
+            for name in settings:
+                del _OVERRIDES[spark, name][block]
+                *still_open, value = _OVERRIDES[spark, name].values()
+                if not still_open:
+                    del _OVERRIDES[spark, name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

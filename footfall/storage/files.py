@@ -2,11 +2,22 @@
 
 import json
 import uuid
-from pathlib import PurePosixPath
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+
+class DataFile(NamedTuple):
+    """A file with its size in bytes and the time of its last change."""
+
+    path: str
+    size: int
+    changed_at: int
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it names it."""
@@ -21,24 +32,56 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     if not file_system.getFileStatus(location).isDirectory():
         raise NotADirectoryError(folder)
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
-    """The files and folders that a glob pattern matches."""
-    file_system, location = resolve(spark, pattern)
-    return [PurePosixPath(status.getPath().toString()) for status in file_system.globStatus(location) or []]
+def part_files(spark: SparkSession, folder: str, children: Iterable[str], extension: str = "") -> list[str]:
+    """The files that Spark wrote into some children of a folder, as ``<child>/<file>``."""
+    if not (choices := ",".join(children)):
+        return []
+    file_system, pattern = resolve(spark, f"{folder}/{{{choices}}}/part-*{extension}")
+    found = file_system.globStatus(pattern)
+    return ["/".join(path.split("/")[-2:]) for path in _paths(spark, found)] if found else []
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Add one folder's files to another by renaming them, all in one step if ``target`` doesn't exist yet."""
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at ``path``, or all files below it that aren't hidden, sorted."""
+    file_system, location = resolve(spark, path)
+    found, folders = [], [location]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            child = status.getPath()
+            if child.getName().startswith(_HIDDEN):
+                continue
+            if status.isDirectory():
+                folders.append(child)
+            else:
+                found.append(DataFile(child.toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def move_children(spark: SparkSession, source: str, target: str, names: Iterable[str] | None = None) -> None:
+    """Rename some files or folders of ``source``, or all of them, into ``target``."""
     file_system, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
-    endings = [f"/{name}" for name in child_names(spark, source)] if file_system.exists(destination) else [""]
-    for ending in endings:
-        if not file_system.rename(origin.suffix(ending), destination.suffix(ending)):
-            raise OSError(f"could not move {source}{ending} to {target}{ending}")
+    file_system.mkdirs(destination)
+    for name in child_names(spark, source) if names is None else names:
+        if not file_system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Remove what the caller itself has just written below a folder, under names that are unique to this run."""
+    file_system, location = resolve(spark, folder)
+    for name in names:
+        file_system.delete(location.suffix(f"/{name}"), True)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which needs no rename and is either there or not."""
+    file_system, location = resolve(spark, path)
+    file_system.create(location, False).close()
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
@@ -69,5 +112,12 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
     context.rename(draft, location, options)
 
 
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing. They leave the JVM as one text, which is far faster than asking for each."""
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

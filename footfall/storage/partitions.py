@@ -1,24 +1,21 @@
-"""Replacing partitions of a folder with Spark's dynamic overwrite.
+"""A folder of partitions. Stored rows only ever leave it through Spark's dynamic overwrite."""
 
-Spark writes the new files beside the table and swaps each partition in only once the job has succeeded,
-so a failed job leaves the old rows in place and no partition is ever seen half written.
-"""
-
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import side_by_side
+from footfall.session import session_settings
 from footfall.storage import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Marks a partition that was emptied at some time. Only these need listing to tell whether they hold rows.
-_EMPTIED_MARKER = "_EMPTIED"
+# A file costs time however small it is, so many small partitions must not be merged into one task.
+_SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# By default Spark lists each partition in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,14 +34,11 @@ class PartitionedFolder:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def partitions(self, among: Iterable[str] | None = None) -> set[str]:
-        """The partitions that hold rows, of all or ``among`` some. No data file is opened."""
-        choices = "*" if among is None else ",".join(among)
-        pattern = self.location(f"{{{choices}}}")
-        names = {path.name for path in files.matching_paths(self.spark, pattern)} if choices else set()
-        if names:
-            emptied = (path.parent.name for path in files.matching_paths(self.spark, f"{pattern}/{_EMPTIED_MARKER}"))
-            names -= {name for name in emptied if not files.child_names(self.spark, f"{self.path}/{name}")}
-        return {name.removeprefix(f"{self.column}=") for name in names}
+        """The partitions that exist, of all or ``among`` some. None of them is opened."""
+        prefix = f"{self.column}="
+        names = files.child_names(self.spark, self.path)
+        found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return found if among is None else found.intersection(among)
 
     def location(self, partition: str) -> str:
         """The folder of one partition."""
@@ -56,29 +50,29 @@ class PartitionedFolder:
         if not locations:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(locations, self.file_format).selectExpr(*schema.names)
-
-    def write(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the rest of ``replacing``."""
-        outdated = self.partitions(among=replacing)
-        if not outdated:
-            self._save(rows, self.path, "dynamic")
-            return
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(F.struct(self.column)).alias("partitions"))
-        self._save(observed, self.path, "dynamic")
-        outdated -= {NULL_PARTITION if value is None else str(value) for (value,) in written.get["partitions"]}
-        side_by_side(self.spark, *(partial(self._empty, partition, rows.schema) for partition in outdated))
-
-    def take_files(self, staged: "PartitionedFolder", partitions: Iterable[str]) -> None:
-        """Add the files of some partitions of ``staged`` to the same partitions here, without copying a row."""
-        for partition in sorted(partitions):
-            files.move_files(self.spark, staged.location(partition), self.location(partition))
-
-    def _empty(self, partition: str, schema: StructType) -> None:
-        self._save(empty_frame(self.spark, schema), self.location(partition), "static")
-        files.write_note(self.spark, f"{self.location(partition)}/{_EMPTIED_MARKER}", {})
-
-    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
-        writer.save(path, self.file_format, "overwrite", partitionBy=self.column)
+        with session_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.load(locations, self.file_format).selectExpr(*schema.names)
+
+    def create(self, rows: DataFrame) -> None:
+        """Write a folder that doesn't exist yet."""
+        with session_settings(self.spark, _SPREAD_WRITES):
+            rows.write.options(**self.options).save(self.path, self.file_format, partitionBy=self.column)
+
+    def empty(self, partitions: Sequence[str]) -> None:
+        """Overwrite some partitions with nothing, in one job however many they are. Their folders stay.
+
+        Spark overwrites only partitions that get a row, so each gets a placeholder file, which is then taken out.
+        """
+        name = F.split(F.lit("/".join(partitions)), "/")[F.col("id")].alias(self.column)
+        placeholders = self.spark.range(len(partitions)).select(F.lit("").alias("placeholder"), name)
+        placeholders.write.save(self.path, "text", "overwrite", self.column, partitionOverwriteMode="dynamic")
+        files.remove_own(self.spark, self.path, files.part_files(self.spark, self.path, self._names(partitions), ".txt*"))
+
+    def take_files(self, staged: "PartitionedFolder") -> None:
+        """Add the files of all partitions of ``staged`` to the same partitions here, without copying a row."""
+        arriving, present = staged.partitions(), self.partitions()
+        joining = files.part_files(self.spark, staged.path, self._names(arriving & present))
+        files.move_children(self.spark, staged.path, self.path, [*self._names(arriving - present), *joining])
+
+    def _names(self, partitions: Iterable[str]) -> list[str]:
+        return [f"{self.column}={partition}" for partition in sorted(partitions)]

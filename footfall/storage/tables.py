@@ -1,30 +1,30 @@
-"""The two kinds of stored table: partitioned by date, or by the load that wrote the rows.
+"""Stored tables, partitioned by day, by the load that wrote the rows, or by any other column.
 
-A table has one writer at a time. Every write can be repeated after a stop.
+A table has one writer at a time. Every write is seen whole or not at all, and can be repeated after a stop.
 """
 
+import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.functions.dates import month_start, on_days
+from footfall.functions.dates import on_days
 from footfall.operators.calendar import distinct_days
+from footfall.operators.joins import shuffle_partitions
 from footfall.operators.rows import delete_insert
 from footfall.storage import files
 from footfall.storage.partitions import NULL_PARTITION, PartitionedFolder
 
-Grain = Literal["day", "month"]
 Days = Iterable[date | None]
 
-_MONTH = "month"
 _LOAD = "load"
 
 # Up to this many partitions are written straight from the tasks that computed their rows.
@@ -55,107 +55,145 @@ def differing_columns(left: StructType, right: StructType) -> list[str]:
     return sorted({name for name, _ in one ^ other})
 
 
-class LoadTable:
+class StagedTable:
+    """A partitioned table in which one change can span many partitions.
+
+    The rows of a change are written once, beside the table, and noted in the table's journal. From then on
+    readers see the whole change. Its folders are then renamed into place, by the next write if this one stops.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, column: str, file_format: str = "parquet", **options
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._folder = PartitionedFolder(spark, path, column, file_format, options)
+        self._journal = f"{path}/_journal.json"
+
+    def partitions(self, among: Iterable[str] | None = None) -> set[str]:
+        """The partitions that have rows, of all or ``among`` some. None of them is opened."""
+        return {name for _, names in self._visible(among) for name in names}
+
+    def read_partitions(self, among: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. A table that was never written is empty."""
+        settled, *staged = (folder.read(self.schema, names) for folder, names in self._visible(among))
+        return settled.unionByName(*staged) if staged else settled
+
+    def has_applied(self, batch_id: BatchId | None) -> bool:
+        """Whether this batch, or a later one of its writer, was committed."""
+        applied = files.read_note(self.spark, self._journal).get("applied", {})
+        return batch_id is not None and batch_id.number <= applied.get(batch_id.writer, -1)
+
+    def commit(self, rows: DataFrame, replacing: Iterable[str] = (), batch_id: BatchId | None = None) -> None:
+        """Drop the partitions in ``replacing`` and add ``rows``, unless ``batch_id`` was applied before."""
+        if self.has_applied(batch_id):
+            self.complete()
+            return
+        folder = f"_staged/{uuid.uuid4().hex}"
+        # The rows may read an earlier change from where it is staged, so they are written before it moves.
+        self._staged(folder).create(rows)
+        self.complete()
+        journal, replaced = files.read_note(self.spark, self._journal), self.partitions(among=replacing)
+        journal["applied"] = journal.get("applied", {}) | dict([batch_id] if batch_id else [])
+        journal["empty"] = sorted(replaced.union(journal.get("empty", [])) - self._staged(folder).partitions())
+        journal["pending"] = {"folder": folder, "replaced": sorted(replaced)}
+        files.write_note(self.spark, self._journal, journal)
+        self.complete()
+        files.remove_own(self.spark, self.path, [folder])
+
+    def complete(self) -> None:
+        """Move the staged change into place, if there is one. No reader sees a difference."""
+        journal = files.read_note(self.spark, self._journal)
+        if pending := journal.pop("pending", None):
+            if pending["replaced"]:
+                self._folder.empty(pending["replaced"])
+                files.write_note(self.spark, self._journal, {**journal, "pending": {**pending, "replaced": []}})
+            self._folder.take_files(self._staged(pending["folder"]))
+            files.write_note(self.spark, self._journal, journal)
+
+    def _visible(self, among: Iterable[str] | None) -> list[tuple[PartitionedFolder, set[str]]]:
+        among = None if among is None else set(among)
+        journal = files.read_note(self.spark, self._journal)
+        present, pending = self._folder.partitions(among).difference(journal.get("empty", [])), journal.get("pending")
+        if not pending:
+            return [(self._folder, present)]
+        staged = self._staged(pending["folder"])
+        return [(self._folder, present - set(pending["replaced"])), (staged, staged.partitions(among))]
+
+    def _staged(self, folder: str) -> PartitionedFolder:
+        return replace(self._folder, path=f"{self.path}/{folder}")
+
+
+class LoadTable(StagedTable):
     """A table with one partition per named load. Writing a load again replaces it, so reruns add nothing."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options):
-        self.schema = schema
-        self._folder = PartitionedFolder(spark, path, _LOAD, file_format, options)
+        super().__init__(spark, path, schema, _LOAD, file_format, **options)
 
     def loads(self) -> set[str]:
         """The names of the loads that hold rows."""
-        return self._folder.partitions()
+        return self.partitions()
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some loads."""
-        return self._folder.read(self.schema, self._folder.partitions(among=loads))
+        return self.read_partitions(loads)
 
-    def add(self, rows: DataFrame, load: str) -> None:
-        """Store ``rows`` as one load, whole or not at all."""
-        self._write(rows, load, {load})
+    def add(self, rows: DataFrame, load: str, replacing: Iterable[str] = ()) -> None:
+        """Store ``rows`` as one load, and drop the loads in ``replacing`` at the same moment."""
+        self.commit(rows.select(*self.schema.names, F.lit(load).alias(_LOAD)), {load, *replacing})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
-        self._write(rows, "all", self.loads())
-
-    def _write(self, rows: DataFrame, load: str, replacing: set[str]) -> None:
-        self._folder.write(rows.select(*self.schema.names, F.lit(load).alias(_LOAD)), replacing)
-
+        self.add(rows, "all", self.loads())
 
-class DailyTable:
-    """A table whose rows are read and replaced by the day, at a cost that follows the days touched.
 
-    There is one partition per day, or per month where days would make tiny files. ``grain`` applies to
-    a new table; an existing one keeps its own.
+class DailyTable(StagedTable):
+    """A table with one partition per day, which is read and changed at a cost that follows the days touched."""
 
-    An append, or a change that builds on stored rows, can't simply be run again if it stops between two
-    partitions. Its files are therefore staged and noted in the table's journal first. From then on readers
-    see the whole change, and if the writer stops, the next write completes it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str, grain: Grain = "day", **options
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str, **options):
+        super().__init__(spark, path, schema, date_column, **options)
         self.date_column = date_column
-        self._grain = grain
-        self._options = options
-        self._journal = f"{path}/_journal.json"
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of some days. A table that was never written is empty."""
-        if days is None:
-            return self._read_partitions(None)
-        days = set(days)
-        return self._read_partitions(self._partitions_of(days)).where(self._on(days))
+        """All rows, or those of some days."""
+        return self.read_partitions(None if days is None else _partitions_of(days))
 
     def days(self) -> set[date | None]:
         """The days that have rows."""
-        if self._by_month or self._pending():
-            return distinct_days(self.read(), self.date_column)
-        return {None if name == NULL_PARTITION else date.fromisoformat(name) for name in self._folder.partitions()}
+        return {None if name == NULL_PARTITION else date.fromisoformat(name) for name in self.partitions()}
 
     def check_schema(self, batch: DataFrame) -> None:
         """Raise ``SchemaChanged`` unless the batch has the columns of the stored files."""
         expected = self.schema
-        if partitions := self._folder.partitions():
-            expected = self.spark.read.parquet(self._folder.location(min(partitions))).schema
-            if not self._by_month:
-                expected = schemas.schema(expected, **{self.date_column: schemas.DATE})
+        if partitions := self.partitions():
+            first = [folder.location(name) for folder, names in self._visible([min(partitions)]) for name in names]
+            stored = self.spark.read.parquet(*first, recursiveFileLookup=True).schema
+            expected = schemas.schema(stored, **{self.date_column: schemas.DATE})
         self._require_columns(batch, expected)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
         self._require_columns(rows, self.schema)
-        self._complete_pending()
-        self._folder.write(self._arranged(rows), self._folder.partitions())
+        self.commit(self._arranged(rows), self.partitions())
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make the rows of ``days`` those that ``rows`` has for them, if any. Other days stay as they are."""
         self._require_columns(rows, self.schema)
-        self._complete_pending()
-        days = set(days)
-        rows, partitions = rows.where(self._on(days)), self._partitions_of(days)
-        if self._by_month and self._folder.partitions(among=partitions):
-            self.rewrite_days(days, lambda stored: rows)
-        elif days:
-            self._folder.write(self._arranged(rows, partitions), partitions)
+        if days := set(days):
+            self.commit(self._arranged(rows.where(on_days(self.date_column, days)), days), _partitions_of(days))
 
     def append(self, rows: DataFrame, batch_id: BatchId | None = None, days: Days | None = None) -> None:
-        """Add ``rows`` by column name, all of them or none, without reading or rewriting a stored row.
+        """Add ``rows`` by column name, without reading or rewriting a stored row.
 
         Other columns than the stored ones are refused, and a ``batch_id`` that was applied before is
         skipped. Naming the rows' ``days`` saves a shuffle when they are few.
         """
         self.check_schema(rows)
-        if self._is_new(batch_id):
-            self._commit(self._arranged(rows, None if days is None else self._partitions_of(days)), set(), batch_id)
+        self.commit(self._arranged(rows, days), batch_id=batch_id)
 
     def extend_days(self, days: Days, additions: Callable[[DataFrame], DataFrame]) -> None:
         """Append ``additions(stored rows of these days)``, such as those of some new rows that they lack."""
-        self._complete_pending()
         if days := set(days):
             self.append(additions(self.read(days)), days=days)
 
@@ -167,99 +205,45 @@ class DailyTable:
     def rewrite_days(
         self, days: Days, change: Callable[[DataFrame], DataFrame], batch_id: BatchId | None = None
     ) -> None:
-        """Replace the rows of ``days`` by ``change(those rows)``, for all of the days or none.
+        """Replace the rows of ``days`` by ``change(those rows)``.
 
         ``change`` must return rows of these days only. A ``batch_id`` that was applied before is skipped,
         which makes a change that adds or counts rows safe to replay.
         """
-        days = set(days)
-        if not self._is_new(batch_id) or not days:
-            return
-        partitions = self._partitions_of(days)
-        stored = self._read_partitions(partitions)
-        changed = change(stored.where(self._on(days)))
-        self._require_columns(changed, self.schema)
-        if self._by_month:
-            changed = changed.unionByName(stored.where(~self._on(days)))
-        self._commit(self._arranged(changed), self._folder.partitions(among=partitions), batch_id)
-
-    def compact(self, days: Days) -> None:
-        """Merge the small files that many appends to these days have left. No row changes."""
-        self.rewrite_days(days, lambda stored: stored)
-
-    def _is_new(self, batch_id: BatchId | None) -> bool:
-        last_batches = self._complete_pending()
-        return batch_id is None or batch_id.number > last_batches.get(batch_id.writer, -1)
-
-    def _commit(self, arranged: DataFrame, replaced: set[str], batch_id: BatchId | None) -> None:
-        """Stage rows that replace some partitions and add to the others, and publish them."""
-        pending = {"folder": f"_staged/{uuid.uuid4().hex}", "replaced": sorted(replaced)}
-        staged = self._staged(pending)
-        staged.write(arranged)
-        applied = files.read_note(self.spark, self._journal).get("applied", {})
-        if batch_id:
-            applied[batch_id.writer] = batch_id.number
-        files.write_note(self.spark, self._journal, {"applied": applied, "pending": pending})
-        self._complete_pending()
-        file_system, own_folder = files.resolve(self.spark, staged.path)
-        file_system.delete(own_folder, True)
-
-    def _complete_pending(self) -> dict[str, int]:
-        """Publish the staged change, if there is one, and return the last batch of each writer."""
-        journal = files.read_note(self.spark, self._journal)
-        if pending := journal.pop("pending", None):
-            staged, replaced = self._staged(pending), set(pending["replaced"])
-            partitions = staged.partitions()
-            if replaced:
-                self._folder.write(self._partitioned(staged.read(self.schema, partitions & replaced)), replaced)
-            self._folder.take_files(staged, partitions - replaced)
-            files.write_note(self.spark, self._journal, journal)
-        return journal.get("applied", {})
-
-    def _read_partitions(self, wanted: set[str] | None) -> DataFrame:
-        present, pending = self._folder.partitions(among=wanted), self._pending()
-        if not pending:
-            return self._folder.read(self.schema, present)
-        staged = self._staged(pending)
-        settled = self._folder.read(self.schema, present - set(pending["replaced"]))
-        return settled.unionByName(staged.read(self.schema, staged.partitions(among=wanted)))
-
-    def _pending(self) -> dict | None:
-        return files.read_note(self.spark, self._journal).get("pending")
+        if days := set(days):
+            changed = change(self.read(days))
+            self._require_columns(changed, self.schema)
+            self.commit(self._arranged(changed), _partitions_of(days), batch_id)
 
-    def _staged(self, pending: dict) -> PartitionedFolder:
-        return replace(self._folder, path=f"{self.path}/{pending['folder']}")
+    def compact(self, days: Days, target_bytes: int = 128 * 1024**2) -> None:
+        """Merge the files of those of ``days`` that have several, of under an eighth of the target size on average.
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        No row changes, other days' files aren't touched, and a second run finds nothing to do.
+        """
+        self.complete()
+        wanted = {}
+        for partition in self.partitions(among=_partitions_of(days)):
+            sizes = [file.size for file in files.data_files(self.spark, self._folder.location(partition))]
+            if len(sizes) > 1 and 8 * sum(sizes) < len(sizes) * target_bytes:
+                wanted[partition] = math.ceil(sum(sizes) / target_bytes)
+        if wanted:
+            partition = F.coalesce(F.col(self.date_column).cast("string"), F.lit(NULL_PARTITION))
+            count = F.from_json(F.lit(json.dumps(wanted)), "map<string, int>")[partition]
+            rows = self.read_partitions(wanted).withColumn("_file", F.pmod(F.hash(F.input_file_name()), count))
+            tasks = max(shuffle_partitions(self.spark), sum(count for count in wanted.values() if count > 1))
+            self.commit(rows.repartition(tasks, self.date_column, "_file").drop("_file"), wanted)
+
+    def _arranged(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
         rows = rows.selectExpr(*self.schema.names)
-        return rows.withColumn(_MONTH, month_start(self.date_column)) if self._by_month else rows
-
-    def _arranged(self, rows: DataFrame, partitions: set[str] | None = None) -> DataFrame:
-        if partitions is not None and len(partitions) <= _FEW_PARTITIONS:
-            return self._partitioned(rows)
+        if days is not None and len(set(days)) <= _FEW_PARTITIONS:
+            return rows
         # Rebalancing gives a quiet day one file and spreads a very busy one over many tasks.
-        return self._partitioned(rows).hint("rebalance", self._folder.column)
+        return rows.hint("rebalance", self.date_column)
 
     def _require_columns(self, rows: DataFrame, expected: StructType) -> None:
         if columns := differing_columns(rows.schema, expected):
             raise SchemaChanged(self.path, columns)
 
-    def _on(self, days: Days) -> Column:
-        return on_days(self.date_column, days)
-
-    def _partitions_of(self, days: Days) -> set[str]:
-        by_month = self._by_month
-        starts = {day.replace(day=1) if day and by_month else day for day in days}
-        return {day.isoformat() if day else NULL_PARTITION for day in starts}
-
-    @property
-    def _by_month(self) -> bool:
-        return self._folder.column == _MONTH
-
-    @cached_property
-    def _folder(self) -> PartitionedFolder:
-        names = files.child_names(self.spark, self.path)
-        if not names and (pending := self._pending()):
-            names = files.child_names(self.spark, f"{self.path}/{pending['folder']}")
-        by_month = any(name.startswith(f"{_MONTH}=") for name in names) if names else self._grain == "month"
-        return PartitionedFolder(self.spark, self.path, _MONTH if by_month else self.date_column, options=self._options)
+
+def _partitions_of(days: Days) -> set[str]:
+    return {day.isoformat() if day else NULL_PARTITION for day in days}

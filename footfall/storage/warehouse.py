@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.operators.joins import source_bytes
 from footfall.session import side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage.scratch import scratch_folder
-from footfall.storage.tables import DailyTable, Grain, LoadTable
-
-# Below this much input, a day's file would be smaller than is worth opening.
-DAILY_GRAIN_FROM_BYTES = 2 * 1024**3
+from footfall.storage.tables import DailyTable, LoadTable
 
 # Bodies are large and compress tenfold. Small row groups keep a scan from holding gigabytes of them at once.
 _ANSWER_LOG_OPTIONS = {"parquet.block.size": str(16 * 1024**2)}
@@ -40,10 +36,9 @@ def as_stored_visits(visits: DataFrame) -> DataFrame:
 class Warehouse:
     """The tables that the jobs maintain. Each is created by its first write."""
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = "day"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.grain = grain
 
         self.provinces = self.load_table("provinces", schemas.PROVINCES)
         self.districts = self.load_table("districts", schemas.DISTRICTS)
@@ -67,14 +62,13 @@ class Warehouse:
         self.undated_visits = self.load_table("quarantine/undated_visits", schemas.RAW_VISITS)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, *contents: DataFrame) -> "Warehouse":
-        """An empty warehouse for a trial run, partitioned to suit the size of ``contents``."""
-        large = sum(map(source_bytes, contents)) >= DAILY_GRAIN_FROM_BYTES
-        return cls(spark, scratch_folder(spark, "warehouse"), "day" if large else "month")
+    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse for a trial run."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
 
     def daily_table(self, name: str, schema: StructType, date_column: str = "visit_date") -> DailyTable:
         """A table under the root that is partitioned by date."""
-        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column, self.grain)
+        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column)
 
     def load_table(self, name: str, schema: StructType) -> LoadTable:
         """A table under the root that is written in whole loads."""
@@ -127,4 +121,4 @@ class Warehouse:
         side_by_side(self.spark, *(partial(table.compact, days) for table in appended))
 
     def _answer_log(self, name: str, schema: StructType, date_column: str) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column, self.grain, **_ANSWER_LOG_OPTIONS)
+        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column, **_ANSWER_LOG_OPTIONS)

@@ -5,23 +5,21 @@ from contextlib import contextmanager
 
 import pytest
 
-from footfall.storage.partitions import PartitionedFolder
+from footfall.storage import files
 
 
 @contextmanager
 def stopped_at(table_folder: str, written: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before it publishes to a table, or with ``written`` just after."""
+    """Expect the block to fail just before a change to a table counts, or with ``written`` just after."""
+    write_note = files.write_note
 
-    def failing(publish):
-        def publish_or_stop(folder, *arguments):
-            if written or not folder.path.endswith(table_folder):
-                publish(folder, *arguments)
-            if folder.path.endswith(table_folder):
-                raise RuntimeError("stopped on purpose")
-
-        return publish_or_stop
+    def write_or_stop(spark, path: str, content: dict) -> None:
+        stops = path.endswith(f"{table_folder}/_journal.json") and "pending" in content
+        if written or not stops:
+            write_note(spark, path, content)
+        if stops:
+            raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        for method in ("write", "take_files"):
-            patch.setattr(PartitionedFolder, method, failing(getattr(PartitionedFolder, method)))
+        patch.setattr(files, "write_note", write_or_stop)
         yield

@@ -25,7 +25,7 @@ ANALYSES = {"report": REPORTS, "audit": AUDITS, "learn": MODELS}
 
 
 def run(warehouse: Warehouse, *command: str) -> None:
-    assert main(["--warehouse", warehouse.root, "--grain", warehouse.grain, *command]) == 0
+    assert main(["--warehouse", warehouse.root, *command]) == 0
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def one_day(warehouse, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, odd_data, tmp_path_factory) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), "month")
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     run(warehouse, "import-tables", odd_data)
     run(warehouse, "transform")
     return warehouse

@@ -49,75 +49,75 @@ def land(tmp_path):
 
 
 @pytest.fixture
-def monthly(spark, tmp_path, odd_data) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path / "monthly"), "month")
+def seeded(spark, tmp_path, odd_data) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path / "seeded"))
     warehouse.import_lookups(Inputs.read(spark, odd_data))
     return warehouse
 
 
 @pytest.fixture
-def feed(monthly, odd_data, land):
+def feed(seeded, odd_data, land):
     def feed_in_random_halves(start, *names: str, stop_after: str) -> None:
         tables = {name: pq.read_table(f"{odd_data}/{name}.parquet").to_pylist() for name in names}
         for rows in tables.values():
             random.Random(8).shuffle(rows)
-        start(monthly, *(land(name, rows[::2]) for name, rows in tables.items())).awaitTermination()
+        start(seeded, *(land(name, rows[::2]) for name, rows in tables.items())).awaitTermination()
         landings = [land(name, rows[1::2]) for name, rows in tables.items()]
         with stopped_at(stop_after, written=True):
-            start(monthly, *landings).awaitTermination()
-        start(monthly, *landings).awaitTermination()
+            start(seeded, *landings).awaitTermination()
+        start(seeded, *landings).awaitTermination()
 
     return feed_in_random_halves
 
 
-def test_refresh(monthly, feed, odd_data):
+def test_refresh(seeded, feed, odd_data):
     feed(start_refresh, "weather", "visits", stop_after="visit_weather")
-    assert_matches_sql(monthly.district_total.read(), DISTRICT_TOTAL, odd_data)
+    assert_matches_sql(seeded.district_total.read(), DISTRICT_TOTAL, odd_data)
 
 
-def test_forecast_ingest(monthly, feed, odd_data):
+def test_forecast_ingest(seeded, feed, odd_data):
     feed(ingest.start_forecast_ingest, "forecast_responses", stop_after="course_forecasts")
-    assert_matches_sql(ingest.course_forecasts(monthly).read(), LATEST_ANSWERS, odd_data)
+    assert_matches_sql(ingest.course_forecasts(seeded).read(), LATEST_ANSWERS, odd_data)
     rejected = f"SELECT * EXCLUDE (items, records) FROM ({JUDGED_ANSWERS}) WHERE outcome <> 'usable'"
-    assert_matches_sql(monthly.rejected_answers.read(), rejected, odd_data)
+    assert_matches_sql(seeded.rejected_answers.read(), rejected, odd_data)
 
 
-def test_visitor_ingest(monthly, feed, odd_data):
+def test_visitor_ingest(seeded, feed, odd_data):
     feed(ingest.start_visitor_ingest, "visitor_pages", stop_after="published_fetches")
-    assert_matches_sql(ingest.published_fetches(monthly).read().drop("request_date"), FETCHED_VISITS, odd_data)
+    assert_matches_sql(ingest.published_fetches(seeded).read().drop("request_date"), FETCHED_VISITS, odd_data)
 
 
-def test_visit_dedup(monthly, feed, odd_data):
+def test_visit_dedup(seeded, feed, odd_data):
     feed(ingest.start_visit_dedup, "visits", stop_after="distinct_visits")
-    assert_matches_sql(ingest.distinct_visits(monthly).read(), sql.DISTINCT_VISITS, odd_data)
+    assert_matches_sql(ingest.distinct_visits(seeded).read(), sql.DISTINCT_VISITS, odd_data)
 
 
-def test_forecast_board(monthly, feed, odd_data):
+def test_forecast_board(seeded, feed, odd_data):
     feed(summaries.start_forecast_board, "weather", stop_after="forecast_board")
-    assert_matches_sql(summaries.forecast_board(monthly).read(), sql.FORECAST_BOARD, odd_data)
+    assert_matches_sql(summaries.forecast_board(seeded).read(), sql.FORECAST_BOARD, odd_data)
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
-def test_weekly_weather(spark, monthly, feed, odd_data, settings):
+def test_weekly_weather(spark, seeded, feed, odd_data, settings):
     with session_settings(spark, settings):
         feed(summaries.start_weekly_weather, "weather", stop_after="weekly_weather")
-    assert_matches_sql(summaries.weekly_weather(monthly).read().drop("temperature_rows"), sql.WEEKLY_WEATHER, odd_data)
+    assert_matches_sql(summaries.weekly_weather(seeded).read().drop("temperature_rows"), sql.WEEKLY_WEATHER, odd_data)
 
 
-def test_rain_spells(monthly, feed, odd_data):
+def test_rain_spells(seeded, feed, odd_data):
     feed(summaries.start_rain_spells, "weather", stop_after="rain_spells")
-    assert_matches_sql(summaries.rain_spells(monthly).read().drop("end_date"), sql.RAIN_SPELLS, odd_data)
+    assert_matches_sql(summaries.rain_spells(seeded).read().drop("end_date"), sql.RAIN_SPELLS, odd_data)
 
 
-def test_live_fact_pairs_in_time_and_forgets_the_rest(monthly, land, odd_data):
+def test_live_fact_pairs_in_time_and_forgets_the_rest(seeded, land, odd_data):
     tables = {name: pq.read_table(f"{odd_data}/{name}.parquet").to_pylist() for name in ("weather", "visits")}
     arrivals = sorted(((name, row) for name, rows in tables.items() for row in rows), key=lambda a: a[1]["loaded_at"])
     size = len(arrivals) // 4 + 1
     for first in range(0, len(arrivals), size):
         batch = arrivals[first : first + size]
-        query = start_live_fact(monthly, *(land(name, [row for of, row in batch if of == name]) for name in tables))
+        query = start_live_fact(seeded, *(land(name, [row for of, row in batch if of == name]) for name in tables))
         query.awaitTermination()
-    assert_matches_sql(read_live_fact(monthly), sql.LIVE_FACT, odd_data)
+    assert_matches_sql(read_live_fact(seeded), sql.LIVE_FACT, odd_data)
     assert query.lastProgress.stateOperators[0].numRowsTotal < len(arrivals) / 5
 
 

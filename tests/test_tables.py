@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -24,9 +25,9 @@ def rows(spark):
     )
 
 
-@pytest.fixture(params=["day", "month"])
-def daily(request, spark, tmp_path):
-    return DailyTable(spark, str(tmp_path / "table"), SCHEMA, "day", request.param)
+@pytest.fixture
+def daily(spark, tmp_path):
+    return DailyTable(spark, str(tmp_path / "table"), SCHEMA, "day")
 
 
 def labels(frame) -> list[str]:
@@ -60,12 +61,12 @@ def test_a_failing_job_leaves_the_old_rows(daily, rows):
 
 
 @pytest.mark.parametrize("written", [False, True])
-def test_a_stopped_append_is_seen_whole_and_is_not_applied_twice(daily, rows, written):
+def test_a_stopped_append_is_seen_whole_or_not_at_all_and_is_not_applied_twice(daily, rows, written):
     daily.overwrite(rows("a1"))
     with stopped_at("table", written):
         daily.append(rows("b1", "b7"), BatchId("stream", 0))
-    assert labels(daily.read()) == ["a1", "b1", "b7"]
-    assert daily.days() == {june(1), DAYS["7"]}
+    assert labels(daily.read()) == (["a1", "b1", "b7"] if written else ["a1"])
+    assert daily.days() == ({june(1), DAYS["7"]} if written else {june(1)})
     daily.append(rows("b1", "b7"), BatchId("stream", 0))
     assert labels(daily.spark.read.parquet(daily.path)) == ["a1", "b1", "b7"]
 
@@ -73,7 +74,7 @@ def test_a_stopped_append_is_seen_whole_and_is_not_applied_twice(daily, rows, wr
 @pytest.mark.parametrize("rewriting", [False, True])
 def test_a_stop_between_two_partitions_loses_and_doubles_nothing(daily, rows, monkeypatch, rewriting):
     daily.overwrite(rows("a1"))
-    batch, move_files = rows("b1", "b7", "b-"), files.move_files
+    batch, move_children = rows("b1", "b7", "b-"), files.move_children
 
     def add_batch():
         if rewriting:
@@ -81,12 +82,12 @@ def test_a_stop_between_two_partitions_loses_and_doubles_nothing(daily, rows, mo
         else:
             daily.append(batch, BatchId("stream", 0))
 
-    def move_and_stop(*arguments):
-        move_files(*arguments)
+    def move_and_stop(spark, source, target, names):
+        move_children(spark, source, target, names[:1])
         raise OSError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(files, "move_files", move_and_stop)
+        patch.setattr(files, "move_children", move_and_stop)
         add_batch()
     assert labels(daily.read()) == ["a1", "b-", "b1", "b7"]
     add_batch()
@@ -104,6 +105,9 @@ def test_appends_leave_stored_files_alone_until_they_are_compacted(daily, rows):
     assert first < data_files()
     daily.compact([june(1), june(2)])
     assert (len(data_files()), labels(daily.read())) == (1, ["a1", "b1", "c1"])
+    compacted = data_files()
+    daily.compact([june(1)])
+    assert data_files() == compacted
 
 
 def test_batches_are_counted_per_writer(daily, rows):
@@ -128,21 +132,51 @@ def test_a_batch_must_have_the_stored_columns_in_any_order(daily, rows):
     assert labels(daily.read()) == ["a1", "b2"]
 
 
-def test_a_table_keeps_the_grain_it_was_created_with(spark, tmp_path, rows):
-    DailyTable(spark, str(tmp_path), SCHEMA, "day", "month").overwrite(rows("a1"))
-    reopened = DailyTable(spark, str(tmp_path), SCHEMA, "day", "day")
-    reopened.upsert(rows("a1", "a2"), ["label"])
-    assert labels(reopened.read()) == ["a1", "a2"]
-    assert [folder.name for folder in tmp_path.glob("*=*")] == ["month=2024-06-01"]
-
-
-def test_a_stopped_first_append_keeps_its_grain(spark, tmp_path, rows):
-    path = str(tmp_path / "table")
-    with stopped_at("table"):
-        DailyTable(spark, path, SCHEMA, "day", "month").append(rows("a1"))
-    reopened = DailyTable(spark, path, SCHEMA, "day", "day")
-    reopened.append(rows("b2"))
-    assert labels(reopened.read()) == ["a1", "b2"]
+def test_a_replacement_stopped_at_any_step_shows_the_old_table_or_the_new(daily, rows, monkeypatch):
+    def stopping(chore, steps, last_step):
+        def do_or_stop(*arguments):
+            if next(steps) == last_step:
+                raise InterruptedError
+            chore(*arguments)
+
+        return do_or_stop
+
+    seen = []
+    for last_step in itertools.count():
+        daily.overwrite(rows("a1", "a2", "a-"))
+        assert labels(daily.spark.read.parquet(daily.path)) == ["a-", "a1", "a2"]
+        with monkeypatch.context() as patch:
+            steps = itertools.count()
+            for name in ("write_note", "remove_own", "move_children"):
+                patch.setattr(files, name, stopping(getattr(files, name), steps, last_step))
+            try:
+                daily.overwrite(rows("b1", "b3"))
+                break
+            except InterruptedError:
+                seen.append(labels(daily.read()))
+    assert last_step > 4 and seen == [["a-", "a1", "a2"], *[["b1", "b3"]] * (last_step - 1)]
+
+
+def test_a_replacement_takes_as_many_jobs_for_forty_outdated_days_as_for_one(spark, daily, rows):
+    def jobs_to_replace(days: int) -> int:
+        daily.overwrite(spark.range(days).selectExpr("'old' AS label", "date_add('2020-01-01', int(id)) AS day"))
+        spark.sparkContext.setJobGroup(f"replace-{days}", "")
+        daily.overwrite(rows("b1"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replace-{days}"))
+
+    assert jobs_to_replace(40) == jobs_to_replace(1)
+    assert [file.parent.name for file in Path(daily.path).glob("*=*/part-*")] == ["day=2024-06-01"]
+
+
+def test_an_upsert_publishes_the_very_files_that_it_staged(daily, rows):
+    daily.overwrite(rows("a1", "b1"))
+    with stopped_at("table", written=True):
+        daily.upsert(rows("a1", "a2"), ["label"])
+    staged = {file.name for file in Path(daily.path).glob("_staged/*/*/*.parquet")}
+    daily.complete()
+    assert {file.name for file in Path(daily.path).glob("day=*/*.parquet")} == staged
+    assert labels(daily.read()) == ["a1", "a2", "b1"]
 
 
 def test_reading_some_days_opens_only_their_files(spark, tmp_path, rows):
