@@ -17,7 +17,7 @@ from footfall.functions.dates import days_between
 from footfall.jobs import daily, fetch, seeds, transform, visits, weather
 from footfall.session import build_session
 from footfall.sources.feed_client import FeedService
-from footfall.sources.history import export_history
+from footfall.sources.history_store import open_history, publish_history
 from footfall.sources.inputs import Inputs
 from footfall.storage.tables import DailyTable
 from footfall.storage.warehouse import Warehouse
@@ -179,8 +179,13 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 
 def _export_history(warehouse: Warehouse, options: Options) -> None:
-    """Write the raw visitor table into a folder as history CSV files."""
-    export_history(warehouse.visits.read(), options.folder)
+    """Write the raw visitor table into a folder as history CSV files, in place of those that it came from."""
+    visits.export_visits(warehouse, options.folder)
+
+
+def _publish_history(warehouse: Warehouse, options: Options) -> None:
+    """Publish the history to a folder without atomic renames, such as one in an object store."""
+    publish_history(open_history(warehouse.spark, options.history), options.folder)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
@@ -241,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, *_PERIOD)
     _add_streams(command("stream", _stream))
     command("export-history", _export_history, "folder")
+    command("publish-history", _publish_history, "folder", "--history")
     command("sql", _sql, "statement", "--output")
     _add_analyses(command("report", _analyse, about="Compute a report from the stored tables."), catalog.REPORTS)
     _add_analyses(command("audit", _analyse, about="Look for faults in the stored tables."), catalog.AUDITS)

@@ -12,7 +12,8 @@ from footfall.operators.calendar import distinct_days
 from footfall.operators.joins import join_lookup
 from footfall.plans.current_visits import COUNT_KEY, current_visits, merge_counts, refetched_counts
 from footfall.session import side_by_side
-from footfall.sources.history import History, accepted_rows, rejected_lines
+from footfall.sources.history import EXPORT, History, accepted_rows, export_history, rejected_lines
+from footfall.sources.history_store import open_history
 from footfall.sources.inputs import read_tables
 from footfall.sources.visitor_feed import (
     COMPLETE,
@@ -46,7 +47,8 @@ def ingest_visits(
     """The daily visitor load: add the fetches from ``start`` to ``end`` to the history, then load from it.
 
     The raw table is replaced by the whole history, or with ``incremental`` extended by what is new in it.
-    Returns the days for which the feed delivered nothing.
+    Returns the days for which the feed delivered nothing. A missing history counts as empty, but if the feed
+    has no records either, this raises ``MissingHistory`` and leaves the table alone.
     """
     failed_days = save_fetches(warehouse, pages, history_dir, start, end)
     load = extend_visits if incremental else reload_visits
@@ -62,7 +64,9 @@ def save_fetches(
     The fetches of a new load are listed before its files appear, and a list counts only if its files
     exist. Wherever a run stops, the next one therefore adds each fetch exactly once.
     """
-    history = History(warehouse.spark, history_dir)
+    history = open_history(warehouse.spark, history_dir)
+    if history.folder != history_dir:
+        raise ValueError(f"{history_dir} is a published store; ingest into the history that is published to it")
     parsed = materialize(parse_pages(pages.where(in_period("request_date", start, end))), "pages")
     walk = materialize(walk_pages(parsed), "walk")
 
@@ -82,10 +86,10 @@ def save_fetches(
 def reload_visits(warehouse: Warehouse, history_dir: str, strict: bool = False) -> None:
     """Replace the raw visitor table by a typed load of the history, quarantining the lines that don't load.
 
-    With ``strict``, one such line fails the load and the table stays as it was.
+    A missing history fails the load, and so does one such line with ``strict``. The table then stays as it was.
     """
-    history = History(warehouse.spark, history_dir)
-    contents, checked = _contents(history), history.read()
+    history = open_history(warehouse.spark, history_dir)
+    contents, checked = history.required_contents(), history.read()
     warehouse.rejected_lines.overwrite(rejected_lines(checked))
     if rejected := warehouse.rejected_lines.read().count():
         if strict:
@@ -93,23 +97,43 @@ def reload_visits(warehouse: Warehouse, history_dir: str, strict: bool = False)
         log.warning("quarantined %d lines of %s", rejected, history_dir)
     files.write_note(warehouse.spark, _loaded_note(warehouse), {})
     warehouse.visits.overwrite(accepted_rows(checked))
-    files.write_note(warehouse.spark, _loaded_note(warehouse), contents)
+    _note_loaded(warehouse, contents, BatchId(f"history-{uuid.uuid4().hex}", 0), contents)
 
 
 def extend_visits(warehouse: Warehouse, history_dir: str) -> None:
-    """Append the history's new loads to the raw visitor table, at a cost that follows them alone.
+    """Append the history's new loads and deliveries to the raw visitor table, reading no others.
 
-    This equals a reload as long as no file was edited and nothing else wrote to the table. It does reload
-    if the last reload didn't finish, read another folder, or saw other files from outside.
+    This equals a reload as long as nothing else wrote to the table. It does reload if the last reload didn't
+    finish or read another folder, or if a file that was loaded has since been changed or removed.
     """
-    history = History(warehouse.spark, history_dir)
-    loaded, contents = files.read_note(warehouse.spark, _loaded_note(warehouse)), _contents(history)
-    if loaded.get("source") != contents["source"] or not set(loaded["loads"]) <= set(contents["loads"]):
+    history = open_history(warehouse.spark, history_dir)
+    contents = history.required_contents()
+    loaded, batch_id = _loaded(warehouse)
+    if batch_id is None or not loaded.items() <= contents.items():
         reload_visits(warehouse, history_dir)
-        return
-    for load in sorted(set(contents["loads"]) - set(loaded["loads"])):
-        warehouse.visits.append(accepted_rows(history.read_loads([load])), BatchId(load, 0))
-    files.write_note(warehouse.spark, _loaded_note(warehouse), contents)
+    elif new := contents.keys() - loaded.keys():
+        checked = history.read(new)
+        warehouse.rejected_lines.add(rejected_lines(checked), str(batch_id))
+        _note_loaded(warehouse, loaded, batch_id, contents)
+        warehouse.visits.append(accepted_rows(checked), batch_id)
+    warehouse.visits.complete()
+
+
+def export_visits(warehouse: Warehouse, folder: str) -> None:
+    """Write the raw visitor table as history files, in place of the loads of that folder that it was loaded from.
+
+    Their fetches still count as saved, so neither an ingest nor a reload doubles a row afterwards. A load that
+    the table doesn't hold yet stays beside the export.
+    """
+    history, contained = History(warehouse.spark, folder), set()
+    if loads := history.loads():
+        held = dict(_loaded(warehouse)[0].items() & history.required_contents().items())
+        contained = {load for load in loads if load.startswith(EXPORT) or history.entry_of(load) in held}
+        if not held and contained != loads:
+            raise ValueError(f"the raw visitor table wasn't loaded from {folder}; reload it, or export elsewhere")
+    export = f"{EXPORT}-{uuid.uuid4().hex}"
+    warehouse.saved_fetches.add(warehouse.saved_fetches.read(contained), export)
+    export_history(warehouse.visits.read(), folder, contained, export)
 
 
 def replace_visit_days(warehouse: Warehouse, pages: DataFrame, load: str) -> None:
@@ -158,8 +182,20 @@ def merge_refetched_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.current_counts.read()
 
 
-def _contents(history: History) -> dict[str, list[str]]:
-    return {"source": [history.folder, *history.deliveries()], "loads": sorted(history.loads())}
+def _loaded(warehouse: Warehouse) -> tuple[dict[str, str], BatchId | None]:
+    """The history entries that the raw visitor table holds, and the batch that would extend it."""
+    note = files.read_note(warehouse.spark, _loaded_note(warehouse))
+    if "batch" not in note:
+        return {}, None
+    batch_id = BatchId(*note["batch"])
+    if warehouse.visits.has_applied(batch_id):
+        return note["after"], batch_id._replace(number=batch_id.number + 1)
+    return note["before"], batch_id
+
+
+def _note_loaded(warehouse: Warehouse, before: dict[str, str], batch_id: BatchId, after: dict[str, str]) -> None:
+    """Note what the table holds before and after a batch. The table itself knows if that batch was applied."""
+    files.write_note(warehouse.spark, _loaded_note(warehouse), {"before": before, "batch": batch_id, "after": after})
 
 
 def _loaded_note(warehouse: Warehouse) -> str:

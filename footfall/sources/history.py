@@ -7,9 +7,10 @@ A history folder holds two kinds of file, all UTF-8 with a header:
 * Files that this library adds lie in ``load=<name>`` folders. Their quoted fields may hold line breaks,
   which rules out splitting, so their size is limited when they are written.
 
-Adding to the history never touches a file that is already there.
+Adding to the history never touches a file that is already there. Only an export replaces loads.
 """
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.dates import day_key
-from footfall.functions.parsing import empty_as_null, parse_count, parse_day
+from footfall.functions.parsing import empty_as_null, is_count, parse_count, parse_day
 from footfall.operators.joins import join_lookup
 from footfall.operators.rows import stack, with_computed_once
 from footfall.sources.inputs import read_table
@@ -30,6 +31,7 @@ from footfall.storage.tables import LoadTable
 HEADER = ("signguCode", "signguNm", "daywkDivNm", "touDivNm", "touNum", "baseYmd")
 
 PADDED = "padded"
+EXPORT = "export"
 RECORDS_PER_FILE = 2_000_000
 
 _FIELDS = schemas.schema(**dict.fromkeys(HEADER, schemas.TEXT))
@@ -37,12 +39,18 @@ _WANTED_FIELDS = f'^(?:(?:"[^"]*"|[^",])*+,){{{len(HEADER)}}}'
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Without another comment character, the writer would quote a first field that starts with '#'.
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n", "comment": "\0"}
+_LOAD_PREFIX = "load="
+
+
+class MissingHistory(FileNotFoundError):
+    """A job that would replace something by the history found none."""
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Read each ``line_text`` as a record, adding ``field_count``, ``problem`` and the raw visitor columns.
 
-    A short line is padded with nulls and loads. Any other problem rejects the line.
+    A short line is padded with nulls and loads. Any other problem rejects the line. ``visitors`` keeps its
+    fraction, and ``whole_visitors`` is cut from the text itself, so that no rounding can carry it up.
     """
     line = F.col("line_text")
     has_quotes = line.contains('"')
@@ -57,8 +65,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
-    """The raw visitor rows of the checked lines that load."""
-    return checked.where(F.col("problem").isNull() | (F.col("problem") == PADDED)).select(*schemas.RAW_VISITS.names)
+    """The raw visitor rows of the checked lines that load, their counts cut toward zero."""
+    accepted = checked.where(F.col("problem").isNull() | (F.col("problem") == PADDED))
+    return accepted.withColumn("visitors", F.col("whole_visitors")).select(*schemas.RAW_VISITS.names)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -80,22 +89,46 @@ class History:
         self._added = LoadTable(spark, folder, _FIELDS, "csv", maxRecordsPerFile=RECORDS_PER_FILE, **_FILE_OPTIONS)
 
     def deliveries(self) -> list[str]:
-        """The paths of the files, or folders of files, that came from outside."""
-        return [f"{self.folder}/{name}" for name in files.child_names(self.spark, self.folder) if "=" not in name]
+        """The names of the files, or folders of files, that came from outside."""
+        return [name for name in files.child_names(self.spark, self.folder) if "=" not in name]
 
     def loads(self) -> set[str]:
         """The names of the loads added so far."""
         return self._added.loads()
 
-    def add(self, visits: DataFrame, load: str) -> None:
-        """Save raw visitor rows as one load, whole or not at all, replacing a load of the same name."""
-        text = visits.withColumn("visit_date", day_key("visit_date"))
-        fields = [empty_as_null(F.col(name).cast("string")) for name in schemas.RAW_VISITS.names]
-        self._added.add(text.select(*fields).toDF(*HEADER), load)
-
-    def read(self) -> DataFrame:
-        """Every record of every file, checked as by ``check_lines``. Only problems keep their text and number."""
-        return stack(self._delivered(), self.read_loads())
+    @staticmethod
+    def entry_of(load: str) -> str:
+        """The name under which a load stands in the folder."""
+        return _LOAD_PREFIX + load
+
+    def required_contents(self) -> dict[str, str]:
+        """Each delivery and load as an entry, with a digest of its files' paths, sizes and times of change.
+
+        Raises ``MissingHistory`` if there is none, as when the folder's name was mistyped.
+        """
+        self._added.complete()
+        entries = [*self.deliveries(), *map(self.entry_of, self.loads())]
+        if not entries:
+            raise MissingHistory(f"there is no history in {self.folder}")
+        listings = (files.data_files(self.spark, f"{self.folder}/{entry}") for entry in entries)
+        return {entry: hashlib.sha256(repr(listing).encode()).hexdigest() for entry, listing in zip(entries, listings)}
+
+    def add(self, visits: DataFrame, load: str, replacing: Iterable[str] = ()) -> None:
+        """Save raw visitor rows as one load, whole or not at all, in place of its namesake and of ``replacing``."""
+        self._added.add(_as_fields(visits), load, replacing)
+
+    def write_afresh(self, visits: DataFrame) -> None:
+        """Save raw visitor rows as the export of a folder that nobody reads yet, whatever a stop has left of it."""
+        writer = _as_fields(visits).write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_FILE_OPTIONS)
+        writer.csv(f"{self.folder}/{self.entry_of(EXPORT)}", "overwrite")
+
+    def read(self, entries: Iterable[str] | None = None) -> DataFrame:
+        """The records of all entries or some, checked as by ``check_lines``. Only problems keep text and number."""
+        if entries is None:
+            return stack(self._delivered(self.deliveries()), self.read_loads())
+        entries = sorted(entries)
+        loads = [entry.removeprefix(_LOAD_PREFIX) for entry in entries if entry.startswith(_LOAD_PREFIX)]
+        return stack(self._delivered(entry for entry in entries if "=" not in entry), self.read_loads(loads))
 
     def read_loads(self, loads: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but only the added loads, all or some."""
@@ -112,8 +145,8 @@ class History:
         )
         return table.read([load]).select(F.coalesce("line_text", "only_field").alias("line_text"))
 
-    def _delivered(self) -> DataFrame:
-        paths = self.deliveries()
+    def _delivered(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in names]
         if not paths:
             return empty_frame(self.spark, schemas.REJECTED_LINES)
         lines = self.spark.read.text(paths, recursiveFileLookup=True).select(
@@ -127,11 +160,17 @@ class History:
         return _records_of_files(materialize(_without_sound_text(check_lines(lines)), "history"))
 
 
-def export_history(visits: DataFrame, folder: str) -> DataFrame:
-    """Write raw visitor rows as history files in place of any earlier export, and return the records' text."""
+def export_history(visits: DataFrame, folder: str, contained: Iterable[str] = (), load: str = EXPORT) -> DataFrame:
+    """Write raw visitor rows as history files, and return the records' text.
+
+    They replace any earlier export and the loads ``contained`` in them. A folder with files from outside is
+    refused, since those would stay and a reload would count their rows twice.
+    """
     history = History(visits.sparkSession, folder)
-    history.add(visits, "export")
-    return history.written_records("export")
+    if history.deliveries():
+        raise FileExistsError(f"{folder} holds files from outside; export to another folder")
+    history.add(visits, load, [*contained, *(name for name in history.loads() if name.startswith(EXPORT))])
+    return history.written_records(load)
 
 
 def sink_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +189,11 @@ def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(check_lines(record_lines(read_table(spark, data_dir, "history_lines"))))
 
 
+def _as_fields(visits: DataFrame) -> DataFrame:
+    text = visits.withColumn("visit_date", day_key("visit_date"))
+    return text.select(*(empty_as_null(F.col(name).cast("string")) for name in schemas.RAW_VISITS.names)).toDF(*HEADER)
+
+
 def _records_of_files(checked: DataFrame) -> DataFrame:
     """Drop empty lines and each file's first, and number the problems. The sound lines need no shuffle."""
     is_sound = F.col("problem").isNull()
@@ -171,7 +215,12 @@ def _records_of_files(checked: DataFrame) -> DataFrame:
 
 def _typed(records: DataFrame, open_quote: Column) -> DataFrame:
     text = {name: empty_as_null(f"fields.{field}") for name, field in zip(schemas.RAW_VISITS.names, HEADER)}
-    values = {**text, "visitors": parse_count(text["visitors"]), "visit_date": parse_day(text["visit_date"])}
+    values = {
+        **text,
+        "visitors": F.when(is_count(text["visitors"]), text["visitors"].try_cast("double")),
+        "whole_visitors": parse_count(text["visitors"]),
+        "visit_date": parse_day(text["visit_date"]),
+    }
     signs = {"open": open_quote, "has_count": text["visitors"].isNotNull(), "has_date": text["visit_date"].isNotNull()}
     problem = (
         F.when(F.col("open"), "open_quote")

@@ -6,13 +6,18 @@ import pytest
 from footfall.jobs.daily import daily_refresh, recover_failed_load
 from footfall.jobs.visits import (
     RejectedHistory,
+    export_visits,
     ingest_visits,
     merge_refetched,
     reload_visits,
     replace_visit_days,
+    save_fetches,
     store_current_counts,
 )
 from footfall.jobs.weather import ingest_weather
+from footfall.sources.history import History, MissingHistory
+from footfall.sources.history_store import publish_history
+from footfall.storage import files
 from footfall.storage.warehouse import as_stored_visits, as_stored_weather
 from tests.builders import (
     CLOSING,
@@ -71,7 +76,7 @@ def test_a_restarted_visitor_ingest_adds_each_fetch_once(spark, warehouse, tmp_p
     assert bag(warehouse.visits.read(), "visitors") == {1: 2, 2: 1}
 
 
-def test_an_incremental_visitor_ingest_appends_once_and_reloads_after_a_delivery(spark, warehouse, history):
+def test_an_incremental_visitor_ingest_appends_once_and_reloads_after_an_edit(spark, warehouse, history):
     def ingest(fetches: int) -> Counter:
         log = [row for fetch_id in range(1, fetches + 1) for row in whole_fetch(fetch_id, record(fetch_id))]
         ingest_visits(warehouse, table(spark, "visitor_pages", log), str(history), incremental=True)
@@ -85,6 +90,62 @@ def test_an_incremental_visitor_ingest_appends_once_and_reloads_after_a_delivery
     assert first_files < set(Path(warehouse.visits.path).glob("*/*.parquet"))
     (history / "more.csv").write_text(OLD_HISTORY)
     assert ingest(2) == Counter([26, 26, 1, 2])
+    assert first_files < set(Path(warehouse.visits.path).glob("*/*.parquet"))
+    assert warehouse.rejected_lines.read().count() == 2
+    (history / "old.csv").write_text(OLD_HISTORY.replace("26.46", "3"))
+    assert ingest(2) == Counter([3, 26, 1, 2])
+
+
+def test_the_history_keeps_fractions_until_it_is_loaded(spark, warehouse, history):
+    (history / "old.csv").write_text(OLD_HISTORY.replace("many", "999999999999999.99"))
+    assert bag(History(spark, str(history)).read(), "visitors") == Counter([26.46, 1e15])
+    reload_visits(warehouse, str(history))
+    assert bag(warehouse.visits.read(), "visitors") == Counter([26, 999_999_999_999_999])
+
+
+def test_a_mistyped_history_fails_and_leaves_the_table_alone(spark, warehouse, history, tmp_path):
+    reload_visits(warehouse, str(history))
+    mistyped, no_records = str(tmp_path / "histroy"), table(spark, "visitor_pages", [page(1, 1, CLOSING)])
+    for job in (reload_visits, recover_failed_load, lambda *given: ingest_visits(given[0], no_records, given[1])):
+        with pytest.raises(MissingHistory):
+            job(warehouse, mistyped)
+    assert bag(warehouse.visits.read(), "visitors") == {26: 1}
+
+
+def test_an_export_into_the_history_doubles_and_loses_nothing(spark, warehouse, history, tmp_path):
+    folder, first = str(tmp_path / "own"), whole_fetch(1, record("1"), record("1"))
+    both = table(spark, "visitor_pages", first + whole_fetch(2, record("2")))
+    ingest_visits(warehouse, table(spark, "visitor_pages", first), folder)
+    save_fetches(warehouse, both, folder)
+    for _ in range(2):
+        export_visits(warehouse, folder)
+        ingest_visits(warehouse, both, folder)
+        assert bag(warehouse.visits.read(), "visitors") == {1: 2, 2: 1}
+    assert len(History(spark, folder).loads()) == 1
+    with pytest.raises(FileExistsError):
+        export_visits(warehouse, str(history))
+
+
+def test_a_stopped_publication_leaves_the_old_history_and_a_restart_publishes_once(spark, warehouse, history, monkeypatch):
+    source, store = History(spark, str(history)), history.parent / "store"
+
+    def published() -> Counter:
+        reload_visits(warehouse, str(store))
+        return bag(warehouse.visits.read(), "visitors")
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    publish_history(source, str(store))
+    (history / "more.csv").write_text(OLD_HISTORY)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_marker", stop)
+        publish_history(source, str(store))
+    assert published() == {26: 1}
+    publish_history(source, str(store))
+    content = set(store.rglob("*"))
+    publish_history(source, str(store))
+    assert published() == {26: 2} and set(store.rglob("*")) == content
 
 
 def test_a_strict_reload_leaves_the_table_as_it_was(spark, warehouse, history):
