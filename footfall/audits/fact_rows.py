@@ -1,6 +1,6 @@
 """Audits of the fact. They count its rows by multiplying the counts of its sides, without building it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import place_key, row_key
@@ -8,9 +8,11 @@ from footfall.operators.joins import join_large, join_lookup
 from footfall.operators.rows import stack
 from footfall.plans.dimension import listings_per_place, spots_with_district
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts, visits_per_place_day
+from footfall.schemas import MEASURES
 from footfall.sources.inputs import Inputs
 
 BEHIND = "behind"
+REVISED = "revised"
 
 _FACT_ROWS = "sum(forecast_rows * listings * visit_rows) AS fact_rows"
 
@@ -105,21 +107,36 @@ def late_fact_rows(inputs: Inputs) -> DataFrame:
 def fact_drift(stored_fact: DataFrame, inputs: Inputs) -> DataFrame:
     """Per day, the rows that a stored fact holds against those that the raw tables would give now.
 
-    A day's ``status`` is 'current' if they agree and 'absent' if the next transform will load it. It is
-    'behind' if late rows wait for a backfill, and 'ahead' if the raw tables or lookups have lost rows since.
+    A day's ``status`` is 'current' if they agree and 'absent' if the next transform will load it. It is 'behind'
+    if late rows wait for a backfill, 'revised' if as many rows now have other values, and 'ahead' if the raw
+    tables or lookups have lost rows since.
+
+    Values are compared by a checksum, the sum over rows of a forecast's hash times its count's hash. As a sum of
+    products it follows from sums over each side, so the fact still isn't built.
     """
-    spot_days = _count_forecasts(timed_forecasts(inputs.weather), ["spot_name", "visit_date"])
+    of_forecast, of_visit = _hash("spot_name", "forecast_hour", *MEASURES), _hash("visitors", "visitor_type", "weekday_name")
+    spot_days = timed_forecasts(inputs.weather).groupBy("spot_name", "visit_date")
+    spot_days = spot_days.agg(F.count("*").alias("forecast_rows"), F.sum(of_forecast).alias("forecast_sum"))
     placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
-    forecasts = placed.groupBy(*PLACE_DAY).agg(F.expr("sum(forecast_rows * listings) AS listed_forecasts"))
-    pairs = join_large(forecasts, visits_per_place_day(inputs.visits, inputs.districts), PLACE_DAY)
+    forecasts = placed.groupBy(*PLACE_DAY).agg(
+        F.expr("sum(forecast_rows * listings) AS forecast_rows"), F.expr("sum(forecast_sum * listings) AS forecast_sum")
+    )
+    visits = located_visits(inputs.visits, inputs.districts).groupBy(*PLACE_DAY)
+    visits = visits.agg(F.count("*").alias("visit_rows"), F.sum(of_visit).alias("visit_sum"))
     sides = stack(
-        stored_fact.selectExpr("visit_date", "1L AS stored_rows", "0L AS due_rows"),
-        pairs.selectExpr("visit_date", "0L AS stored_rows", "listed_forecasts * visit_rows AS due_rows"),
+        stored_fact.select("visit_date", F.lit(1).alias("stored_rows"), (of_forecast * of_visit).alias("checksum")),
+        join_large(forecasts, visits, PLACE_DAY).selectExpr(
+            "visit_date", "forecast_rows * visit_rows AS due_rows", "-forecast_sum * visit_sum AS checksum"
+        ),
+    )
+    stored, due = F.zeroifnull(F.sum("stored_rows")), F.zeroifnull(F.sum("due_rows"))
+    status = (
+        F.when(stored == due, F.when(F.sum("checksum") == 0, "current").otherwise(REVISED))
+        .when(stored == 0, "absent")
+        .when(stored < due, BEHIND)
+        .otherwise("ahead")
     )
-    stored, due = F.col("stored_rows"), F.col("due_rows")
-    status = F.when(stored == due, "current").when(stored == 0, "absent").when(stored < due, BEHIND).otherwise("ahead")
-    days = sides.groupBy("visit_date").agg(F.sum(stored).alias("stored_rows"), F.sum(due).alias("due_rows"))
-    return days.withColumn("status", status)
+    return sides.groupBy("visit_date").agg(stored.alias("stored_rows"), due.alias("due_rows"), status.alias("status"))
 
 
 def audit_forecast_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +156,8 @@ def audit_late_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_forecasts(forecasts: DataFrame, keys: list[str]) -> DataFrame:
     return forecasts.groupBy(*keys).agg(F.count("*").alias("forecast_rows"))
+
+
+def _hash(*columns: str) -> Column:
+    """A hash that also tells which columns are null, as a number whose sums and products are exact."""
+    return F.hash(*columns, *map(F.isnull, columns)).cast("decimal(10)")

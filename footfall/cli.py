@@ -46,6 +46,7 @@ _OPTIONS = {
     "--history": {"required": True, "help": "folder of the visitor history CSV files"},
     "--incremental": {"action": "store_true", "help": "load only what is new in the history, not all of it"},
     "--strict": {"action": "store_true", "help": "fail on a history line that can't be loaded"},
+    "--integer-means": {"action": argparse.BooleanOptionalAction, "help": "cut means of integers; by default as before"},
     "--visitor-url": {"required": True, "help": "its key is read from FOOTFALL_VISITOR_KEY"},
     "--forecast-url": {"required": True, "help": "its key is read from FOOTFALL_FORECAST_KEY"},
     "--output": {"help": "new Parquet folder for the result; by default its first rows are printed"},
@@ -145,7 +146,7 @@ def _recover(warehouse: Warehouse, options: Options) -> None:
 
 def _transform(warehouse: Warehouse, options: Options) -> None:
     """Add unseen days to the fact and bring the dimension and marts up to date."""
-    transform.transform(warehouse)
+    transform.transform(warehouse, integer_means=options.integer_means)
 
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
@@ -154,7 +155,7 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
 
 
 def _catch_up(warehouse: Warehouse, options: Options) -> None:
-    """Recompute only those loaded days of the period for which late rows have arrived."""
+    """Recompute only those loaded days of the period for which rows have arrived late or were revised."""
     transform.catch_up(warehouse, days_between(options.start, options.end))
 
 
@@ -239,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replace-days", _replace_days, *_PERIOD)
     command("reload-visits", _reload_visits, "--history", "--strict")
     command("recover", _recover, "--history", "--strict")
-    command("transform", _transform)
+    command("transform", _transform, "--integer-means")
     command("backfill", _backfill, *_PERIOD)
     command("catch-up", _catch_up, *_PERIOD)
     command("rebuild", _rebuild)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.transform import transform
+from footfall.jobs.transform import invalidate_marts, transform
 from footfall.session import side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.sources.seeds import HEADERS, read_seed
@@ -27,5 +27,6 @@ def reseed_and_transform(warehouse: Warehouse, lookups: Mapping[str, DataFrame],
 
     ``raw`` supplies the two raw tables where they are kept outside the warehouse.
     """
+    invalidate_marts(warehouse)
     warehouse.replace_lookups(**lookups)
     transform(warehouse, warehouse.with_lookups(raw.weather, raw.visits) if raw else None)

@@ -2,21 +2,23 @@
 
 The fact is incremental. One stored row closes its day, so rows that arrive later wait for a backfill,
 while a day that is absent loads however old it is. The marts group by day, so they are recomputed only
-for the days that changed, or in full when the dimension did.
+for the days that changed, and for those that hold a spot whose listings changed.
 """
 
 import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.audits.fact_rows import BEHIND, fact_drift
+from footfall.audits.fact_rows import BEHIND, REVISED, fact_drift
 from footfall.functions.dates import days_between
 from footfall.functions.keys import row_key
 from footfall.operators.calendar import distinct_days
+from footfall.operators.joins import join_lookup
 from footfall.operators.rows import delete_insert, stack
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact
@@ -24,20 +26,34 @@ from footfall.plans.marts import by_visitor_type, district_total
 from footfall.session import side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage import files
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, scratch_tables
 from footfall.storage.tables import SchemaChanged
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def transform(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]:
+@dataclass(frozen=True)
+class _Progress:
+    """What the marts still owe, and which kind of means they hold or are about to."""
+
+    owes_all_days: bool = True
+    stale_days: set[date] = field(default_factory=set)
+    integer_means: bool = False
+
+
+def transform(warehouse: Warehouse, inputs: Inputs | None = None, integer_means: bool | None = None) -> set[date]:
     """Add the unseen days to the fact, bring the dimension and marts up to date, and return those days.
 
     This serves the first run and all later ones. Like the other jobs here, it reads the warehouse's own
     raw tables and lookups unless it is given ``inputs``.
+
+    ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do. The choice lasts
+    until another is made, and changing it restates all days of the marts, so that they never mix both kinds.
     """
     days = extend_fact(warehouse, inputs)
+    if integer_means not in (None, _read_progress(warehouse).integer_means):
+        _note_progress(warehouse, owes_all_days=True, integer_means=integer_means)
     store_dimension(warehouse, inputs)
     refresh_marts(warehouse)
     return days
@@ -49,13 +65,13 @@ def backfill(warehouse: Warehouse, start: date, end: date, inputs: Inputs | None
 
 
 def catch_up(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None = None) -> set[date]:
-    """Recompute those loaded ones of ``days`` for which late rows have arrived, and return them.
+    """Recompute those loaded ones of ``days`` for which rows have arrived late or were revised, and return them.
 
-    Finding them takes only counts. A day whose raw rows have since been lost is left as it is.
+    Finding them takes only counts and checksums. A day whose raw rows have since been lost is left as it is.
     """
     days = set(days)
     drift = fact_drift(warehouse.visit_weather.read(days), (inputs or warehouse).on_days(days))
-    behind = distinct_days(drift.where(F.col("status") == BEHIND), "visit_date")
+    behind = distinct_days(drift.where(F.col("status").isin(BEHIND, REVISED)), "visit_date")
     recompute_days(warehouse, behind, inputs)
     return behind
 
@@ -69,7 +85,7 @@ def recompute_days(warehouse: Warehouse, days: Iterable[date], inputs: Inputs |
 
 def rebuild(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
     """Build all four tables anew, as after a change of their columns."""
-    _write_progress(warehouse, dimension=None, stale_days=set())
+    invalidate_marts(warehouse)
     warehouse.visit_weather.overwrite(build_fact(inputs or warehouse.on_days()))
     store_dimension(warehouse, inputs)
     refresh_marts(warehouse)
@@ -139,22 +155,26 @@ def store_dimension(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
     warehouse.spot_dim.overwrite(spot_dimension(lookups.spots, lookups.districts, lookups.provinces))
 
 
+def invalidate_marts(warehouse: Warehouse) -> None:
+    """Have the next refresh build the marts for all days."""
+    _note_progress(warehouse, owes_all_days=True)
+
+
 def refresh_marts(warehouse: Warehouse) -> None:
     """Bring both marts in line with the stored fact and dimension, whichever run left them behind."""
     fact, by_type, total = warehouse.visit_weather, warehouse.by_visitor_type, warehouse.district_total
     spot_dim = warehouse.spot_dim.read()
-    dimension = _fingerprint(spot_dim)
-    built_with, stale_days = _read_progress(warehouse)
-    if dimension != built_with:
+    _follow_listings(warehouse, spot_dim.drop("theme"))
+    progress = _read_progress(warehouse)
+    if progress.owes_all_days:
         log.info("building the marts for all days")
-        _write_progress(warehouse, dimension=None, stale_days=set())
-        by_type.overwrite(by_visitor_type(fact.read(), spot_dim))
+        by_type.overwrite(by_visitor_type(fact.read(), spot_dim, progress.integer_means))
         total.overwrite(district_total(by_type.read()))
-    elif stale_days:
-        log.info("refreshing %d days of the marts", len(stale_days))
-        by_type.replace_days(by_visitor_type(fact.read(stale_days), spot_dim), stale_days)
-        total.replace_days(district_total(by_type.read(stale_days)), stale_days)
-    _write_progress(warehouse, dimension, stale_days=set())
+    elif days := progress.stale_days:
+        log.info("refreshing %d days of the marts", len(days))
+        by_type.replace_days(by_visitor_type(fact.read(days), spot_dim, progress.integer_means), days)
+        total.replace_days(district_total(by_type.read(days)), days)
+    _note_progress(warehouse, owes_all_days=False, stale_days=set())
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -190,23 +210,37 @@ def job_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def _changing_fact(warehouse: Warehouse, batch: DataFrame, days: set[date]) -> Iterator[None]:
     """Check the batch's columns and note its days as stale first, so that no stop hides them from the marts."""
     warehouse.visit_weather.check_schema(batch)
-    dimension, stale_days = _read_progress(warehouse)
-    _write_progress(warehouse, dimension, stale_days | days)
+    _note_stale(warehouse, days)
     yield
     log.info("wrote %d days of the fact", len(days))
 
 
-def _read_progress(warehouse: Warehouse) -> tuple[str | None, set[date]]:
-    """The fingerprint of the dimension that the marts were built with, and the days on which they lag."""
+def _follow_listings(warehouse: Warehouse, listings: DataFrame) -> None:
+    """Note the days that hold a spot whose listings differ from those the marts were built with, then keep these."""
+    built_with = warehouse.load_table("_mart_listings", listings.schema)
+    if not _read_progress(warehouse).owes_all_days:
+        both = stack(listings.withColumn("balance", F.lit(1)), built_with.read().withColumn("balance", F.lit(-1)))
+        changes = both.groupBy(*listings.columns).agg(F.sum("balance").alias("balance")).where("balance != 0")
+        with scratch_tables(warehouse.spark, "listings") as keep:
+            names = keep(changes.select("spot_name"))
+            if names.isEmpty():
+                return
+            affected = join_lookup(warehouse.visit_weather.read(), names, "spot_name", "left_semi")
+            _note_stale(warehouse, distinct_days(affected, "visit_date"))
+    built_with.overwrite(listings)
+
+
+def _read_progress(warehouse: Warehouse) -> _Progress:
     note = files.read_note(warehouse.spark, f"{warehouse.root}/_marts.json")
-    return note.get("dimension"), set(map(date.fromisoformat, note.get("stale_days", [])))
+    stale_days = set(map(date.fromisoformat, note.get("stale_days", [])))
+    return _Progress(note.get("owes_all_days", True), stale_days, note.get("integer_means", False))
 
 
-def _write_progress(warehouse: Warehouse, dimension: str | None, stale_days: set[date]) -> None:
-    note = {"dimension": dimension, "stale_days": sorted(day.isoformat() for day in stale_days - {None})}
+def _note_progress(warehouse: Warehouse, **changes) -> None:
+    progress = replace(_read_progress(warehouse), **changes)
+    note = vars(progress) | {"stale_days": sorted(day.isoformat() for day in progress.stale_days - {None})}
     files.write_note(warehouse.spark, f"{warehouse.root}/_marts.json", note)
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a bag of rows that doesn't depend on their order."""
-    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()[0])
+def _note_stale(warehouse: Warehouse, days: set[date]) -> None:
+    _note_progress(warehouse, stale_days=_read_progress(warehouse).stale_days | days)

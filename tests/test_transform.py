@@ -61,6 +61,41 @@ def test_catching_up_recomputes_only_the_days_that_have_late_rows(spark, warehou
     assert len(untouched) == 6 and data_files(warehouse, "*/visit_date=2024-06-0[13]") == untouched
 
 
+def test_catching_up_notices_revised_values_in_as_many_rows(spark, warehouse):
+    transform(warehouse, inputs(spark, WEATHER, [visit(day=day) for day in (1, 2, 3)]))
+    weather = [*WEATHER[:2], forecast(day=3, humidity=None)]
+    now = inputs(spark, weather, [visit(day=1, visitors=999), visit(day=2), visit(day=3)])
+    assert catch_up(warehouse, map(june, (1, 2, 3)), now) == {june(1), june(3)}
+    assert totals(warehouse) == {1: 999, 2: 100, 3: 100}
+    assert bag(fact_drift(warehouse.visit_weather.read(), now), "status") == {"current": 3}
+
+
+def test_a_changed_lookup_rewrites_only_the_days_of_spots_whose_listings_changed(spark, warehouse):
+    def mart_files_after(*spots: dict) -> set[Path]:
+        raw = [forecast("Pier", day=1), forecast("Ruin", day=2)], [visit(day=1), visit(day=2)]
+        transform(warehouse, inputs(spark, *raw, spots, [district(), district("22000", "Summit")]))
+        return data_files(warehouse, "by_visitor_type/*") | data_files(warehouse, "district_total/*")
+
+    first = mart_files_after(spot("Pier"), spot("Ruin"))
+    assert mart_files_after(spot("Pier", theme="new"), spot("Ruin"), spot("Never forecast")) == first
+    moved = mart_files_after(spot("Pier"), spot("Ruin", "22000"))
+    assert {file.parent.name for file in moved ^ first} == {"visit_date=2024-06-02"}
+    assert bag(warehouse.district_total.read(), "district_code") == Counter(["11000", "22000"])
+
+
+def test_the_kind_of_means_restates_all_days_and_lasts(spark, warehouse):
+    def counted(*days: int):
+        return inputs(spark, WEATHER, [visit(day=day, visitors=count) for day in days for count in (1, 2)])
+
+    transform(warehouse, counted(1))
+    with stopped_at("district_total"):
+        transform(warehouse, counted(1), integer_means=True)
+    transform(warehouse, counted(1, 2))
+    assert totals(warehouse) == {1: 1, 2: 1}
+    transform(warehouse, counted(1, 2), integer_means=False)
+    assert totals(warehouse) == {1: 1.5, 2: 1.5}
+
+
 def test_an_offered_batch_reaches_the_marts_only_with_the_stored_columns(spark, warehouse):
     transform(warehouse, inputs(spark, WEATHER, [visit(day=1)]))
     batch = build_fact(inputs(spark, WEATHER, [visit(day=2, visitors=5)]))
