@@ -68,35 +68,22 @@ def join_fanning_out(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Se
     salts = min(tasks, _MOST_LOOKUP_COPIES)
     # A struct is never null, so the join pushes no filter into ``rows`` that would keep it from sharing a scan.
     salted_key = F.struct(key, SALT)
-    dealt = with_salt(rows, F.lit(True), F.struct(*spread_by), salts).withColumn(SALT, salted_key)
-    copies = with_every_salt(lookup.dropna(subset=key), F.lit(True), salts).withColumn(SALT, salted_key).drop(key)
+    dealt = with_salt(rows, F.struct(*spread_by), salts).withColumn(SALT, salted_key)
+    copies = with_every_salt(lookup.dropna(subset=key), salts).withColumn(SALT, salted_key).drop(key)
     return dealt.repartition(tasks, SALT).join(copies.hint("merge"), SALT).drop(SALT)
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
-    """The values that each hold at least ``share`` of the rows. There are at most ``1 / share`` of them."""
-    counts = rows.groupBy(key).count()
-    hot = counts.where(F.col(key).isNotNull() & (F.col("count") >= share * rows.count()))
-    return sorted(value for value, _ in hot.collect())
+def with_salt(rows: DataFrame, row_id: Column, salts: int, name: str = SALT) -> DataFrame:
+    """Spread the rows over ``salts`` values of a new column.
 
-
-def with_salt(
-    rows: DataFrame, is_hot: Column, row_id: Column, salts: int, is_hot_opposite: Column | None = None
-) -> DataFrame:
-    """Spread the hot rows over ``salts`` values of a salt column; the others get 0.
-
-    ``row_id`` must be the same when a task is retried, and should differ between copies of a row. Where the
-    other side spreads some keys too, ``is_hot_opposite`` names them, and their rows get every salt.
+    ``row_id`` must be the same when a task is retried, and should differ between copies of a row.
     """
-    salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
-    if is_hot_opposite is not None:
-        salt = F.explode(F.when(is_hot_opposite, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(salt)))
-    return rows.withColumn(SALT, salt)
+    return rows.withColumn(name, F.pmod(F.hash(row_id), F.lit(salts)))
 
 
-def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    """The other side of a salted join: each hot row once for every salt, the others once with 0."""
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+def with_every_salt(rows: DataFrame, salts: int, name: str = SALT) -> DataFrame:
+    """The other side of a salted join: each row once for every salt."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

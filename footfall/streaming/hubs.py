@@ -1,9 +1,12 @@
-"""Salting for hub spots and districts. Stateful streams run without the adaptive execution that splits them."""
+"""Salting for hub spots and districts. Stateful streams run without the adaptive execution that splits them.
+
+A hub can appear at any time, so every key is salted by a fixed factor, whatever has landed so far.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import SALT, fits_broadcast, hot_keys, shuffle_partitions, with_every_salt, with_salt
+from footfall.operators.joins import SALT, fits_broadcast, with_every_salt, with_salt
 
 ROW_ID = "row_id"
 
@@ -13,13 +16,8 @@ def with_row_id(landed: DataFrame) -> DataFrame:
     return landed.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
 
-def join_static(stream: DataFrame, lookup: DataFrame, key: str, landed: DataFrame) -> DataFrame:
-    """Join a stream that has row ids to a static lookup.
-
-    A lookup too large to broadcast is shuffled, with the hot keys among the rows ``landed`` so far salted.
-    """
+def join_static(stream: DataFrame, lookup: DataFrame, key: str, salts: int) -> DataFrame:
+    """Join a stream that has row ids to a static lookup, which is shuffled with salts if too large to broadcast."""
     if fits_broadcast(lookup):
         return stream.join(F.broadcast(lookup), key)
-    is_hub, salts = F.col(key).isin(hot_keys(landed, key)), shuffle_partitions(stream.sparkSession)
-    salted = with_salt(stream, is_hub, F.col(ROW_ID), salts)
-    return salted.join(with_every_salt(lookup, is_hub, salts), [key, SALT]).drop(SALT)
+    return with_salt(stream, F.col(ROW_ID), salts).join(with_every_salt(lookup, salts), [key, SALT]).drop(SALT)

@@ -15,12 +15,16 @@ from footfall.operators.rows import unseen_rows
 from footfall.session import side_by_side
 from footfall.sources.forecast_feed import check_answers, last_items, latest_answers, rejected_answers
 from footfall.sources.visitor_feed import accepted_pages, page_visits, parse_pages, walk_pages
-from footfall.storage.tables import BatchId, DailyTable
+from footfall.storage.tables import BatchId, DailyTable, StagedTable
 from footfall.storage.warehouse import Warehouse, as_stored_visits
 from footfall.streaming.landing import Landing, start_batches
 
 FETCHED_VISITS = schemas.schema(schemas.schema(request_date=schemas.DATE, fetch_id=schemas.LONG), schemas.RAW_VISITS)
 
+# Held pages are filed by runs of 64 fetch ids. The remainder bounds the number of folders, whatever the ids are.
+_FETCH_RANGE = "pmod(fetch_id div 64, 16384)"
+_HELD_PAGES = schemas.schema(schemas.PARSED_PAGES, fetch_range=schemas.LONG)
+
 
 def course_forecasts(warehouse: Warehouse) -> DailyTable:
     """One forecast per course and run, from its latest usable answer."""
@@ -60,16 +64,15 @@ def start_visitor_ingest(warehouse: Warehouse, pages: Landing, interval: str | N
     """Maintain ``published_fetches`` from landing pages in any order.
 
     Pages are held in parsed form, and every fetch that a batch touches is walked again. A newer version of
-    a page can so complete, change or withdraw its fetch.
+    a page can so complete, change or withdraw its fetch. A batch opens only the folders of its own fetches.
     """
-    held = warehouse.load_table("held_pages", schemas.PARSED_PAGES)
+    held = StagedTable(warehouse.spark, f"{warehouse.root}/held_pages", _HELD_PAGES, "fetch_range")
     table = published_fetches(warehouse)
 
     def apply(arrived: DataFrame, batch_id: BatchId) -> None:
-        held.add(arrived, str(batch_id))
-        lowest, highest = arrived.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-        # The range lets the scan skip the files of older fetches.
-        nearby = held.read().where(F.col("fetch_id").between(lowest, highest))
+        filed = arrived.withColumn("fetch_range", F.expr(_FETCH_RANGE)).select(*_HELD_PAGES.names)
+        held.commit(filed.hint("rebalance", "fetch_range"), batch_id=batch_id)
+        nearby = held.read_partitions(str(number) for (number,) in filed.select("fetch_range").distinct().collect())
         fetches = arrived.select("fetch_id").distinct()
         touched = join_lookup(nearby, fetches, "fetch_id", "left_semi")
         walk = walk_pages(touched)

@@ -31,10 +31,6 @@ class Landing:
         # By default the source would silently pass over a file that is a week older than the newest one.
         return spark.readStream.schema(schema).options(maxFileAge="36500d", **limits).parquet(self.folder)
 
-    def so_far(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows that have landed up to now."""
-        return spark.read.schema(schema).parquet(self.folder)
-
 
 def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
     """Where the stream of that name keeps its progress and state."""

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
 from footfall.functions.dates import as_instant
-from footfall.operators.joins import SALT, hot_keys, join_lookup, shuffle_partitions, with_salt
+from footfall.operators.joins import with_every_salt, with_salt
 from footfall.operators.rows import repeated
 from footfall.plans.dimension import district_places, listings_per_place
 from footfall.plans.fact import PLACE_DAY, dated_visits, timed_forecasts
-from footfall.session import side_by_side
+from footfall.session import STATE_ON_DISK, session_settings
 from footfall.storage import files
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.hubs import ROW_ID, join_static, with_row_id
@@ -19,6 +19,7 @@ from footfall.streaming.landing import Landing, checkpoint_folder, start
 LIVE_FACT = schemas.schema(schemas.FACT, matched_at=schemas.TIMESTAMP)
 
 _NAME = "live_fact"
+_FORECAST_SALT, _COUNT_SALT = "forecast_salt", "count_salt"
 
 
 def read_live_fact(warehouse: Warehouse) -> DataFrame:
@@ -33,57 +34,50 @@ def start_live_fact(
     interval: str | None = None,
     wait_hours: int = 168,
     disorder: str = "1 day",
+    salts: tuple[int, int] = (4, 2),
 ) -> StreamingQuery:
     """Append a fact row for each forecast and count whose ``loaded_at`` are at most ``wait_hours`` apart.
 
     Each feed must land in ``loaded_at`` order, give or take ``disorder``. The watermarks then let the join
     forget rows that have waited in vain. The lookups must be loaded.
+
+    ``salts`` says into how many parts the forecasts and the counts of each place and day are dealt. Every part
+    meets every part of the other side, so a hub spreads over their product in tasks, while each side is held as
+    often as the other has parts. The state lies in RocksDB and is keyed by the salts, so the first start fixes them.
     """
-    forecasts, counts = _located_and_salted(warehouse, weather, visits)
+    forecasts, counts = _located_and_salted(warehouse, weather, visits, *_first_salts(warehouse, salts))
     forecasts, counts = _watermarked(forecasts, "forecast", disorder), _watermarked(counts, "count", disorder)
     # Adding to an instant follows the session's daylight saving time. The instants therefore only bound
     # the state, with room to spare, and the local times decide what pairs.
     in_time = _within("loaded_at", wait_hours) & _within("instant", wait_hours + 2)
     # A forecast waits once per place, and is repeated for its spot's listings only when it has a partner.
-    pairs = repeated(forecasts.join(counts, [*PLACE_DAY, SALT]).where(in_time), "listings")
+    pairs = repeated(forecasts.join(counts, [*PLACE_DAY, _FORECAST_SALT, _COUNT_SALT]).where(in_time), "listings")
     rows = pairs.select(*schemas.FACT.names, F.greatest("forecast_loaded_at", "count_loaded_at").alias("matched_at"))
     writer = rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{_NAME}")
-    return start(writer, warehouse, _NAME, interval)
+    with session_settings(warehouse.spark, STATE_ON_DISK):
+        return start(writer, warehouse, _NAME, interval)
 
 
-def _located_and_salted(warehouse: Warehouse, weather: Landing, visits: Landing) -> tuple[DataFrame, DataFrame]:
-    """Both streams with their ``place_key``, and a salt that spreads a place which is hot in either."""
+def _located_and_salted(
+    warehouse: Warehouse, weather: Landing, visits: Landing, forecast_salts: int, count_salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both streams with their ``place_key``, one salt of their own side and every salt of the other."""
     spark, districts = warehouse.spark, warehouse.districts.read()
-    by_name, by_code = listings_per_place(warehouse.spots.read(), districts), district_places(districts)
     forecasts = timed_forecasts(with_row_id(weather.stream(spark, schemas.ARRIVED_WEATHER)), "loaded_at", ROW_ID)
+    forecasts = join_static(forecasts, listings_per_place(warehouse.spots.read(), districts), "spot_name", forecast_salts)
     counts = dated_visits(with_row_id(visits.stream(spark, schemas.ARRIVED_VISITS)), "loaded_at", ROW_ID)
-    landed_forecasts = weather.so_far(spark, schemas.ARRIVED_WEATHER)
-    landed_counts = dated_visits(visits.so_far(spark, schemas.ARRIVED_VISITS))
-
-    salting = _salting(
-        warehouse,
-        join_lookup(landed_forecasts, by_name, "spot_name"),
-        join_lookup(landed_counts, by_code, "district_code"),
-    )
-    many_forecasts = F.col("place_key").isin(salting["forecast_hubs"])
-    many_counts = F.col("place_key").isin(salting["count_hubs"]) & ~many_forecasts
-    forecasts = join_static(forecasts, by_name, "spot_name", landed_forecasts)
-    counts = join_static(counts, by_code, "district_code", landed_counts)
+    counts = join_static(counts, district_places(districts), "district_code", count_salts)
     return (
-        with_salt(forecasts, many_forecasts, F.col(ROW_ID), salting["salts"], is_hot_opposite=many_counts),
-        with_salt(counts, many_counts, F.col(ROW_ID), salting["salts"], is_hot_opposite=many_forecasts),
+        with_every_salt(with_salt(forecasts, F.col(ROW_ID), forecast_salts, _FORECAST_SALT), count_salts, _COUNT_SALT),
+        with_every_salt(with_salt(counts, F.col(ROW_ID), count_salts, _COUNT_SALT), forecast_salts, _FORECAST_SALT),
     )
 
 
-def _salting(warehouse: Warehouse, forecasts: DataFrame, counts: DataFrame) -> dict:
-    """The hub places and the number of salts. The join's state is keyed by them, so the first start fixes them."""
-    spark, path = warehouse.spark, f"{checkpoint_folder(warehouse, _NAME)}/salting.json"
-    salting = files.read_note(spark, path)
-    if not salting:
-        hubs = side_by_side(spark, lambda: hot_keys(forecasts, "place_key"), lambda: hot_keys(counts, "place_key"))
-        salting = {"forecast_hubs": hubs[0], "count_hubs": hubs[1], "salts": shuffle_partitions(spark)}
-        files.write_note(spark, path, salting)
-    return salting
+def _first_salts(warehouse: Warehouse, salts: tuple[int, int]) -> list[int]:
+    path = f"{checkpoint_folder(warehouse, _NAME)}/salts.json"
+    if not files.read_note(warehouse.spark, path):
+        files.write_note(warehouse.spark, path, {"salts": salts})
+    return files.read_note(warehouse.spark, path)["salts"]
 
 
 def _within(time: str, hours: int) -> Column:

@@ -1,6 +1,7 @@
 """Running summaries of the forecast stream. None of them drops a row for being late."""
 
-from datetime import timedelta
+from bisect import bisect_left, bisect_right
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from footfall.functions.dates import week_start
 from footfall.functions.weather import is_plausible, is_wet, plausible
 from footfall.operators.calendar import distinct_days
 from footfall.operators.joins import join_lookup
+from footfall.operators.rows import stack
 from footfall.plans.dimension import spot_places
 from footfall.schemas import DATE, DOUBLE, INT, LONG, MEASURES, TEXT, TIMESTAMP
+from footfall.storage import files
+from footfall.storage.scratch import scratch_tables
 from footfall.storage.tables import BatchId, DailyTable, LoadTable
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.landing import Landing, start, start_batches
@@ -96,17 +100,20 @@ def start_rain_spells(warehouse: Warehouse, weather: Landing, interval: str | No
     """Maintain ``rain_spells``. A late row may extend a spell or join two.
 
     A session window would have to drop late rows or hold every spell in its state. Here a batch is merged
-    with just those stored spells that end late enough to be reached by it.
+    with just the stored spells of its own spots that it can reach, and only days that change are rewritten.
     """
-    table = rain_spells(warehouse)
+    spark, table = warehouse.spark, rain_spells(warehouse)
+    longest_note = f"{table.path}/_longest.json"
 
     def apply(arrived: DataFrame, batch_id: BatchId) -> None:
-        days = distinct_days(arrived, "end_date")
-        if not days:
-            return
-        earliest = min(days)
-        days |= {day for day in table.days() if (earliest - day).days <= SPELL_GAP.days + 1}
-        table.rewrite_days(days, lambda stored: merge_spells(stored.unionByName(arrived)), batch_id)
+        longest = files.read_note(spark, longest_note).get("days", 0)
+        reachable = table.read(_reachable_ends(table.days(), distinct_days(arrived, "end_date"), longest))
+        before = join_lookup(reachable, arrived.select("spot_name").distinct(), "spot_name", "left_semi")
+        with scratch_tables(spark, "spells") as keep:
+            changes = keep(_balance(_signed(merge_spells(before.unionByName(arrived)), 1), _signed(before, -1)))
+            lengths = dict(changes.groupBy("end_date").agg(F.max(F.datediff("spell_end", "spell_start"))).collect())
+            files.write_note(spark, longest_note, {"days": max([longest, *lengths.values()])})
+            table.rewrite_days(lengths, lambda stored: _balance(_signed(stored, 1), changes).drop("sign"), batch_id)
 
     rainy = (
         weather.stream(warehouse.spark, schemas.ARRIVED_WEATHER)
@@ -169,3 +176,22 @@ def merge_spells(spells: DataFrame) -> DataFrame:
         )
     )
     return merged.drop("spell_no").withColumn("end_date", F.to_date("spell_end"))
+
+
+def _reachable_ends(stored: set[date], arrived: set[date], longest: int) -> list[date]:
+    """The stored days on which a spell of up to ``longest`` days can end if an arrived day is within its reach."""
+    days, gap = sorted(day.toordinal() for day in arrived), SPELL_GAP.days + 1
+    return [
+        end
+        for end in stored
+        if bisect_left(days, end.toordinal() - longest - gap) < bisect_right(days, end.toordinal() + gap)
+    ]
+
+
+def _signed(spells: DataFrame, sign: int) -> DataFrame:
+    return spells.withColumn("sign", F.lit(sign))
+
+
+def _balance(*signed: DataFrame) -> DataFrame:
+    """The spells whose signs don't cancel, with the sum of these."""
+    return stack(*signed).groupBy(*SPELLS.names).agg(F.sum("sign").alias("sign")).where("sign != 0")

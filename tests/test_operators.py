@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.operators.calendar import carry_forward, series_gaps, shared_gaps
 from footfall.operators.components import connected_components
 from footfall.operators.fixed_effects import two_way_slope
-from footfall.operators.joins import SALT, hot_keys, join_large, with_every_salt, with_salt
+from footfall.operators.joins import SALT, join_large, with_every_salt, with_salt
 from footfall.operators.proximity import POINT, nearest_other
 from footfall.operators.rows import repeated, unseen_rows
 from footfall.operators.statistics import least_squares, pearson, spearman
@@ -35,9 +35,8 @@ def test_a_leading_hash_changes_no_join_result(spark, how):
 def test_salting_spreads_a_hot_key_and_keeps_every_match(spark):
     rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, id) AS key")
     lookup = spark.range(200).selectExpr("id AS key")
-    assert hot_keys(rows, "key") == [0]
     is_hot = F.col("key") == 0
-    joined = with_salt(rows, is_hot, F.col("id"), 4).join(with_every_salt(lookup, is_hot, 4), ["key", SALT])
+    joined = with_salt(rows, F.col("id"), 4).join(with_every_salt(lookup, 4), ["key", SALT])
     assert bag(joined, "id") == Counter(range(200))
     assert len(bag(joined.where(is_hot), SALT)) == 4
 
@@ -45,11 +44,11 @@ def test_salting_spreads_a_hot_key_and_keeps_every_match(spark):
 def test_each_side_of_a_salted_join_may_have_its_own_hot_key(spark):
     left, right = (spark.range(60).selectExpr(f"id AS id{hot}", f"IF(id < 20, {hot}, id % 7) AS key") for hot in (0, 1))
     key = F.col("key")
-    salted_left = with_salt(left, key == 0, F.col("id0"), 4, is_hot_opposite=key == 1)
-    salted_right = with_salt(right, key == 1, F.col("id1"), 4, is_hot_opposite=key == 0)
-    joined = salted_left.join(salted_right, ["key", SALT])
+    salted_left = with_every_salt(with_salt(left, F.col("id0"), 2, "a"), 2, "b")
+    salted_right = with_every_salt(with_salt(right, F.col("id1"), 2, "b"), 2, "a")
+    joined = salted_left.join(salted_right, ["key", "a", "b"])
     assert bag(joined, "id0", "id1") == bag(left.join(right, "key"), "id0", "id1")
-    assert len(bag(joined.where(key < 2), "key", SALT)) == 8
+    assert len(bag(joined.where(key < 2), "key", "a", "b")) == 8
 
 
 def test_unseen_rows_treat_nulls_as_equal(spark):

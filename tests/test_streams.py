@@ -15,7 +15,7 @@ from footfall.sources.inputs import TABLES, Inputs
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming import equivalent_sql as sql
 from footfall.streaming import ingest, summaries
-from footfall.streaming.landing import Landing
+from footfall.streaming.landing import Landing, checkpoint_folder
 from footfall.streaming.live_fact import read_live_fact, start_live_fact
 from footfall.streaming.refresh import start_refresh
 from tests.builders import (
@@ -31,6 +31,7 @@ from tests.builders import (
     record,
     spot,
     visit,
+    whole_fetch,
 )
 from tests.compare import assert_matches_sql
 from tests.failures import stopped_at
@@ -131,6 +132,36 @@ def test_live_fact_with_a_hub_on_each_side_and_lookups_too_large_to_broadcast(sp
     assert bag(read_live_fact(warehouse), "spot_name") == {"Pier": 198, "Peak": 99}
 
 
+def test_a_hub_that_appears_after_the_first_start_is_spread_over_the_state(spark, warehouse, land):
+    warehouse.import_lookups(inputs(spark, [], []))
+    start_live_fact(warehouse, land("weather", []), land("visits", [])).awaitTermination()
+    start_live_fact(warehouse, land("weather", [forecast()] * 200), land("visits", [visit()])).awaitTermination()
+    state = spark.read.load(checkpoint_folder(warehouse, "live_fact"), "statestore", joinSide="left")
+    partitions = bag(state, "partition_id")
+    assert len(partitions) > 2 and max(partitions.values()) < 0.6 * partitions.total()
+    assert read_live_fact(warehouse).count() == 200
+
+
+def test_a_batch_of_pages_opens_only_the_held_pages_of_its_own_fetches(warehouse, land):
+    ingest.start_visitor_ingest(warehouse, land("visitor_pages", whole_fetch(1, record("1")))).awaitTermination()
+    for file in Path(warehouse.root).glob("held_pages/*/*.parquet"):
+        file.write_text("damaged on purpose")
+    ingest.start_visitor_ingest(warehouse, land("visitor_pages", whole_fetch(900, record("2")))).awaitTermination()
+    assert bag(ingest.published_fetches(warehouse).read(), "visitors") == Counter([1, 2])
+
+
+def test_a_late_rainy_row_rewrites_only_the_day_on_which_its_spell_ends(warehouse, land):
+    def files_after(*rows: dict) -> set[Path]:
+        rainy = [{**row, "precip_prob": 80} for row in rows]
+        summaries.start_rain_spells(warehouse, land("weather", rainy)).awaitTermination()
+        return set(Path(warehouse.root).glob("rain_spells/*/*.parquet"))
+
+    first = files_after(*(forecast(day=day) for day in range(1, 29, 3)), *(forecast("Fog", day) for day in range(2, 21)))
+    late = files_after(forecast("New", day=2), forecast("Fog", day=3))
+    assert {file.parent.name for file in first ^ late} == {"end_date=2024-06-02", "end_date=2024-06-20"}
+    assert bag(summaries.rain_spells(warehouse).read(), "forecast_rows") == {1: 11, 20: 1}
+
+
 def test_a_fetch_is_held_back_then_published_then_withdrawn(warehouse, land):
     steps = [
         (page(1, 2, CLOSING), []),
