@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import day_array, days_between
 from footfall.session import side_by_side
-from footfall.sources.feed_client import FeedService, send_requests
+from footfall.sources.feed_client import FeedService, follow_pages, send_requests
 from footfall.sources.feed_requests import forecast_requests, unanswered_courses, visitor_requests
 from footfall.sources.visitor_feed import check_fetches, days_without_visits
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import scratch_tables
 from footfall.storage.tables import DailyTable
 from footfall.storage.warehouse import Warehouse
 
@@ -30,21 +30,22 @@ def fetch_visitor_pages(warehouse: Warehouse, service: FeedService, start: date,
     wanted = warehouse.spark.range(1).select(F.explode(day_array(days)).alias("request_date"))
     requests = visitor_requests(days_without_visits(wanted, check_fetches(pages.read(days))))
     fetch_id = _first_free(pages, "fetch_id") + F.datediff("request_date", F.lit(start))
-    _log_answers(pages, send_requests(requests, service, paged=True).withColumn("fetch_id", fetch_id))
+    with scratch_tables(warehouse.spark, "pages") as keep:
+        _log_answers(pages, follow_pages(requests, service, keep).withColumn("fetch_id", fetch_id))
 
 
 def fetch_forecasts(warehouse: Warehouse, service: FeedService, start: date, end: date) -> None:
     """Ask for each course and run that has no usable answer yet, and log every answer."""
     responses, days = warehouse.forecast_responses, days_between(start, end)
     requests = forecast_requests(unanswered_courses(responses.read(days), warehouse.spots.read(), days))
-    answers = send_requests(requests, service, paged=False)
-    _log_answers(responses, answers.withColumnRenamed("request_date", "run_date"))
+    with scratch_tables(warehouse.spark, "answers") as keep:
+        _log_answers(responses, keep(send_requests(requests, service)).withColumnRenamed("request_date", "run_date"))
 
 
 def _log_answers(table: DailyTable, answers: DataFrame) -> None:
     # Ids rise within a task, so of two attempts at one request the later has the higher id.
     numbered = answers.withColumn("response_id", _first_free(table, "response_id") + F.monotonically_increasing_id())
-    table.append(materialize(numbered.select(*table.schema.names), "answers"))
+    table.append(numbered.select(*table.schema.names))
 
 
 def _first_free(table: DailyTable, id_column: str) -> Column:

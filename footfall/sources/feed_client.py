@@ -4,6 +4,7 @@ Bodies are passed on as they came; reading them is left to Spark. A retried task
 which is harmless as they only read, but store the answers once before using them twice.
 """
 
+import hashlib
 import json
 import sys
 import time
@@ -19,9 +20,15 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall.functions.dates import on_days
+from footfall.operators.calendar import distinct_days
+from footfall.operators.joins import join_lookup
+from footfall.operators.rows import stack
 from footfall.sources.feed_requests import PAGE_PARAMETER
 from footfall.sources.forecast_feed import FIRST_ERROR_STATUS
+from footfall.storage.scratch import Keep
 
 # The code below travels with its tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +38,11 @@ Transport = Callable[[str, float], tuple[int, str]]
 _KEY_PARAMETER = "serviceKey"
 _BUSY_STATUSES = (408, 429)
 _BATCH_CHARACTERS = 8_000_000
-_ANSWER_TYPES = "request_date date, course_id long, page_no int, fetched_at timestamp_ntz, http_status int, body string"
+_SMALLEST_WAVE = 4
+_ANSWER_TYPES = (
+    "request_date date, course_id long, page_no int, fetched_at timestamp_ntz, http_status int, body string, "
+    "records_digest string, is_final boolean"
+)
 _ANSWER = pa.schema(
     {
         "request_date": pa.date32(),
@@ -40,6 +51,8 @@ _ANSWER = pa.schema(
         "fetched_at": pa.timestamp("us"),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "records_digest": pa.string(),
+        "is_final": pa.bool_(),
     }
 )
 
@@ -56,11 +69,7 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class FeedService:
-    """Where a feed is and how to treat it.
-
-    ``connections`` requests run at a time. ``max_pages`` guards against a service that never closes a
-    fetch; such a fetch is logged as incomplete and isn't loaded.
-    """
+    """Where a feed is and how to treat it. ``connections`` requests run at a time."""
 
     url: str
     access_key: str = field(repr=False)
@@ -68,39 +77,62 @@ class FeedService:
     attempts: int = 3
     backoff_seconds: float = 2
     connections: int = 8
-    max_pages: int = 1_000_000
     time_zone: str = "Asia/Seoul"
     transport: Transport = http_get
 
 
-def send_requests(requests: DataFrame, service: FeedService, paged: bool) -> DataFrame:
-    """One row per attempt, with null status and body where nothing came back.
-
-    With ``paged``, each request is followed page by page until one comes without records.
-    """
+def send_requests(requests: DataFrame, service: FeedService) -> DataFrame:
+    """One row per attempt, with null status and body where nothing came back. A request may name its ``page_no``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planned = (request for batch in batches for request in batch.to_pylist())
-        return _in_batches(answer for request in planned for answer in _follow(request, service, paged))
+        planned = ({"page_no": 1, **request} for batch in batches for request in batch.to_pylist())
+        return _in_batches(answer for request in planned for answer in _attempts(request, service))
 
-    queues = requests.repartition(service.connections, "query_string").sortWithinPartitions("request_date", "course_id")
+    queues = requests.repartition(service.connections).sortWithinPartitions("request_date", "course_id")
     return queues.mapInArrow(send, _ANSWER_TYPES)
 
 
-def _follow(request: dict, service: FeedService, paged: bool) -> Iterator[dict]:
+def follow_pages(requests: DataFrame, service: FeedService, keep: Keep) -> DataFrame:
+    """The attempts at all pages of each day's request, up to the first page that comes without records.
+
+    Pages are asked for in growing waves that all connections share. There is no limit to their number, but a
+    day is given up, and so stays incomplete, once a whole wave brings the same records on every page.
+    """
+    waiting, waves, first = keep(requests), [], 1
+    while True:
+        last = first + max(_SMALLEST_WAVE, service.connections, first // 4) - 1
+        pages = waiting.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        answers = keep(send_requests(pages, service))
+        finals = answers.where("is_final").groupBy("request_date")
+        outcomes = finals.agg(
+            F.min(F.when(F.isnull("records_digest"), F.col("page_no"))).alias("closing_page"),
+            (F.min("records_digest") != F.max("records_digest")).alias("advances"),
+        )
+        waves.append(join_lookup(answers, outcomes, "request_date").where("page_no <= coalesce(closing_page, page_no)"))
+        open_days = distinct_days(outcomes.where("closing_page IS NULL AND advances"), "request_date")
+        if not open_days:
+            return stack(*waves)
+        waiting, first = waiting.where(on_days("request_date", open_days)), last + 1
+
+
+def _attempts(request: dict, service: FeedService) -> Iterator[dict]:
     parameters = {_KEY_PARAMETER: service.access_key, **dict(parse_qsl(request["query_string"]))}
-    for page_no in range(1, (service.max_pages if paged else 1) + 1):
-        url = f"{service.url}?{urlencode({**parameters, PAGE_PARAMETER: page_no})}"
-        items = None
-        for attempt in range(service.attempts):
-            time.sleep(service.backoff_seconds * (2**attempt - 1))
-            status, body = _ask(url, service)
-            now = datetime.now(ZoneInfo(service.time_zone)).replace(tzinfo=None)
-            yield {**request, "page_no": page_no, "fetched_at": now, "http_status": status, "body": body}
-            items = _items(body)
-            if not _worth_retrying(status, items):
-                break
-        if not (isinstance(items, dict) and items.get("item")):
+    url = f"{service.url}?{urlencode({**parameters, PAGE_PARAMETER: request['page_no']})}"
+    for attempt in range(service.attempts):
+        time.sleep(service.backoff_seconds * (2**attempt - 1))
+        status, body = _ask(url, service)
+        items = _items(body)
+        records = items.get("item") if isinstance(items, dict) else None
+        is_final = attempt == service.attempts - 1 or not _worth_retrying(status, items)
+        yield {
+            **request,
+            "fetched_at": datetime.now(ZoneInfo(service.time_zone)).replace(tzinfo=None),
+            "http_status": status,
+            "body": body,
+            "records_digest": hashlib.sha256(json.dumps(records).encode()).hexdigest() if records else None,
+            "is_final": is_final,
+        }
+        if is_final:
             return
 
 

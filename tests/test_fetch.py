@@ -6,6 +6,8 @@ from collections import Counter
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark import TaskContext
+
 from footfall.jobs.fetch import fetch_forecasts, fetch_visitor_pages
 from footfall.sources.feed_client import FeedService, http_get
 from footfall.sources.visitor_feed import check_fetches, fetched_visits
@@ -16,13 +18,13 @@ KEY = "made+up/key=="
 
 def scripted(script: dict[tuple[str, str], list], **options) -> FeedService:
     """A service that plays a list of answers per day and page or course; ``None`` is a timeout."""
-    key = KEY
+    key, beyond_the_end = KEY, (200, CLOSING)
 
     def transport(url: str, timeout: float) -> tuple[int, str]:
         query = dict(parse_qsl(urlsplit(url).query))
         assert query["serviceKey"] == key and timeout == 5
         day, number = query.get("startYmd") or query["CURRENT_DATE"], query.get("COURSE_ID") or query["pageNo"]
-        reply = script[day, number].pop(0)
+        reply = script[day, number].pop(0) if (day, number) in script or query["pageNo"] == "1" else beyond_the_end
         if reply is None:
             raise TimeoutError(url)
         return reply
@@ -51,12 +53,26 @@ def test_pages_are_followed_and_retried_and_only_failed_days_are_fetched_again(w
     assert "made" not in str(log.collect())
 
 
-def test_a_fetch_that_never_closes_is_not_loaded(warehouse):
-    endless = {("20240601", number): [(200, envelope(record()))] for number in "12"}
-    fetch_visitor_pages(warehouse, scripted(endless, max_pages=2), june(1), june(1))
+def test_a_service_that_repeats_a_page_for_ever_is_given_up_and_not_loaded(warehouse):
+    same = (200, envelope(record()))
+    fetch_visitor_pages(warehouse, FeedService("https://feed.invalid/", KEY, transport=lambda *_: same), june(1), june(1))
+    assert warehouse.visitor_pages.read().count() > 0
     assert fetched_visits(warehouse.visitor_pages.read()).count() == 0
 
 
+def test_the_pages_of_one_day_are_fetched_by_several_tasks(warehouse):
+    bodies = {str(number): envelope(record(number, signguNm="TASK")) for number in range(1, 20)}
+
+    def transport(url: str, timeout: float, closing: str = CLOSING) -> tuple[int, str]:
+        body = bodies.get(dict(parse_qsl(urlsplit(url).query))["pageNo"], closing)
+        return 200, body.replace("TASK", str(TaskContext.get().partitionId()))
+
+    fetch_visitor_pages(warehouse, FeedService("https://feed.invalid/", KEY, transport=transport), june(1), june(1))
+    fetched = fetched_visits(warehouse.visitor_pages.read())
+    assert bag(fetched, "visitors") == Counter(range(1, 20)) and len(bag(fetched, "district_name")) > 4
+    assert warehouse.visitor_pages.read().count() == 20
+
+
 def test_every_course_is_asked_until_it_has_a_usable_answer(spark, warehouse):
     warehouse.spots.overwrite(table(spark, "spots", [spot(course_id=course) for course in (1, 1, 2)]))
     good = (200, envelope(item()))
