@@ -9,12 +9,12 @@ from footfall.sources.inputs import read_tables
 
 
 def centrality(
-    spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85, wide_from: int = 512
+    spots: DataFrame, weather: DataFrame, iterations: int = 20, damping: float = 0.85, wide_from: int = 65_536
 ) -> DataFrame:
     """Each spot name's PageRank along the courses' legs, beside the number of forecasts it has.
 
-    Where stop orders repeat, a leg leads from each name before it to each name after it. With ``wide_from``
-    names on both sides, these edges are followed without being listed.
+    Where stop orders repeat, a leg leads from each name before it to each name after it. From ``wide_from``
+    such pairs on, its edges are followed without being listed.
     """
     stops = spots.where(F.col("spot_name").isNotNull()).withColumnRenamed("spot_name", "node")
     ends = stops.dropna(subset="stop_order").selectExpr(

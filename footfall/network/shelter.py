@@ -8,9 +8,10 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.proximity import nearest_other
 from footfall.operators.rows import stack
 from footfall.sources.inputs import read_table
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, scratch_scope, scratch_tables
 
 _GAP = ["course_id", "gap"]
+_STRETCH = ["course_id", "stretch"]
 
 
 def nearest_indoor(spots: DataFrame, radius_km: float = 5.0) -> DataFrame:
@@ -29,20 +30,24 @@ def shelter_times(spots: DataFrame, stretch_gaps: int = 4096) -> DataFrame:
 
     Routes spread out from the shelters until none improves. A pass carries them along whole stretches of a
     course, of up to ``stretch_gaps`` legs, so the number of passes follows the changes of course on a
-    route and not its length.
+    route and not its length. It works only on the stretches that an improved spot lies on, and writes only
+    the routes that it improves.
     """
     stops = spots.where(F.col("spot_name").isNotNull())
-    ends = materialize(_leg_ends(stops, stretch_gaps), "legs")
-    sheltered = F.when(F.bool_or(F.col("indoor_flag") == INDOOR), _route(F.lit(0), F.col("spot_name")))
-    routes = stops.groupBy("spot_name").agg(sheltered.alias("route")).withColumn("improved", F.isnotnull("route"))
-    while True:
-        offers = _offers(routes.where("improved").drop("improved"), ends)
-        best = stack(routes, offers).groupBy("spot_name").agg(F.min("route").alias("old"), F.min("offer").alias("new"))
-        route = F.least("old", "new")
-        routes = best.select("spot_name", route.alias("route"), (~route.eqNullSafe(F.col("old"))).alias("improved"))
-        routes = materialize(routes, "routes")
-        if routes.where("improved").isEmpty():
-            return routes.selectExpr("spot_name", "route.minutes AS shelter_minutes", "route.shelter AS shelter_name")
+    shelters = stops.where(F.col("indoor_flag") == INDOOR).select("spot_name").distinct()
+    improved = shelters.withColumn("route", _route(F.lit(0), F.col("spot_name")))
+    spark, reader = spots.sparkSession, spots.sparkSession.read.schema(improved.schema)
+    with scratch_tables(spark, "legs") as keep, scratch_scope(spark, "routes") as folder:
+        ends, passes = keep(_leg_ends(stops, stretch_gaps)), []
+        while True:
+            passes.append(f"{folder}/{len(passes)}")
+            improved.write.parquet(passes[-1])
+            frontier, known = reader.parquet(passes[-1]), reader.parquet(*passes)
+            if frontier.isEmpty():
+                break
+            improved = _improvements(_offers(frontier, ends), known)
+        best = stack(stops.select("spot_name"), known).groupBy("spot_name").agg(F.min("route").alias("route"))
+        return materialize(best.selectExpr("spot_name", "route.minutes AS shelter_minutes", "route.shelter AS shelter_name"))
 
 
 def nearest_indoor_spot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +92,8 @@ def _leg_ends(stops: DataFrame, stretch_gaps: int) -> DataFrame:
 def _offers(routes: DataFrame, ends: DataFrame) -> DataFrame:
     """What the given routes offer to every spot on the stretches that they touch, in both directions."""
     after, minute = F.col("after"), F.col("minute")
+    touched = join_lookup(ends, routes, "spot_name", "left_semi").select(*_STRETCH).distinct()
+    ends = join_lookup(ends, touched, _STRETCH, "left_semi")
     entries = (
         join_lookup(ends, routes, "spot_name", "left")
         .groupBy(*_GAP, "stretch")
@@ -95,7 +102,7 @@ def _offers(routes: DataFrame, ends: DataFrame) -> DataFrame:
             F.min(F.when(after, _shifted("route", minute))).alias("backward"),
         )
     )
-    stretch = Window.partitionBy("course_id", "stretch")
+    stretch = Window.partitionBy(*_STRETCH)
     carried = entries.select(
         *_GAP,
         F.min("onward").over(stretch.orderBy("gap")).alias("onward"),
@@ -106,6 +113,14 @@ def _offers(routes: DataFrame, ends: DataFrame) -> DataFrame:
     return join_lookup(ends, reached, _GAP).select("spot_name", offer.alias("offer"))
 
 
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """Each spot's best offer, where that beats every route known for the spot."""
+    best = offers.dropna().groupBy("spot_name").agg(F.min("offer").alias("offer"))
+    as_good = (F.col("spot_name") == F.col("known_name")) & (F.col("route") <= F.col("offer"))
+    better = join_lookup(best, known.withColumnRenamed("spot_name", "known_name"), as_good, "left_anti")
+    return better.withColumnRenamed("offer", "route")
+
+
 def _route(minutes: Column, shelter: Column) -> Column:
     """A way to a shelter. Routes compare by time and then by name, so the best one is the minimum."""
     return F.struct(minutes.cast("bigint").alias("minutes"), shelter.alias("shelter"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import iterate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are left out. This is the alternating star algorithm of Kiveris et al. (2014), which
     needs a logarithmic number of steps even for a long chain and never increases the number of links.
     """
-    edges = materialize(_downhill(links, "node", "other").distinct(), "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.toDF("node", "root")
+    first = _downhill(links, "node", "other").distinct()
+    return iterate(first, lambda edges: _small_star(_large_star(edges)), _is_star_forest, "edges").toDF("node", "root")
 
 
 def _downhill(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -10,14 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_fanning_out, join_lookup
 from footfall.operators.rows import stack
 from footfall.storage.scratch import materialize
 
 Path = Sequence[DataFrame]
 
 _STEPS_PER_WRITE = 5
-_MASK_BITS = 63
 
 
 def page_rank(nodes: DataFrame, paths: Sequence[Path], iterations: int, damping: float) -> DataFrame:
@@ -53,18 +52,17 @@ def page_rank(nodes: DataFrame, paths: Sequence[Path], iterations: int, damping:
 def bundle_paths(ends: DataFrame, bundle: list[str], wide_from: int) -> list[Path]:
     """The edges from each source of a bundle to each of its other targets, once however many bundles have them.
 
-    ``ends`` holds the ``bundle`` columns, a ``node`` and ``is_source``. The widest bundles with at least
-    ``wide_from`` nodes on both sides are not multiplied out, and the edges of all others are listed.
+    ``ends`` holds the ``bundle`` columns, a ``node`` and ``is_source``. A bundle with at least ``wide_from`` pairs
+    of a source and a target is not multiplied out, and the edges of all others are listed.
     """
     ends = materialize(ends.distinct(), "ends")
-    widths = ends.groupBy(*bundle).agg(F.least(F.count_if("is_source"), F.count_if(~F.col("is_source"))).alias("width"))
-    widest = widths.where(F.col("width") >= wide_from).orderBy(F.desc("width"), *bundle).limit(_MASK_BITS)
-    if widest.isEmpty():
+    sizes = ends.groupBy(*bundle).agg((F.count_if("is_source") * F.count_if(~F.col("is_source"))).alias("pairs"))
+    wide = sizes.where(F.col("pairs") >= wide_from).select(*bundle, F.monotonically_increasing_id().alias("wide_id"))
+    if wide.isEmpty():
         return [[_listed_edges(ends, bundle)]]
-    in_order = widest.agg(F.sort_array(F.collect_list(F.struct(*bundle))).alias("bundles"))
-    bits = materialize(in_order.select(F.posexplode("bundles").alias("bit", "of")).select("of.*", "bit"), "bundles")
+    wide = materialize(wide, "bundles")
     return _with_wide_bundles(
-        _listed_edges(join_lookup(ends, bits, bundle, "left_anti"), bundle), join_lookup(ends, bits, bundle)
+        _listed_edges(join_lookup(ends, wide, bundle, "left_anti"), bundle), join_lookup(ends, wide, bundle)
     )
 
 
@@ -78,28 +76,31 @@ def _listed_edges(ends: DataFrame, bundle: list[str]) -> DataFrame:
 def _with_wide_bundles(listed: DataFrame, wide_ends: DataFrame) -> list[Path]:
     """Add the wide bundles as a path through classes of nodes, and take back what would count twice.
 
-    Nodes that leave the same wide bundles form a class, named by a bit mask, and so do nodes that enter the
-    same ones. Two classes are linked if their masks share a bit.
+    Nodes that leave the same wide bundles form a class, named by a 128-bit digest of that set, and so do nodes
+    that enter the same ones. Two classes are linked if they have a bundle in common.
     """
-    masks = wide_ends.groupBy("node").agg(
-        F.expr("bit_or(IF(is_source, shiftleft(1L, bit), NULL)) AS leaves"),
-        F.expr("bit_or(IF(is_source, NULL, shiftleft(1L, bit))) AS enters"),
-    )
-    masks = materialize(masks, "classes")
-    members = join_lookup(wide_ends, masks, "node")
-    sources = members.where("is_source").selectExpr("bit", "leaves AS start").distinct()
-    targets = members.where("NOT is_source").selectExpr("bit", "enters AS end").distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "wide_id")).alias(half) for half in ("high", "low")))
+    classes = materialize(wide_ends.groupBy("node", "is_source").agg(digest.alias("class")), "classes")
+    members = join_lookup(wide_ends, classes, ["node", "is_source"]).select("wide_id", "is_source", "class")
+    members = materialize(members.distinct(), "members")
+    sources = members.where("is_source").selectExpr("wide_id", "class AS leaves")
+    targets = members.where("NOT is_source").selectExpr("wide_id", "class AS enters")
+    links = materialize(join_fanning_out(sources, targets, "wide_id", ["leaves"]).drop("wide_id").distinct(), "links")
+
+    leaving = classes.where("is_source").selectExpr("node AS start", "class AS leaves")
+    entering = classes.where("NOT is_source").selectExpr("node AS end", "class AS enters")
     through_classes = [
-        masks.selectExpr("node AS start", "leaves AS end", "1 AS weight").dropna(),
-        materialize(sources.join(targets, "bit").selectExpr("start", "end", "1 AS weight").distinct(), "links"),
-        masks.selectExpr("enters AS start", "node AS end", "1 AS weight").dropna(),
+        leaving.selectExpr("start", "leaves AS end", "1 AS weight"),
+        links.selectExpr("leaves AS start", "enters AS end", "1 AS weight"),
+        entering.selectExpr("enters AS start", "end", "1 AS weight"),
     ]
 
-    is_linked = F.expr("coalesce(leaves & enters, 0) != 0")
-    listed = join_lookup(listed, masks.selectExpr("node AS start", "leaves"), "start", "left")
-    listed = join_lookup(listed, masks.selectExpr("node AS end", "enters"), "end", "left")
-    no_loops = masks.where(is_linked).selectExpr("node AS start", "node AS end", "-1 AS weight")
-    return [[listed.where(~is_linked).select(*no_loops.columns).union(no_loops)], through_classes]
+    def by_link(edges: DataFrame, how: str) -> DataFrame:
+        classified = join_lookup(join_lookup(edges, leaving, "start", "left"), entering, "end", "left")
+        return join_lookup(classified, links, ["leaves", "enters"], how).select("start", "end", "weight")
+
+    no_loops = by_link(leaving.selectExpr("start", "start AS end", "-1 AS weight"), "left_semi")
+    return [[by_link(listed, "left_anti").union(no_loops)], through_classes]
 
 
 def _as_shares(paths: Sequence[Path], damping: float) -> list[Path]:

@@ -1,8 +1,9 @@
 """Finding named points within a radius, anywhere on the globe.
 
 Spark sorts the points into the tiles of a three-dimensional grid, which has no seam at the poles or the
-date line, and cuts a crowded tile into blocks of bounded size. Within a block, origins that lie close
-together settle most targets at once, so even a dense town isn't compared pair by pair.
+date line, and cuts crowded tiles into smaller ones. Only a tile that is still crowded at the width of the radius,
+where position tells little more, is cut into blocks of bounded size by hash. Within a block, origins that lie
+close together settle most targets at once, so even a dense town isn't compared pair by pair.
 """
 
 import math
@@ -27,7 +28,8 @@ POINT = ["name", "longitude", "latitude"]
 
 _AXES = ["x", "y", "z"]
 _TILE = [f"tile_{axis}" for axis in _AXES]
-_TILE_RADII = 16
+# Tile widths in radii. Each divides the one before it.
+_TILE_RADII = (16, 4, 1)
 _TIE_DECIMALS = 6
 _DIRECT_PAIRS = 50_000
 
@@ -38,30 +40,40 @@ def nearest_other(origins: DataFrame, targets: DataFrame, radius_km: float, bloc
     Both frames hold ``name``, ``longitude`` and ``latitude``. The result adds the ``nearest`` name with its
     ``distance_km``, and ``name_count``. Distances equal to the millimetre go to the first name.
     """
-    points = materialize(_tiled(origins, targets, radius_km), "points")
-    sizes = points.groupBy(*_TILE).agg(
-        F.ceil(F.count_if("is_origin") / block_size).alias("shares"),
-        F.ceil(F.count_if(~F.col("is_origin")) / block_size).alias("families"),
-    )
-    crowded = sizes.where(F.greatest("shares", "families") > 1)
-    if crowded.isEmpty():
-        return _searched(points, _TILE, radius_km)
-    whole_tiles = _searched(join_lookup(points, crowded, _TILE, "left_anti"), _TILE, radius_km)
-    cut_tiles = _searched_in_blocks(join_lookup(points, crowded.where("shares > 0"), _TILE), radius_km, block_size)
-    return whole_tiles.unionByName(cut_tiles)
-
-
-def _tiled(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct origin in its tile, and each distinct target in every tile that it reaches into."""
+    points, found, parent_radii = _placed(origins, targets), [], None
+    for radii in _TILE_RADII:
+        points = materialize(_tiled(points, radius_km, radii, parent_radii), "points")
+        sizes = points.groupBy(*_TILE).agg(
+            F.ceil(F.count_if("is_origin") / block_size).alias("shares"),
+            F.ceil(F.count_if(~F.col("is_origin")) / block_size).alias("families"),
+        )
+        crowded = sizes.where(F.greatest("shares", "families") > 1)
+        if crowded.isEmpty():
+            return stack(*found, _searched(points, _TILE, radius_km))
+        found.append(_searched(join_lookup(points, crowded, _TILE, "left_anti"), _TILE, radius_km))
+        points, parent_radii = join_lookup(points, crowded.where("shares > 0"), _TILE), radii
+    return stack(*found, _searched_in_blocks(points, radius_km, block_size))
+
+
+def _placed(origins: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct points with their coordinates in space."""
     points = origins.selectExpr(*POINT, "true AS is_origin").union(targets.selectExpr(*POINT, "false")).distinct()
     longitude, latitude = F.radians("longitude"), F.radians("latitude")
     unit = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    points = points.withColumns({axis: length * EARTH_RADIUS_KM for axis, length in zip(_AXES, unit)})
-    width, margin = _TILE_RADII * radius_km, F.when(F.col("is_origin"), 0).otherwise(radius_km)
+    return points.withColumns({axis: length * EARTH_RADIUS_KM for axis, length in zip(_AXES, unit)})
+
+
+def _tiled(points: DataFrame, radius_km: float, radii: int, parent_radii: int | None) -> DataFrame:
+    """Each origin in its tile, and each target in every tile that it reaches into, within any tile it is in."""
+    reach = F.when(F.col("is_origin"), 0).otherwise(1)
     for axis, tile in zip(_AXES, _TILE):
-        reached = F.sequence(F.floor((F.col(axis) - margin) / width), F.floor((F.col(axis) + margin) / width))
-        points = points.withColumn(tile, F.explode(reached))
-    return points
+        cell = F.floor(F.col(axis) / radius_km)
+        first, last = F.floor((cell - reach) / radii), F.floor((cell + reach) / radii)
+        if parent_radii:
+            parts = parent_radii // radii
+            first, last = F.greatest(first, F.col(tile) * parts), F.least(last, F.col(tile) * parts + parts - 1)
+        points = points.withColumn(tile, F.explode(F.sequence(first, last)))
+    return points.select(*POINT, "is_origin", *_AXES, *_TILE)
 
 
 def _searched_in_blocks(points: DataFrame, radius_km: float, size: int) -> DataFrame:

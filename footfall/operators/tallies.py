@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_fanning_out, join_large, join_lookup
-from footfall.storage.scratch import materialize
 
 # A row is repeated for up to this many partners. With more, rows are tallied first and handed out afterwards.
 FEW_PARTNERS = 4
@@ -30,7 +29,7 @@ def widespread_keys(lookup: DataFrame, key: str) -> DataFrame | None:
     This reads the lookup at once, so that the usual plan needs no second pass over the large side.
     """
     found = lookup.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > FEW_PARTNERS)).select(key)
-    return None if found.isEmpty() else materialize(found, "keys")
+    return None if found.isEmpty() else found
 
 
 def tally_joined(

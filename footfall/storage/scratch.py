@@ -58,6 +58,18 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
+def iterate(first: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool], label: str) -> DataFrame:
+    """Apply ``step`` until the rows are final. Each pass is written, and goes once the next one is."""
+    spark = first.sparkSession
+    path = scratch_folder(spark, label)
+    rows = _written(first, path)
+    while not is_final(rows):
+        superseded, path = path, scratch_folder(spark, label)
+        rows = _written(step(rows), path)
+        _remove_own_folder(*files.resolve(spark, superseded))
+    return rows
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

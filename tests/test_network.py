@@ -127,10 +127,11 @@ def test_centrality(spark, data_dir):
     assert all(row.forecast_rows == forecasts[row.spot_name] for row in found)
 
 
-@pytest.mark.parametrize(("wide_from", "settings"), [(1, {}), (5, NO_BROADCAST)])
+@pytest.mark.parametrize(("wide_from", "settings"), [(1, {}), (25, NO_BROADCAST)])
 def test_centrality_is_the_same_when_wide_legs_are_not_listed(spark, wide_from, settings):
     chance = random.Random(10)
-    places = [(0, chance.randrange(4)) for _ in range(60)] + list(product(range(1, 30), range(4)))
+    places = [(0, chance.randrange(4)) for _ in range(60)] + list(product(range(1, 40), range(4)))
+    places += [(99, 1), *[(99, 2)] * 40]
     stops = [spot(f"spot {chance.randrange(45)}", course_id=course, stop_order=order) for course, order in places]
     with session_settings(spark, settings):
         ranked = centrality(table(spark, "spots", stops), table(spark, "weather", []), 3, wide_from=wide_from)

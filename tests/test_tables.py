@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.storage import files
-from footfall.storage.scratch import CHECKPOINT_DIR, materialize, scratch_scope
+from footfall.storage.scratch import CHECKPOINT_DIR, iterate, materialize, scratch_scope
 from footfall.storage.tables import BatchId, DailyTable, LoadTable, SchemaChanged
 from tests.builders import arrow_table, bag, june
 from tests.failures import stopped_at
@@ -199,3 +199,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_cleans_up(spark, rows):
         rows("a1").write.parquet(folder)
         assert folder.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
     assert not Path(folder.removeprefix("file:")).exists()
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    last = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.first().id == 3, "pass")
+    shared = Path(last.inputFiles()[0].removeprefix("file:")).parents[1]
+    assert len(list(shared.glob("footfall-pass-*"))) == 1
