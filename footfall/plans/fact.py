@@ -51,6 +51,13 @@ def build_fact(inputs: Inputs) -> DataFrame:
     return paired_feeds(inputs).select(*schemas.FACT.names)
 
 
+def paired_days(inputs: Inputs) -> DataFrame:
+    """Each ``visit_date`` that the fact would have, from the distinct places and days of its two sides."""
+    forecasts = located_forecasts(inputs.weather, inputs.spots.select("spot_name", "district_code").distinct(), inputs.districts)
+    sides = (side.select(*PLACE_DAY).distinct() for side in (forecasts, located_visits(inputs.visits, inputs.districts)))
+    return join_large(*sides, PLACE_DAY, "left_semi").select("visit_date").distinct()
+
+
 def forecasts_per_spot(weather: DataFrame) -> DataFrame:
     """The number of ``forecast_rows`` of each ``spot_name`` in the raw weather table."""
     return weather.dropna(subset="spot_name").groupBy("spot_name").agg(F.count("*").alias("forecast_rows"))

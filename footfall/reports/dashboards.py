@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ def with_crowding(daily: DataFrame) -> DataFrame:
 def by_period(daily: DataFrame, periods: Mapping[str, tuple[date, date]] = PERIODS) -> DataFrame:
     """Mean daily visitors of each province's districts in the named periods, which may overlap."""
     names = F.array_compact(F.array(*(F.when(in_period("visit_date", *ends), name) for name, ends in periods.items())))
-    dated = daily.withColumn("period_name", F.explode(names))
+    # Only a plain filter reaches the scans.
+    in_any = reduce(or_, (in_period("visit_date", *ends) for ends in periods.values()), F.lit(False))
+    dated = daily.where(in_any).withColumn("period_name", F.explode(names))
     return dated.groupBy("period_name", "province_name", "province_code").agg(*_days_and_mean())
 
 

@@ -22,31 +22,38 @@ def with_records(answers: DataFrame, body: Column, fields: Iterable[str]) -> Dat
     record = ", ".join(f"{name}: string" for name in fields)
     parsed = with_computed_once(answers, "parsed", _parse(body, _envelope(f"struct<item: array<struct<{record}>>>")))
     records = F.get("parsed.document", 0)["response"]["body"]["items"]["item"]
-    usable = _is_whole(F.col("parsed")) & (F.size(records) > 0) & F.forall(records, F.isnotnull)
+    usable = (F.size(records) > 0) & F.forall(records, F.isnotnull) & _is_whole(F.col("parsed"), body)
     return parsed.withColumn("records", F.when(usable, records)).drop("parsed")
 
 
 def is_valid_json(body: Column) -> Column:
     """Whether the body is exactly one complete JSON value. Never null."""
-    return F.coalesce(_is_whole(_parse(body, "string")), F.lit(False))
+    return F.coalesce(_is_whole(_parse(body, "string"), body), F.lit(False))
 
 
 def has_empty_items(body: Column) -> Column:
     """Whether ``items`` is an empty string, object or array, which is how a feed says 'no more'."""
     parsed = _parse(body, _envelope("variant"))
     items = F.get(parsed["document"], 0)["response"]["body"]["items"]
-    return _is_whole(parsed) & F.to_json(items).isin('""', "{}", "[]")
+    return F.to_json(items).isin('""', "{}", "[]") & _is_whole(parsed, body)
 
 
 def _envelope(items_type: str) -> str:
     return f"struct<response: struct<body: struct<items: {items_type}>>>"
 
 
+def _wrapped(body: Column) -> Column:
+    """The body inside an object. There, unlike after the first value, trailing text is an error to ``from_json``.
+
+    The object closes with the body's own hash, which a body that closes it early cannot know.
+    """
+    return F.concat(F.lit('{"document":['), body, F.lit('],"seal":'), F.xxhash64(body).cast("string"), F.lit("}"))
+
+
 def _parse(body: Column, document_type: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside a wrapper, trailing text is an error.
-    wrapped = F.concat(F.lit('{"document":['), body, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"document array<{document_type}>, closed boolean, mismatch string", _STRICT_JSON)
+    return F.from_json(_wrapped(body), f"document array<{document_type}>, seal bigint, mismatch string", _STRICT_JSON)
 
 
-def _is_whole(parsed: Column) -> Column:
-    return parsed["mismatch"].isNull() & parsed["closed"] & (F.size(parsed["document"]) == 1)
+def _is_whole(parsed: Column, body: Column) -> Column:
+    is_sealed = parsed["mismatch"].isNull() & (parsed["seal"] == F.xxhash64(body)) & (F.size(parsed["document"]) == 1)
+    return is_sealed & (F.size(F.json_object_keys(_wrapped(body))) == 2)

@@ -50,9 +50,7 @@ STAGED_WEATHER = f"SELECT spot_name, forecast_ts, course_area_id, spot_area_name
 STAGED_VISITS = """
 SELECT left(district_code10, 5) AS district_code, visit_date, weekday_name, visitor_type, visitors FROM visits
 """
-DISTRICT_PROVINCES = """
-SELECT district_code, province_code, province_name FROM districts LEFT JOIN provinces USING (province_name)
-"""
+STAGED_PROVINCES = "SELECT province_code, province_name FROM provinces"
 VIEW_SIZES = " UNION ALL ".join(
     f"SELECT 'staged_{table}' AS view_name, count(*) AS row_count FROM {table}"
     for table in ("provinces", "districts", "spots", "visits", "weather")

@@ -25,10 +25,9 @@ def staged_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_districts(read_table(spark, data_dir, "districts"))
 
 
-def district_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the staged province lookup gives each district; a null code means that it lacks the name."""
-    named = dimension.with_province_code(*read_tables(spark, data_dir, "districts", "provinces"))
-    return named.select("district_code", *schemas.PROVINCES.names)
+def staged_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged province lookup."""
+    return staging.stage_provinces(read_table(spark, data_dir, "provinces"))
 
 
 def staged_spots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def fact_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a full build of the fact would close."""
-    return fact.model_fact(spark, data_dir).select("visit_date").distinct()
+    return fact.paired_days(Inputs.read(spark, data_dir))
 
 
 def mart_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

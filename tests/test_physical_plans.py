@@ -95,3 +95,10 @@ def test_a_body_is_parsed_once(spark, small_data):
 
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_data):
     assert re.search("WindowGroupLimit .*Partial", plan_of(report_top_districts(spark, small_data)))
+
+
+def test_the_periods_of_a_report_reach_the_scans_of_both_raw_tables(spark, small_data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(report_by_period(spark, small_data))
+    assert "GreaterThanOrEqual(visit_date,2021-01-01)" in plan
+    assert re.search(r"DataFilters: .*forecast_ts[^,]*>= 2021-01-01", plan)
