@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from footfall import catalog
 from footfall.functions.dates import days_between
-from footfall.jobs import daily, fetch, seeds, transform, visits, weather
+from footfall.jobs import cleaning, daily, fetch, outlook, seeds, transform, visits, weather
+from footfall.plans.marts import district_daily
 from footfall.session import build_session
 from footfall.sources.feed_client import FeedService
 from footfall.sources.history_store import open_history, publish_history
@@ -43,6 +44,7 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM district_total'"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day, as 2024-06-01"},
     "--end": {"type": date.fromisoformat, "help": "last day; by default the first"},
+    "--before": {"type": date.fromisoformat, "default": date.max, "help": "use only earlier days; by default all"},
     "--history": {"required": True, "help": "folder of the visitor history CSV files"},
     "--incremental": {"action": "store_true", "help": "load only what is new in the history, not all of it"},
     "--strict": {"action": "store_true", "help": "fail on a history line that can't be loaded"},
@@ -169,6 +171,22 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
     warehouse.compact(days_between(options.start, options.end))
 
 
+def _clean(warehouse: Warehouse, options: Options) -> None:
+    """Store the district days of a data folder free of repeats and markers, and quarantine unusable rows."""
+    cleaning.clean_and_join(warehouse, Inputs.read(warehouse.spark, options.folder))
+
+
+def _train_outlook(warehouse: Warehouse, options: Options) -> None:
+    """Fit the visitor model to the stored mart and store it."""
+    outlook.train_outlook(warehouse, district_daily(warehouse.district_total.read()), options.before)
+
+
+def _outlook(warehouse: Warehouse, options: Options) -> None:
+    """Store the crowds that the stored model expects from the period's forecasts."""
+    forecasts = warehouse.weather.read(days_between(options.start, options.end))
+    outlook.score_outlook(warehouse, forecasts, warehouse.spots.read(), options.start, options.end)
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Run a stream over its landing folders."""
     start, folders = STREAMS[options.name]
@@ -245,6 +263,9 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, *_PERIOD)
     command("rebuild", _rebuild)
     command("compact", _compact, *_PERIOD)
+    command("clean", _clean, "folder")
+    command("train-outlook", _train_outlook, "--before")
+    command("outlook", _outlook, *_PERIOD)
     _add_streams(command("stream", _stream))
     command("export-history", _export_history, "folder")
     command("publish-history", _publish_history, "folder", "--history")

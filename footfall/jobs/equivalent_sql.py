@@ -1,6 +1,8 @@
 """What the jobs leave in their tables, stated in plain SQL. The tests run it on DuckDB."""
 
-from footfall.plans.equivalent_sql import BY_VISITOR_TYPE, CURRENT_VISITS, DISTRICT_TOTAL, FACT
+from footfall.audits.equivalent_sql import REPAIRED_WEATHER
+from footfall.plans.equivalent_sql import BY_VISITOR_TYPE, CURRENT_VISITS, DISTRICT_TOTAL, FACT, READINGS
+from footfall.schemas import MEASURES
 from footfall.sources.equivalent_sql import COURSE_FORECASTS, FETCHED_VISITS, JUDGED_ANSWERS
 
 CONTROL_TOTALS = f"""
@@ -41,3 +43,21 @@ SELECT district_code, visit_date, visitor_type, coalesce(s.visitors, t.visitors)
         AS merge_action
 FROM ({CURRENT_VISITS}) t FULL JOIN source s USING (district_code, visit_date, visitor_type)
 """
+
+CLEAN_DAYS = f"""
+WITH homes AS (
+    FROM (SELECT DISTINCT spot_name, province_name, district_name FROM spots JOIN districts USING (district_code))
+    QUALIFY count(*) OVER (PARTITION BY spot_name) = 1
+), forecasts AS (
+    SELECT province_name, district_name, forecast_ts::DATE AS visit_date, count(DISTINCT spot_name) AS spots_seen,
+        {", ".join(f"avg({measure}) AS {measure}" for measure in MEASURES)}
+    FROM (SELECT DISTINCT spot_name, forecast_ts, {READINGS} FROM ({REPAIRED_WEATHER})) JOIN homes USING (spot_name)
+    GROUP BY ALL
+), by_type AS (
+    SELECT province_name, district_name, visit_date, visitor_type, avg(visitors) AS visitors
+    FROM ({CURRENT_VISITS}) JOIN districts USING (district_code) WHERE visitors >= 0 GROUP BY ALL
+)
+SELECT province_name, district_name, visit_date, visitors, coalesce(spots_seen, 0) AS spot_count, {READINGS}
+FROM (SELECT province_name, district_name, visit_date, sum(visitors) AS visitors FROM by_type GROUP BY ALL)
+LEFT JOIN forecasts USING (province_name, district_name, visit_date)
+"""

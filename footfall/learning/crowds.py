@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import SEASON_MONTHS, is_weekend
-from footfall.functions.weather import is_plausible, plausible
+from footfall.functions.dates import is_weekend
+from footfall.functions.weather import is_plausible
 from footfall.learning import HELD_OUT_FROM
-from footfall.learning.linear import fit_linear, fit_probability
+from footfall.learning.linear import fit_probability
+from footfall.learning.visitor_model import fit_visitor_model, with_expectation
 from footfall.operators.statistics import least_squares
 from footfall.plans.marts import model_district_daily
 from footfall.schemas import MEASURES
 from footfall.storage.scratch import materialize
 
-# A district's own habit is pulled toward zero as if this many further days had shown none.
-_HABIT_PRIOR_DAYS = 2
-
 
 def weather_sensitivity(daily: DataFrame, min_days: int = 30) -> DataFrame:
     """One least-squares fit per district: log visitors on chance of rain, temperature and weekend."""
@@ -72,42 +70,8 @@ def learn_crowded_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_expectation(daily: DataFrame, held_out_from: date) -> DataFrame:
-    """Add ``expected_log`` visitors, learned from the ``training`` days alone.
-
-    It is the district's level, plus a model of weather and calendar shared by all districts, plus the
-    district's own habits by season and weekend, which is what sets a resort apart from a city.
-    """
-
-    def learned(value: Column) -> Column:
-        return F.avg(F.when(F.col("training"), value)).over(Window.partitionBy("district_code"))
-
-    actual_log = F.ln("visitors")
-    days = daily.where(F.col("visitors") > 0).withColumn("training", F.col("visit_date") < held_out_from)
-    days = days.select(
-        "district_code",
-        "visit_date",
-        "season",
-        "visitors",
-        "training",
-        learned(F.col("visitors")).alias("baseline_visitors"),
-        learned(actual_log).alias("expected_log"),
-        *(F.coalesce(plausible(name), learned(plausible(name)), F.lit(0.0)).alias(name) for name in MEASURES),
-    )
-    days = materialize(days.where(F.col("baseline_visitors").isNotNull()), "days")
-
-    residual = actual_log - F.col("expected_log")
-    shared = fit_linear(days.where("training"), _features(), residual)
-    days = days.withColumn("expected_log", F.col("expected_log") + shared).repartition("district_code")
-    for habit in (F.col("season"), is_weekend("visit_date")):
-        alike, seen = Window.partitionBy("district_code", habit), F.when(F.col("training"), residual)
-        effect = F.zeroifnull(F.sum(seen).over(alike)) / (F.count(seen).over(alike) + _HABIT_PRIOR_DAYS)
-        days = days.withColumn("expected_log", F.col("expected_log") + effect)
-    return days
-
-
-def _features() -> list[Column]:
-    weather = [F.log1p(measure) if measure == "wind_speed" else F.col(measure) for measure in MEASURES]
-    curvature = [F.col("temperature") ** 2, F.col("precip_prob") ** 2]
-    weekdays = [F.weekday("visit_date") == day for day in range(1, 7)]
-    seasons = [F.col("season") == name for name in SEASON_MONTHS]
-    return [*weather, *curvature, *weekdays, *seasons]
+    """The days with visitors and their ``expected_log``, learned from the ``training`` days alone."""
+    days = daily.where(F.col("visitors") > 0).select("district_code", "visit_date", "visitors", *MEASURES)
+    days = materialize(days.withColumn("training", F.col("visit_date") < held_out_from), "days")
+    expected = with_expectation(days, fit_visitor_model(days.where("training")))
+    return expected.withColumnRenamed("usual_visitors", "baseline_visitors")

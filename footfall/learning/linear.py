@@ -12,24 +12,32 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-4
 
 
+def linear_weights(training: DataFrame, features: Sequence[Column], outcome: Column) -> list[float]:
+    """The intercept and then the least-squares weight of each non-null feature; all 0 without training rows."""
+    return _weights(LinearRegression(solver="normal", regParam=_RIDGE), training, features, outcome)
+
+
 def fit_linear(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """The least-squares prediction of ``outcome`` from non-null features; 0 without training rows."""
-    return _fitted(LinearRegression(solver="normal", regParam=_RIDGE), training, features, outcome)
+    return _combined(linear_weights(training, features, outcome), features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], event: Column) -> Column:
     """The probability of ``event`` by logistic regression on non-null features; 0.5 without training rows."""
-    log_odds = _fitted(LogisticRegression(family="binomial", regParam=_RIDGE), training, features, event)
-    return 1 / (1 + F.exp(-log_odds))
+    weights = _weights(LogisticRegression(family="binomial", regParam=_RIDGE), training, features, event)
+    return 1 / (1 + F.exp(-_combined(weights, features)))
 
 
-def _fitted(
+def _weights(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
-) -> Column:
-    features = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
+) -> list[float]:
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    examples = training.select(vector, label.cast("double")).toDF("features", "label")
     if examples.isEmpty():
-        return F.lit(0.0)
+        return [0.0] * (1 + len(features))
     model = estimator.fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    return [model.intercept, *map(float, model.coefficients)]
+
+
+def _combined(weights: Sequence[float], features: Sequence[Column]) -> Column:
+    return sum((feature.cast("double") * weight for feature, weight in zip(features, weights[1:])), F.lit(weights[0]))

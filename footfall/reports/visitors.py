@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import month_start, season
 from footfall.functions.numbers import sum_where
 from footfall.operators.rows import top_per_group
-from footfall.plans.current_visits import COUNT_KEY, daily_totals, known_counts, model_current_visits
+from footfall.plans.current_visits import DISTRICT, COUNT_KEY, daily_totals, known_counts, model_current_visits, named_daily_totals
 from footfall.sources.inputs import read_table
 
 # The ending by which the feed marks each kind of visitor.
@@ -39,7 +39,7 @@ def top_districts(current: DataFrame, districts: DataFrame, size: int = 10) -> D
         .agg(F.count("*").alias("day_count"), F.avg("visitors").alias("mean_visitors"))
     )
     top = top_per_group(means, groups, [F.desc("mean_visitors"), F.asc("district_code")], size)
-    return top.select(*groups, "rank_no", *district, "day_count", "mean_visitors")
+    return top.select(*groups, "rank_no", *DISTRICT, "day_count", "mean_visitors")
 
 
 def moving_averages(current: DataFrame) -> DataFrame:
@@ -59,17 +59,12 @@ def year_over_year(current: DataFrame, districts: DataFrame) -> DataFrame:
 
     A district is known by its names, so a new code continues the old one; where both report, they are averaged.
     """
-    district = ["province_name", "district_name"]
     months = (
-        known_counts(current, districts)
-        .groupBy(*district, "visit_date", "visitor_type")
-        .agg(F.avg("visitors").alias("visitors"))
-        .groupBy(*district, "visit_date")
-        .agg(F.sum("visitors").alias("visitors"))
-        .groupBy(*district, month_start("visit_date").alias("month_start"))
+        named_daily_totals(current, districts)
+        .groupBy(*DISTRICT, month_start("visit_date").alias("month_start"))
         .agg(F.count("*").alias("day_count"), F.avg("visitors").alias("mean_visitors"))
     )
-    same_month = Window.partitionBy(*district, "month").orderBy("month_start")
+    same_month = Window.partitionBy(*DISTRICT, "month").orderBy("month_start")
     earlier_mean = F.lag("mean_visitors").over(same_month)
     compared = months.withColumn("month", F.month("month_start")).withColumns(
         {

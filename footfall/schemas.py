@@ -116,3 +116,31 @@ CURRENT_COUNTS = schema(
     previous_visitors=LONG,
     merge_action=TEXT,
 )
+
+CLEAN_DAYS = schema(
+    province_name=TEXT,
+    district_name=TEXT,
+    visit_date=DATE,
+    visitors=DOUBLE,
+    spot_count=LONG,
+    **dict.fromkeys(MEASURES, DOUBLE),
+)
+UNUSABLE_FORECASTS = schema(RAW_WEATHER, reason=TEXT)
+UNUSABLE_VISITS = schema(RAW_VISITS, reason=TEXT)
+
+VISITOR_MODEL = schema(
+    district_code=TEXT,
+    usual_visitors=DOUBLE,
+    level=DOUBLE,
+    usual_weather=T.ArrayType(DOUBLE),
+    weights=T.ArrayType(DOUBLE),
+    habits=T.MapType(TEXT, DOUBLE),
+)
+CROWD_OUTLOOK = schema(
+    district_code=TEXT,
+    visit_date=DATE,
+    temperature=DOUBLE,
+    precip_prob=DOUBLE,
+    usual_visitors=DOUBLE,
+    predicted_visitors=DOUBLE,
+)

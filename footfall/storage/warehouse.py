@@ -55,11 +55,16 @@ class Warehouse:
         self.by_visitor_type = self.daily_table("by_visitor_type", schemas.BY_VISITOR_TYPE)
         self.district_total = self.daily_table("district_total", schemas.DISTRICT_TOTAL)
         self.current_counts = self.daily_table("current_counts", schemas.CURRENT_COUNTS)
+        self.clean_days = self.daily_table("clean_days", schemas.CLEAN_DAYS)
+        self.visitor_model = self.load_table("visitor_model", schemas.VISITOR_MODEL)
+        self.crowd_outlook = self.daily_table("crowd_outlook", schemas.CROWD_OUTLOOK)
 
         self.failed_fetches = self.daily_table("quarantine/fetches", schemas.FETCH_OUTCOMES, "request_date")
         self.rejected_answers = self.daily_table("quarantine/answers", schemas.REJECTED_ANSWERS, "run_date")
         self.rejected_lines = self.load_table("quarantine/history_lines", schemas.REJECTED_LINES)
         self.undated_visits = self.load_table("quarantine/undated_visits", schemas.RAW_VISITS)
+        self.unusable_forecasts = self.load_table("quarantine/unusable_forecasts", schemas.UNUSABLE_FORECASTS)
+        self.unusable_visits = self.load_table("quarantine/unusable_visits", schemas.UNUSABLE_VISITS)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -106,3 +106,10 @@ def test_failed_days_and_missing_courses_are_requested_again(spark):
         "numOfRows=10000&pageNo=1&MobileOS=ETC&MobileApp=TestApp&startYmd=20240603&endYmd=20240603&_type=json",
         "pageNo=1&numOfRows=1000000&dataType=JSON&CURRENT_DATE=2024053112&HOUR=00&COURSE_ID=7",
     }
+
+
+def test_text_after_a_good_body_makes_it_malformed_however_it_is_crafted(spark):
+    # These endings are corrupt on purpose.
+    endings = ['],"x":[1', '],"seal":1}', '],"document":[' + envelope(item()), ",1", "]", "}"]
+    log = [answer(1, envelope(item()) + ending) for ending in [" \n", *endings]]
+    assert bag(check_answers(table(spark, "forecast_responses", log)), "outcome") == {"usable": 1, "malformed": 6}
