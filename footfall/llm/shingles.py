@@ -1,13 +1,11 @@
 """Texts as bags of hashed word shingles."""
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.hashing import STEP, child, mix
-from footfall.llm.words import WordCoder
+from footfall.llm.words import WordCoder, worker_coder
 
 
 def shingle_bags(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -15,7 +13,7 @@ def shingle_bags(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     Words are separated by white space. A text with fewer words, or none, is a single shingle.
     """
-    return [_bag(words, width) for words in _word_hasher().encode(texts).rows()]
+    return [_bag(words, width) for words in worker_coder(_word_hasher).encode(texts).rows()]
 
 
 def occurrences(bag: np.ndarray) -> np.ndarray:
@@ -36,7 +34,6 @@ def _bag(words: np.ndarray, width: int) -> np.ndarray:
     return np.sort(mix(shingles))
 
 
-@cache
 def _word_hasher() -> WordCoder:
     def hashes(pieces: list[str]) -> list[list[int]]:
         return [[xxh3_64_intdigest(word.encode()) for word in piece.lower().split()] for piece in pieces]

@@ -5,7 +5,6 @@ A token is a 64-bit integer, the hash of its value with its kind in the two lowe
 
 import re
 import unicodedata
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 
 from footfall.llm.batches import Ragged
 from footfall.llm.hashing import STEP, mix
-from footfall.llm.words import WordCoder
+from footfall.llm.words import WordCoder, worker_coder
 
 WORD, NUMBER, NAME, UNIT = range(4)
 KIND_BITS = 3
@@ -59,7 +58,7 @@ def readings(texts: pa.Array) -> tuple[Ragged, Ragged]:
     The literal reading has no slots and ignores case, so it finds a copy whose capitals were changed. In the
     template, neighbouring tokens of one kind, as in a full name or "twenty five", fill a single slot.
     """
-    tokens, offsets = _token_coder().encode(texts)
+    tokens, offsets = worker_coder(_token_coder).encode(texts)
     kinds = tokens & KIND_BITS
     values = tokens - kinds
     opens = np.ones(len(tokens) + 1, bool)
@@ -90,7 +89,6 @@ def _token(text: str) -> int:
     return xxh3_64_intdigest(value.encode()) & ~KIND_BITS | kind
 
 
-@cache
 def _token_coder() -> WordCoder:
     def tokens(words: list[str]) -> list[list[int]]:
         return [list(map(_token, _TOKEN.findall(unicodedata.normalize("NFKC", word)))) for word in words]

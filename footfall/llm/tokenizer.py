@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from footfall.llm.words import WordCoder
+from footfall.llm.words import WordCoder, worker_coder
 
 _MOST_FILE_BYTES = 64 * 1024**2
 
@@ -43,7 +42,7 @@ class SharedTokenizer:
 
     def coder(self) -> WordCoder:
         """The coder of this process."""
-        return self._load(self._content.value)
+        return worker_coder(self._load, self._content.value)
 
 
 def cuts_safely(settings: dict) -> bool:
@@ -76,7 +75,6 @@ def _splits_at_white_space(step: dict) -> bool:
     return step["type"] in ("Whitespace", "WhitespaceSplit")
 
 
-@lru_cache(maxsize=1)
 def _json_coder(content: bytes) -> WordCoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -90,7 +88,6 @@ def _json_coder(content: bytes) -> WordCoder:
     return WordCoder(code_words, np.uint32, cuts_safely(json.loads(content)))
 
 
-@lru_cache(maxsize=1)
 def _piece_coder(content: bytes) -> WordCoder:
     processor = SentencePieceProcessor(model_proto=content)
     return WordCoder(lambda texts: processor.encode(texts, num_threads=1), np.uint32, cut=False)

@@ -1,7 +1,8 @@
 """Turning texts into numbers word by word, so that the slow work is done once for each different word."""
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,3 +99,9 @@ class WordCoder:
             kept = int(np.searchsorted(ends, _REMEMBERED_BYTES // 2))
             offsets = self._codes.offsets[: kept + 1]
             self._words, self._codes = self._words[:kept], Ragged(self._codes.values[: offsets[-1]], offsets)
+
+
+@lru_cache(maxsize=1)
+def worker_coder(build: Callable[..., WordCoder], *arguments: Hashable) -> WordCoder:
+    """A coder that lasts from task to task, until its Python worker turns to another operator."""
+    return build(*arguments)
