@@ -8,12 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import in_period
+from footfall.functions.dates import days_between, in_period
 from footfall.functions.numbers import band_start
 from footfall.functions.weather import sky_class
 from footfall.operators.joins import join_lookup
-from footfall.plans.marts import model_district_daily
-from footfall.sources.inputs import read_table
+from footfall.plans.marts import build_district_daily, model_district_daily
+from footfall.sources.inputs import Inputs, read_table
 
 PERIODS = {
     "2021-2022": (date(2021, 1, 1), date(2022, 12, 31)),
@@ -101,7 +101,8 @@ def theme_by_weather(daily: DataFrame, spots: DataFrame) -> DataFrame:
 
 def report_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period dashboards of a data folder."""
-    return by_period(model_district_daily(spark, data_dir))
+    days = (day for ends in PERIODS.values() for day in days_between(*ends))
+    return by_period(build_district_daily(Inputs.read(spark, data_dir).on_days(days)))
 
 
 def report_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, for which the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
