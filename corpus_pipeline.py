@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.decontamination import drop_contaminated
+from footfall.llm.documents import text_of
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality import drop_low_quality
@@ -33,16 +34,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a marker in place of each secret and ``n_chars`` counted anew where there is a text."""
-    redacted = redact_secrets(docs)
+    """All documents, with a marker in place of each secret and ``n_chars`` adjusted to that."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+        return redact_secrets(docs)
+    n_chars, length = F.col("n_chars"), F.length(text_of())
+    return redact_secrets(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences with their token ids, each sequence mixed like the whole corpus."""
-    return pack_documents(docs, tokenizer_file(TRAINING_TOKENIZER), PACKED_END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, tokenizer_file(TRAINING_TOKENIZER), PACKED_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
