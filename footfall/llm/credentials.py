@@ -1,6 +1,7 @@
 """The secrets in one text: those with a telltale shape, and values that stand where a credential would."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ KINDS = [*SHAPE_KINDS, "password", "weak_password"]
 
 # From this cost on a value is beyond guessing, and is no phrase that someone wrote as an example.
 _STRONG_BITS = 45
+_BLOCK = 1024
 
 _NAME = r"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd|pin)|secret|token|credentials?|(?:api|access|secret|private)[_-]?key)"
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;&]*[^\s"',;&.]))"""
@@ -52,14 +54,14 @@ class Secret(NamedTuple):
 def secrets_in(text: str, dictionary: Dictionary) -> list[Secret]:
     """All secrets by start and then in the order of ``KINDS``. Those of different kinds may overlap."""
     found = [
-        Secret(kind, *match.span("value"), cheapest_split(match["value"], dictionary)[0])
+        Secret(kind, *match.span("value"), _judged(match["value"], dictionary)[0])
         for kind, shape in _SHAPES.items()
         for match in shape.finditer(text)
         if len(match["value"]) >= _SHORTEST_SHAPE
     ]
     for start, end in set(_credential_values(text)) - {(secret.start, secret.end) for secret in found}:
-        bits, parts = cheapest_split(value := text[start:end], dictionary)
-        if bits >= _STRONG_BITS or not all(_is_filler(part, value) for part in parts):
+        bits, is_filler = _judged(text[start:end], dictionary)
+        if bits >= _STRONG_BITS or not is_filler:
             found.append(Secret("password" if bits >= _STRONG_BITS else "weak_password", start, end, bits))
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
@@ -71,6 +73,16 @@ def _credential_values(text: str) -> Iterator[tuple[int, int]]:
                 yield match.span(match.lastindex)
 
 
+def _judged(value: str, dictionary: Dictionary) -> tuple[float, bool]:
+    """A value's cost, and whether it is all filler. One that is longer than any password is costed block by block."""
+    bits, is_filler = 0.0, True
+    for block, count in Counter(value[at : at + _BLOCK] for at in range(0, len(value), _BLOCK)).items():
+        cost, parts = cheapest_split(block, dictionary)
+        bits += count * cost
+        is_filler &= all(_is_filler(part, block) for part in parts)
+    return bits, is_filler
+
+
 def _is_filler(part: Part, value: str) -> bool:
     """Whether a part is what prose, placeholders and masks are made of."""
     characters = set(value[part.start : part.end])

@@ -13,8 +13,8 @@ _SPACES = re.compile(r"[ \t\n\f]+")
 _CELL_GAP = " | "
 # A longer cell is written in full, but doesn't make all other rows as wide.
 _WIDEST_COLUMN = 60
-# The limit of the HTML standard.
-_LONGEST_SPAN = 1000
+# Beyond these, each cell takes one column whatever its span, so that markup cannot ask for endless padding.
+_SPANNED_COLUMNS = 1000
 
 
 def render(html: str) -> str:
@@ -146,7 +146,7 @@ def _placed_rows(group: Element, style: Style) -> list[list[_Cell]]:
         for cell, cell_style in _shown(row, CELLS, row_style):
             while taken_until[column] > number:
                 column += 1
-            end = column + min(max(1, _integer(cell, "colspan", 1)), _LONGEST_SPAN)
+            end = max(column + 1, min(column + _integer(cell, "colspan", 1), _SPANNED_COLUMNS))
             if (height := _integer(cell, "rowspan", 1) or len(group.children)) > 1:
                 for spanned in range(column, end):
                     taken_until[spanned] = number + height

@@ -3,6 +3,8 @@
 import re
 import string
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +95,8 @@ def _scanned(blocks: Column, sets: list[frozenset[str]], threshold: float, phras
 
 def _places(words: Column, phrase: list[str], label: str) -> Column:
     def place(word: Column, at: Column) -> Column:
-        starts_here = (word == phrase[0]) & (F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
+        later = (F.get(words, at + step) == phrase[step] for step in range(1, len(phrase)))
+        starts_here = reduce(and_, later, word == phrase[0])
         return F.when(starts_here, F.struct(at.cast("bigint").alias("word"), F.lit(label).alias("label")))
 
     return F.when(F.array_contains(words, phrase[0]), F.array_compact(F.transform(words, place))).otherwise(F.array())

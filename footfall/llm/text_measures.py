@@ -28,12 +28,15 @@ def repeated_words(words: Column) -> Column:
     Sorting hashes, each packed with its position, leaves the few windows that are then compared as text.
     """
 
+    def window_at(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(_REPEAT_WIDTH)]
+
     def packed(_: Column, place: Column) -> Column:
-        return F.shiftleft(F.hash(*(words[place + step] for step in range(_REPEAT_WIDTH))).cast("bigint"), 32) + place
+        return F.shiftleft(F.hash(*window_at(place)).cast("bigint"), 32) + place
 
     def spelled_out(key: Column) -> Column:
         place = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(words, place + 1, _REPEAT_WIDTH), " ").alias("text"), place.alias("place"))
+        return F.struct(F.concat_ws(" ", *window_at(place)).alias("text"), place.alias("place"))
 
     keys = F.transform(F.array_repeat(F.lit(0), F.size(words) - (_REPEAT_WIDTH - 1)), packed)
     suspects = _occurring_twice(keys, lambda key: F.shiftright(key, 32))
@@ -44,12 +47,11 @@ def repeated_words(words: Column) -> Column:
 
 def _occurring_twice(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key, which leads their sort order, is shared with another."""
-    return bind(
-        F.sort_array(values),
-        lambda ordered: F.filter(
-            ordered, lambda value, i: (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
-        ),
-    )
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
+
+    return bind(F.sort_array(values), with_equal_neighbour)
 
 
 def _matches(pattern: str) -> Callable[[Column, Column], Column]:
