@@ -60,7 +60,8 @@ def best_order(names: Sequence[str], sampled: Sequence[Outcome]) -> list[Step]:
             )
             for test in waiting
         }
-        best = max(waiting, key=lambda test: (steps[test].rejection / steps[test].nanoseconds, -steps[test].nanoseconds))
+        merits = {test: (step.rejection / step.nanoseconds, -step.nanoseconds) for test, step in steps.items()}
+        best = max(waiting, key=merits.get)
         order.append(steps[best])
         waiting.remove(best)
         sampled = [outcome for outcome in sampled if not outcome.failed[best]]

@@ -50,7 +50,7 @@ def containment_join(sets: DataFrame, templates: Sequence[frozenset[str]], thres
     promising = sets.where(F.exists("tokens", lambda token: token.isin(prefix_tokens)))
     ranked = join_lookup(promising.select(*keys, F.explode("tokens").alias("token")), ranks, "token")
     ordered = ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("ordered"))
-    probes = ordered.select(*keys, F.col("ordered.token").alias("tokens"), F.posexplode("ordered.rank").alias("at", "rank"))
+    probes = ordered.selectExpr(*keys, "ordered.token AS tokens", "posexplode(ordered.rank) AS (at, rank)")
     candidates = join_lookup(probes, prefixes, "rank").where("size(tokens) >= needed AND size(tokens) - at >= needed")
     # A pair is met once for each common prefix token, and answered at the first.
     verified = candidates.withColumn("shared", F.array_intersect("tokens", "members")).where(
@@ -63,8 +63,10 @@ def _frequency_ranks(sets: DataFrame, vocabulary: frozenset[str]) -> dict[str, i
     """The templates' tokens, numbered from the one that the fewest of all sets have."""
     tokens = sets.select(F.explode("tokens").alias("token")).where(F.col("token").isin(sorted(vocabulary)))
     counts = dict(tokens.groupBy("token").count().collect())
-    return {token: rank for rank, token in enumerate(sorted(vocabulary, key=lambda token: (counts.get(token, 0), token)))}
+    rarest_first = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
+    return {token: rank for rank, token in enumerate(rarest_first)}
 
 
 def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

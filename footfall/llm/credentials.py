@@ -9,7 +9,9 @@ from footfall.llm.guess_cost import Dictionary, Part, cheapest_split
 
 # Shapes that are always reported, by kind. The secret is the group named ``value``.
 _SHAPES = {
-    "assign": re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[a-z0-9+/_.=-]+)"""),
+    "assign": re.compile(
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[a-z0-9+/_.=-]+)"""
+    ),
     "access": re.compile(r"(?P<value>AKIA[A-Z0-9]{12,})"),
     "hex": re.compile(r"(?P<value>[0-9a-f]{32,})"),
 }
@@ -22,7 +24,10 @@ KINDS = [*SHAPE_KINDS, "password", "weak_password"]
 _STRONG_BITS = 45
 _BLOCK = 1024
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd|pin)|secret|token|credentials?|(?:api|access|secret|private)[_-]?key)"
+_NAME = (
+    r"(?:pass(?:word|wd|phrase|code)|(?<![a-z])(?:pass|pwd|pin)"
+    r"|secret|token|credentials?|(?:api|access|secret|private)[_-]?key)"
+)
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;&]*[^\s"',;&.]))"""
 # Places where a credential stands. The value is the last group that matched.
 _CONTEXTS = [

@@ -23,5 +23,6 @@ def concat_bytes(parts: Column) -> Column:
 def sorted_distinct(values: Column) -> Column:
     """The distinct values of an array in order. For structs, ``array_distinct`` would take quadratic time."""
     return bind(
-        F.sort_array(values), lambda ordered: F.filter(ordered, lambda value, i: ~value.eqNullSafe(F.get(ordered, i - 1)))
+        F.sort_array(values),
+        lambda ordered: F.filter(ordered, lambda value, i: ~value.eqNullSafe(F.get(ordered, i - 1))),
     )

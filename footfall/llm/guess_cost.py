@@ -82,7 +82,8 @@ class Dictionary:
                     if word in self._entries:
                         pattern, bits = self._entries[word]
                         swaps = sum(map(str.__ne__, word, lowered[start:end]))
-                        yield Part(start, end, "disguised" if swaps else pattern, bits + swaps + _case_bits(value[start:end]))
+                        bits += swaps + _case_bits(value[start:end])
+                        yield Part(start, end, "disguised" if swaps else pattern, bits)
                     end += 1
 
 
@@ -130,7 +131,9 @@ def pattern_parts(value: str, dictionary: Dictionary) -> Iterator[Part]:
 
 def _case_bits(word: str) -> float:
     capitals = sum(map(str.isupper, word))
-    return 0 if not capitals else 1 if word.istitle() or word.isupper() else 1 + math.log2(math.comb(len(word), capitals))
+    if not capitals:
+        return 0
+    return 1 if word.istitle() or word.isupper() else 1 + math.log2(math.comb(len(word), capitals))
 
 
 def _repeats(value: str, dictionary: Dictionary) -> Iterator[Part]:
@@ -140,7 +143,9 @@ def _repeats(value: str, dictionary: Dictionary) -> Iterator[Part]:
             yield Part(*match.span(), "repeat", bits)
 
 
-def _walks(value: str, pattern: str, move: Callable[[str, str], object], starts: int, directions: int) -> Iterator[Part]:
+def _walks(
+    value: str, pattern: str, move: Callable[[str, str], object], starts: int, directions: int
+) -> Iterator[Part]:
     """Longest runs of two moves or more. Guessing one takes its start, its length, and each turn's place and way."""
     moves = list(map(move, value, value[1:]))
     for run in re.finditer(b"\1\1+", bytes(map(bool, moves))):

@@ -7,7 +7,8 @@ from footfall.llm.html_tree import BLOCKS, HEADINGS, LISTS, Element
 
 # Elements whose content a browser doesn't show as text.
 _NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 # Blocks with margins above and below.
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
@@ -49,7 +50,8 @@ def shown_children(element: Element) -> list[Element | str]:
     if element.tag == "details" and "open" not in element.attributes:
         return element.elements({"summary"})[:1]
     if element.tag == "select":
-        options = [option for group in (element, *element.elements({"optgroup"})) for option in group.elements({"option"})]
+        groups = [element, *element.elements({"optgroup"})]
+        options = [option for group in groups for option in group.elements({"option"})]
         if "multiple" in element.attributes:
             return [Element("div", children=[option]) for option in options]
         return [option for option in options if "selected" in option.attributes][-1:] or options[:1]

@@ -20,4 +20,5 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
     def rendered(sources: pa.Array) -> pa.Array:
         return pa.array((render(source.as_py().decode(errors="replace")) for source in sources), pa.string())
 
-    return pages.withColumn("text", arrow_function(pages.sparkSession, rendered, "string")(text_of(column).cast("binary")))
+    visible_text = arrow_function(pages.sparkSession, rendered, "string")
+    return pages.withColumn("text", visible_text(text_of(column).cast("binary")))

@@ -59,7 +59,8 @@ class Element:
 def parse(html: str) -> Element:
     """The body of a page or fragment. No input is an error."""
     tree = _Tree()
-    for event, value in _events(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")):
+    normalized = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    for event, value in _events(normalized):
         getattr(tree, event)(value)
     return tree.open[0]
 

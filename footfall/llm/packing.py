@@ -64,7 +64,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     padded = F.call_function(
         "rpad", concat_bytes(F.col("pieces.ids")), F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little"))
     )
-    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("piece_offsets"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", offsets)
 
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, seed: int) -> DataFrame:
@@ -94,7 +95,8 @@ def _with_queue_offsets(queued: DataFrame) -> DataFrame:
     blocks = rows.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
     along_queue = Window.partitionBy("queue").orderBy("block")
     bases = blocks.select("queue", "block", (F.sum("tokens").over(along_queue) - F.col("tokens")).alias("base"))
-    along_block = Window.partitionBy("queue", "block").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    along_block = Window.partitionBy("queue", "block").orderBy("lot", "doc_id")
+    along_block = along_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.withColumn("within", F.sum("doc_tokens").over(along_block) - F.col("doc_tokens"))
     return within.join(bases, ["queue", "block"]).select(
         "doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + F.col("within")).alias("queue_offset")
@@ -122,4 +124,5 @@ def _pieces(batches: Batches, schedule: Schedule, window: int) -> Iterator[Colum
 
 def _widened(stored: Ragged, counts: np.ndarray) -> np.ndarray:
     """Ids as 32-bit integers. They were stored and shuffled in as few bytes each as their batch needed."""
-    return np.concatenate([row.view(f"<u{len(row) // count}") for row, count in zip(stored.rows(), counts)], dtype="<u4")
+    rows = [row.view(f"<u{len(row) // count}") for row, count in zip(stored.rows(), counts)]
+    return np.concatenate(rows, dtype="<u4")

@@ -63,7 +63,8 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main measures of each document, whether it fails a base rule, and whether it passes all rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = reduce(or_, (rule(F.col) for rule in BASE_RULES.values())).alias("base_failed")
-    return judge_quality(corpus_table(spark, data_dir), report=measures).select("doc_id", *measures, base_failed, "kept")
+    judged = judge_quality(corpus_table(spark, data_dir), report=measures)
+    return judged.select("doc_id", *measures, base_failed, "kept")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 1
     """
     if min_length < 1 or bucket_bytes + _BYTES_PER_SORT > MOST_BYTES:
         raise ValueError(f"min_length must be positive and bucket_bytes at most {MOST_BYTES - _BYTES_PER_SORT}")
-    texts = docs.select(*key_columns(), F.lit(0).alias("origin"), F.lit(True).alias("single"), text_bytes().alias("data"))
+    whole = F.lit(0).alias("origin"), F.lit(True).alias("single"), text_bytes().alias("data")
+    texts = docs.select(*key_columns(), *whole)
     with scratch_tables(docs.sparkSession, "suffixes") as keep:
         runs = _first_windows(texts, min_length, bucket_bytes, keep)
         in_order = F.sort_array(F.collect_list(F.struct("start", F.expr("start + windows AS end"), "single")))
@@ -92,7 +93,8 @@ def bytes_outside(spans: Column) -> Column:
 
     def rest(data: Column, cut: Column) -> Column:
         gaps = _gaps(cut, F.length(data))
-        return concat_bytes(F.transform(gaps, lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"])))
+        parts = F.transform(gaps, lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]))
+        return concat_bytes(parts)
 
     return bind(text_bytes(), lambda data: bind(spans, lambda cut: rest(data, cut)))
 
@@ -171,7 +173,8 @@ def _sorted_together(segments: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield _runs_without_earlier_match(waiting, length)
 
-    return map_batches(segments.repartition("anchor").sortWithinPartitions("anchor", *KEY, "start"), sort_buckets, _RUNS)
+    buckets = segments.repartition("anchor").sortWithinPartitions("anchor", *KEY, "start")
+    return map_batches(buckets, sort_buckets, _RUNS)
 
 
 def _runs_without_earlier_match(segments: list[dict], length: int) -> Columns:

@@ -37,7 +37,7 @@ class Schedule:
         while any(backlog := [max(0, total - credit // ONE_TOKEN) for total, credit in zip(totals, credits[-1])]):
             quanta.append(quanta_for(backlog, weights, window))
             queues = list(zip(totals, credits[-1], quanta[-1]))
-            cycles = min(math.ceil(Fraction(total * ONE_TOKEN - credit, step)) for total, credit, step in queues if step)
+            cycles = math.ceil(min(Fraction(total * ONE_TOKEN - paid, step) for total, paid, step in queues if step))
             credits.append([credit + cycles * step for _, credit, step in queues])
             first_cycles.append(first_cycles[-1] + cycles)
         self._totals = np.array(totals)

@@ -43,7 +43,7 @@ def find_secrets(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS) -> D
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
-    """The same rows with ``marker`` in place of what ``find_secrets`` finds. Other texts, and nulls, stay as they are."""
+    """The same rows with ``marker`` in place of what ``find_secrets`` finds. Other texts and nulls are unchanged."""
 
     def redacted(text: str, secrets: list[Secret]) -> str:
         pieces, done = [], 0

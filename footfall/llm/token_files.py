@@ -26,7 +26,8 @@ from footfall.storage import files
 from footfall.storage.scratch import scratch_tables
 
 _MANIFEST = "part int, file string, byte_offset bigint, n_bytes bigint, first_token bigint, n_tokens bigint"
-_TOKENS_PER_STRIDE = 1 << 20
+# Positions meet their segments by an equi-join on stretches of this many tokens.
+_STRIDE = 1 << 20
 
 
 def write_token_files(
@@ -90,11 +91,12 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
             cuts = np.flatnonzero(np.diff(batch["first_token"].to_numpy(), prepend=-1, append=-1))
             for start, end in itertools.pairwise(cuts):
                 (entry,), wanted = batch[start : start + 1].to_pylist(), batch["position"][start:end].to_numpy()
-                yield {"position": wanted, "token_id": _open_segment(folder, entry).ids_at(wanted - entry["first_token"])}
+                ids = _open_segment(folder, entry).ids_at(wanted - entry["first_token"])
+                yield {"position": wanted, "token_id": ids}
 
-    strides = F.expr(f"sequence(first_token div {_TOKENS_PER_STRIDE}, (first_token + n_tokens) div {_TOKENS_PER_STRIDE})")
+    strides = F.expr(f"sequence(first_token div {_STRIDE}, (first_token + n_tokens) div {_STRIDE})")
     entries = read_manifest(positions.sparkSession, path).withColumn("stride", F.explode(strides))
-    asked = positions.selectExpr("bigint(position) AS position", f"position div {_TOKENS_PER_STRIDE} AS stride")
+    asked = positions.selectExpr("bigint(position) AS position", f"position div {_STRIDE} AS stride")
     located = join_lookup(asked, entries, "stride").where("position - first_token BETWEEN 0 AND n_tokens - 1")
     return map_batches(located.sortWithinPartitions("position"), look_up, "position bigint, token_id bigint")
 

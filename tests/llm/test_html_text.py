@@ -14,7 +14,9 @@ PAGES = {
     "<h1>Title</h1>\n<p>One  <b>bold</b>,\n two<p>Three<br>four<div>five</div>six": (
         "Title\n\nOne bold, two\n\nThree\nfour\n\nfive\nsix"
     ),
-    '<title>t</title><script>a="</p>"</script><!-- <p>no --><a title="a>b">x &lt; y&nbsp;&amp; 1 < 2</a><i': "x < y & 1 < 2",
+    '<title>t</title><script>a="</p>"</script><!-- <p>no --><a title="a>b">x &lt; y&nbsp;&amp; 1 < 2</a><i': (
+        "x < y & 1 < 2"
+    ),
     '<p hidden>no<p>yes<span style="DISPLAY: none !important">no</span><template><p>no</template>': "yes",
     '<div style="visibility:hidden">no<i style="visibility:visible">yes</i></div><i style="opacity:0">no</i>': "yes",
     "<details><summary>More</summary>no</details><select><option>no<option selected>yes</select>": "More\nyes",

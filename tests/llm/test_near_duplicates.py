@@ -86,4 +86,5 @@ def test_an_empty_table_has_no_classes(spark):
 
 def test_the_query_on_sample_documents(spark, small_data):
     expected = brute_force(queries.corpus_table(spark, small_data).select("doc_id", "text").collect())
-    assert bag(queries.near_duplicates(spark, small_data).collect()) == bag((*row, row[0] == row[1]) for row in expected)
+    found = queries.near_duplicates(spark, small_data).collect()
+    assert bag(found) == bag((*row, row[0] == row[1]) for row in expected)

@@ -6,8 +6,10 @@ from tests.llm.corpus import documents, library_ids, odd_rows, prose
 
 
 def run_on(spark, folder, rows):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(0, prose(70, 30))]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    items = documents(spark, [(0, prose(70, 30))]).selectExpr("doc_id AS item_id", "text")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder))
 
 

@@ -27,7 +27,8 @@ JUNK = {
 def assert_query_matches_sql(spark, data_dir):
     with duckdb.connect() as connection:
         connection.register("documents", queries.corpus_table(spark, data_dir).select("doc_id", "text").toArrow())
-        assert_same_table(queries.quality_cascade(spark, data_dir).toArrow(), pa.table(connection.sql(QUALITY_VERDICTS)))
+        expected = pa.table(connection.sql(QUALITY_VERDICTS))
+        assert_same_table(queries.quality_cascade(spark, data_dir).toArrow(), expected)
 
 
 def test_each_rule_rejects_its_junk_without_python_or_a_shuffle(spark):
@@ -48,7 +49,8 @@ def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path):
 
 def test_the_query_matches_its_sql_and_the_labels_on_sample_documents(spark, medium_data):
     assert_query_matches_sql(spark, medium_data)
-    judged = queries.quality_cascade(spark, medium_data).join(queries.corpus_table(spark, medium_data, "labels"), "doc_id")
+    labels = queries.corpus_table(spark, medium_data, "labels")
+    judged = queries.quality_cascade(spark, medium_data).join(labels, "doc_id")
     kept = dict(judged.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 

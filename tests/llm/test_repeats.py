@@ -65,7 +65,7 @@ def test_every_window_is_in_one_run_and_equal_windows_have_equal_anchors(monkeyp
 @pytest.mark.parametrize("bucket_bytes", [1 << 20, 150])
 def test_spans_equal_brute_force_whether_or_not_buckets_are_crowded(spark, bucket_bytes):
     draw, common = random.Random(0), prose(99, 9)
-    rows = [(100 + n, prose(n + 100, draw.randrange(5)) + common + prose(n + 300, draw.randrange(5))) for n in range(80)]
+    rows = [(n, prose(n, draw.randrange(5)) + common + prose(n + 200, draw.randrange(5))) for n in range(100, 180)]
     rows += [(200 + n, "".join(draw.choices("ab", [12, 1], k=300))) for n in range(8)]
     rows += [(300, "z" * 5000), (301, "q" * 32), (302, "w" * 33), (303, common[:20]), (304, common[20:]), *odd_rows()]
     with session_settings(spark, NO_BROADCAST):
@@ -77,7 +77,8 @@ def test_removing_keeps_the_first_copy_and_whole_characters(spark):
     docs = documents(spark, [(2, f"two ĩ{passage}è end"), (1, f"one é{passage}é end"), (3, None)])
     cleaned = remove_repeats(docs, 50)
     assert cleaned.columns == docs.columns
-    assert bag(cleaned.select("doc_id", "text").collect()) == [(1, f"one é{passage}é end"), (2, "two ĩè end"), (3, None)]
+    expected = [(1, f"one é{passage}é end"), (2, "two ĩè end"), (3, None)]
+    assert bag(cleaned.select("doc_id", "text").collect()) == expected
 
 
 def test_an_empty_table_has_no_spans(spark):

@@ -38,7 +38,7 @@ SHAPED = [
 
 def shaped_secrets(doc_id, text) -> tuple:
     shapes = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]
