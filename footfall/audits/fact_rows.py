@@ -114,7 +114,8 @@ def fact_drift(stored_fact: DataFrame, inputs: Inputs) -> DataFrame:
     Values are compared by a checksum, the sum over rows of a forecast's hash times its count's hash. As a sum of
     products it follows from sums over each side, so the fact still isn't built.
     """
-    of_forecast, of_visit = _hash("spot_name", "forecast_hour", *MEASURES), _hash("visitors", "visitor_type", "weekday_name")
+    of_forecast = _hash("spot_name", "forecast_hour", *MEASURES)
+    of_visit = _hash("visitors", "visitor_type", "weekday_name")
     spot_days = timed_forecasts(inputs.weather).groupBy("spot_name", "visit_date")
     spot_days = spot_days.agg(F.count("*").alias("forecast_rows"), F.sum(of_forecast).alias("forecast_sum"))
     placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")

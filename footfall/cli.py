@@ -48,7 +48,7 @@ _OPTIONS = {
     "--history": {"required": True, "help": "folder of the visitor history CSV files"},
     "--incremental": {"action": "store_true", "help": "load only what is new in the history, not all of it"},
     "--strict": {"action": "store_true", "help": "fail on a history line that can't be loaded"},
-    "--integer-means": {"action": argparse.BooleanOptionalAction, "help": "cut means of integers; by default as before"},
+    "--integer-means": {"action": argparse.BooleanOptionalAction, "help": "cut means of integers; default: as before"},
     "--visitor-url": {"required": True, "help": "its key is read from FOOTFALL_VISITOR_KEY"},
     "--forecast-url": {"required": True, "help": "its key is read from FOOTFALL_FORECAST_KEY"},
     "--output": {"help": "new Parquet folder for the result; by default its first rows are printed"},

@@ -40,7 +40,8 @@ def score_outlook(
     listings = spots.select("spot_name", "district_code", F.lit(1).alias("weight")).dropna().distinct()
     wanted = timed_forecasts(forecasts).where(in_period("visit_date", start, end))
     weather = means(tally_joined(wanted, listings, "spot_name", _DISTRICT_DAY, MEASURES), _DISTRICT_DAY, MEASURES)
-    scored = with_expectation(weather, warehouse.visitor_model.read()).withColumn("predicted_visitors", F.exp("expected_log"))
+    expected = with_expectation(weather, warehouse.visitor_model.read())
+    scored = expected.withColumn("predicted_visitors", F.exp("expected_log"))
     scored_before = {day for day in warehouse.crowd_outlook.days() if start <= day <= (end or day)}
     with scratch_tables(warehouse.spark, "outlook") as keep:
         outlook = keep(scored.select(*schemas.CROWD_OUTLOOK.names))

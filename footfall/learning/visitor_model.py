@@ -58,7 +58,8 @@ def with_expectation(days: DataFrame, model: DataFrame) -> DataFrame:
     """
     own_habits = (F.zeroifnull(F.try_element_at("habits", habit)) for habit in _habits())
     expected = sum(own_habits, F.col("level") + _shared(F.col("weights")))
-    return join_lookup(days, model, "district_code").select(*days.columns, "usual_visitors", expected.alias("expected_log"))
+    known = join_lookup(days, model, "district_code")
+    return known.select(*days.columns, "usual_visitors", expected.alias("expected_log"))
 
 
 def _shared(weights: Column) -> Column:

@@ -47,7 +47,8 @@ def shelter_times(spots: DataFrame, stretch_gaps: int = 4096) -> DataFrame:
                 break
             improved = _improvements(_offers(frontier, ends), known)
         best = stack(stops.select("spot_name"), known).groupBy("spot_name").agg(F.min("route").alias("route"))
-        return materialize(best.selectExpr("spot_name", "route.minutes AS shelter_minutes", "route.shelter AS shelter_name"))
+        times = best.selectExpr("spot_name", "route.minutes AS shelter_minutes", "route.shelter AS shelter_name")
+        return materialize(times, "shelter")
 
 
 def nearest_indoor_spot(spark: SparkSession, data_dir: str) -> DataFrame:

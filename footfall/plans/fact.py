@@ -53,8 +53,10 @@ def build_fact(inputs: Inputs) -> DataFrame:
 
 def paired_days(inputs: Inputs) -> DataFrame:
     """Each ``visit_date`` that the fact would have, from the distinct places and days of its two sides."""
-    forecasts = located_forecasts(inputs.weather, inputs.spots.select("spot_name", "district_code").distinct(), inputs.districts)
-    sides = (side.select(*PLACE_DAY).distinct() for side in (forecasts, located_visits(inputs.visits, inputs.districts)))
+    listings = inputs.spots.select("spot_name", "district_code").distinct()
+    forecasts = located_forecasts(inputs.weather, listings, inputs.districts)
+    visits = located_visits(inputs.visits, inputs.districts)
+    sides = (side.select(*PLACE_DAY).distinct() for side in (forecasts, visits))
     return join_large(*sides, PLACE_DAY, "left_semi").select("visit_date").distinct()
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import month_start, season
 from footfall.functions.numbers import sum_where
 from footfall.operators.rows import top_per_group
-from footfall.plans.current_visits import DISTRICT, COUNT_KEY, daily_totals, known_counts, model_current_visits, named_daily_totals
+from footfall.plans.current_visits import (
+    COUNT_KEY,
+    DISTRICT,
+    daily_totals,
+    known_counts,
+    model_current_visits,
+    named_daily_totals,
+)
 from footfall.sources.inputs import read_table
 
 # The ending by which the feed marks each kind of visitor.

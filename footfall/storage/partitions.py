@@ -66,7 +66,8 @@ class PartitionedFolder:
         name = F.split(F.lit("/".join(partitions)), "/")[F.col("id")].alias(self.column)
         placeholders = self.spark.range(len(partitions)).select(F.lit("").alias("placeholder"), name)
         placeholders.write.save(self.path, "text", "overwrite", self.column, partitionOverwriteMode="dynamic")
-        files.remove_own(self.spark, self.path, files.part_files(self.spark, self.path, self._names(partitions), ".txt*"))
+        just_written = files.part_files(self.spark, self.path, self._names(partitions), ".txt*")
+        files.remove_own(self.spark, self.path, just_written)
 
     def take_files(self, staged: "PartitionedFolder") -> None:
         """Add the files of all partitions of ``staged`` to the same partitions here, without copying a row."""

@@ -58,7 +58,9 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
-def iterate(first: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool], label: str) -> DataFrame:
+def iterate(
+    first: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool], label: str
+) -> DataFrame:
     """Apply ``step`` until the rows are final. Each pass is written, and goes once the next one is."""
     spark = first.sparkSession
     path = scratch_folder(spark, label)

@@ -64,7 +64,8 @@ def _located_and_salted(
     """Both streams with their ``place_key``, one salt of their own side and every salt of the other."""
     spark, districts = warehouse.spark, warehouse.districts.read()
     forecasts = timed_forecasts(with_row_id(weather.stream(spark, schemas.ARRIVED_WEATHER)), "loaded_at", ROW_ID)
-    forecasts = join_static(forecasts, listings_per_place(warehouse.spots.read(), districts), "spot_name", forecast_salts)
+    listings = listings_per_place(warehouse.spots.read(), districts)
+    forecasts = join_static(forecasts, listings, "spot_name", forecast_salts)
     counts = dated_visits(with_row_id(visits.stream(spark, schemas.ARRIVED_VISITS)), "loaded_at", ROW_ID)
     counts = join_static(counts, district_places(districts), "district_code", count_salts)
     return (

@@ -12,8 +12,9 @@ from tests.builders import at, bag, district, forecast, inputs, june, spot, tabl
 
 def test_cleaning_mends_counts_once_and_quarantines_the_rest_with_reasons(spark, warehouse):
     spots = [spot(), spot(), spot("Twin"), spot("Twin", "22000"), spot("Lost", "99000")]
-    usable = [forecast(), forecast(), forecast(" pier", hour=15, temperature=10.0), forecast(hour=18, temperature=-99.0)]
-    weather = [*usable, forecast("Twin"), forecast("Lost"), forecast("Unheard of"), forecast(None), forecast(forecast_ts=None)]
+    mendable = [forecast(" pier", hour=15, temperature=10.0), forecast(hour=18, temperature=-99.0)]
+    unusable = [*map(forecast, ["Twin", "Lost", "Unheard of", None]), forecast(forecast_ts=None)]
+    weather = [forecast(), forecast(), *mendable, *unusable]
     counts = [visit(), visit(visitors=7, loaded_at=at(5)), visit(day=2), visit(day=3, visitors=-1), visit("99000")]
     clean_and_join(warehouse, inputs(spark, weather, counts, spots, [district(), district("22000", "Summit")]))
 
@@ -33,9 +34,11 @@ def test_the_stored_model_expects_fewer_visitors_in_rain_and_scoring_again_repla
 
     def scored(rows: list[dict], *period) -> dict[int, float]:
         score_outlook(warehouse, table(spark, "weather", rows), past.spots, *period)
-        return {day.day: round(count, -1) for day, count in bag(warehouse.crowd_outlook.read(), "visit_date", "predicted_visitors")}
+        stored = bag(warehouse.crowd_outlook.read(), "visit_date", "predicted_visitors")
+        return {day.day: round(count, -1) for day, count in stored}
 
-    assert scored([forecast(day=day, precip_prob=0) for day in (20, 21, 22, 23)], june(21)) == {21: 200, 22: 200, 23: 200}
+    dry = [forecast(day=day, precip_prob=0) for day in (20, 21, 22, 23)]
+    assert scored(dry, june(21)) == {21: 200, 22: 200, 23: 200}
     assert scored([forecast(day=21, precip_prob=90)], june(21), june(22)) == {21: 110, 23: 200}
 
 

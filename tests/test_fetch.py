@@ -55,7 +55,8 @@ def test_pages_are_followed_and_retried_and_only_failed_days_are_fetched_again(w
 
 def test_a_service_that_repeats_a_page_for_ever_is_given_up_and_not_loaded(warehouse):
     same = (200, envelope(record()))
-    fetch_visitor_pages(warehouse, FeedService("https://feed.invalid/", KEY, transport=lambda *_: same), june(1), june(1))
+    service = FeedService("https://feed.invalid/", KEY, transport=lambda *_: same)
+    fetch_visitor_pages(warehouse, service, june(1), june(1))
     assert warehouse.visitor_pages.read().count() > 0
     assert fetched_visits(warehouse.visitor_pages.read()).count() == 0
 

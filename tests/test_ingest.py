@@ -126,7 +126,7 @@ def test_an_export_into_the_history_doubles_and_loses_nothing(spark, warehouse,
         export_visits(warehouse, str(history))
 
 
-def test_a_stopped_publication_leaves_the_old_history_and_a_restart_publishes_once(spark, warehouse, history, monkeypatch):
+def test_a_stopped_publication_leaves_the_old_history_until_a_restart(spark, warehouse, history, monkeypatch):
     source, store = History(spark, str(history)), history.parent / "store"
 
     def published() -> Counter:

@@ -156,7 +156,8 @@ def test_a_late_rainy_row_rewrites_only_the_day_on_which_its_spell_ends(warehous
         summaries.start_rain_spells(warehouse, land("weather", rainy)).awaitTermination()
         return set(Path(warehouse.root).glob("rain_spells/*/*.parquet"))
 
-    first = files_after(*(forecast(day=day) for day in range(1, 29, 3)), *(forecast("Fog", day) for day in range(2, 21)))
+    one_long_spell = [forecast("Fog", day) for day in range(2, 21)]
+    first = files_after(*(forecast(day=day) for day in range(1, 29, 3)), *one_long_spell)
     late = files_after(forecast("New", day=2), forecast("Fog", day=3))
     assert {file.parent.name for file in first ^ late} == {"end_date=2024-06-02", "end_date=2024-06-20"}
     assert bag(summaries.rain_spells(warehouse).read(), "forecast_rows") == {1: 11, 20: 1}

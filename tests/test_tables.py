@@ -202,6 +202,6 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_cleans_up(spark, rows):
 
 
 def test_a_loop_keeps_only_its_last_pass(spark):
-    last = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.first().id == 3, "pass")
+    last = iterate(spark.range(1), lambda rows: rows.union(rows), lambda rows: rows.count() == 8, "pass")
     shared = Path(last.inputFiles()[0].removeprefix("file:")).parents[1]
     assert len(list(shared.glob("footfall-pass-*"))) == 1
