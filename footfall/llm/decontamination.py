@@ -135,11 +135,14 @@ def _consistency(pairs: Column) -> Column:
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:
-    def places(pairs: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(pairs["place"])))).cast("bigint")
+    """How many tokens the alignments match. A phrase counts twice only if item and document both have it twice."""
 
-    changed = F.filter("pairs", lambda pair: pair["item"] != pair["doc"])
+    def distinct(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("bigint")
+
+    in_item, in_doc = F.col("pairs.place"), F.transform("pairs", lambda pair: pair["place"] + F.col("shift"))
+    changed = F.filter("pairs", lambda pair: pair["item"] != pair["doc"])["place"]
     covered = alignments.groupBy(*_DOC, *_ITEM, "reading", "n_tokens").agg(
-        places(F.col("pairs")).alias("matched_tokens"), places(changed).alias("changed_slots")
+        F.least(distinct(in_item), distinct(in_doc)).alias("matched_tokens"), distinct(changed).alias("changed_slots")
     )
     return covered.withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))

@@ -15,6 +15,7 @@ RACE = (
 )
 ORIGINAL = RACE.format("Tom", "Mary", 12, 7, "miles", "Tom", "Mary", "she")
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "What is the square of 12?"), (3, "Why?"), (4, None), (None, prose(77, 40))]
+ITEMS.append((5, f"{prose(78, 9)} {prose(79, 20)} {prose(78, 9)}"))
 
 
 def benchmark(spark, items=ITEMS):
@@ -33,7 +34,7 @@ def matches(spark) -> dict:
         "wrong type": "so what is the square of Paris then",
         "fragment": " ".join(prose(77, 40).split()[5:14]),
         "long fragment": " ".join(prose(77, 40).split()[5:20]),
-        "clean": f"Why? {prose(3, 200)}",
+        "clean": f"Why? {prose(3, 200)} {prose(78, 9)}",
     }
     with session_settings(spark, NO_BROADCAST):
         found = benchmark_matches(documents(spark, enumerate(texts.values())), benchmark(spark)).collect()
