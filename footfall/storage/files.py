@@ -1,6 +1,7 @@
 """Small file-system chores, through Hadoop so that they work wherever Spark can read."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -38,9 +39,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def part_files(spark: SparkSession, folder: str, children: Iterable[str], extension: str = "") -> list[str]:
     """The files that Spark wrote into some children of a folder, as ``<child>/<file>``."""
-    if not (choices := ",".join(children)):
+    if not (choices := ",".join(map(_literally, children))):
         return []
-    file_system, pattern = resolve(spark, f"{folder}/{{{choices}}}/part-*{extension}")
+    file_system, pattern = resolve(spark, f"{_literally(folder)}/{{{choices}}}/part-*{extension}")
     found = file_system.globStatus(pattern)
     return ["/".join(path.split("/")[-2:]) for path in _paths(spark, found)] if found else []
 
@@ -112,6 +113,11 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
     context.rename(draft, location, options)
 
 
+def _literally(text: str) -> str:
+    """The text as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
     """The paths of a listing. They leave the JVM as one text, which is far faster than asking for each."""
     paths = _hadoop_class(spark, "FileUtil").stat2Paths(statuses)

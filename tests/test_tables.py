@@ -110,6 +110,12 @@ def test_appends_leave_stored_files_alone_until_they_are_compacted(daily, rows):
     assert data_files() == compacted
 
 
+def test_files_are_found_in_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
+    (folder := tmp_path / "a [b],{c}*" / "k=1").mkdir(parents=True)
+    (folder / "part-0").touch()
+    assert files.part_files(spark, str(folder.parent), ["k=1", "k=2"]) == ["k=1/part-0"]
+
+
 def test_batches_are_counted_per_writer(daily, rows):
     for batch_id in [BatchId("one", 0), BatchId("other", 0), BatchId("one", 0)]:
         daily.append(rows("a1"), batch_id)
