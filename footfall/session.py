@@ -11,14 +11,6 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Keeps streaming state on disk instead of the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -26,7 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a shuffled join once every partition is measured to fit a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    **STATE_ON_DISK,
     # Streams and daily jobs repeat the same steps. Reusing their generated classes keeps them compiled.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

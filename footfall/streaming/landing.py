@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.session import session_settings
 from footfall.storage import files
 from footfall.storage.scratch import scratch_scope
 from footfall.storage.tables import BatchId
 from footfall.storage.warehouse import Warehouse
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -38,9 +46,10 @@ def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
-    """Start a stream, or resume it where it stopped."""
+    """Start a stream, or resume it where it stopped. Any state lies in RocksDB."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger).start()
+    with session_settings(warehouse.spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger).start()
 
 
 def start_batches(
