@@ -68,9 +68,10 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names."""
-    scanned = scan_licenses(corpus_table(spark, data_dir)).drop("matches")
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    """The licenses that each document names, and how many pairs of a block and a template matched."""
+    scanned = scan_licenses(corpus_table(spark, data_dir))
+    joined = scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    return joined.withColumn("n_matches", F.size("matches").cast("bigint")).drop("matches")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
