@@ -1,9 +1,13 @@
 """A Bloom filter of bounded size over well-mixed 64-bit hashes, built by Spark and probed with NumPy."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import Batches, Columns, map_batches
+
 # 32 MB. A larger set only lets more hashes through.
 _MOST_WORDS = 1 << 22
 # A hash picks a word by its low bits, and three bits of that word by the six bits at each of these shifts.
@@ -27,3 +31,15 @@ def may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     for shift in _SHIFTS[1:]:
         passing = passing[found[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
     return passing
+
+
+def likely_partners(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose hash in ``column`` occurs in ``others``, and a few more, to spare a join its shuffle."""
+    words = rows.sparkSession.sparkContext.broadcast(build_filter(others, column))
+
+    def sift(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            passing = may_hold(words.value, batch[column].to_numpy().view(np.uint64))
+            yield {name: batch[name].take(passing) for name in batch.column_names}
+
+    return map_batches(rows, sift, rows.schema.toDDL())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from footfall.llm.batches import Batches, Columns, balanced, map_batches
+from footfall.llm.bloom import likely_partners
 from footfall.llm.dart_minhash import signature
 from footfall.llm.documents import KEY, doc_id, join_by_key, key_columns, keyed, text_bytes
 from footfall.llm.shingles import shingle_bags
@@ -51,8 +52,8 @@ def near_duplicate_classes(
 
         involved = followers.select(F.explode(F.array("node", "other")).alias("node")).distinct()
         wanted = keep(nodes.join(involved, "node").select(*KEY, "node"))
-        compared = keep(join_by_key(texts, wanted, "inner").dropDuplicates(KEY).select("node", "text"))
-        classes = SimilarityClasses(compared, threshold, shingle_words, keep)
+        compared = likely_partners(texts, wanted, "doc_hash").dropDuplicates(KEY).join(wanted, KEY)
+        classes = SimilarityClasses(keep(compared.select("node", "text")), threshold, shingle_words, keep)
         classes.propose(followers)
         mixed = classes.label(followers).groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed"))
         classes.complete(join_lookup(followers, mixed.where("mixed"), "bucket").select("node"))
