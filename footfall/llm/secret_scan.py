@@ -6,7 +6,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,7 @@ from footfall.llm.batches import arrow_function
 from footfall.llm.credentials import HINT, Secret, secrets_in
 from footfall.llm.documents import text_of
 from footfall.llm.guess_cost import Dictionary
+from footfall.storage.scratch import scratch_tables
 
 DICTIONARY_WORDS = 30_000
 
@@ -22,13 +23,21 @@ _SECRETS = "array<struct<kind string, start bigint, end bigint, guess_bits doubl
 
 
 def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``count`` most frequent words of 3 to 20 letters in all texts, in lower case and the commonest first.
+    """Up to ``count`` of the most frequent words of 3 to 20 letters in all texts, in lower case, commonest first.
 
-    Words that occur only once are left out, or every password of a small corpus would count as a word.
+    Equally frequent words are all in or all out. Those that occur only once are left out, or every password of
+    a small corpus would count as a word.
     """
     words = F.explode(F.regexp_extract_all(text_of(), F.lit(r"\p{L}{3,}+"), 0)).alias("word")
     counts = docs.select(words).where(F.length("word") <= 20).groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.where("count > 1").orderBy(F.desc("count"), "word").take(count)]
+    with scratch_tables(docs.sparkSession, "words") as keep:
+        counts = keep(counts.where("count > 1"))
+        # Taking the top of a sort would fetch that many words from every partition. A histogram gives the cut instead.
+        histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+        running = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+        (rarest,) = running.where(F.col("words") <= count).agg(F.min("count")).first()
+        chosen = counts.where(F.col("count") >= F.lit(rarest)).collect()
+    return [word for word, _ in sorted(chosen, key=lambda row: (-row["count"], row.word))]
 
 
 def find_secrets(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:

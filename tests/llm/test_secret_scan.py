@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from footfall.llm import queries
 from footfall.llm.guess_cost import Dictionary, brute_force_bits, cheapest_split, pattern_parts
-from footfall.llm.secret_scan import find_secrets, redact_secrets
+from footfall.llm.secret_scan import find_secrets, frequent_words, redact_secrets
 from tests.llm.corpus import bag, documents, odd_rows
 
 WORDS = Dictionary(["summer", "horse"])
@@ -83,6 +83,11 @@ def test_the_split_is_the_cheapest_of_all(fragments):
     assert "".join(value[part.start : part.end] for part in parts) == value
 
 
+def test_the_dictionary_holds_the_commonest_words_and_never_more_than_asked(spark):
+    docs = documents(spark, [(1, "Tide tide TIDE sand sand"), (2, "rock rock once, of of of"), (3, None)])
+    assert [frequent_words(docs, count) for count in (0, 2, 9)] == [[], ["tide"], ["tide", "rock", "sand"]]
+
+
 def test_passwords_in_context_are_told_from_placeholders_and_prose(spark):
     found = find_secrets(documents(spark, enumerate(IN_CONTEXT))).collect()
     assert {row.text: [(at.kind, row.text[at.start : at.end]) for at in row.secrets] for row in found} == IN_CONTEXT
