@@ -22,7 +22,7 @@ def with_records(answers: DataFrame, body: Column, fields: Iterable[str]) -> Dat
     record = ", ".join(f"{name}: string" for name in fields)
     parsed = with_computed_once(answers, "parsed", _parse(body, _envelope(f"struct<item: array<struct<{record}>>>")))
     records = F.get("parsed.document", 0)["response"]["body"]["items"]["item"]
-    usable = (F.size(records) > 0) & F.forall(records, F.isnotnull) & _is_whole(F.col("parsed"), body)
+    usable = (F.size(records) > 0) & F.forall(records, F.isnotnull) & _is_whole(F.col("parsed"), body, arrays=1)
     return parsed.withColumn("records", F.when(usable, records)).drop("parsed")
 
 
@@ -54,6 +54,9 @@ def _parse(body: Column, document_type: str) -> Column:
     return F.from_json(_wrapped(body), f"document array<{document_type}>, seal bigint, mismatch string", _STRICT_JSON)
 
 
-def _is_whole(parsed: Column, body: Column) -> Column:
+def _is_whole(parsed: Column, body: Column, arrays: int = 0) -> Column:
+    """Whether the body is one value that stayed inside its wrapper. That value is known to hold some ``arrays``."""
     is_sealed = parsed["mismatch"].isNull() & (parsed["seal"] == F.xxhash64(body)) & (F.size(parsed["document"]) == 1)
-    return is_sealed & (F.size(F.json_object_keys(_wrapped(body))) == 2)
+    # To add a key to the wrapper a body must open a further array, so most need no second parse.
+    opens_no_more = F.octet_length(F.substring_index(body, "[", arrays + 1)) == F.octet_length(body)
+    return is_sealed & (opens_no_more | (F.size(F.json_object_keys(_wrapped(body))) == 2))
