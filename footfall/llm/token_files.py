@@ -52,8 +52,9 @@ def write_token_files(
         if first := next(segments, None):
             yield from _write_file(folder, itertools.chain([first], segments))
 
-    rows = docs.select(*key_columns(), doc_id(), text_bytes().alias("text"))
-    ordered = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    # Copies of a row may stand in any order, so the partition that each came from lets a range end among them.
+    rows = docs.select(*key_columns(), F.spark_partition_id().alias("origin"), doc_id(), text_bytes().alias("text"))
+    ordered = rows.repartitionByRange(*KEY, "origin").sortWithinPartitions(*KEY)
     with scratch_tables(spark, "segments") as keep:
         segments = keep(map_batches(ordered, write, _MANIFEST))
         parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

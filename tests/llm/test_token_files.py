@@ -11,7 +11,7 @@ from footfall.llm.token_files import read_manifest, read_token_files, tokens_at,
 from footfall.llm.token_segments import Segment
 from footfall.llm.tokenizer import tokenizer_file
 from footfall.session import session_settings
-from tests.llm.corpus import bag, documents, library_ids, odd_rows
+from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose
 
 END = 1
 
@@ -59,6 +59,15 @@ def test_odd_rows_come_back_in_order_and_any_token_can_be_read(spark, tmp_path):
     assert bag(tokens_at(asked, str(store)).collect()) == bag((place, stream[place]) for place in inside)
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(spark, tmp_path):
+    text = prose(1, 20)
+    write(spark, [(7, text)] * 300, tmp_path)
+    assert read_manifest(spark, str(tmp_path)).select("file").distinct().count() > 1
+    ids = np.array([*library_ids(queries.TRAINING_TOKENIZER)(text), END], "<u4")
+    expected = [(7, copy * len(ids), len(ids), ids.tobytes()) for copy in range(300)]
+    assert bag(read_token_files(spark, str(tmp_path)).collect()) == bag(expected)
+
+
 def test_an_empty_store_can_be_read_but_not_written_over(spark, tmp_path):
     write(spark, [], tmp_path)
     assert read_token_files(spark, str(tmp_path)).collect() == []
