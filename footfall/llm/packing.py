@@ -11,7 +11,7 @@ from footfall.llm.documents import doc_id, text_bytes
 from footfall.llm.expressions import concat_bytes
 from footfall.llm.round_robin import Schedule
 from footfall.llm.tokenizer import SharedTokenizer
-from footfall.operators.joins import shuffle_partitions
+from footfall.operators.joins import join_lookup, shuffle_partitions
 from footfall.storage.scratch import materialize
 
 _TOKENIZED = "doc_id bigint, source string, lot bigint, doc_tokens bigint, ids binary"
@@ -20,6 +20,11 @@ _PIECES = (
     "sequence_id bigint, offset bigint, ids binary"
 )
 
+# The columns that name a block, in the order in which blocks stand in their queue.
+_BLOCK = ["lot_range", "crowd", "origin"]
+# Copies of one row that add more tokens than this are a crowd, which gets blocks of its own.
+_CROWD_TOKENS = 1 << 16
+
 
 def pack_documents(
     docs: DataFrame,
@@ -80,7 +85,8 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, seed: int) ->
 
     source = F.col("source").cast("string").alias("source")
     lot = F.xxhash64(F.lit(seed), doc_id(), source, text_bytes()).alias("lot")
-    return map_batches(docs.select(doc_id(), source, lot, text_bytes().alias("text")), encode, _TOKENIZED)
+    tokenized = map_batches(docs.select(doc_id(), source, lot, text_bytes().alias("text")), encode, _TOKENIZED)
+    return tokenized.withColumn("origin", F.spark_partition_id())
 
 
 def _largest_sources(tokenized: DataFrame, count: int) -> list[str]:
@@ -88,17 +94,34 @@ def _largest_sources(tokenized: DataFrame, count: int) -> list[str]:
     return sorted(row.source for row in totals.orderBy(F.desc("tokens"), "source").take(count))
 
 
+def _in_blocks(queued: DataFrame) -> DataFrame:
+    """Give each document its ``_BLOCK``, which is mostly just a range of lots.
+
+    Copies of a row draw the same lot, so a crowd of them is cut by the partitions they came from. They stay next
+    to each other and are all alike, which keeps that cut from showing in the result.
+    """
+    lots = queued.groupBy("lot").agg((F.sum("doc_tokens") - F.max("doc_tokens")).alias("added"))
+    crowds = materialize(lots.where(F.col("added") > _CROWD_TOKENS).selectExpr("lot", "lot AS crowd"), "crowds")
+    range_bits = (4 * shuffle_partitions(queued.sparkSession)).bit_length()
+    return join_lookup(queued, crowds, "lot", "left").withColumns(
+        {
+            "lot_range": F.shiftright("lot", 64 - range_bits),
+            "crowd": F.zeroifnull("crowd"),
+            "origin": F.when(F.col("crowd").isNotNull(), F.col("origin")).otherwise(-1),
+        }
+    )
+
+
 def _with_queue_offsets(queued: DataFrame) -> DataFrame:
     """Add the tokens that stand before each document in its queue. No task holds more than a block of a queue."""
-    block_bits = (4 * shuffle_partitions(queued.sparkSession)).bit_length()
-    rows = queued.withColumn("block", F.shiftright("lot", 64 - block_bits))
-    blocks = rows.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
-    along_queue = Window.partitionBy("queue").orderBy("block")
-    bases = blocks.select("queue", "block", (F.sum("tokens").over(along_queue) - F.col("tokens")).alias("base"))
-    along_block = Window.partitionBy("queue", "block").orderBy("lot", "doc_id")
+    rows = _in_blocks(queued)
+    blocks = rows.groupBy("queue", *_BLOCK).agg(F.sum("doc_tokens").alias("tokens"))
+    along_queue = Window.partitionBy("queue").orderBy(*_BLOCK)
+    bases = blocks.select("queue", *_BLOCK, (F.sum("tokens").over(along_queue) - F.col("tokens")).alias("base"))
+    along_block = Window.partitionBy("queue", *_BLOCK).orderBy("lot", "doc_id")
     along_block = along_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.withColumn("within", F.sum("doc_tokens").over(along_block) - F.col("doc_tokens"))
-    return within.join(bases, ["queue", "block"]).select(
+    return within.join(bases, ["queue", *_BLOCK]).select(
         "doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + F.col("within")).alias("queue_offset")
     )
 

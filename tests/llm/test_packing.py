@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.packing import assemble_sequences, pack_documents
 from footfall.llm.round_robin import ONE_TOKEN, Schedule, quanta_for
 from footfall.llm.tokenizer import tokenizer_file
+from footfall.session import session_settings
 from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose
+from tests.settings import NO_BROADCAST
 
 END = 2
 
@@ -90,6 +93,16 @@ def test_each_window_holds_the_target_mixture_however_the_input_is_partitioned(s
     assert "unlisted" not in so_far and set(mixtures[max(mixtures)]) == {"unlisted"}
 
 
+def test_a_crowd_of_copies_spreads_over_tasks_without_changing_the_result(spark):
+    rows = [(7, prose(7, 200), "web")] * 300 + [(number, prose(number, 60), "web") for number in range(100, 200)]
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = pack(documents(spark, rows, partitions=12)).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(pieces, 4096)
+    copies = Counter(piece.task for piece in pieces if piece.doc_id == 7 and piece.start == 0)
+    assert copies.total() == 300 and max(copies.values()) <= 200
+    assert bag(piece[:-1] for piece in pieces) == bag(pack(documents(spark, rows, partitions=1)).collect())
+
+
 def test_sequences_are_their_pieces_in_order_and_padded(spark):
     pieces = pack(documents(spark, odd_rows()[:-1]), window=100)
     stream = b"".join(piece.ids for piece in pieces.orderBy("sequence_id", "offset").collect())
