@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,13 @@ _LOCAL_PATTERNS = {
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
 }
 
+# A run without white space, such as minified code or Chinese prose, is cut about once in this many characters.
+_STRETCH = 4096
+# Letters and digits in every version of Unicode: ASCII, kana, the common Chinese characters and Hangul.
+_LETTERS = "0-9A-Za-z\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+# Punctuation, which no local split pattern joins to the letter or digit before it.
+_MARKS = "!\"&()+,-./:;=?[]{}、。，"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -31,7 +40,8 @@ class SharedTokenizer:
     """A ``tokenizers`` .json file or a SentencePiece .model file, which only the calling program needs to see.
 
     Ids are those the library gives a whole text, with no added special tokens, truncation or padding. Texts
-    are cut into words where the file's settings prove that this changes no id, and are encoded whole otherwise.
+    are cut into words, and very long words at punctuation, where the file's settings prove that this changes no
+    id. They are encoded whole otherwise.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,6 +67,24 @@ def cuts_safely(settings: dict) -> bool:
     )
 
 
+def mark_boundary(settings: dict) -> re.Pattern | None:
+    """Matches where a .json tokenizer always ends a token between a letter and punctuation, if it does."""
+    if not cuts_safely(settings) or _steps(settings["pre_tokenizer"], "pretokenizers")[0]["type"] == "WhitespaceSplit":
+        return None
+    special = "".join(token["content"] for token in settings["added_tokens"])
+    marks = "".join(mark for mark in _MARKS if mark not in special)
+    return re.compile(f"(?<=[{_LETTERS}])[{re.escape(marks)}]") if marks else None
+
+
+def stretches(word: str, boundary: re.Pattern) -> Iterator[str]:
+    """The parts of a long word, each of which runs to the first ``boundary`` beyond a fixed length."""
+    start = 0
+    while cut := boundary.search(word, start + _STRETCH):
+        yield word[start : cut.start()]
+        start = cut.start()
+    yield word[start:]
+
+
 def _steps(step: dict | None, name: str) -> list[dict]:
     return [] if step is None else step[name] if step["type"] == "Sequence" else [step]
 
@@ -81,11 +109,18 @@ def _json_coder(content: bytes) -> WordCoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    settings = json.loads(content)
+    boundary = mark_boundary(settings)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def code_words(words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if boundary is None or max(map(len, words)) <= _STRETCH:
+            return encode(words)
+        return [[token for part in stretches(word, boundary) for token in encode([part])[0]] for word in words]
 
-    return WordCoder(code_words, np.uint32, cuts_safely(json.loads(content)))
+    return WordCoder(code_words, np.uint32, cuts_safely(settings))
 
 
 def _piece_coder(content: bytes) -> WordCoder:

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import queries, words
+from footfall.llm import queries, tokenizer, words
 from footfall.llm.token_counts import count_tokens
-from footfall.llm.tokenizer import SharedTokenizer, cuts_safely, tokenizer_file
+from footfall.llm.tokenizer import SharedTokenizer, cuts_safely, mark_boundary, stretches, tokenizer_file
 from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose
 
 JSON_FILES = [queries.COUNTING_TOKENIZER, queries.TRAINING_TOKENIZER]
@@ -37,6 +37,29 @@ def test_cutting_into_words_changes_no_id(spark, name):
     check()
 
 
+@pytest.mark.parametrize("name", JSON_FILES)
+def test_cutting_long_words_at_punctuation_changes_no_id(spark, monkeypatch, name):
+    monkeypatch.setattr(tokenizer, "_STRETCH", 1)
+    coder, encode = SharedTokenizer(spark, tokenizer_file(name)).coder(), library_ids(name)
+    fragments = st.sampled_from([*FRAGMENTS, *"文かカ_\u0338\u3099\u11ab"]) | st.sampled_from('a1文한!"(-=[{。，')
+
+    @settings(max_examples=600, deadline=None, database=None)
+    @given(st.lists(fragments, min_size=10, max_size=40).map("".join))
+    def check(text):
+        assert coder.encode(pa.array([text])).values.tolist() == encode(text)
+
+    check()
+
+
+@pytest.mark.parametrize("text", ['{"id":12,"tags":["a","b"]},' * 5000, "今天下雨，明天晴。" * 20_000], ids=["json", "han"])
+def test_text_without_white_space_is_cut_into_short_stretches(text):
+    byte_level = json.loads(Path(tokenizer_file(JSON_FILES[0])).read_bytes())
+    parts = list(stretches(text, mark_boundary(byte_level)))
+    assert "".join(parts) == text and max(map(len, parts)) < 5000
+    assert mark_boundary({**byte_level, "pre_tokenizer": {"type": "WhitespaceSplit"}}) is None
+    assert not mark_boundary({**byte_level, "added_tokens": [{"content": "[SEP]", "rstrip": False}]}).search("a[SEP]")
+
+
 def test_only_tokenizers_that_allow_it_are_cut():
     byte_level, word_level = (json.loads(Path(tokenizer_file(name)).read_bytes()) for name in JSON_FILES)
     assert cuts_safely(byte_level) and cuts_safely(word_level)
