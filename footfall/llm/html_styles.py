@@ -13,6 +13,8 @@ _NEVER_SHOWN = frozenset(
 # Blocks with margins above and below.
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+# Types of input whose value doesn't appear as text.
+_SILENT_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
 _ZERO = re.compile(r"[0.]+(?:[a-z]*|%)")
 
 
@@ -46,7 +48,9 @@ def style_of(element: Element, parent: Style) -> Style | None:
 
 
 def shown_children(element: Element) -> list[Element | str]:
-    """The children, but only the summary of closed details and only the chosen option of a drop-down list."""
+    """The children, but only the summary of closed details, a drop-down list's choice and an input's value."""
+    if element.tag == "input" and element.attributes.get("type", "").lower() not in _SILENT_INPUTS:
+        return [" ", element.attributes.get("value", ""), " "]
     if element.tag == "details" and "open" not in element.attributes:
         return element.elements({"summary"})[:1]
     if element.tag == "select":

@@ -16,6 +16,8 @@ CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+# Only in these does a slash at the end of a start tag close its element.
+_FOREIGN = frozenset({"math", "svg"})
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"tr", "caption"}
 # No tag inside one of these ends an element outside it, but for the tags of tables.
@@ -66,21 +68,24 @@ def parse(html: str) -> Element:
 
 
 def _events(html: str) -> Iterator[tuple[str, Element | str]]:
-    done = 0
+    done, open_foreign = 0, 0
     while match := _MARKUP.search(html, done):
         yield "text", _decoded(html[done : match.start()])
         done, tag = match.end(), (match["tag"] or "").lower()
         if match["closes"]:
+            open_foreign = max(0, open_foreign - (tag in _FOREIGN))
             yield "end", tag
         elif tag:
             pairs = reversed(_ATTRIBUTE.findall(match["attributes"]))
             yield "start", Element(tag, {name.lower(): _decoded("".join(value)) for name, *value in pairs})
-            if tag in _RAW_TEXT:
+            if (open_foreign or tag in _FOREIGN) and match["attributes"].endswith("/") and tag not in _VOID:
+                yield "end", tag
+            elif tag in _RAW_TEXT:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, done).start()
                 yield "text", _decoded(html[done:end]) if tag == "textarea" else html[done:end]
                 done = end
-            elif tag in ("svg", "math") and match["attributes"].endswith("/"):
-                yield "end", tag
+            elif tag in _FOREIGN:
+                open_foreign += 1
     yield "text", _decoded(html[done:])
 
 

@@ -11,7 +11,7 @@ from xxhash import xxh3_128_digest
 from footfall.llm.batches import Batches, Columns, balanced, map_batches
 from footfall.llm.bloom import likely_partners
 from footfall.llm.dart_minhash import signature
-from footfall.llm.documents import KEY, doc_id, join_by_key, key_columns, keyed, text_bytes
+from footfall.llm.documents import KEY, doc_id, key_columns, keyed, text_bytes
 from footfall.llm.shingles import shingle_bags
 from footfall.llm.similarity_classes import SimilarityClasses
 from footfall.operators.joins import join_lookup
@@ -69,11 +69,20 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each class of ``near_duplicate_classes``: its first, and just once if that row is repeated."""
-    firsts = near_duplicate_classes(docs, **options).where("is_first").select(*KEY)
-    among_repeats = Window.partitionBy(*KEY).orderBy(F.col("row").dropFields("text").cast("string"))
-    numbered = join_by_key(keyed(docs), firsts, "left_semi").withColumn("copy", F.row_number().over(among_repeats))
-    return numbered.where("copy = 1").select("row.*")
+    """One row of each class of ``near_duplicate_classes``: its first, and just once if that row is repeated.
+
+    Only the keys that lose a row are joined with the documents, and only repeated first rows are ranked.
+    """
+    copies = near_duplicate_classes(docs, **options).where("class_size > 1").groupBy(*KEY, "is_first").count()
+    losing = materialize(copies.where("NOT is_first OR count > 1").drop("count"), "losing-keys")
+    kept = join_lookup(keyed(docs), losing, KEY, "left_anti").select("row")
+    repeated_firsts = losing.where("is_first")
+    if not repeated_firsts.isEmpty():
+        among_repeats = Window.partitionBy(*KEY).orderBy(F.col("row").dropFields("text").cast("string"))
+        repeats = join_lookup(keyed(docs), materialize(repeated_firsts, "repeated-keys"), KEY, "left_semi")
+        numbered = repeats.withColumn("copy", F.row_number().over(among_repeats))
+        kept = kept.union(numbered.where("copy = 1").select("row"))
+    return kept.select("row.*")
 
 
 def _sketches(batches: Batches, width: int, bands: int, band_size: int) -> Iterator[Columns]:

@@ -31,6 +31,9 @@ PAGES = {
     ),
     "<table>stray<tfoot><td>foot<tbody><td><table><td>x<td>y</table></table>after": "stray\n\nx | y\nfoot\n\nafter",
     "<b><p>one</b> two</p>three</p><td>four": "one two\n\nthree\n\nfour",
+    '<p>a <svg><title/><defs/><path d="M0"/><text>label</text></svg><p>rest': "a label\n\nrest",
+    "<svg><title>no</title></svg><svg/>a<script/>no</script><i hidden/>no": "a",
+    'Find<input value="maps"><input type=HIDDEN value=no><input type=submit value="Go &gt;">': "Find maps Go >",
     "&#" + "9" * 5000 + ";": "\ufffd",
 }
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 h2 br pre dd dl button span body".split()

@@ -80,6 +80,14 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(kept.select("doc_id", "text", "source").collect()) == bag(expected)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, capsys):
+    docs = spark.createDataFrame([(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(3, 60))], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
