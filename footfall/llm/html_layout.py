@@ -2,10 +2,12 @@
 
 import itertools
 import re
+import string
 import unicodedata
 from collections import Counter
 from typing import NamedTuple
 
+from footfall.llm.html_sheets import inline_sheets
 from footfall.llm.html_styles import Style, shown_children, style_of
 from footfall.llm.html_tree import CELLS, LISTS, Element, parse
 
@@ -15,12 +17,15 @@ _CELL_GAP = " | "
 _WIDEST_COLUMN = 60
 # Beyond these, each cell takes one column whatever its span, so that markup cannot ask for endless padding.
 _SPANNED_COLUMNS = 1000
+# Roman numerals by their values.
+_ROMAN = dict(zip((1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1), "m cm d cd c xc l xl x ix v iv i".split()))
 
 
 def render(html: str) -> str:
     """All visible text of a page."""
-    page = _Flow()
-    page.add(parse(html), Style())
+    body, page = parse(html), _Flow()
+    inline_sheets(body)
+    page.add(body, Style())
     return "\n".join(page.finish())
 
 
@@ -115,10 +120,26 @@ def _item_numbers(ordered_list: Element, style: Style) -> dict[Element, str]:
     number = _integer(ordered_list, "start", 1 if step > 0 else len(items)) - step
     for item, _ in items:
         number = _integer(item, "value", number + step)
-        markers[item] = f"{number}. "
+        markers[item] = f"{_numeral(number, item.attributes.get('type') or ordered_list.attributes.get('type'))}. "
     return markers
 
 
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in letters or Roman numerals, if the list's ``type`` asks for them and they can express it."""
+    text = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            text = string.ascii_lowercase[letter] + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, letters in _ROMAN.items():
+            times, number = divmod(number, value)
+            text += letters * times
+    else:
+        return str(number)
+    return text.upper() if kind.isupper() else text
+
+
 def _table_lines(table: Element, style: Style) -> list[str]:
     groups = [group for tag in ("thead", "tbody", "tfoot") for group in _shown(table, {tag}, style)]
     rows = [row for group in groups for row in _placed_rows(*group)]

@@ -1,4 +1,4 @@
-"""How an element is shown, from its tag, its attributes and its inline style. Style sheets are not applied."""
+"""How an element is shown, from its tag, its attributes and the declarations in its ``style``."""
 
 import re
 from typing import NamedTuple
@@ -31,7 +31,7 @@ class Style(NamedTuple):
 def style_of(element: Element, parent: Style) -> Style | None:
     """The element's style, or None if neither it nor anything in it is shown."""
     tag, attributes = element.tag, element.attributes
-    css = _declarations(attributes.get("style", ""))
+    css = _declarations(attributes["style"]) if "style" in attributes else {}
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = css.get("display", "none" if hidden else "block" if tag in BLOCKS else "inline")
     if tag in _NEVER_SHOWN or display == "none" or _ZERO.fullmatch(css.get("opacity", "")):
@@ -63,5 +63,7 @@ def shown_children(element: Element) -> list[Element | str]:
 
 
 def _declarations(style: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in style.lower().replace("!important", "").split(";"))
+    """The last value of each property, unless an earlier one is marked as important."""
+    ordered = sorted(style.lower().split(";"), key=lambda declaration: "!" in declaration)
+    pairs = (declaration.partition("!")[0].partition(":") for declaration in ordered)
     return {name.strip(): value.strip() for name, _, value in pairs if value}

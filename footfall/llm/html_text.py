@@ -12,9 +12,10 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Every row with ``text``, all that is visible in the HTML of ``column``, in its layout.
 
     Paragraphs and headings stand between blank lines, list items are marked and indented, table cells are aligned
-    and preformatted text keeps its spacing. Scripts, styles, comments and elements hidden by an attribute or an
-    inline style are left out; navigation and footers are visible, so they stay. Missing tags are supplied, and no
-    markup is an error. Null or empty HTML gives an empty text. Pages are independent, so nothing is shuffled.
+    and preformatted text keeps its spacing. Scripts, styles, comments and elements hidden by an attribute, an
+    inline style or an embedded sheet are left out; navigation and footers are visible, so they stay. Missing tags
+    are supplied, and no markup is an error. Null or empty HTML gives an empty text. Pages are independent, so
+    nothing is shuffled and a repeated row is rendered again. A column that is already named ``text`` is replaced.
     """
 
     def rendered(sources: pa.Array) -> pa.Array:

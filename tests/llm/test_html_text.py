@@ -34,8 +34,26 @@ PAGES = {
     '<p>a <svg><title/><defs/><path d="M0"/><text>label</text></svg><p>rest': "a label\n\nrest",
     "<svg><title>no</title></svg><svg/>a<script/>no</script><i hidden/>no": "a",
     'Find<input value="maps"><input type=HIDDEN value=no><input type=submit value="Go &gt;">': "Find maps Go >",
+    "<ol type=A start=26><li>x<li>y<li type=i value=1994>z<li value=0>w</ol>": "Z. x\nAA. y\nmcmxciv. z\n0. w",
+    "<style>b{display:block} i{white-space:pre}</style>a<b>b</b><i>c  d</i>": "a\nb\nc  d",
+    "<style media=print>b{display:none}</style><template><style>b{display:none}</style></template><b>a</b>": "a",
     "&#" + "9" * 5000 + ";": "\ufffd",
 }
+STYLED = '<div id=top class="box wide">a <p>b <i class=x>c</i></p> <i class=x style=display:inline>d</i></div><i>e</i>'
+SHEETS = {
+    ".x {display: none}": "abde",
+    ".x {display: none !important}": "abe",
+    "#top > i, .other {visibility: hidden}": "abce",
+    "body DIV.box.wide i {visibility: hidden}": "abe",
+    ".box.narrow, .X, p > div i {display: none}": "abcde",
+    "#top p {display: block} .box p {display: none}": "abcde",
+    "p {display: block} p {display: none": "ade",
+    "div {visibility: hidden} p * {visibility: visible}": "ce",
+    "p:hover, i[lang], b + i, b:not(u, p, s) {display: none}": "abcde",
+    "@media print {p {display: none}} @media (max-width: 40em) {i {display: none}}": "abcde",
+    "@import 'a;}'; /* i {display: none} */ @media screen and (min-width: 900px) {p {display: none}}": "ade",
+    "body {display: none} p {opacity: 0; --display: none}": "abcde",
+}
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 h2 br pre dd dl button span body".split()
 
 
@@ -44,6 +62,17 @@ def test_pages_are_laid_out_as_a_browser_would(page):
     assert render(page) == PAGES[page]
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_embedded_sheets_hide_what_they_select(sheet):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED}").split()) == SHEETS[sheet]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}>,;*(\"' ", "p", ".x", "/*", "@media ", "screen", "display:block"]), max_size=20))
+def test_no_broken_sheet_loses_a_word(parts):
+    assert "".join(render(f"<style>{''.join(parts)}</style>{STYLED}").split()) == "abcde"
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*TAGS, *(f"/{tag}" for tag in TAGS)]), max_size=30))
 def test_no_tag_soup_loses_or_doubles_a_word(tags):
