@@ -48,18 +48,22 @@ HINT = r"(?i:pass|pwd|pin[\x22']?[ \t]*[:=]|--pin|secret|token|credential|key|au
 
 
 class Secret(NamedTuple):
-    """The code points from ``start`` up to ``end``, and the base-2 logarithm of the guesses that they would take."""
+    """The code points from ``start`` up to ``end``, and the base-2 logarithm of the guesses that they would take.
+
+    ``match_start`` is where the whole match begins: at the name for an ``assign``, and otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float
+    match_start: int
 
 
 def secrets_in(text: str, dictionary: Dictionary) -> list[Secret]:
     """All secrets by start and then in the order of ``KINDS``. Those of different kinds may overlap."""
     found = [
-        Secret(kind, *match.span("value"), _judged(match["value"], dictionary)[0])
+        Secret(kind, *match.span("value"), _judged(match["value"], dictionary)[0], match.start())
         for kind, shape in _SHAPES.items()
         for match in shape.finditer(text)
         if len(match["value"]) >= _SHORTEST_SHAPE
@@ -67,7 +71,7 @@ def secrets_in(text: str, dictionary: Dictionary) -> list[Secret]:
     for start, end in set(_credential_values(text)) - {(secret.start, secret.end) for secret in found}:
         bits, is_filler = _judged(text[start:end], dictionary)
         if bits >= _STRONG_BITS or not is_filler:
-            found.append(Secret("password" if bits >= _STRONG_BITS else "weak_password", start, end, bits))
+            found.append(Secret("password" if bits >= _STRONG_BITS else "weak_password", start, end, bits, start))
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 

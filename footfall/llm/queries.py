@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.credentials import SHAPE_KINDS
+from footfall.llm.credentials import KINDS, SHAPE_KINDS
 from footfall.llm.decontamination import benchmark_matches
 from footfall.llm.documents import KEY, text_of
 from footfall.llm.html_text import extract_text
@@ -75,13 +75,21 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, with counts and a digest of those that their shape gives away."""
+    """Where each document has secrets, with counts and a digest of those that their shape gives away.
+
+    A span covers the whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        span = F.concat_ws(":", kind, start, end).alias("span")
+        return F.struct(start, F.array_position(F.lit(KINDS), kind), end, span)
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")
 
     return find_secrets(corpus_table(spark, data_dir)).select(
         "doc_id",

@@ -19,7 +19,7 @@ from footfall.storage.scratch import scratch_tables
 
 DICTIONARY_WORDS = 30_000
 
-_SECRETS = "array<struct<kind string, start bigint, end bigint, guess_bits double>>"
+_SECRETS = "array<struct<kind string, start bigint, end bigint, guess_bits double, match_start bigint>>"
 
 
 def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
@@ -47,6 +47,8 @@ def find_secrets(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS) -> D
     (``hex``) are always reported. Any other value in a credential's place, such as a setting, a command line or a
     URL, is cut into its cheapest patterns. It is a ``password`` if it is hard to guess, nothing if it is only words
     or a mask, and otherwise a ``weak_password``. A null or empty text has no secrets.
+
+    ``start`` is that of the value alone. ``match_start`` also takes in the name of an ``assign``.
     """
     return docs.withColumn("secrets", _scan(docs, dictionary_words, lambda _, secrets: secrets, [], _SECRETS))
 

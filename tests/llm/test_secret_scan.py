@@ -43,7 +43,7 @@ def shaped_secrets(doc_id, text) -> tuple:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(shapes)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -108,3 +108,12 @@ def test_the_query_finds_every_shape_in_odd_rows_and_sample_documents(spark, sma
     found = queries.secret_scan(spark, str(tmp_path)).collect()
     assert bag(row[:5] for row in found) == bag(shaped_secrets(*row[:2]) for row in rows)
     assert "password:10:22" in {row.spans for row in found}
+
+
+def test_an_assignment_is_listed_from_its_name_on_and_in_that_order(spark, tmp_path):
+    rows = [(1, "🙂 token = 'abcdefgh'"), (2, f"{HEX}api_key={HEX}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:19", "hex:0:33,assign:32:72,hex:40:72"]
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
