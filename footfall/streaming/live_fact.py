@@ -1,4 +1,10 @@
-"""Pairing forecasts and visitor counts as soon as both have arrived."""
+"""Pairing forecasts and visitor counts as soon as both have arrived.
+
+A stream join puts every row into its state, even one whose whole wait lies within its own batch. So a start first
+reads the backlog without state and settles the pairs of its inner period. Only the rows at its ends have to wait.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
 from footfall.functions.dates import as_instant
-from footfall.operators.joins import with_every_salt, with_salt
-from footfall.operators.rows import repeated
+from footfall.operators.joins import join_large, join_lookup, with_every_salt, with_salt
+from footfall.operators.rows import repeated, stack
 from footfall.plans.dimension import district_places, listings_per_place
-from footfall.plans.fact import PLACE_DAY, dated_visits, timed_forecasts
+from footfall.plans.fact import PLACE_DAY, dated_visits, located_visits, timed_forecasts
 from footfall.storage import files
+from footfall.storage.partitions import empty_frame
+from footfall.storage.tables import BatchId, LoadTable
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.hubs import ROW_ID, join_static, with_row_id
-from footfall.streaming.landing import Landing, checkpoint_folder, start
+from footfall.streaming.landing import Landing, checkpoint_folder, start, start_batches
 
 LIVE_FACT = schemas.schema(schemas.FACT, matched_at=schemas.TIMESTAMP)
 
-_NAME = "live_fact"
+_NAME, _BACKLOG = "live_fact", "live_fact_backlog"
+_MICROS_PER_HOUR = 3_600_000_000
 _FORECAST_SALT, _COUNT_SALT = "forecast_salt", "count_salt"
 
 
 def read_live_fact(warehouse: Warehouse) -> DataFrame:
     """The pairs that the stream has committed."""
-    return warehouse.spark.read.schema(LIVE_FACT).parquet(f"{warehouse.root}/{_NAME}")
+    return _awaited_pairs(warehouse).unionByName(_settled_pairs(warehouse).read())
 
 
 def start_live_fact(
@@ -38,24 +47,104 @@ def start_live_fact(
     """Append a fact row for each forecast and count whose ``loaded_at`` are at most ``wait_hours`` apart.
 
     Each feed must land in ``loaded_at`` order, give or take ``disorder``. The watermarks then let the join
-    forget rows that have waited in vain. The lookups must be loaded.
+    forget rows that have waited in vain. The lookups must be loaded. The call returns once the backlog is settled.
 
     ``salts`` says into how many parts the forecasts and the counts of each place and day are dealt. Every part
     meets every part of the other side, so a hub spreads over their product in tasks, while each side is held as
     often as the other has parts. The state lies in RocksDB and is keyed by the salts, so the first start fixes them.
     """
-    forecasts, counts = _located_and_salted(warehouse, weather, visits, *_first_salts(warehouse, salts))
+    _settle_backlog(warehouse, weather, visits, wait_hours, disorder)
+    periods = _settled_periods(warehouse)
+    must_wait = ~_in_periods("loaded_at", [(after, until - wait_hours * _MICROS_PER_HOUR) for after, until in periods])
+    sides = _located_and_salted(warehouse, weather, visits, *_first_salts(warehouse, salts))
+    forecasts, counts = (side.where(must_wait) for side in sides)
     forecasts, counts = _watermarked(forecasts, "forecast", disorder), _watermarked(counts, "count", disorder)
     # Adding to an instant follows the session's daylight saving time. The instants therefore only bound
     # the state, with room to spare, and the local times decide what pairs.
     in_time = _within("loaded_at", wait_hours) & _within("instant", wait_hours + 2)
-    # A forecast waits once per place, and is repeated for its spot's listings only when it has a partner.
-    pairs = repeated(forecasts.join(counts, [*PLACE_DAY, _FORECAST_SALT, _COUNT_SALT]).where(in_time), "listings")
-    rows = pairs.select(*schemas.FACT.names, F.greatest("forecast_loaded_at", "count_loaded_at").alias("matched_at"))
+    pairs = forecasts.join(counts, [*PLACE_DAY, _FORECAST_SALT, _COUNT_SALT]).where(in_time)
+    rows = _fact_rows(pairs).where(~_in_periods("matched_at", periods))
     writer = rows.writeStream.format("parquet").option("path", f"{warehouse.root}/{_NAME}")
     return start(writer, warehouse, _NAME, interval)
 
 
+def _settle_backlog(warehouse: Warehouse, weather: Landing, visits: Landing, wait_hours: int, disorder: str) -> None:
+    """Consume what has landed since the last start, in a stream of its own."""
+    spark = warehouse.spark
+    rows = stack(
+        weather.stream(spark, schemas.ARRIVED_WEATHER).withColumn("is_forecast", F.lit(True)),
+        visits.stream(spark, schemas.ARRIVED_VISITS).withColumn("is_forecast", F.lit(False)),
+    )
+    settle = partial(_settle_batch, warehouse, wait_hours, disorder)
+    start_batches(rows, settle, warehouse, _BACKLOG, None).awaitTermination()
+
+
+def _settle_batch(warehouse: Warehouse, wait_hours: int, disorder: str, arrived: DataFrame, _: BatchId) -> None:
+    """Store the pairs of the period in which no row of an earlier or later batch can be matched.
+
+    The load is named after its period, so both are committed at once and a repeated batch finds nothing left.
+    """
+    spark, wait, is_forecast = warehouse.spark, wait_hours * _MICROS_PER_HOUR, F.col("is_forecast")
+    ends = {"first": F.min("loaded_at"), "last": F.max("loaded_at")}
+    ends["complete"] = ends["last"] - F.lit(disorder).cast("interval")
+    arrivals = arrived.dropna(subset="loaded_at").groupBy(is_forecast)
+    feeds = arrivals.agg(*(_micros(time).alias(name) for name, time in ends.items())).collect()
+    if not feeds:
+        return
+    note = f"{checkpoint_folder(warehouse, _BACKLOG)}/arrivals.json"
+    seen = files.read_note(spark, note).get("last", min(feed.first for feed in feeds) - wait - 1)
+    after, until = seen + wait, min(feed.complete for feed in feeds) - 1
+    if len(feeds) == 2 and until - after > wait:
+        (matched,) = _awaited_pairs(warehouse).agg(_micros(F.max("matched_at"))).first()
+        after = max(after, after if matched is None else matched, *(end for _, end in _settled_periods(warehouse)))
+        if until - after > wait:
+            pairs = _pairs_within(warehouse, arrived.where(is_forecast), arrived.where(~is_forecast), wait_hours)
+            _settled_pairs(warehouse).add(pairs.where(_in_periods("matched_at", [(after, until)])), f"{after}_{until}")
+    files.write_note(spark, note, {"last": max(seen, *(feed.last for feed in feeds))})
+
+
+def _pairs_within(warehouse: Warehouse, weather: DataFrame, visits: DataFrame, wait_hours: int) -> DataFrame:
+    districts = warehouse.districts.read()
+    listings = listings_per_place(warehouse.spots.read(), districts)
+    forecasts = join_lookup(timed_forecasts(weather, "loaded_at"), listings, "spot_name")
+    forecasts = forecasts.withColumnRenamed("loaded_at", "forecast_loaded_at")
+    counts = located_visits(visits, districts, "loaded_at").withColumnRenamed("loaded_at", "count_loaded_at")
+    return _fact_rows(join_large(forecasts, counts, PLACE_DAY).where(_within("loaded_at", wait_hours)))
+
+
+def _fact_rows(pairs: DataFrame) -> DataFrame:
+    """A forecast waits once per place, and is repeated for its spot's listings only when it has a partner."""
+    matched_at = F.greatest("forecast_loaded_at", "count_loaded_at").alias("matched_at")
+    return repeated(pairs, "listings").select(*schemas.FACT.names, matched_at)
+
+
+def _awaited_pairs(warehouse: Warehouse) -> DataFrame:
+    spark, folder = warehouse.spark, f"{warehouse.root}/{_NAME}"
+    if not files.child_names(spark, folder):
+        return empty_frame(spark, LIVE_FACT)
+    return spark.read.schema(LIVE_FACT).parquet(folder)
+
+
+def _settled_pairs(warehouse: Warehouse) -> LoadTable:
+    return warehouse.load_table(_BACKLOG, LIVE_FACT)
+
+
+def _settled_periods(warehouse: Warehouse) -> list[tuple[int, ...]]:
+    return sorted(tuple(map(int, load.split("_"))) for load in _settled_pairs(warehouse).loads())
+
+
+def _in_periods(time: str, periods: list[tuple[int, ...]]) -> Column:
+    """Whether a local time is after the start and not after the end of any period, given in microseconds."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    bounds = [[epoch + F.expr(f"INTERVAL {micros:d} MICROSECONDS") for micros in period] for period in periods]
+    inside = [F.when((F.col(time) > after) & (F.col(time) <= until), True) for after, until in bounds]
+    return F.coalesce(*inside, F.lit(False))
+
+
+def _micros(local_time: Column) -> Column:
+    return F.unix_micros(as_instant(local_time))
+
+
 def _located_and_salted(
     warehouse: Warehouse, weather: Landing, visits: Landing, forecast_salts: int, count_salts: int
 ) -> tuple[DataFrame, DataFrame]:

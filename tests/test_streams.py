@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -122,6 +123,25 @@ def test_live_fact_pairs_in_time_and_forgets_the_rest(seeded, land, odd_data):
     assert query.lastProgress.stateOperators[0].numRowsTotal < len(arrivals) / 5
 
 
+def test_only_the_ends_of_a_backlog_enter_the_state_and_a_stop_doubles_no_pair(spark, warehouse, land):
+    warehouse.import_lookups(inputs(spark, [], []))
+    arrival = [at(1) + timedelta(days=day) for day in range(300)]
+
+    def landed(days: range) -> tuple[Landing, Landing]:
+        weather = land("weather", [forecast(humidity=day, loaded_at=arrival[day]) for day in days])
+        return weather, land("visits", [visit(visitors=day, loaded_at=arrival[day]) for day in days])
+
+    start_live_fact(warehouse, *landed(range(150))).awaitTermination()
+    landings = landed(range(150, 300))
+    with stopped_at("live_fact_backlog", written=True):
+        start_live_fact(warehouse, *landings).awaitTermination()
+    query = start_live_fact(warehouse, *landings)
+    query.awaitTermination()
+    expected = Counter((a, b, arrival[max(a, b)]) for a in range(300) for b in range(300) if abs(a - b) <= 7)
+    assert bag(read_live_fact(warehouse), "humidity", "visitors", "matched_at") == expected
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) < 150
+
+
 def test_live_fact_with_a_hub_on_each_side_and_lookups_too_large_to_broadcast(spark, warehouse, land):
     districts = [district(), district("22000", "Summit")]
     warehouse.import_lookups(inputs(spark, [], [], [spot(), spot(), spot("Peak", "22000")], districts))
