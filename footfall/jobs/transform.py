@@ -18,16 +18,17 @@ from footfall.audits.fact_rows import BEHIND, REVISED, fact_drift
 from footfall.functions.dates import days_between
 from footfall.functions.keys import row_key
 from footfall.operators.calendar import distinct_days
+from footfall.operators.day_layout import JOIN_AS_DEALT, day_layout
 from footfall.operators.joins import join_lookup
 from footfall.operators.rows import delete_insert, stack
 from footfall.plans.dimension import spot_dimension
-from footfall.plans.fact import build_fact
+from footfall.plans.fact import build_fact, feed_layout, with_lean_lookups
 from footfall.plans.marts import by_visitor_type, district_total
-from footfall.session import side_by_side
+from footfall.session import session_settings, side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage import files
 from footfall.storage.scratch import materialize, scratch_tables
-from footfall.storage.tables import SchemaChanged
+from footfall.storage.tables import DailyTable, SchemaChanged
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,11 +87,17 @@ def recompute_days(warehouse: Warehouse, days: Iterable[date], inputs: Inputs |
 def rebuild(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
     """Build all four tables anew, as after a change of their columns."""
     invalidate_marts(warehouse)
-    warehouse.visit_weather.overwrite(build_fact(inputs or warehouse.on_days()))
+    store_fact(warehouse, inputs or warehouse.on_days())
     store_dimension(warehouse, inputs)
     refresh_marts(warehouse)
 
 
+def store_fact(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Replace the stored fact by a full build. Marts that exist must be invalidated first."""
+    with _fact_to_write(warehouse, inputs) as (rows, dealt):
+        warehouse.visit_weather.overwrite(rows, dealt)
+
+
 def unseen_days(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]:
     """The days that both feeds cover and the fact doesn't hold yet."""
     covered, loaded = side_by_side(warehouse.spark, (inputs or warehouse).feed_days, warehouse.visit_weather.days)
@@ -100,18 +107,18 @@ def unseen_days(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]
 def extend_fact(warehouse: Warehouse, inputs: Inputs | None = None) -> set[date]:
     """Add the unseen days to the fact, all of them or none, and return them. No stored row is touched."""
     days = unseen_days(warehouse, inputs)
-    batch = build_fact((inputs or warehouse).on_days(days))
-    with _changing_fact(warehouse, batch, days):
-        warehouse.visit_weather.append(batch, days=days)
+    raw = (inputs or warehouse).on_days(days)
+    with _fact_to_write(warehouse, raw) as (batch, dealt), _changing_fact(warehouse, batch, days):
+        warehouse.visit_weather.append(batch, days=days, dealt=dealt)
     return days
 
 
 def replace_fact_days(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None = None) -> None:
     """Replace ``days`` in the fact by what the raw tables now give for them."""
     days = set(days)
-    batch = build_fact((inputs or warehouse).on_days(days))
-    with _changing_fact(warehouse, batch, days):
-        warehouse.visit_weather.replace_days(batch, days)
+    raw = (inputs or warehouse).on_days(days)
+    with _fact_to_write(warehouse, raw) as (batch, dealt), _changing_fact(warehouse, batch, days):
+        warehouse.visit_weather.replace_days(batch, days, dealt)
 
 
 def upsert_fact(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -162,18 +169,15 @@ def invalidate_marts(warehouse: Warehouse) -> None:
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Bring both marts in line with the stored fact and dimension, whichever run left them behind."""
-    fact, by_type, total = warehouse.visit_weather, warehouse.by_visitor_type, warehouse.district_total
     spot_dim = warehouse.spot_dim.read()
     _follow_listings(warehouse, spot_dim.drop("theme"))
     progress = _read_progress(warehouse)
     if progress.owes_all_days:
         log.info("building the marts for all days")
-        by_type.overwrite(by_visitor_type(fact.read(), spot_dim, progress.integer_means))
-        total.overwrite(district_total(by_type.read()))
+        _store_marts(warehouse, spot_dim, None, progress.integer_means)
     elif days := progress.stale_days:
         log.info("refreshing %d days of the marts", len(days))
-        by_type.replace_days(by_visitor_type(fact.read(days), spot_dim, progress.integer_means), days)
-        total.replace_days(district_total(by_type.read(days)), days)
+        _store_marts(warehouse, spot_dim, days, progress.integer_means)
     _note_progress(warehouse, owes_all_days=False, stale_days=set())
 
 
@@ -215,6 +219,33 @@ def _changing_fact(warehouse: Warehouse, batch: DataFrame, days: set[date]) -> I
     log.info("wrote %d days of the fact", len(days))
 
 
+@contextmanager
+def _fact_to_write(warehouse: Warehouse, inputs: Inputs) -> Iterator[tuple[DataFrame, bool]]:
+    """The fact rows of some inputs, for use within the block, and whether they are dealt by day."""
+    layout = feed_layout(inputs)
+    with scratch_tables(warehouse.spark, "spots") as keep, session_settings(warehouse.spark, JOIN_AS_DEALT):
+        yield build_fact(with_lean_lookups(inputs, keep), layout), bool(layout)
+
+
+def _store_marts(warehouse: Warehouse, spot_dim: DataFrame, days: set[date] | None, integer_means: bool) -> None:
+    """Replace some days of both marts, or all."""
+    fact = warehouse.visit_weather.read(days)
+    layout = day_layout(fact, "visit_date")
+
+    def store(mart: DailyTable, rows: DataFrame) -> None:
+        if layout:
+            # Neighbours then share most of their values, which keeps the files and the next shuffle small.
+            rows = rows.sortWithinPartitions("visit_date", "district_code", "forecast_hour")
+        if days is None:
+            mart.overwrite(rows, bool(layout))
+        else:
+            mart.replace_days(rows, days, bool(layout))
+
+    with scratch_tables(warehouse.spark, "names") as keep:
+        store(warehouse.by_visitor_type, by_visitor_type(fact, spot_dim, integer_means, layout, keep))
+    store(warehouse.district_total, district_total(warehouse.by_visitor_type.read(days), layout))
+
+
 def _follow_listings(warehouse: Warehouse, listings: DataFrame) -> None:
     """Note the days that hold a spot whose listings differ from those the marts were built with, then keep these."""
     built_with = warehouse.load_table("_mart_listings", listings.schema)

@@ -4,7 +4,7 @@ A tally has ``row_count``, and ``<value>_sum`` and ``<value>_count`` of each val
 many-to-many join needs no row for each pair. All are doubles, so no product of weights can overflow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,24 +33,29 @@ def widespread_keys(lookup: DataFrame, key: str) -> DataFrame | None:
 
 
 def tally_joined(
-    rows: DataFrame, lookup: DataFrame, on: str, keys: Sequence[str], values: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    how: str = "inner",
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The tallies of ``rows`` joined with a lookup, each pair counting as often as the lookup's ``weight`` says.
 
     ``keys`` may come from both sides. Even a key that is frequent on both costs only the sum of its rows.
+    ``deal`` may partition the rows for the last aggregate, by some of the ``keys`` or by one of them that it adds.
     """
-
-    def through_pairs(some_rows: DataFrame) -> DataFrame:
-        return tally(join_lookup(some_rows, lookup, on, how), keys, values, "coalesce(weight, 1)")
-
-    widespread = widespread_keys(lookup, on)
+    weight, widespread = "coalesce(weight, 1)", widespread_keys(lookup, on)
     if widespread is None:
-        return through_pairs(rows)
-    row_keys = [key for key in keys if key not in lookup.columns]
+        return tally(deal(join_lookup(rows, lookup, on, how)), keys, values, weight)
+    given_keys = [key for key in keys if key in rows.columns or key in lookup.columns]
+    row_keys = [key for key in given_keys if key not in lookup.columns]
     gathered = tally(join_lookup(rows, widespread, on), [on, *row_keys], values)
     handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on, row_keys), "weight")
-    others = through_pairs(join_lookup(rows, widespread, on, "left_anti"))
-    return add_up(others.union(handed_out.select(*others.columns)), keys)
+    pairs = join_lookup(join_lookup(rows, widespread, on, "left_anti"), lookup, on, how)
+    others = tally(pairs, given_keys, values, weight)
+    return add_up(deal(others.union(handed_out.select(*others.columns))), keys)
 
 
 def weighted(tallies: DataFrame, weight: str) -> DataFrame:

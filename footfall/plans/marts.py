@@ -2,7 +2,7 @@
 
 A mart value is a mean over pairs of a fact row and a dimension row of the same spot name. A spot listed
 k times therefore weighs k squared, and a name found in two districts mixes their counts. These pairs are
-never shuffled: rows are reduced to tallies, a sum and a count per value, and listings become weights.
+never built: listings become weights, and rows are reduced to tallies, a sum and a count per value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,14 @@ from footfall import schemas
 from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
-from footfall.operators.joins import join_fanning_out, join_lookup
+from footfall.operators.day_layout import DAY_PART, DayLayout
+from footfall.operators.joins import fits_broadcast, join_fanning_out, join_lookup
 from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted, widespread_keys
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
 from footfall.sources.inputs import Inputs
+from footfall.storage.scratch import Keep
 
 _VALUES = ("visitors", *MEASURES)
 _HOUR = ("visit_date", "forecast_hour")
@@ -29,28 +31,46 @@ _WHOLE_VALUES = ("visitors", "sky_code", "humidity", "precip_prob")
 # From stored tables
 
 
-def by_visitor_type(fact: DataFrame, spot_dim: DataFrame, integer_means: bool = False) -> DataFrame:
+def by_visitor_type(
+    fact: DataFrame,
+    spot_dim: DataFrame,
+    integer_means: bool = False,
+    layout: DayLayout | None = None,
+    keep: Keep = lambda rows: rows,
+) -> DataFrame:
     """Mean visitors and rounded mean weather per district, day, forecast hour and visitor type.
 
     The fact repeats a district's count for each of its spots, so the mean recovers it where a sum would
     overcount. ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do.
+
+    With a ``layout`` the result comes dealt by day. ``keep`` writes down the district names of a large dimension,
+    so that their own size decides whether they are broadcast.
     """
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return layout.deal(rows, "district_code") if layout else rows
+
     listings = spot_dim.groupBy("spot_name", "district_code").agg(F.count("*").alias("weight"))
-    tallies = tally_joined(fact, listings, "spot_name", ["district_code", *_CELL], _VALUES, "left")
+    keys = ["district_code", *_CELL, *([DAY_PART] if layout else [])]
+    tallies = tally_joined(fact, listings, "spot_name", keys, _VALUES, "left", deal)
     names = spot_dim.select(*schemas.DISTRICTS.names, "province_code").distinct()
-    return _named(_mart_values(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
+    names = names if fits_broadcast(names) else keep(names)
+    mart = _named(_mart_values(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
+    return mart if fits_broadcast(names) else deal(mart).drop(DAY_PART)
 
 
-def district_total(by_type: DataFrame) -> DataFrame:
+def district_total(by_type: DataFrame, layout: DayLayout | None = None) -> DataFrame:
     """The mart by visitor type with the types added up. Its rounded weather is averaged and rounded again.
 
     A day's count appears under each of its forecast hours, so hours must never be added together.
+    With a ``layout`` the result comes dealt by day.
     """
+    by_type = layout.deal(by_type, "district_code") if layout else by_type
     keys = [name for name in by_type.columns if name not in ("visitor_type", *_VALUES)]
     totals = by_type.groupBy(*keys).agg(
         F.sum("visitors").alias("total_visitors"), *(F.avg(measure).alias(measure) for measure in MEASURES)
     )
-    return totals.withColumns({measure: round_whole(measure) for measure in MEASURES})
+    return totals.drop(DAY_PART).withColumns({measure: round_whole(measure) for measure in MEASURES})
 
 
 def district_daily(total: DataFrame) -> DataFrame:

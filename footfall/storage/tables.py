@@ -149,10 +149,13 @@ class LoadTable(StagedTable):
 
 
 class DailyTable(StagedTable):
-    """A table with one partition per day, which is read and changed at a cost that follows the days touched."""
+    """A table with one partition per day, which is read and changed at a cost that follows the days touched.
+
+    A write shuffles its rows by day, unless it is told that they are ``dealt`` so already.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str, **options):
-        super().__init__(spark, path, schema, date_column, **options)
+        super().__init__(spark, path, schema, date_column, **{"compression": "zstd", **options})
         self.date_column = date_column
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -172,25 +175,27 @@ class DailyTable(StagedTable):
             expected = schemas.schema(stored, **{self.date_column: schemas.DATE})
         self._require_columns(batch, expected)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, dealt: bool = False) -> None:
         """Make ``rows`` the table's only content."""
         self._require_columns(rows, self.schema)
-        self.commit(self._arranged(rows), self.partitions())
+        self.commit(self._arranged(rows, dealt=dealt), self.partitions())
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
+    def replace_days(self, rows: DataFrame, days: Days, dealt: bool = False) -> None:
         """Make the rows of ``days`` those that ``rows`` has for them, if any. Other days stay as they are."""
         self._require_columns(rows, self.schema)
         if days := set(days):
-            self.commit(self._arranged(rows.where(on_days(self.date_column, days)), days), _partitions_of(days))
+            self.commit(self._arranged(rows.where(on_days(self.date_column, days)), days, dealt), _partitions_of(days))
 
-    def append(self, rows: DataFrame, batch_id: BatchId | None = None, days: Days | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: BatchId | None = None, days: Days | None = None, dealt: bool = False
+    ) -> None:
         """Add ``rows`` by column name, without reading or rewriting a stored row.
 
         Other columns than the stored ones are refused, and a ``batch_id`` that was applied before is
         skipped. Naming the rows' ``days`` saves a shuffle when they are few.
         """
         self.check_schema(rows)
-        self.commit(self._arranged(rows, days), batch_id=batch_id)
+        self.commit(self._arranged(rows, days, dealt), batch_id=batch_id)
 
     def extend_days(self, days: Days, additions: Callable[[DataFrame], DataFrame]) -> None:
         """Append ``additions(stored rows of these days)``, such as those of some new rows that they lack."""
@@ -233,9 +238,9 @@ class DailyTable(StagedTable):
             tasks = max(shuffle_partitions(self.spark), sum(count for count in wanted.values() if count > 1))
             self.commit(rows.repartition(tasks, self.date_column, "_file").drop("_file"), wanted)
 
-    def _arranged(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
+    def _arranged(self, rows: DataFrame, days: Days | None = None, dealt: bool = False) -> DataFrame:
         rows = rows.selectExpr(*self.schema.names)
-        if days is not None and len(set(days)) <= _FEW_PARTITIONS:
+        if dealt or (days is not None and len(set(days)) <= _FEW_PARTITIONS):
             return rows
         # Rebalancing gives a quiet day one file and spreads a very busy one over many tasks.
         return rows.hint("rebalance", self.date_column)
