@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
+from footfall.plans.dimension import spot_dimension
+from footfall.plans.fact import build_fact
+from footfall.plans.marts import by_visitor_type, district_total
+from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
 from tests.builders import bag, forecast, inputs, june, visit
+from tests.compare import assert_same_table
 from tests.test_physical_plans import plan_of
 
 WEATHER = [forecast(day=day) for day in (1, 2, 3)]
@@ -33,3 +38,11 @@ def test_recomputed_days_are_written_without_a_shuffle_of_their_own(spark, wareh
 def test_large_days_are_cut_into_parts_and_a_dominant_day_is_left_to_adaptive_execution(spark):
     assert day_layout(spark.range(1000).selectExpr("id % 4 AS day"), "day", 100) == DayLayout("day", 3, 10)
     assert day_layout(spark.range(1000).selectExpr("least(id, 3) AS day"), "day", 100) is None
+
+
+def test_restated_marts_are_the_same_when_days_are_cut_into_parts(spark, odd_data):
+    given, layout = Inputs.read(spark, odd_data), DayLayout("visit_date", parts=3, tasks=4)
+    dimension = spot_dimension(given.spots, given.districts, given.provinces)
+    plain = by_visitor_type(build_fact(given), dimension, True)
+    dealt = by_visitor_type(build_fact(given, layout), dimension, True, layout)
+    assert_same_table(district_total(dealt, layout).toArrow(), district_total(plain).toArrow())
