@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
 from footfall.plans.dimension import spot_dimension
-from footfall.plans.fact import build_fact
+from footfall.plans.fact import build_fact, with_lean_lookups
 from footfall.plans.marts import by_visitor_type, district_total
 from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
+from footfall.storage.scratch import materialize
 from tests.builders import bag, forecast, inputs, june, visit
 from tests.compare import assert_same_table
 from tests.test_physical_plans import plan_of
@@ -46,3 +47,8 @@ def test_restated_marts_are_the_same_when_days_are_cut_into_parts(spark, odd_dat
     plain = by_visitor_type(build_fact(given), dimension, True)
     dealt = by_visitor_type(build_fact(given, layout), dimension, True, layout)
     assert_same_table(district_total(dealt, layout).toArrow(), district_total(plain).toArrow())
+
+
+def test_lean_lookups_give_the_same_fact(spark, odd_data):
+    given = Inputs.read(spark, odd_data)
+    assert bag(build_fact(with_lean_lookups(given, materialize))) == bag(build_fact(given))
