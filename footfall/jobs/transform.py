@@ -71,8 +71,10 @@ def catch_up(warehouse: Warehouse, days: Iterable[date], inputs: Inputs | None =
     Finding them takes only counts and checksums. A day whose raw rows have since been lost is left as it is.
     """
     days = set(days)
-    drift = fact_drift(warehouse.visit_weather.read(days), (inputs or warehouse).on_days(days))
-    behind = distinct_days(drift.where(F.col("status").isin(BEHIND, REVISED)), "visit_date")
+    with scratch_tables(warehouse.spark, "spots") as keep:
+        raw = with_lean_lookups((inputs or warehouse).on_days(days), keep)
+        drift = fact_drift(warehouse.visit_weather.read(days), raw)
+        behind = distinct_days(drift.where(F.col("status").isin(BEHIND, REVISED)), "visit_date")
     recompute_days(warehouse, behind, inputs)
     return behind
 
