@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
 from footfall.plans.dimension import spot_dimension
-from footfall.plans.fact import build_fact, with_lean_lookups
+from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
 from footfall.plans.marts import by_visitor_type, district_total
+from footfall.session import session_settings
 from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
 from footfall.storage.scratch import materialize
 from tests.builders import bag, forecast, inputs, june, visit
 from tests.compare import assert_same_table
+from tests.settings import NO_BROADCAST
 from tests.test_physical_plans import plan_of
 
 WEATHER = [forecast(day=day) for day in (1, 2, 3)]
@@ -52,3 +54,9 @@ def test_restated_marts_are_the_same_when_days_are_cut_into_parts(spark, odd_dat
 def test_lean_lookups_give_the_same_fact(spark, odd_data):
     given = Inputs.read(spark, odd_data)
     assert bag(build_fact(with_lean_lookups(given, materialize))) == bag(build_fact(given))
+
+
+def test_forecasts_are_not_sorted_by_name_to_find_the_days_of_the_fact(spark, small_data):
+    with session_settings(spark, NO_BROADCAST):
+        plan = plan_of(paired_days(Inputs.read(spark, small_data)))
+    assert "ShuffledHashJoin [spot_name" in plan and "Sort [spot_name" not in plan
