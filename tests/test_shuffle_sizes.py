@@ -6,6 +6,7 @@ from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
+from footfall.plans.latest_forecast import visits_with_latest_forecast
 from footfall.plans.marts import by_visitor_type, district_total
 from footfall.session import session_settings
 from footfall.sources.inputs import Inputs
@@ -60,3 +61,8 @@ def test_forecasts_are_not_sorted_by_name_to_find_the_days_of_the_fact(spark, sm
     with session_settings(spark, NO_BROADCAST):
         plan = plan_of(paired_days(Inputs.read(spark, small_data)))
     assert "ShuffledHashJoin [spot_name" in plan and "Sort [spot_name" not in plan
+
+
+def test_forecasts_are_not_sorted_by_name_to_find_the_latest(spark, small_data):
+    with session_settings(spark, NO_BROADCAST):
+        assert "Sort [spot_name" not in plan_of(visits_with_latest_forecast(spark, small_data))
