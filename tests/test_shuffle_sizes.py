@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
 from footfall.plans.dimension import spot_dimension
@@ -66,3 +67,10 @@ def test_forecasts_are_not_sorted_by_name_to_find_the_days_of_the_fact(spark, sm
 def test_forecasts_are_not_sorted_by_name_to_find_the_latest(spark, small_data):
     with session_settings(spark, NO_BROADCAST):
         assert "Sort [spot_name" not in plan_of(visits_with_latest_forecast(spark, small_data))
+
+
+def test_cleaning_deals_forecasts_out_before_it_looks_for_repeats(spark, warehouse, monkeypatch):
+    planned = []
+    monkeypatch.setattr(warehouse.clean_days, "overwrite", lambda rows: planned.extend(shuffles(rows)))
+    clean_and_join(warehouse, inputs(spark, WEATHER, VISITS))
+    assert planned and not [line for line in planned if "forecast_ts" in line]
