@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
@@ -74,3 +75,9 @@ def test_cleaning_deals_forecasts_out_before_it_looks_for_repeats(spark, warehou
     monkeypatch.setattr(warehouse.clean_days, "overwrite", lambda rows: planned.extend(shuffles(rows)))
     clean_and_join(warehouse, inputs(spark, WEATHER, VISITS))
     assert planned and not [line for line in planned if "forecast_ts" in line]
+
+
+def test_forecasts_are_counted_by_name_before_they_meet_the_lookup(spark, small_data):
+    with session_settings(spark, NO_BROADCAST):
+        above_the_forecasts = plan_of(audit_unmatched_spot_names(spark, small_data)).partition("FileScan")[0]
+    assert "partial_count" in above_the_forecasts.rpartition("Exchange")[2]
