@@ -8,11 +8,13 @@ from footfall.storage.scratch import scratch_folder
 
 # Spark's default format would cut timestamps to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Every line repeats the field names, which even the fastest gzip removes. Such a file can't be split, so each is short.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of UTF-8 files with one object per row. Null values are written out."""
-    rows.write.options(ignoreNullFields="false", **_OPTIONS).json(folder)
+    """Write a new folder of gzipped UTF-8 files with one object per row. Null values are written out."""
+    rows.write.options(ignoreNullFields="false", **_OPTIONS, **_COMPRESSED).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

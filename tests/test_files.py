@@ -98,3 +98,10 @@ def test_json_lines_lose_nothing(spark, tmp_path):
     write_json_lines(weather, str(tmp_path / "export"))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Seoul"}):
         assert bag(read_json_lines(spark, str(tmp_path / "export"), weather.schema)) == bag(weather)
+
+
+def test_json_lines_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
+    write_json_lines(table(spark, "weather", [forecast()] * 2000), str(tmp_path / "export"))
+    lines = spark.read.text(str(tmp_path / "export")).collect()
+    stored = sum(file.stat().st_size for file in (tmp_path / "export").glob("part-*"))
+    assert len(lines) == 2000 and 5 * stored < sum(len(line.value) for line in lines)
