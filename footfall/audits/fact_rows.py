@@ -116,17 +116,20 @@ def fact_drift(stored_fact: DataFrame, inputs: Inputs) -> DataFrame:
     """
     of_forecast = _hash("spot_name", "forecast_hour", *MEASURES)
     of_visit = _hash("visitors", "visitor_type", "weekday_name")
-    spot_days = timed_forecasts(inputs.weather).groupBy("spot_name", "visit_date")
-    spot_days = spot_days.agg(F.count("*").alias("forecast_rows"), F.sum(of_forecast).alias("forecast_sum"))
-    placed = join_lookup(spot_days, listings_per_place(inputs.spots, inputs.districts), "spot_name")
-    forecasts = placed.groupBy(*PLACE_DAY).agg(
-        F.expr("sum(forecast_rows * listings) AS forecast_rows"), F.expr("sum(forecast_sum * listings) AS forecast_sum")
+    hashed = timed_forecasts(inputs.weather).select("spot_name", "visit_date", of_forecast.alias("hash"))
+    forecasts = join_lookup(hashed, listings_per_place(inputs.spots, inputs.districts), "spot_name")
+    visits = located_visits(inputs.visits, inputs.districts).select(*PLACE_DAY, of_visit.alias("visit_hash"))
+    # One aggregate over both sides takes a single shuffle, where one for each and a join would take four.
+    place_days = stack(forecasts, visits).groupBy(*PLACE_DAY)
+    place_days = place_days.agg(
+        F.sum("listings").alias("forecast_rows"),
+        F.expr("sum(hash * listings) AS forecast_sum"),
+        F.count("visit_hash").alias("visit_rows"),
+        F.sum("visit_hash").alias("visit_sum"),
     )
-    visits = located_visits(inputs.visits, inputs.districts).groupBy(*PLACE_DAY)
-    visits = visits.agg(F.count("*").alias("visit_rows"), F.sum(of_visit).alias("visit_sum"))
     sides = stack(
         stored_fact.select("visit_date", F.lit(1).alias("stored_rows"), (of_forecast * of_visit).alias("checksum")),
-        join_large(forecasts, visits, PLACE_DAY).selectExpr(
+        place_days.where("forecast_rows > 0 AND visit_rows > 0").selectExpr(
             "visit_date", "forecast_rows * visit_rows AS due_rows", "-forecast_sum * visit_sum AS checksum"
         ),
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from footfall.audits.fact_rows import fact_drift
 from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days
@@ -81,3 +82,8 @@ def test_forecasts_are_counted_by_name_before_they_meet_the_lookup(spark, small_
     with session_settings(spark, NO_BROADCAST):
         above_the_forecasts = plan_of(audit_unmatched_spot_names(spark, small_data)).partition("FileScan")[0]
     assert "partial_count" in above_the_forecasts.rpartition("Exchange")[2]
+
+
+def test_the_drift_audit_shuffles_by_place_once(spark, warehouse, small_data):
+    drift = fact_drift(warehouse.visit_weather.read(), Inputs.read(spark, small_data))
+    assert sum("place_key" in line and "visit_date" in line for line in shuffles(drift)) == 1
