@@ -119,10 +119,12 @@ def _attempts(request: dict, service: FeedService) -> Iterator[dict]:
     parameters = {_KEY_PARAMETER: service.access_key, **dict(parse_qsl(request["query_string"]))}
     url = f"{service.url}?{urlencode({**parameters, PAGE_PARAMETER: request['page_no']})}"
     for attempt in range(service.attempts):
-        time.sleep(service.backoff_seconds * (2**attempt - 1))
+        if attempt:
+            time.sleep(service.backoff_seconds * (2**attempt - 1))
         status, body = _ask(url, service)
         items = _items(body)
-        records = items.get("item") if isinstance(items, dict) else None
+        # Digests tell whether pages advance. A course's answer is a single page and needs none.
+        records = items.get("item") if isinstance(items, dict) and request.get("course_id") is None else None
         is_final = attempt == service.attempts - 1 or not _worth_retrying(status, items)
         yield {
             **request,

@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark import TaskContext
 
 from footfall.jobs.fetch import fetch_forecasts, fetch_visitor_pages
+from footfall.sources import feed_client
 from footfall.sources.feed_client import FeedService, http_get
 from footfall.sources.visitor_feed import check_fetches, fetched_visits
 from tests.builders import CLOSING, bag, envelope, item, june, record, spot, table
@@ -94,3 +95,11 @@ def test_an_error_status_is_an_answer(monkeypatch):
 
 def test_the_key_stays_out_of_logs():
     assert KEY not in repr(scripted({}))
+
+
+def test_a_course_request_neither_waits_before_its_first_attempt_nor_digests_its_answer(monkeypatch):
+    waits = []
+    monkeypatch.setattr(feed_client.time, "sleep", waits.append)
+    service = FeedService("https://feed.invalid/", KEY, transport=lambda *_: (200, envelope(item())))
+    answers = feed_client._attempts({"query_string": "COURSE_ID=1", "course_id": 1, "page_no": 1}, service)
+    assert [answer["records_digest"] for answer in answers] == [None] and not waits
