@@ -14,7 +14,7 @@ from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
 from footfall.operators.day_layout import DAY_PART, DayLayout
-from footfall.operators.joins import fits_broadcast, join_fanning_out, join_lookup
+from footfall.operators.joins import fits_broadcast, join_fanning_out, join_lookup, tasks_for
 from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted, widespread_keys
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
@@ -27,6 +27,9 @@ _HOUR = ("visit_date", "forecast_hour")
 _CELL = (*_HOUR, "visitor_type", "weekday_name")
 _WHOLE_VALUES = ("visitors", "sky_code", "humidity", "precip_prob")
 
+# Tallies take about a hundred times the room in memory that their raw rows take in files.
+_RAW_BYTES_PER_TASK = 2 * 1024**2
+
 
 # From stored tables
 
@@ -146,7 +149,8 @@ def _type_means(inputs: Inputs) -> DataFrame:
         local = _local_tallies(forecasts, visits, join_lookup(listings, widespread, "spot_name", "left_anti"))
         tallies = local.unionByName(_widespread_tallies(forecasts, visits, widespread, listings))
     # One partitioning serves this aggregate and those of the total mart and the district days.
-    return _mart_values(add_up(tallies.repartition("district_code", "visit_date"), ["district_code", *_CELL]))
+    dealt = tallies.repartition(tasks_for(tallies, _RAW_BYTES_PER_TASK), "district_code", "visit_date")
+    return _mart_values(add_up(dealt, ["district_code", *_CELL]))
 
 
 def _local_tallies(forecasts: DataFrame, visits: DataFrame, listings: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days
 from footfall.operators.day_layout import DayLayout, day_layout
+from footfall.operators.joins import source_bytes, tasks_for
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
 from footfall.plans.latest_forecast import visits_with_latest_forecast
 from footfall.plans.marts import by_visitor_type, district_total
+from footfall.reports.weather_effects import rain_effect_by_visitor_type
 from footfall.session import session_settings
 from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
@@ -87,3 +89,9 @@ def test_forecasts_are_counted_by_name_before_they_meet_the_lookup(spark, small_
 def test_the_drift_audit_shuffles_by_place_once(spark, warehouse, small_data):
     drift = fact_drift(warehouse.visit_weather.read(), Inputs.read(spark, small_data))
     assert sum("place_key" in line and "visit_date" in line for line in shuffles(drift)) == 1
+
+
+def test_tallies_are_added_up_in_as_many_tasks_as_the_input_needs(spark, small_data):
+    weather = Inputs.read(spark, small_data).weather
+    assert tasks_for(weather, 1) == source_bytes(weather)
+    assert any("REPARTITION_BY_NUM" in line for line in shuffles(rain_effect_by_visitor_type(spark, small_data)))
