@@ -18,12 +18,12 @@ from footfall.audits.fact_rows import BEHIND, REVISED, fact_drift
 from footfall.functions.dates import days_between
 from footfall.functions.keys import row_key
 from footfall.operators.calendar import distinct_days
-from footfall.operators.day_layout import JOIN_AS_DEALT, day_layout
+from footfall.operators.day_layout import JOIN_AS_DEALT, WRITE_AS_READ, day_layout
 from footfall.operators.joins import join_lookup
 from footfall.operators.rows import delete_insert, stack
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, feed_layout, with_lean_lookups
-from footfall.plans.marts import by_visitor_type, district_total
+from footfall.plans.marts import RESTATABLE, by_visitor_type, district_total, restated
 from footfall.session import session_settings, side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage import files
@@ -36,11 +36,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Progress:
-    """What the marts still owe, and which kind of means they hold or are about to."""
+    """What the marts still owe, which kind of means they hold or are about to, and if all days keep the exact ones."""
 
     owes_all_days: bool = True
     stale_days: set[date] = field(default_factory=set)
     integer_means: bool = False
+    owes_restating: bool = False
+    has_exact_means: bool = False
 
 
 def transform(warehouse: Warehouse, inputs: Inputs | None = None, integer_means: bool | None = None) -> set[date]:
@@ -54,7 +56,7 @@ def transform(warehouse: Warehouse, inputs: Inputs | None = None, integer_means:
     """
     days = extend_fact(warehouse, inputs)
     if integer_means not in (None, _read_progress(warehouse).integer_means):
-        _note_progress(warehouse, owes_all_days=True, integer_means=integer_means)
+        _note_progress(warehouse, owes_restating=True, integer_means=integer_means)
     store_dimension(warehouse, inputs)
     refresh_marts(warehouse)
     return days
@@ -174,13 +176,18 @@ def refresh_marts(warehouse: Warehouse) -> None:
     spot_dim = warehouse.spot_dim.read()
     _follow_listings(warehouse, spot_dim.drop("theme"))
     progress = _read_progress(warehouse)
-    if progress.owes_all_days:
+    if progress.owes_all_days or (progress.owes_restating and not progress.has_exact_means):
         log.info("building the marts for all days")
         _store_marts(warehouse, spot_dim, None, progress.integer_means)
-    elif days := progress.stale_days:
+        _note_progress(warehouse, owes_all_days=False, owes_restating=False, stale_days=set(), has_exact_means=True)
+        return
+    if progress.owes_restating:
+        log.info("restating the marts for all days")
+        _restate_marts(warehouse, progress.integer_means)
+    if days := progress.stale_days:
         log.info("refreshing %d days of the marts", len(days))
         _store_marts(warehouse, spot_dim, days, progress.integer_means)
-    _note_progress(warehouse, owes_all_days=False, stale_days=set())
+    _note_progress(warehouse, owes_restating=False, stale_days=set())
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -244,10 +251,25 @@ def _store_marts(warehouse: Warehouse, spot_dim: DataFrame, days: set[date] | No
             mart.replace_days(rows, days, bool(layout))
 
     with scratch_tables(warehouse.spark, "names") as keep:
-        store(warehouse.by_visitor_type, by_visitor_type(fact, spot_dim, integer_means, layout, keep))
+        store(_restatable(warehouse), by_visitor_type(fact, spot_dim, integer_means, layout, keep, RESTATABLE))
     store(warehouse.district_total, district_total(warehouse.by_visitor_type.read(days), layout))
 
 
+def _restate_marts(warehouse: Warehouse, integer_means: bool) -> None:
+    """Give all days of both marts another kind of means, without reading the fact."""
+    mart = _restatable(warehouse)
+    with session_settings(warehouse.spark, WRITE_AS_READ):
+        mart.overwrite(restated(mart.read(), integer_means), dealt=True)
+    by_type = warehouse.by_visitor_type.read()
+    layout = day_layout(by_type, "visit_date")
+    warehouse.district_total.overwrite(district_total(by_type, layout), bool(layout))
+
+
+def _restatable(warehouse: Warehouse) -> DailyTable:
+    """The mart by visitor type with the exact means that its files hold beside its own columns."""
+    return warehouse.daily_table("by_visitor_type", RESTATABLE)
+
+
 def _follow_listings(warehouse: Warehouse, listings: DataFrame) -> None:
     """Note the days that hold a spot whose listings differ from those the marts were built with, then keep these."""
     built_with = warehouse.load_table("_mart_listings", listings.schema)
@@ -266,7 +288,7 @@ def _follow_listings(warehouse: Warehouse, listings: DataFrame) -> None:
 def _read_progress(warehouse: Warehouse) -> _Progress:
     note = files.read_note(warehouse.spark, f"{warehouse.root}/_marts.json")
     stale_days = set(map(date.fromisoformat, note.get("stale_days", [])))
-    return _Progress(note.get("owes_all_days", True), stale_days, note.get("integer_means", False))
+    return _Progress(**note | {"stale_days": stale_days})
 
 
 def _note_progress(warehouse: Warehouse, **changes) -> None:

@@ -27,6 +27,9 @@ _HOUR = ("visit_date", "forecast_hour")
 _CELL = (*_HOUR, "visitor_type", "weekday_name")
 _WHOLE_VALUES = ("visitors", "sky_code", "humidity", "precip_prob")
 
+# The mart by visitor type with what it takes to restate it: each exact mean that differs from the value shown.
+RESTATABLE = schemas.schema(schemas.BY_VISITOR_TYPE, **{f"exact_{value}": schemas.DOUBLE for value in _WHOLE_VALUES})
+
 # Tallies take about a hundred times the room in memory that their raw rows take in files.
 _RAW_BYTES_PER_TASK = 2 * 1024**2
 
@@ -40,6 +43,7 @@ def by_visitor_type(
     integer_means: bool = False,
     layout: DayLayout | None = None,
     keep: Keep = lambda rows: rows,
+    schema: StructType = schemas.BY_VISITOR_TYPE,
 ) -> DataFrame:
     """Mean visitors and rounded mean weather per district, day, forecast hour and visitor type.
 
@@ -47,7 +51,7 @@ def by_visitor_type(
     overcount. ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do.
 
     With a ``layout`` the result comes dealt by day. ``keep`` writes down the district names of a large dimension,
-    so that their own size decides whether they are broadcast.
+    so that their own size decides whether they are broadcast. ``schema`` may also be ``RESTATABLE``.
     """
 
     def deal(rows: DataFrame) -> DataFrame:
@@ -58,10 +62,16 @@ def by_visitor_type(
     tallies = tally_joined(fact, listings, "spot_name", keys, _VALUES, "left", deal)
     names = spot_dim.select(*schemas.DISTRICTS.names, "province_code").distinct()
     names = names if fits_broadcast(names) else keep(names)
-    mart = _named(_mart_values(tallies, integer_means), names, schemas.BY_VISITOR_TYPE)
+    mart = _named(_mart_values(tallies, integer_means), names, schema)
     return mart if fits_broadcast(names) else deal(mart).drop(DAY_PART)
 
 
+def restated(by_type: DataFrame, integer_means: bool) -> DataFrame:
+    """``RESTATABLE`` rows with the given kind of means, whichever kind they had."""
+    exact = by_type.withColumns({value: F.coalesce(f"exact_{value}", value) for value in _WHOLE_VALUES})
+    return _shown(exact, integer_means)
+
+
 def district_total(by_type: DataFrame, layout: DayLayout | None = None) -> DataFrame:
     """The mart by visitor type with the types added up. Its rounded weather is averaged and rounded again.
 
@@ -150,7 +160,7 @@ def _type_means(inputs: Inputs) -> DataFrame:
         tallies = local.unionByName(_widespread_tallies(forecasts, visits, widespread, listings))
     # One partitioning serves this aggregate and those of the total mart and the district days.
     dealt = tallies.repartition(tasks_for(tallies, _RAW_BYTES_PER_TASK), "district_code", "visit_date")
-    return _mart_values(add_up(dealt, ["district_code", *_CELL]))
+    return _mart_values(add_up(dealt, ["district_code", *_CELL])).select("district_code", *_CELL, *_VALUES)
 
 
 def _local_tallies(forecasts: DataFrame, visits: DataFrame, listings: DataFrame) -> DataFrame:
@@ -176,10 +186,16 @@ def _widespread_tallies(forecasts: DataFrame, visits: DataFrame, names: DataFram
 
 
 def _mart_values(tallies: DataFrame, integer_means: bool = False) -> DataFrame:
-    values = means(tallies, ["district_code", *_CELL], _VALUES)
+    return _shown(means(tallies, ["district_code", *_CELL], _VALUES), integer_means)
+
+
+def _shown(exact: DataFrame, integer_means: bool) -> DataFrame:
+    """Exact means as the mart shows them, with those of integer columns kept beside them where they differ."""
+    values = exact.withColumns({f"exact_{value}": F.col(value) for value in _WHOLE_VALUES})
     if integer_means:
         values = values.withColumns({value: F.col(value).cast("bigint").cast("double") for value in _WHOLE_VALUES})
-    return values.withColumns({measure: round_whole(measure) for measure in MEASURES})
+    values = values.withColumns({measure: round_whole(measure) for measure in MEASURES})
+    return values.withColumns({f"exact_{value}": F.nullif(f"exact_{value}", value) for value in _WHOLE_VALUES})
 
 
 def _district_names(inputs: Inputs) -> DataFrame:

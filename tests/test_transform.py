@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from footfall.audits.fact_rows import fact_drift
 from footfall.jobs.transform import backfill, catch_up, offer_batch, rebuild, refresh_marts, transform, upsert_fact
 from footfall.plans.fact import build_fact
+from footfall.storage import files
 from footfall.storage.tables import SchemaChanged
 from tests.builders import bag, district, forecast, inputs, june, spot, visit
 from tests.failures import stopped_at
@@ -96,6 +97,29 @@ def test_the_kind_of_means_restates_all_days_and_lasts(spark, warehouse):
     assert totals(warehouse) == {1: 1.5, 2: 1.5}
 
 
+def test_restating_needs_no_fact_and_survives_a_stop(spark, warehouse, monkeypatch):
+    weather = [forecast(humidity=1, sky_code=-1, precip_prob=None), forecast(humidity=2, sky_code=0, precip_prob=None)]
+    given = inputs(spark, weather, [visit(visitors=1), visit(visitors=2)])
+    values = "visitors", "humidity", "sky_code", "precip_prob"
+    transform(warehouse, given)
+    monkeypatch.setattr(warehouse.visit_weather, "read", lambda days=None: pytest.fail("the fact was read"))
+    with stopped_at("by_visitor_type", written=True):
+        transform(warehouse, given, integer_means=True)
+    transform(warehouse, given)
+    assert bag(warehouse.by_visitor_type.read(), *values) == {(1, 1, 0, None): 1}
+    transform(warehouse, given, integer_means=False)
+    assert bag(warehouse.by_visitor_type.read(), *values) == {(1.5, 2, -1, None): 1}
+
+
+def test_a_mart_stored_without_exact_means_is_restated_from_the_fact(spark, warehouse):
+    given = inputs(spark, [forecast(humidity=1), forecast(humidity=2)], [visit()])
+    transform(warehouse, given)
+    warehouse.by_visitor_type.overwrite(warehouse.by_visitor_type.read())
+    files.write_note(spark, f"{warehouse.root}/_marts.json", {"owes_all_days": False})
+    transform(warehouse, given, integer_means=True)
+    assert bag(warehouse.by_visitor_type.read(), "humidity") == {1: 1}
+
+
 def test_an_offered_batch_reaches_the_marts_only_with_the_stored_columns(spark, warehouse):
     transform(warehouse, inputs(spark, WEATHER, [visit(day=1)]))
     batch = build_fact(inputs(spark, WEATHER, [visit(day=2, visitors=5)]))
