@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.session import side_by_side
+from footfall.operators.day_layout import WRITE_AS_READ, lies_by_day
+from footfall.session import session_settings, side_by_side
 from footfall.sources.inputs import Inputs
 from footfall.storage.scratch import scratch_folder
 from footfall.storage.tables import DailyTable, LoadTable
@@ -90,11 +91,16 @@ class Warehouse:
 
     def import_inputs(self, inputs: Inputs) -> None:
         """Replace the lookups and both raw tables by existing tables, as when moving in from another system."""
+
+        def store(table: DailyTable, rows: DataFrame) -> None:
+            with session_settings(self.spark, WRITE_AS_READ):
+                table.overwrite(rows, dealt=lies_by_day(rows, table.date_column))
+
         side_by_side(
             self.spark,
             lambda: self.import_lookups(inputs),
-            lambda: self.weather.overwrite(as_stored_weather(inputs.weather)),
-            lambda: self.visits.overwrite(as_stored_visits(inputs.visits)),
+            lambda: store(self.weather, as_stored_weather(inputs.weather)),
+            lambda: store(self.visits, as_stored_visits(inputs.visits)),
         )
 
     def feed_days(self) -> set[date]:

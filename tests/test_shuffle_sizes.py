@@ -1,12 +1,13 @@
 """Large rows are shuffled seldom, and no task has to hold all rows of a hub."""
 
+import pytest
 from pyspark.sql import DataFrame
 
 from footfall.audits.fact_rows import fact_drift
 from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days
-from footfall.operators.day_layout import DayLayout, day_layout
+from footfall.operators.day_layout import DayLayout, day_layout, lies_by_day
 from footfall.operators.joins import source_bytes, tasks_for
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
@@ -31,6 +32,19 @@ def shuffles(rows: DataFrame) -> list[str]:
     return [line for line in plan_of(rows).splitlines() if " Exchange " in line]
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plan of the latest write to each table, by the table's name."""
+    create, plans = PartitionedFolder.create, {}
+
+    def note_and_create(folder: PartitionedFolder, rows: DataFrame) -> None:
+        plans[folder.path.partition("/_staged/")[0].rpartition("/")[2]] = plan_of(rows)
+        create(folder, rows)
+
+    monkeypatch.setattr(PartitionedFolder, "create", note_and_create)
+    return plans
+
+
 def test_recomputed_days_are_written_without_a_shuffle_of_their_own(spark, warehouse, monkeypatch):
     create, planned = PartitionedFolder.create, []
 
@@ -95,3 +109,10 @@ def test_tallies_are_added_up_in_as_many_tasks_as_the_input_needs(spark, small_d
     weather = Inputs.read(spark, small_data).weather
     assert tasks_for(weather, 1) == source_bytes(weather)
     assert any("REPARTITION_BY_NUM" in line for line in shuffles(rain_effect_by_visitor_type(spark, small_data)))
+
+
+def test_raw_tables_in_order_of_time_are_imported_without_a_shuffle(spark, warehouse, written):
+    warehouse.import_inputs(inputs(spark, WEATHER, [*VISITS, visit(visit_date=None)]))
+    assert "Exchange" not in written["weather"] + written["visits"]
+    assert bag(warehouse.visits.read(), "visit_date") == {june(1): 2, june(2): 2, june(3): 2, None: 1}
+    assert not lies_by_day(spark.range(0, 80, 1, 8).selectExpr("id % 10 AS day"), "day")
