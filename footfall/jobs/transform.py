@@ -18,7 +18,7 @@ from footfall.audits.fact_rows import BEHIND, REVISED, fact_drift
 from footfall.functions.dates import days_between
 from footfall.functions.keys import row_key
 from footfall.operators.calendar import distinct_days
-from footfall.operators.day_layout import JOIN_AS_DEALT, WRITE_AS_READ, day_layout
+from footfall.operators.day_layout import BATCHES_APART, JOIN_AS_DEALT, WRITE_AS_READ, day_layout, in_day_batches
 from footfall.operators.joins import join_lookup
 from footfall.operators.rows import delete_insert, stack
 from footfall.plans.dimension import spot_dimension
@@ -240,19 +240,10 @@ def _store_marts(warehouse: Warehouse, spot_dim: DataFrame, days: set[date] | No
     """Replace some days of both marts, or all."""
     fact = warehouse.visit_weather.read(days)
     layout = day_layout(fact, "visit_date")
-
-    def store(mart: DailyTable, rows: DataFrame) -> None:
-        if layout:
-            # Neighbours then share most of their values, which keeps the files and the next shuffle small.
-            rows = rows.sortWithinPartitions("visit_date", "district_code", "forecast_hour")
-        if days is None:
-            mart.overwrite(rows, bool(layout))
-        else:
-            mart.replace_days(rows, days, bool(layout))
-
     with scratch_tables(warehouse.spark, "names") as keep:
-        store(_restatable(warehouse), by_visitor_type(fact, spot_dim, integer_means, layout, keep, RESTATABLE))
-    store(warehouse.district_total, district_total(warehouse.by_visitor_type.read(days), layout))
+        rows = by_visitor_type(fact, spot_dim, integer_means, layout, keep, RESTATABLE)
+        _store_mart(_restatable(warehouse), rows, days, bool(layout))
+    _store_total(warehouse, days)
 
 
 def _restate_marts(warehouse: Warehouse, integer_means: bool) -> None:
@@ -260,9 +251,28 @@ def _restate_marts(warehouse: Warehouse, integer_means: bool) -> None:
     mart = _restatable(warehouse)
     with session_settings(warehouse.spark, WRITE_AS_READ):
         mart.overwrite(restated(mart.read(), integer_means), dealt=True)
-    by_type = warehouse.by_visitor_type.read()
-    layout = day_layout(by_type, "visit_date")
-    warehouse.district_total.overwrite(district_total(by_type, layout), bool(layout))
+    _store_total(warehouse, None)
+
+
+def _store_total(warehouse: Warehouse, days: set[date] | None) -> None:
+    """Replace some days of the total mart, or all, by adding up the stored mart by visitor type."""
+    by_type = warehouse.by_visitor_type.read(days)
+    with session_settings(warehouse.spark, BATCHES_APART):
+        if (totals := in_day_batches(by_type, "visit_date", district_total)) is not None:
+            _store_mart(warehouse.district_total, totals, days, dealt=True)
+        else:
+            layout = day_layout(by_type, "visit_date")
+            _store_mart(warehouse.district_total, district_total(by_type, layout), days, bool(layout))
+
+
+def _store_mart(mart: DailyTable, rows: DataFrame, days: set[date] | None, dealt: bool) -> None:
+    if dealt:
+        # Neighbours then share most of their values, which keeps the files small.
+        rows = rows.sortWithinPartitions("visit_date", "district_code", "forecast_hour")
+    if days is None:
+        mart.overwrite(rows, dealt)
+    else:
+        mart.replace_days(rows, days, dealt)
 
 
 def _restatable(warehouse: Warehouse) -> DailyTable:

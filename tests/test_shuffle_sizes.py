@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from footfall.audits.fact_rows import fact_drift
 from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
-from footfall.jobs.transform import recompute_days
-from footfall.operators.day_layout import DayLayout, day_layout, lies_by_day
+from footfall.jobs.transform import recompute_days, transform
+from footfall.operators.day_layout import BATCHES_APART, DayLayout, day_layout, in_day_batches, lies_by_day
 from footfall.operators.joins import source_bytes, tasks_for
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
@@ -116,3 +116,18 @@ def test_raw_tables_in_order_of_time_are_imported_without_a_shuffle(spark, wareh
     assert "Exchange" not in written["weather"] + written["visits"]
     assert bag(warehouse.visits.read(), "visit_date") == {june(1): 2, june(2): 2, june(3): 2, None: 1}
     assert not lies_by_day(spark.range(0, 80, 1, 8).selectExpr("id % 10 AS day"), "day")
+
+
+def test_first_and_later_runs_add_up_the_total_mart_without_a_shuffle(spark, warehouse, written):
+    for visits in (VISITS[:2], VISITS):
+        transform(warehouse, inputs(spark, WEATHER, visits))
+        assert "Exchange" not in written["district_total"]
+    assert bag(warehouse.district_total.read(), "total_visitors") == {1.5: 3}
+
+
+def test_batches_of_days_stay_within_their_size_and_larger_days_are_refused(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS day")
+    with session_settings(spark, BATCHES_APART):
+        counted = in_day_batches(rows, "day", lambda batch: batch.groupBy("day").count(), 250)
+        assert bag(counted.selectExpr("*", "spark_partition_id() AS task")) == {(n, 100, n // 2): 1 for n in range(10)}
+    assert in_day_batches(rows, "day", lambda batch: batch, 99) is None
