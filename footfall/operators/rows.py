@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,37 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn(times, F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))).drop(times)
 
 
+def fold_neighbours(rows: DataFrame, varying: Sequence[str]) -> DataFrame:
+    """One row for each run of neighbours that differ only in ``varying``, with those values in ``<name>_list``.
+
+    Nothing is shuffled or sorted. Rows in any order come back from ``unfold``; the order decides only what is saved.
+    """
+    shared = [name for name in rows.columns if name not in varying]
+    schema = rows.select(*shared, *(F.array(name).alias(f"{name}_list") for name in varying)).schema
+
+    def fold(batches):
+        for batch in filter(len, batches):
+            begins = np.arange(len(batch)) == 0
+            for column in batch.select(shared).columns:
+                this, before = column[1:], column[:-1]
+                differs = pc.coalesce(pc.not_equal(this, before), pc.xor(this.is_null(), before.is_null()))
+                begins[1:] |= differs.to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(begins)
+            offsets = pa.array(np.append(starts, len(batch)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, batch[name]) for name in varying]
+            yield pa.record_batch([*batch.select(shared).take(starts).columns, *lists], schema.names)
+
+    return rows.mapInArrow(fold, schema.toNullable())
+
+
+def unfold(rows: DataFrame, varying: Sequence[str]) -> DataFrame:
+    """The reverse of ``fold_neighbours``. A row without lists stays, with nulls."""
+    first, *others = varying
+    spread = rows.select("*", F.posexplode_outer(f"{first}_list").alias("_at", first))
+    unfolded = spread.withColumns({name: F.get(f"{name}_list", "_at") for name in others})
+    return unfolded.drop("_at", *(f"{name}_list" for name in varying))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in ``order``, null being lowest.
 

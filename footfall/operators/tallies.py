@@ -13,14 +13,14 @@ from footfall.operators.joins import join_fanning_out, join_large, join_lookup
 
 # A row is repeated for up to this many partners. With more, rows are tallied first and handed out afterwards.
 FEW_PARTNERS = 4
+# Up to this many such keys are written into the plan, so that no large side is shuffled just to meet them.
+_FEW_KEYS = 1000
 
 
 def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str = "1") -> DataFrame:
     """The tally of each key, with every row counted as often as the SQL expression ``weight`` says."""
-    weight = f"double({weight})"
-    sums = [f"sum({value} * {weight}) AS {value}_sum" for value in values]
-    counts = [f"sum(IF({value} IS NULL, 0, {weight})) AS {value}_count" for value in values]
-    return rows.groupBy(*keys).agg(*map(F.expr, [f"sum({weight}) AS row_count", *sums, *counts]))
+    shares = _shares(values, weight)
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({share}) AS {name}") for name, share in shares.items()))
 
 
 def widespread_keys(lookup: DataFrame, key: str) -> DataFrame | None:
@@ -29,7 +29,10 @@ def widespread_keys(lookup: DataFrame, key: str) -> DataFrame | None:
     This reads the lookup at once, so that the usual plan needs no second pass over the large side.
     """
     found = lookup.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > FEW_PARTNERS)).select(key)
-    return None if found.isEmpty() else found
+    first = found.limit(_FEW_KEYS + 1).toArrow()
+    if not first.num_rows:
+        return None
+    return found if first.num_rows > _FEW_KEYS else lookup.sparkSession.createDataFrame(first, found.schema)
 
 
 def tally_joined(
@@ -40,22 +43,28 @@ def tally_joined(
     values: Sequence[str],
     how: str = "inner",
     deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The tallies of ``rows`` joined with a lookup, each pair counting as often as the lookup's ``weight`` says.
 
     ``keys`` may come from both sides. Even a key that is frequent on both costs only the sum of its rows.
     ``deal`` may partition the rows for the last aggregate, by some of the ``keys`` or by one of them that it adds.
+    ``pack`` may shrink the rows ahead of the join. ``deal`` must then restore them, and pass nulls on as nulls.
     """
     weight, widespread = "coalesce(weight, 1)", widespread_keys(lookup, on)
     if widespread is None:
-        return tally(deal(join_lookup(rows, lookup, on, how)), keys, values, weight)
+        return tally(deal(join_lookup(pack(rows), lookup, on, how)), keys, values, weight)
     given_keys = [key for key in keys if key in rows.columns or key in lookup.columns]
     row_keys = [key for key in given_keys if key not in lookup.columns]
     gathered = tally(join_lookup(rows, widespread, on), [on, *row_keys], values)
     handed_out = weighted(join_fanning_out(gathered, join_lookup(lookup, widespread, on), on, row_keys), "weight")
-    pairs = join_lookup(join_lookup(rows, widespread, on, "left_anti"), lookup, on, how)
-    others = tally(pairs, given_keys, values, weight)
-    return add_up(deal(others.union(handed_out.select(*others.columns))), keys)
+    pairs = join_lookup(join_lookup(pack(rows), widespread, on, "left_anti"), lookup, on, how)
+    # Ready tallies travel in a column of their own, so that the other rows go the same way as without them.
+    ready = handed_out.select(*(key for key in given_keys if key in pairs.columns), F.struct("*").alias("ready"))
+    both = deal(pairs.unionByName(ready, allowMissingColumns=True))
+    own = {key: key for key in given_keys if key not in pairs.columns} | _shares(values, weight)
+    merged = [f"IF(ready IS NULL, {share}, ready.{name}) AS {name}" for name, share in own.items()]
+    return add_up(both.selectExpr(*(key for key in keys if key not in own), *merged), keys)
 
 
 def weighted(tallies: DataFrame, weight: str) -> DataFrame:
@@ -81,5 +90,13 @@ def means(tallies: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Dat
     return tallies.selectExpr(*keys, *(f"try_divide({value}_sum, {value}_count) AS {value}" for value in values))
 
 
+def _shares(values: Sequence[str], weight: str) -> dict[str, str]:
+    """What one row adds to each amount of a tally, as SQL."""
+    weight = f"double({weight})"
+    sums = {f"{value}_sum": f"{value} * {weight}" for value in values}
+    counts = {f"{value}_count": f"IF({value} IS NULL, 0, {weight})" for value in values}
+    return {"row_count": weight, **sums, **counts}
+
+
 def _amounts(tallies: DataFrame) -> list[str]:
     return [name for name in tallies.columns if name.endswith(("_sum", "_count"))]

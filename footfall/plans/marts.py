@@ -13,8 +13,10 @@ from footfall import schemas
 from footfall.functions.dates import season
 from footfall.functions.keys import place_key
 from footfall.functions.numbers import round_whole
+from footfall.functions.readings import pack_readings, packed_last, unpack_readings
 from footfall.operators.day_layout import DAY_PART, DayLayout
 from footfall.operators.joins import fits_broadcast, join_fanning_out, join_lookup, tasks_for
+from footfall.operators.rows import fold_neighbours, unfold
 from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted, widespread_keys
 from footfall.plans.dimension import spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
@@ -25,6 +27,7 @@ from footfall.storage.scratch import Keep
 _VALUES = ("visitors", *MEASURES)
 _HOUR = ("visit_date", "forecast_hour")
 _CELL = (*_HOUR, "visitor_type", "weekday_name")
+_VISIT = ("visitor_type", "visitors")
 _WHOLE_VALUES = ("visitors", "sky_code", "humidity", "precip_prob")
 
 # The mart by visitor type with what it takes to restate it: each exact mean that differs from the value shown.
@@ -50,20 +53,28 @@ def by_visitor_type(
     The fact repeats a district's count for each of its spots, so the mean recovers it where a sum would
     overcount. ``integer_means`` cuts the means of integer columns toward zero, as some SQL warehouses do.
 
-    With a ``layout`` the result comes dealt by day. ``keep`` writes down the district names of a large dimension,
-    so that their own size decides whether they are broadcast. ``schema`` may also be ``RESTATABLE``.
+    With a ``layout`` the result comes dealt by day, and the fact rows of a forecast travel there as one. ``keep``
+    writes down the listings and district names of a large dimension, so that their own size decides whether they are
+    broadcast. ``schema`` may also be ``RESTATABLE``.
     """
 
-    def deal(rows: DataFrame) -> DataFrame:
-        return layout.deal(rows, "district_code") if layout else rows
+    def pack(rows: DataFrame) -> DataFrame:
+        return pack_readings(fold_neighbours(rows.select(*schemas.FACT.names), _VISIT))
+
+    def deal(pairs: DataFrame) -> DataFrame:
+        return unfold(unpack_readings(layout.deal(packed_last(pairs, "district_code"), "district_code")), _VISIT)
 
     listings = spot_dim.groupBy("spot_name", "district_code").agg(F.count("*").alias("weight"))
-    keys = ["district_code", *_CELL, *([DAY_PART] if layout else [])]
-    tallies = tally_joined(fact, listings, "spot_name", keys, _VALUES, "left", deal)
+    listings = listings if fits_broadcast(listings) else keep(listings)
+    keys = ["district_code", *_CELL]
+    if layout:
+        tallies = tally_joined(fact, listings, "spot_name", [*keys, DAY_PART], _VALUES, "left", deal, pack)
+    else:
+        tallies = tally_joined(fact, listings, "spot_name", keys, _VALUES, "left")
     names = spot_dim.select(*schemas.DISTRICTS.names, "province_code").distinct()
     names = names if fits_broadcast(names) else keep(names)
     mart = _named(_mart_values(tallies, integer_means), names, schema)
-    return mart if fits_broadcast(names) else deal(mart).drop(DAY_PART)
+    return layout.deal(mart, "district_code").drop(DAY_PART) if layout and not fits_broadcast(names) else mart
 
 
 def restated(by_type: DataFrame, integer_means: bool) -> DataFrame:

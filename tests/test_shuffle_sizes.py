@@ -9,6 +9,7 @@ from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days, transform
 from footfall.operators.day_layout import BATCHES_APART, DayLayout, day_layout, in_day_batches, lies_by_day
 from footfall.operators.joins import source_bytes, tasks_for
+from footfall.operators.rows import fold_neighbours, unfold
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
 from footfall.plans.latest_forecast import visits_with_latest_forecast
@@ -18,7 +19,7 @@ from footfall.session import session_settings
 from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
 from footfall.storage.scratch import materialize
-from tests.builders import bag, forecast, inputs, june, visit
+from tests.builders import bag, district, forecast, inputs, june, spot, visit
 from tests.compare import assert_same_table
 from tests.settings import NO_BROADCAST
 from tests.test_physical_plans import plan_of
@@ -131,3 +132,23 @@ def test_batches_of_days_stay_within_their_size_and_larger_days_are_refused(spar
         counted = in_day_batches(rows, "day", lambda batch: batch.groupBy("day").count(), 250)
         assert bag(counted.selectExpr("*", "spark_partition_id() AS task")) == {(n, 100, n // 2): 1 for n in range(10)}
     assert in_day_batches(rows, "day", lambda batch: batch, 99) is None
+
+
+def test_neighbours_are_folded_and_unfolded_without_loss(spark):
+    values = "('a', 1, 'x'), ('a', NULL, NULL), ('a', 1, 'x'), (NULL, 2, 'y'), (NULL, 3, 'z'), ('a', 4, 'x')"
+    rows = spark.sql(f"FROM VALUES {values} AS rows(key, number, label)").coalesce(1)
+    folded = fold_neighbours(rows, ["number", "label"])
+    assert [row.number_list for row in folded.collect()] == [[1, None, 1], [2, 3], [4]]
+    assert bag(unfold(folded, ["number", "label"])) == bag(rows)
+
+
+@pytest.mark.parametrize("district_count", [1, 6])
+def test_the_fact_rows_of_a_forecast_reach_the_mart_as_one_row(spark, district_count):
+    districts = [district(f"1{number}000", f"Bay {number}") for number in range(1, district_count + 1)]
+    spots = [spot("Ruin"), *(spot("Pier", row["district_code"]) for row in districts)]
+    weather = [*WEATHER, forecast("Ruin", temperature=-999.0), forecast("Ruin", humidity=None)]
+    given = inputs(spark, weather, [*VISITS, visit(visitors=None, visitor_type=None)], spots, districts)
+    fact, dimension = materialize(build_fact(given)), spot_dimension(given.spots, given.districts, given.provinces)
+    mart = by_visitor_type(fact, dimension, layout=DayLayout("visit_date", parts=3, tasks=4))
+    assert "posexplode(visitor_type_list" in plan_of(mart).partition("Exchange hashpartitioning(visit_date")[0]
+    assert bag(mart) == bag(by_visitor_type(fact, dimension))
