@@ -1,5 +1,7 @@
 """Large rows are shuffled seldom, and no task has to hold all rows of a hub."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -7,7 +9,14 @@ from footfall.audits.fact_rows import fact_drift
 from footfall.audits.names import audit_unmatched_spot_names
 from footfall.jobs.cleaning import clean_and_join
 from footfall.jobs.transform import recompute_days, transform
-from footfall.operators.day_layout import BATCHES_APART, DayLayout, day_layout, in_day_batches, lies_by_day
+from footfall.operators.day_layout import (
+    BATCHES_APART,
+    JOIN_AS_DEALT,
+    DayLayout,
+    day_layout,
+    in_day_batches,
+    lies_by_day,
+)
 from footfall.operators.joins import source_bytes, tasks_for
 from footfall.operators.rows import fold_neighbours, unfold
 from footfall.plans.dimension import spot_dimension
@@ -152,3 +161,17 @@ def test_the_fact_rows_of_a_forecast_reach_the_mart_as_one_row(spark, district_c
     mart = by_visitor_type(fact, dimension, layout=DayLayout("visit_date", parts=3, tasks=4))
     assert "posexplode(visitor_type_list" in plan_of(mart).partition("Exchange hashpartitioning(visit_date")[0]
     assert bag(mart) == bag(by_visitor_type(fact, dimension))
+
+
+def test_readings_travel_packed_and_reach_the_fact_unchanged(spark):
+    doubles = [None, 0.0, -0.0, -0.1, 20.1, 20.15, 51.0, 51.1, 102.3, 102.4, -102.3, -102.4, -999.0, float("nan")]
+    wholes = [None, -1, 0, 14, 15, 126, 127, 2**31 - 1, -(2**31)]
+    weather = [
+        *(forecast(hour=0, **{name: value}) for name in ("temperature", "wind_speed") for value in doubles),
+        *(forecast(hour=23, **{name: value}) for name in ("sky_code", "humidity", "precip_prob") for value in wholes),
+    ]
+    given = inputs(spark, weather, [visit()])
+    dealt = build_fact(given, DayLayout("visit_date", parts=1, tasks=2))
+    with session_settings(spark, JOIN_AS_DEALT):
+        assert "packed_readings" in plan_of(dealt).partition("Exchange hashpartitioning(visit_date")[0]
+    assert Counter(map(repr, dealt.collect())) == Counter(map(repr, build_fact(given).collect()))
