@@ -18,6 +18,12 @@ from footfall.storage.tables import DailyTable, LoadTable
 # Bodies are large and compress tenfold. Small row groups keep a scan from holding gigabytes of them at once.
 _ANSWER_LOG_OPTIONS = {"parquet.block.size": str(16 * 1024**2)}
 
+# These columns have many values a day, in short runs. The codec shrinks such runs, but not as dictionary codes.
+_DAY_FILE_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("spot_name", "district_code", "district_name", "visitors", "total_visitors", "exact_visitors")
+}
+
 # ``course_id`` is known for rows that came through the feed. ``forecast_date`` partitions the table.
 STORED_WEATHER = schemas.schema(schemas.RAW_WEATHER, course_id=schemas.LONG, forecast_date=schemas.DATE)
 
@@ -74,7 +80,7 @@ class Warehouse:
 
     def daily_table(self, name: str, schema: StructType, date_column: str = "visit_date") -> DailyTable:
         """A table under the root that is partitioned by date."""
-        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column)
+        return DailyTable(self.spark, f"{self.root}/{name}", schema, date_column, **_DAY_FILE_OPTIONS)
 
     def load_table(self, name: str, schema: StructType) -> LoadTable:
         """A table under the root that is written in whole loads."""

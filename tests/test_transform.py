@@ -1,6 +1,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,15 @@ def test_a_backfill_recomputes_and_clears_only_its_days(spark, warehouse):
     assert warehouse.by_visitor_type.days() == warehouse.visit_weather.days() == {june(1), june(3)}
 
 
+def test_backfilled_days_store_their_counts_without_a_dictionary(spark, warehouse):
+    weather = [forecast(hour=hour) for hour in range(24)]
+    backfill(warehouse, june(1), june(1), inputs(spark, weather, [visit(visitor_type=kind) for kind in "abc"]))
+    groups = [pq.read_metadata(file).row_group(0).to_dict() for file in data_files(warehouse, "*/visit_date=*")]
+    names = "visitors", "total_visitors"
+    counts = [column for group in groups for column in group["columns"] if column["path_in_schema"] in names]
+    assert [column["has_dictionary_page"] for column in counts] == [False] * 3
+
+
 def test_catching_up_recomputes_only_the_days_that_have_late_rows(spark, warehouse):
     transform(warehouse, inputs(spark, WEATHER, [visit(day=day) for day in (1, 2, 3)]))
     untouched = data_files(warehouse, "*/visit_date=2024-06-0[13]")
