@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.calendar import carry_forward
-from footfall.operators.joins import join_large, join_lookup
+from footfall.operators.joins import join_large, join_lookup, tasks_for
 from footfall.operators.tallies import means, tally_joined
 from footfall.plans.current_visits import daily_totals, model_current_visits
 from footfall.plans.dimension import district_places, listings_per_place
@@ -13,13 +13,20 @@ from footfall.sources.inputs import read_tables
 
 _SHOWN = ("temperature", "precip_prob")
 
+# Tallies take about ten times the room in memory that their forecasts take in files.
+_RAW_BYTES_PER_TASK = 8 * 1024**2
+
 
 def with_latest_forecast(
     current: DataFrame, weather: DataFrame, spots: DataFrame, districts: DataFrame, max_age_days: int = 3
 ) -> DataFrame:
     """Each district's daily total with its place's mean forecast of that day or of the latest shortly before."""
+
+    def deal(pairs: DataFrame) -> DataFrame:
+        return pairs.repartition(tasks_for(weather, _RAW_BYTES_PER_TASK), *PLACE_DAY)
+
     places = listings_per_place(spots, districts).withColumn("weight", F.lit(1))
-    tallies = tally_joined(timed_forecasts(weather), places, "spot_name", PLACE_DAY, _SHOWN)
+    tallies = tally_joined(timed_forecasts(weather), places, "spot_name", PLACE_DAY, _SHOWN, deal=deal)
     forecasts = means(tallies, [*PLACE_DAY, "bigint(row_count) AS forecast_rows"], _SHOWN)
     forecasts = forecasts.withColumnRenamed("visit_date", "forecast_date")
     valid = carry_forward(forecasts, ["place_key"], "forecast_date", "visit_date", max_age_days)

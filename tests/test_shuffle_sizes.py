@@ -28,7 +28,7 @@ from footfall.session import session_settings
 from footfall.sources.inputs import Inputs
 from footfall.storage.partitions import PartitionedFolder
 from footfall.storage.scratch import materialize
-from tests.builders import bag, district, forecast, inputs, june, spot, visit
+from tests.builders import bag, data_folder, district, forecast, inputs, june, spot, visit
 from tests.compare import assert_same_table
 from tests.settings import NO_BROADCAST
 from tests.test_physical_plans import plan_of
@@ -175,3 +175,11 @@ def test_readings_travel_packed_and_reach_the_fact_unchanged(spark):
     with session_settings(spark, JOIN_AS_DEALT):
         assert "packed_readings" in plan_of(dealt).partition("Exchange hashpartitioning(visit_date")[0]
     assert Counter(map(repr, dealt.collect())) == Counter(map(repr, build_fact(given).collect()))
+
+
+def test_visits_and_forecasts_are_dealt_out_before_the_latest_are_found(spark, tmp_path):
+    folder = data_folder(tmp_path, weather=WEATHER[:1], visits=VISITS, spots=[spot()], districts=[district()])
+    latest = visits_with_latest_forecast(spark, folder)
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles(latest)) == 2
+    assert not [line for line in shuffles(latest) if "visitor_type" in line]
+    assert bag(latest, "visitors", "forecast_date", "forecast_rows") == {(2, june(1), 1): 3}
