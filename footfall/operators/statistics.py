@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
+from footfall.storage.scratch import materialize
+
 # Differences below this share of a value are rounding noise.
 NOISE = 1e-12
+MIN_PAIRS = 3
 
 _COLLINEAR = 1e-10
 _BUCKETS_PER_E_FOLD = 1024
@@ -17,7 +21,7 @@ def varies(value: str) -> Column:
     return F.expr(f"max({value}) - min({value}) > {NOISE} * greatest(abs(max({value})), abs(min({value})))")
 
 
-def pearson(rows: DataFrame, groups: Sequence[str], x: str, y: str, min_pairs: int = 3) -> DataFrame:
+def pearson(rows: DataFrame, groups: Sequence[str], x: str, y: str, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Per group the number of complete ``pairs`` and their ``correlation``.
 
     It is null if there are too few pairs or a side is constant.
@@ -32,32 +36,57 @@ def pearson(rows: DataFrame, groups: Sequence[str], x: str, y: str, min_pairs: i
     )
 
 
-def mid_ranks(rows: DataFrame, groups: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Each distinct non-null ``value`` of a group with its ``rank``; tied rows share the mean of their ranks.
+def mid_ranks(ties: DataFrame, groups: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:
+    """Rank the distinct values of each group, once for each of the ``counts`` of their rows, as ``<count>_rank``.
 
-    A plain window would sort a whole group in one task. Here ties are counted first, the distinct values
-    are ranked within narrow buckets on a logarithmic scale, and each bucket learns how many rows precede it.
+    Tied rows share the mean of their ranks, and ranks are counted from the middle, so that their mean is zero.
+    A plain window would sort a whole group in one task. Here the values are ranked within narrow buckets on a
+    logarithmic scale, and each bucket learns how many rows precede it.
     """
-    number = F.col(value)
+    number, within = F.col(value), [*groups, "bucket"]
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_E_FOLD)
-    bucketed = rows.where(number.isNotNull()).withColumn("bucket", bucket)
+    bucketed = ties.withColumn("bucket", F.zeroifnull(bucket))
+
+    def preceding(count: str, window_keys: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*window_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(count).over(earlier) - F.col(count)
+
+    def start(count: str) -> Column:
+        return preceding(count, groups, "bucket") - F.sum(count).over(Window.partitionBy(*groups)) / 2
 
-    def preceding(window_keys: Sequence[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*window_keys).orderBy(order)) - F.col("count")
+    def rank(count: str) -> Column:
+        return F.col(f"{count}_start") + F.col(f"{count}_local") + F.col(count) / 2
 
-    buckets = bucketed.groupBy(*groups, "bucket").count()
-    starts = buckets.select(*groups, "bucket", preceding(groups, "bucket").alias("start"))
-    values = bucketed.groupBy(*groups, "bucket", value).count()
-    local = values.withColumn("local", preceding([*groups, "bucket"], value) + (F.col("count") + 1) / 2)
-    return local.join(starts, [*groups, "bucket"]).select(*groups, value, (F.col("start") + F.col("local")).alias(rank))
+    buckets = bucketed.groupBy(*within).agg(*(F.sum(count).alias(count) for count in counts))
+    starts = buckets.select(*within, *(start(count).alias(f"{count}_start") for count in counts))
+    local = bucketed.withColumns({f"{count}_local": preceding(count, within, value) for count in counts})
+    ranks = [rank(count).alias(f"{count}_rank") for count in counts]
+    return local.join(starts, within, "left").select(*ties.columns, *ranks)
 
 
-def spearman(rows: DataFrame, groups: Sequence[str], x: str, y: str) -> DataFrame:
-    """As ``pearson``, but between the ranks. ``rows`` are read several times, and groups must not be null."""
-    complete = rows.dropna(subset=[x, y])
-    for value in (x, y):
-        rows = rows.join(mid_ranks(complete, groups, value, f"{value}_rank"), [*groups, value], "left")
-    return pearson(rows, groups, f"{x}_rank", f"{y}_rank")
+def spearman(rows: DataFrame, groups: Sequence[str], x: str, *ys: str, label: str | None = None) -> DataFrame:
+    """As ``pearson``, but between the ranks of ``x`` and those of each of ``ys``, which a column ``label`` can name.
+
+    The ranks of ``ys`` are added up for each value of ``x``, so that one sort by ``x`` serves them all.
+    ``rows`` are read several times, and groups must not be null.
+    """
+    readings = rows.dropna(subset=x).unpivot(list(groups), list(ys), "y_name", "y_value").dropna(subset="y_value")
+    y_ties = readings.groupBy(*groups, "y_name", "y_value").count()
+    y_ranks = materialize(mid_ranks(y_ties, [*groups, "y_name"], "y_value", ["count"]).drop("count"), "ranks")
+    amounts, totals, results = [], [], []
+    for y in ys:
+        ranks = y_ranks.where(F.col("y_name") == y).selectExpr(*groups, f"y_value AS {y}", f"count_rank AS {y}_rank")
+        rows = join_lookup(rows, ranks, [*groups, y], "left")
+        rank = f"IF({x} IS NULL, NULL, {y}_rank)"
+        amounts += [f"count({rank}) AS {y}_n", f"sum({rank}) AS {y}_sum", f"sum({rank} * {rank}) AS {y}_squares"]
+        spread = f"sqrt(sum({y}_n * {y}_n_rank * {y}_n_rank) * sum({y}_squares))"
+        totals += [f"sum({y}_n) AS {y}_n", f"try_divide(sum({y}_n_rank * {y}_sum), {spread}) AS {y}_r"]
+        correlation = f"IF({y}_n >= {MIN_PAIRS} AND {y}_r IS NOT NULL, greatest(-1D, least(1D, {y}_r)), NULL)"
+        results.append(f"struct('{y}' AS y_name, coalesce({y}_n, 0) AS pairs, {correlation} AS correlation)")
+    x_ties = rows.groupBy(*groups, x).agg(*map(F.expr, amounts))
+    found = mid_ranks(x_ties, groups, x, [f"{y}_n" for y in ys]).groupBy(*groups).agg(*map(F.expr, totals))
+    found = found.selectExpr(*groups, f"inline(array({', '.join(results)}))")
+    return found.withColumnRenamed("y_name", label) if label else found.drop("y_name")
 
 
 def least_squares(rows: DataFrame, groups: Sequence[str], outcome: str, inputs: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from footfall.operators.day_layout import DAY_PART, DayLayout
 from footfall.operators.joins import fits_broadcast, join_fanning_out, join_lookup, tasks_for
 from footfall.operators.rows import fold_neighbours, unfold
 from footfall.operators.tallies import add_up, means, paired, tally, tally_joined, weighted, widespread_keys
-from footfall.plans.dimension import spots_with_district, with_province_code
+from footfall.plans.dimension import named_by_code, spots_with_district, with_province_code
 from footfall.plans.fact import PLACE_DAY, located_visits, timed_forecasts
 from footfall.schemas import MEASURES
 from footfall.sources.inputs import Inputs
@@ -153,14 +153,15 @@ def _type_means(inputs: Inputs) -> DataFrame:
     where it is listed. For nearly all names that is one route or a handful. The routes of a widespread
     name would be all pairs of its districts, so it gathers its visits first and is handed out afterwards.
     """
+    districts = named_by_code(inputs.districts)
     listings = (
-        spots_with_district(inputs.spots, inputs.districts)
+        spots_with_district(inputs.spots, districts)
         .where(F.col("spot_name").isNotNull())
         .groupBy("spot_name", "district_code", place_key().alias("place_key"))
         .agg(F.count("*").alias("listings"))
     )
     forecasts = timed_forecasts(inputs.weather)
-    visits = located_visits(inputs.visits, inputs.districts)
+    visits = located_visits(inputs.visits, districts)
     visits = tally(visits, [*PLACE_DAY, "visitor_type", "weekday_name"], ["visitors"])
 
     widespread = widespread_keys(inputs.spots.select("spot_name", "district_code").distinct(), "spot_name")

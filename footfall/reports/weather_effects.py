@@ -24,8 +24,7 @@ def seasonal_rank_correlations(daily: DataFrame) -> DataFrame:
     """Spearman's correlation between relative crowding and each measure, over all districts of a season."""
     # Rounding makes equal ratios tie whatever order their district's mean was added up in.
     days = materialize(with_crowding(daily).select("season", F.round("crowding", 9).alias("crowding"), *MEASURES))
-    readings = days.unpivot(["season", "crowding"], list(MEASURES), "measure_name", "reading")
-    found = spearman(readings, ["season", "measure_name"], "crowding", "reading")
+    found = spearman(days, ["season"], "crowding", *MEASURES, label="measure_name")
     return found.withColumnsRenamed({"pairs": "district_days", "correlation": "rank_correlation"})
 
 

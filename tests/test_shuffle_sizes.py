@@ -19,6 +19,7 @@ from footfall.operators.day_layout import (
 )
 from footfall.operators.joins import source_bytes, tasks_for
 from footfall.operators.rows import fold_neighbours, unfold
+from footfall.operators.statistics import spearman
 from footfall.plans.dimension import spot_dimension
 from footfall.plans.fact import build_fact, paired_days, with_lean_lookups
 from footfall.plans.latest_forecast import visits_with_latest_forecast
@@ -183,3 +184,17 @@ def test_visits_and_forecasts_are_dealt_out_before_the_latest_are_found(spark, t
     assert sum("REPARTITION_BY_NUM" in line for line in shuffles(latest)) == 2
     assert not [line for line in shuffles(latest) if "visitor_type" in line]
     assert bag(latest, "visitors", "forecast_date", "forecast_rows") == {(2, june(1), 1): 3}
+
+
+def test_several_measures_are_each_ranked_over_their_own_complete_rows(spark):
+    values = [("a", float(n % 7), float(n % 5) if n % 3 else None, float(-n // 2), 1.0) for n in range(30)]
+    values += [("a", None, 2.0, 2.0, 2.0), ("b", None, 1.0, 1.0, 1.0)]
+    rows = spark.createDataFrame(values, "g string, x double, patchy double, falling double, flat double")
+    found = spearman(rows, ["g"], "x", "patchy", "falling", "flat", label="name").collect()
+    expected = rows.drop("g").toPandas().corr("spearman")["x"]
+    assert {(row.g, row.name): (row.pairs, row.correlation) for row in found} == {
+        ("a", "patchy"): (20, pytest.approx(expected["patchy"])),
+        ("a", "falling"): (30, pytest.approx(expected["falling"])),
+        ("a", "flat"): (30, None),
+        **{("b", name): (0, None) for name in ("patchy", "falling", "flat")},
+    }
