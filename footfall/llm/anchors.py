@@ -14,13 +14,14 @@ _WINDOWS_AT_ONCE = 1 << 18
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-def anchored_runs(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
-    """Cut all windows of ``length`` bytes into runs with one anchor: first window, windows, start of the anchor."""
-    choices = length - anchor_length + 1
+def anchored_runs(data: bytes | memoryview, length: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
+    """Cut all windows of ``length`` symbols into runs with one anchor: first window, windows, start of the anchor."""
+    choices, width = length - anchor_length + 1, memoryview(data).itemsize
     for offset in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         part = data[offset : offset + _WINDOWS_AT_ONCE + length - 1]
-        heads = np.ndarray(len(part) - anchor_length + 1, "<u8", part + bytes(8), strides=1)
-        keys = (heads << 8 * max(0, 8 - anchor_length)) * STEP & ~_POSITION | np.arange(len(heads), dtype=np.uint64)
+        heads = np.ndarray(len(part) - anchor_length + 1, "<u8", bytes(part) + bytes(8), strides=width)
+        heads = heads << 8 * max(0, 8 - anchor_length * width)
+        keys = heads * STEP & ~_POSITION | np.arange(len(heads), dtype=np.uint64)
         covered = 1
         while step := min(covered, choices - covered):
             keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step

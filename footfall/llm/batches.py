@@ -92,7 +92,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     return rows.mapInArrow(run, schema)
 
 
-def arrow_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A column function that runs on Arrow arrays."""
     _offer_package(spark)
     return F.arrow_udf(function, result)

@@ -24,6 +24,7 @@ from footfall.storage.scratch import scratch_folder
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
+PASSAGE_WORDS = 50
 PACKED_END_ID = 2
 STORED_END_ID = 1
 
@@ -39,18 +40,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without its repeated passages, and how much would go if first copies stayed."""
+    """What is left of each document without its repeated passages, and how much would go if first copies stayed.
+
+    A passage of many short words can be too few bytes for that, so the last two columns count the bytes that would
+    go if passages were measured in words.
+    """
 
     def covered(spans: str) -> Column:
         return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
 
-    return repeated_spans(corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    return repeated_spans(corpus_table(spark, data_dir).select("doc_id", "text"), min_words=PASSAGE_WORDS).select(
         "doc_id",
         F.octet_length(text_of()).cast("bigint").alias("n_bytes"),
         covered("repeated_spans").alias("n_removed"),
         F.size("repeated_spans").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(F.col("repeated_spans")), 256).alias("kept_sha256"),
         covered("later_spans").alias("n_removed_keeping_first"),
+        covered("repeated_word_spans").alias("n_removed_by_words"),
+        covered("later_word_spans").alias("n_removed_by_words_keeping_first"),
     )
 
 

@@ -10,6 +10,8 @@ sorting together. Consecutive windows with one anchor form a segment, which trav
    factor of a window says if it is a later copy, and its neighbours in suffix order say if it has any copy.
 4. If they are too many for one task, as around a very common passage, they start again with longer anchors.
    The longest anchor is the window itself, where step 1 settles everything.
+
+Windows of ``min_words`` words take the same steps, with words in place of bytes as the symbols that are sorted.
 """
 
 import itertools
@@ -18,29 +20,48 @@ from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.anchors import anchored_runs
-from footfall.llm.batches import Batches, Columns, balanced, map_batches, offsets_of, ranges
+from footfall.llm.batches import (
+    Batches,
+    Columns,
+    arrow_function,
+    balanced,
+    balanced_slices,
+    map_batches,
+    offsets_of,
+    ranges,
+)
 from footfall.llm.documents import KEY, join_by_key, key_columns, keyed, text_bytes, text_of
 from footfall.llm.expressions import bind, concat_bytes
 from footfall.llm.suffix_array import MOST_BYTES, longest_previous_factors, suffix_array
+from footfall.llm.symbols import Bytes, Unit, Words
 from footfall.operators.joins import join_lookup
 from footfall.storage.scratch import Keep, materialize, scratch_tables
 
 _SEGMENTS_PER_BATCH = 1 << 16
-_BYTES_PER_SORT = 1 << 16
+# Small enough for the arrays over a batch's words to stay in the processor's cache.
+_BYTES_PER_READ = 1 << 19
+# Small enough for three ranks to fit a sort key, which saves passes.
+_BYTES_PER_SORT = 1 << 15
 
-# A region is a text, or a part of it from byte ``origin``. ``single`` is false once a copy is known.
+# A region is a text, or a part of it from symbol ``origin``. ``single`` is false once a copy is known.
+# A segment starts at symbol ``start`` of its text, and takes ``size`` bytes from byte ``offset`` of its region.
 _REGION = [*KEY, "origin"]
 _RUN = [*KEY, "start", "windows", "single"]
 _RUNS = "doc_order bigint, doc_hash bigint, start int, windows int, single boolean"
-_SEGMENTS = f"{_RUNS}, origin int, anchor bigint, content bigint"
+_SEGMENTS = f"{_RUNS}, origin int, offset int, size int, anchor bigint, content bigint"
+_SPANS = "array<struct<start: int, end: int>>"
+_OPEN_END = 2**31 - 1
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 1 << 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_length: int = 400, bucket_bytes: int = 1 << 20, min_words: int | None = None
+) -> DataFrame:
     """Every row with the byte ranges of its UTF-8 text that lie in a repeated string of ``min_length`` bytes.
 
     ``later_spans`` covers the strings that also start earlier, in a document with a smaller id or in the same
@@ -48,31 +69,44 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 1
     ranges. Matches may overlap, but never cross documents. ``bucket_bytes`` bounds what is sorted at once and
     has no effect on the result.
 
+    With ``min_words``, ``later_word_spans`` and ``repeated_word_spans`` say the same of passages of that many
+    words, however few bytes they have and whatever ASCII white space parts the words. They too are byte ranges,
+    from the start of a word to the end of one.
+
     Null, empty and short texts have no spans. Null ids come last, and texts of one id in the order of their
     hashes. Rows with the same id and text repeat each other, but none of them is later than another.
     """
     if min_length < 1 or bucket_bytes + _BYTES_PER_SORT > MOST_BYTES:
         raise ValueError(f"min_length must be positive and bucket_bytes at most {MOST_BYTES - _BYTES_PER_SORT}")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     whole = F.lit(0).alias("origin"), F.lit(True).alias("single"), text_bytes().alias("data")
     texts = docs.select(*key_columns(), *whole)
-    with scratch_tables(docs.sparkSession, "suffixes") as keep:
-        runs = _first_windows(texts, min_length, bucket_bytes, keep)
-        in_order = F.sort_array(F.collect_list(F.struct("start", F.expr("start + windows AS end"), "single")))
-        firsts = materialize(runs.groupBy(*KEY).agg(in_order.alias("runs")), "first-windows")
-    runs, windows = F.coalesce("runs", F.array()), F.octet_length(text_of("row.text")) - (min_length - 1)
-    return join_by_key(keyed(docs.drop("later_spans", "repeated_spans")), firsts, "left").select(
-        "row.*",
-        _spans_outside(runs, windows, min_length).alias("later_spans"),
-        _spans_outside(F.filter(runs, lambda run: run["single"]), windows, min_length).alias("repeated_spans"),
-    )
-
-
-def remove_repeats(docs: DataFrame, min_length: int = 400, keep_first: bool = True) -> DataFrame:
+    firsts = [_first_runs(texts, Bytes, min_length, bucket_bytes, "runs")]
+    later, repeated = _later_and_repeated("runs", F.octet_length(text_of("row.text")) - (min_length - 1))
+    spans = {"later_spans": _merged(later, min_length - 1), "repeated_spans": _merged(repeated, min_length - 1)}
+    working = {}
+    if min_words:
+        firsts.append(_first_runs(texts, Words, min_words, bucket_bytes, "word_runs"))
+        working["words"] = _word_spans(docs.sparkSession, text_of("row.text").cast("binary"), "word_runs", min_words)
+        spans |= {"later_word_spans": F.col("words.later"), "repeated_word_spans": F.col("words.repeated")}
+    joined = reduce(partial(join_by_key, how="left"), firsts, keyed(docs.drop(*spans)))
+    return joined.withColumns(working).select("row.*", *(column.alias(name) for name, column in spans.items()))
+
+
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, keep_first: bool = True, min_words: int | None = None
+) -> DataFrame:
     """The same rows with later copies of repeated passages cut out of ``text``, or else with all copies.
 
+    A passage has ``min_length`` bytes or, if that is given, ``min_words`` words.
     A character that is only partly in a span stays whole, and a null text stays null. See ``repeated_spans``.
     """
-    marked = repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("original")), min_length)
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    marked = repeated_spans(wrapped, min_length, min_words=min_words)
+    spans = F.col("later_spans" if keep_first else "repeated_spans")
+    if min_words:
+        spans = _union(spans, F.col("later_word_spans" if keep_first else "repeated_word_spans"))
 
     def whole_characters(data: Column) -> Column:
         def inward(edge: Column, direction: int) -> Column:
@@ -80,7 +114,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, keep_first: bool = Tr
             return F.get(F.filter(steps, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")), 0)
 
         return F.transform(
-            "later_spans" if keep_first else "repeated_spans",
+            spans,
             lambda span: _span(inward(span["start"], 1), F.greatest(inward(span["start"], 1), inward(span["end"], -1))),
         )
 
@@ -99,34 +133,45 @@ def bytes_outside(spans: Column) -> Column:
     return bind(text_bytes(), lambda data: bind(spans, lambda cut: rest(data, cut)))
 
 
-def _first_windows(regions: DataFrame, length: int, bucket_bytes: int, keep: Keep) -> DataFrame:
+def _first_runs(texts: DataFrame, unit: Unit, length: int, bucket_bytes: int, name: str) -> DataFrame:
+    """The ``_first_windows`` of each text as one ordered array, in a written table."""
+    with scratch_tables(texts.sparkSession, "suffixes") as keep:
+        runs = _first_windows(texts, unit, length, bucket_bytes, keep)
+        in_order = F.sort_array(F.collect_list(F.struct("start", F.expr("start + windows AS end"), "single")))
+        return materialize(runs.groupBy(*KEY).agg(in_order.alias(name)), "first-windows")
+
+
+def _first_windows(regions: DataFrame, unit: Unit, length: int, bucket_bytes: int, keep: Keep) -> DataFrame:
     """Runs of the windows that start nowhere earlier; ``single`` if they start nowhere else at all."""
     settled = []
     for anchor_length in sorted({max(1, length // 4), length - length // 8} - {length}):
-        segments = keep(_first_segments(regions, length, anchor_length))
+        segments = keep(_first_segments(regions, unit, length, anchor_length))
         buckets = segments.groupBy("anchor").agg(
-            F.count("*").alias("segments"), (F.sum(F.col("windows") + (length - 1)) > bucket_bytes).alias("crowded")
+            F.count("*").alias("segments"), (F.sum("size") > bucket_bytes).alias("crowded")
         )
         segments = keep(join_lookup(segments, buckets.where("segments > 1").drop("segments"), "anchor", "left"))
-        rivals = keep(_with_bytes(segments.where("crowded IS NOT NULL"), regions, length))
-        settled += [segments.where("crowded IS NULL"), keep(_sorted_together(rivals.where("NOT crowded"), length))]
+        rivals = keep(_with_bytes(segments.where("crowded IS NOT NULL"), regions))
+        settled.append(segments.where("crowded IS NULL"))
+        settled.append(keep(_sorted_together(rivals.where("NOT crowded"), unit, length)))
         regions = rivals.where("crowded").select(*KEY, F.col("start").alias("origin"), "single", "data")
         if regions.isEmpty():
             break
     else:
-        settled.append(_first_segments(regions, length, length))
+        settled.append(_first_segments(regions, unit, length, length))
     return reduce(DataFrame.union, (runs.select(*_RUN) for runs in settled))
 
 
-def _first_segments(regions: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    segments = map_batches(regions, partial(_hashed_segments, length=length, anchor_length=anchor_length), _SEGMENTS)
-    first = F.min(F.struct(*KEY, "start", "windows", "origin")).alias("first")
+def _first_segments(regions: DataFrame, unit: Unit, length: int, anchor_length: int) -> DataFrame:
+    hashed = partial(_hashed_segments, unit=unit, length=length, anchor_length=anchor_length)
+    segments = map_batches(regions, hashed, _SEGMENTS)
+    first = F.min(F.struct(*KEY, "start", "windows", "origin", "offset", "size")).alias("first")
     single = ((F.count("*") == 1) & F.bool_and("single")).alias("single")
     return segments.groupBy("content", "anchor").agg(first, single).select("first.*", "single", "anchor")
 
 
-def _hashed_segments(batches: Batches, length: int, anchor_length: int) -> Iterator[Columns]:
-    for batch in balanced(batches, "data"):
+def _hashed_segments(batches: Batches, unit: Unit, length: int, anchor_length: int) -> Iterator[Columns]:
+    for batch in balanced(batches, "data", _BYTES_PER_READ):
+        symbols = unit(batch["data"])
         segments = (
             (
                 row,
@@ -135,52 +180,54 @@ def _hashed_segments(batches: Batches, length: int, anchor_length: int) -> Itera
                 xxh3_64_intdigest(data[anchor : anchor + anchor_length]),
                 xxh3_64_intdigest(data[start : start + windows + length - 1], seed=1),
             )
-            for row, data in enumerate(batch["data"].to_pylist())
+            for row, data in enumerate(map(memoryview, symbols.hashes().rows()))
             for start, windows, anchor in anchored_runs(data, length, anchor_length)
         )
         for some in itertools.batched(segments, _SEGMENTS_PER_BATCH):
-            rows, starts, *columns = np.array(some, np.uint64).view(np.int64).T
+            rows, starts, windows, *hashes = np.array(some, np.uint64).view(np.int64).T
+            extents = symbols.extents(rows, starts, windows + (length - 1))
             yield {
                 **{name: batch[name].take(rows) for name in (*_REGION, "single")},
-                **dict(zip(("windows", "anchor", "content"), columns)),
+                **dict(zip(("windows", "offset", "size", "anchor", "content"), (windows, *extents, *hashes))),
                 "start": batch["origin"].to_numpy()[rows] + starts,
             }
 
 
-def _with_bytes(segments: DataFrame, regions: DataFrame, length: int) -> DataFrame:
-    fields = F.struct("anchor", "start", "windows", "single", "crowded")
+def _with_bytes(segments: DataFrame, regions: DataFrame) -> DataFrame:
+    fields = F.struct("anchor", "start", "windows", "single", "crowded", "offset", "size")
     wanted = segments.groupBy(*_REGION).agg(F.collect_list(fields).alias("segments"))
 
     def cut(data: Column, segment: Column) -> Column:
-        first, size = segment["start"] - F.col("origin") + 1, segment["windows"] + (length - 1)
-        return segment.withField("data", F.substring(data, first, size))
+        part = F.substring(data, segment["offset"] + 1, segment["size"])
+        return segment.withField("data", part).dropFields("offset", "size")
 
     filled = bind(F.col("data"), lambda data: F.transform("segments", lambda segment: cut(data, segment)))
-    return regions.drop("single").dropDuplicates(_REGION).join(wanted, _REGION).select(*KEY, F.inline(filled))
+    # Dropping repeated rows after the join reuses its shuffle and order, and sees only the texts that are wanted.
+    return regions.drop("single").join(wanted, _REGION).dropDuplicates(_REGION).select(*KEY, F.inline(filled))
 
 
-def _sorted_together(segments: DataFrame, length: int) -> DataFrame:
+def _sorted_together(segments: DataFrame, unit: Unit, length: int) -> DataFrame:
     def sort_buckets(batches: Batches) -> Iterator[Columns]:
         rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
         waiting, size = [], 0
         for _, bucket in itertools.groupby(rows, itemgetter("anchor")):
             if size >= _BYTES_PER_SORT:
-                yield _runs_without_earlier_match(waiting, length)
+                yield _runs_without_earlier_match(waiting, unit, length)
                 waiting, size = [], 0
             for segment in bucket:
                 waiting.append(segment)
                 size += len(segment["data"])
         if waiting:
-            yield _runs_without_earlier_match(waiting, length)
+            yield _runs_without_earlier_match(waiting, unit, length)
 
     buckets = segments.repartition("anchor").sortWithinPartitions("anchor", *KEY, "start")
     return map_batches(buckets, sort_buckets, _RUNS)
 
 
-def _runs_without_earlier_match(segments: list[dict], length: int) -> Columns:
+def _runs_without_earlier_match(segments: list[dict], unit: Unit, length: int) -> Columns:
     """Suffix-sort whole buckets at once. Each is in corpus order, so a smaller position is an earlier one."""
     columns = {name: np.array([segment[name] for segment in segments]) for name in _RUN}
-    data = np.frombuffer(b"".join(segment["data"] for segment in segments), np.uint8)
+    data = unit(pa.array([segment["data"] for segment in segments], pa.large_binary())).codes()
     bases = offsets_of(columns["windows"] + (length - 1))
     order, shared = suffix_array(data, ranges(bases[:-1], columns["windows"]), length)
     is_first = longest_previous_factors(order, shared, length) < length
@@ -209,14 +256,41 @@ def _gaps(spans: Column, size: Column) -> Column:
     return F.filter(between, lambda gap: gap["start"] < gap["end"])
 
 
-def _spans_outside(runs: Column, windows: Column, length: int) -> Column:
-    """The maximal byte ranges covered by those of a text's ``windows`` that are in none of ``runs``."""
+def _later_and_repeated(first_runs: str, windows: Column) -> tuple[Column, Column]:
+    """The ranges of a text's ``windows`` that also start earlier, and of those that also start anywhere else."""
+    runs = F.coalesce(first_runs, F.array())
+    return _gaps(runs, windows), _gaps(F.filter(runs, lambda run: run["single"]), windows)
+
+
+def _word_spans(spark: SparkSession, data: Column, first_runs: str, length: int) -> Column:
+    """The byte ranges covered by the ``later`` and by the ``repeated`` windows of words, as one struct."""
+
+    def covered(texts: pa.Array, later: pa.Array, repeated: pa.Array) -> pa.Array:
+        parts = []
+        for part in list(balanced_slices(texts, _BYTES_PER_READ)) or [slice(0)]:
+            words = Words(texts[part])
+            spans = [words.covered(windows[part], length) for windows in (later, repeated)]
+            parts.append(pa.StructArray.from_arrays(spans, ["later", "repeated"]))
+        return pa.concat_arrays(parts)
+
+    function = arrow_function(spark, covered, f"struct<later: {_SPANS}, repeated: {_SPANS}>")
+    return function(data, *_later_and_repeated(first_runs, F.lit(_OPEN_END)))
+
+
+def _union(spans: Column, others: Column) -> Column:
+    """The maximal ranges that either covers. Pairing sorted starts with sorted ends covers the same, unnested."""
+    both = F.concat(spans, others)
+    return _merged(F.zip_with(F.sort_array(both["start"]), F.sort_array(both["end"]), _span), 0)
+
+
+def _merged(ordered: Column, reach: int) -> Column:
+    """The maximal ranges covered by some ordered ones, if each reaches that much further than its end."""
 
-    def merged(gaps: Column) -> Column:
+    def merged(spans: Column) -> Column:
         def apart(index: Column) -> Column:
-            return F.coalesce(F.get(gaps, index - 1)["end"] + (length - 1) < F.get(gaps, index)["start"], F.lit(True))
+            return F.coalesce(F.get(spans, index - 1)["end"] + reach < F.get(spans, index)["start"], F.lit(True))
 
-        opening, closing = F.filter(gaps, lambda _, i: apart(i)), F.filter(gaps, lambda _, i: apart(i + 1))
-        return F.zip_with(opening, closing, lambda first, last: _span(first["start"], last["end"] + (length - 1)))
+        opening, closing = F.filter(spans, lambda _, i: apart(i)), F.filter(spans, lambda _, i: apart(i + 1))
+        return F.zip_with(opening, closing, lambda first, last: _span(first["start"], last["end"] + reach))
 
-    return bind(_gaps(runs, windows), merged)
+    return bind(ordered, merged)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-# Two ranks and a position are sorted as one 64-bit integer.
+# At least two ranks and a position are sorted as one 64-bit integer.
 _RANK_BITS = 21
 MOST_BYTES = (1 << _RANK_BITS) - 1
 
@@ -11,18 +11,26 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     """``starts`` in the order of their suffixes, and how many bytes each suffix shares with the one before it.
 
     Both are exact for the first ``depth`` bytes, which each of these suffixes must have. Ranks come from prefix
-    doubling (Manber and Myers, 1993), and shared lengths from descending through the ranks of each width.
+    doubling (Manber and Myers, 1993), in larger steps where more than two ranks fit a sort key, and shared lengths
+    from descending through the ranks of each width. ``data`` may also hold larger symbols, below ``MOST_BYTES``.
     """
     if len(data) > MOST_BYTES:
         raise ValueError(f"at most {MOST_BYTES} bytes can be sorted at once")
-    ranks = [data.astype(np.int32) + 1]
-    while 1 << (len(ranks) - 1) < depth:
-        ranks.append(_doubled(ranks[-1], 1 << (len(ranks) - 1)))
-    order = np.sort(ranks[-1][starts].astype(np.int64) << _RANK_BITS | starts) & MOST_BYTES
-    shared = np.zeros(len(order) - 1, np.int64)
-    for level, rank in reversed(list(enumerate(ranks))):
-        equal = rank.take(order[:-1] + shared, mode="clip") == rank.take(order[1:] + shared, mode="clip")
-        shared += (equal & (shared + (1 << level) <= depth)) * (1 << level)
+    levels = [(data.astype(np.int32) + 1, 1)]
+    while levels[-1][1] < depth:
+        levels.append(_widened(*levels[-1], depth))
+    rank, _ = levels.pop()
+    keys = np.sort(rank[starts].astype(np.int64) << _RANK_BITS | starts)
+    order, unequal = keys & MOST_BYTES, np.flatnonzero(np.diff(keys >> _RANK_BITS))
+    left, right = order[unequal], order[unequal + 1]
+    for rank, width in reversed(levels):
+        going = np.flatnonzero(rank[left] == rank[right])
+        while len(going):
+            left[going] += width
+            right[going] += width
+            going = going[rank[left[going]] == rank[right[going]]]
+    shared = np.full(len(order) - 1, depth)
+    shared[unequal] = left - order[unequal]
     return order, np.concatenate([[0], shared])
 
 
@@ -46,11 +54,19 @@ def _shared_with_previous_smaller(order: np.ndarray, shared: np.ndarray, at_leas
     return np.where(length >= at_least, length, 0)
 
 
-def _doubled(rank: np.ndarray, width: int) -> np.ndarray:
-    """Ranks, from 1, of the prefixes of twice ``width`` bytes."""
-    keys = rank.astype(np.int64) << _RANK_BITS
-    keys[:-width] |= rank[width:]
-    keys = np.sort(keys << _RANK_BITS | np.arange(len(rank)))
-    doubled = np.empty_like(rank)
-    doubled[keys & MOST_BYTES] = np.cumsum(np.diff(keys >> _RANK_BITS, prepend=0) > 0, dtype=np.int32)
-    return doubled
+def _widened(rank: np.ndarray, width: int, depth: int) -> tuple[np.ndarray, int]:
+    """Ranks, from 1, of the longest prefixes up to ``depth`` that one sort can order, and the width of those."""
+    position_bits, rank_bits = len(rank).bit_length(), int(rank.max()).bit_length()
+    wider = min(depth, width * ((64 - position_bits) // rank_bits))
+    keys, parts = rank.astype(np.uint64), rank.astype(np.uint64)
+    for shift in [*range(width, wider - width, width), wider - width]:
+        keys <<= rank_bits
+        keys[:-shift] |= parts[shift:]
+    keys <<= position_bits
+    keys |= np.arange(len(rank), dtype=np.uint64)
+    keys.sort()
+    positions = keys.view(np.int64) & (1 << position_bits) - 1
+    keys >>= position_bits
+    widened = np.empty_like(rank)
+    widened[positions] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]]), dtype=np.int32)
+    return widened, wider

@@ -37,6 +37,29 @@ def brute_force(rows, length) -> list[tuple]:
     return results
 
 
+def brute_force_by_words(rows, length) -> list[tuple]:
+    """The same for windows of words, each span from the start of its first word to the end of its last."""
+    texts, counts, firsts, results = [], Counter(), {}, []
+    for doc_id, text, *_ in rows:
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        windows = [b" ".join(word[0] for word in words[at : at + length]) for at in range(len(words) - length + 1)]
+        texts.append((doc_id, text, words, windows))
+    for doc_id, text, _, windows in sorted(texts, key=lambda text: (text[0] is None, text[0])):
+        counts.update(windows)
+        for start, window in enumerate(windows):
+            firsts.setdefault(window, (doc_id, text, start))
+    for doc_id, text, words, windows in texts:
+        later, repeated = bytearray(len(words)), bytearray(len(words))
+        for start, window in enumerate(windows):
+            if counts[window] > 1:
+                repeated[start : start + length] = b"x" * length
+            if firsts[window] != (doc_id, text, start):
+                later[start : start + length] = b"x" * length
+        runs = ([run.span() for run in re.finditer(b"x+", marks)] for marks in (later, repeated))
+        results.append((doc_id, *([(words[i].start(), words[j - 1].end()) for i, j in spans] for spans in runs)))
+    return results
+
+
 def found_spans(docs, *options) -> list[tuple]:
     marked = repeated_spans(docs, *options).select("doc_id", "later_spans", "repeated_spans").collect()
     return bag((doc_id, list(map(tuple, later)), list(map(tuple, repeated))) for doc_id, later, repeated in marked)
@@ -72,6 +95,30 @@ def test_spans_equal_brute_force_whether_or_not_buckets_are_crowded(spark, bucke
         assert found_spans(documents(spark, rows), 32, bucket_bytes) == bag(brute_force(rows, 32))
 
 
+@pytest.mark.parametrize("bucket_bytes", [1 << 20, 150])
+def test_word_spans_equal_brute_force_whether_or_not_buckets_are_crowded(spark, bucket_bytes):
+    draw, common = random.Random(0), prose(99, 11).split()
+    texts = [[prose(n, draw.randrange(5)), *common, prose(n + 200, draw.randrange(5))] for n in range(80)]
+    texts += [draw.choices(["a", "ab"], [6, 1], k=200) for _ in range(8)]
+    texts += [["z"] * 2000, ["q"] * 8, ["w"] * 9, common[:6], common[6:]]
+    rows = [(100 + n, draw.choice([" ", "\n", " \t", "\r\n"]).join(words)) for n, words in enumerate(texts)]
+    rows += odd_rows()
+    with session_settings(spark, NO_BROADCAST):
+        marked = repeated_spans(documents(spark, rows), bucket_bytes=bucket_bytes, min_words=8)
+        found = marked.select("doc_id", "later_word_spans", "repeated_word_spans").collect()
+    found = [(doc_id, list(map(tuple, later)), list(map(tuple, repeated))) for doc_id, later, repeated in found]
+    assert bag(found) == bag(brute_force_by_words(rows, 8))
+
+
+def test_removing_cuts_passages_that_are_long_in_either_bytes_or_words(spark):
+    brief, wide, both = "a b c d e", prose(6, 10).replace(" ", "-"), prose(7, 12)
+    rows = [(n, f"{n} {brief} {n}{wide}{n} {both} {n}") for n in (1, 2)]
+    docs = documents(spark, [*rows, (3, None)])
+    cleaned = remove_repeats(docs, 50, min_words=5)
+    assert cleaned.columns == docs.columns
+    assert bag(cleaned.select("doc_id", "text").collect()) == [rows[0], (2, "2  222"), (3, None)]
+
+
 def test_removing_keeps_the_first_copy_and_whole_characters(spark):
     passage = prose(5, 20)
     docs = documents(spark, [(2, f"two ĩ{passage}è end"), (1, f"one é{passage}é end"), (3, None)])
@@ -85,13 +132,28 @@ def test_an_empty_table_has_no_spans(spark):
     assert found_spans(documents(spark, [])) == []
 
 
+def test_the_query_reports_a_passage_of_many_words_and_few_bytes(spark, tmp_path):
+    passage, shorter = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in [("p", 51), ("s", 49)])
+    shared = [passage, passage, shorter, shorter, ""]
+    rows = [(n, f"{prose(n, 30)} {n} {text} {n} {prose(n + 10, 30)}") for n, text in enumerate(shared)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.suffix_dedup(spark, str(tmp_path))
+    counts = found.select("doc_id", "n_removed", "n_removed_by_words", "n_removed_by_words_keeping_first").collect()
+    size = len(passage)
+    assert bag(counts) == [(0, 0, size, 0), (1, 0, size, size), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
+
+
 def test_the_query_on_sample_documents(spark, small_data):
     rows, expected = queries.corpus_table(spark, small_data).select("doc_id", "text").collect(), []
-    for (_, text), (doc_id, later, repeated) in zip(rows, brute_force(rows, 400)):
+    by_words = [
+        [sum(end - start for start, end in spans) for spans in (repeated, later)]
+        for _, later, repeated in brute_force_by_words(rows, 50)
+    ]
+    for (_, text), (doc_id, later, repeated), word_bytes in zip(rows, brute_force(rows, 400), by_words):
         kept = bytearray(data := text.encode())
         for start, end in reversed(repeated):
             del kept[start:end]
         digest, later_bytes = hashlib.sha256(kept).hexdigest(), sum(end - start for start, end in later)
-        expected.append((doc_id, len(data), len(data) - len(kept), len(repeated), digest, later_bytes))
+        expected.append((doc_id, len(data), len(data) - len(kept), len(repeated), digest, later_bytes, *word_bytes))
     assert any(row[2] > row[5] for row in expected)
     assert bag(queries.suffix_dedup(spark, small_data).collect()) == bag(expected)
